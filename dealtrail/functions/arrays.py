@@ -1,0 +1,27 @@
+"""Searching and arithmetic on short array columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_at_most(ascending: Column, length: int, probe: Column) -> Column:
+    """How many of an ascending array's `length` elements are at most `probe`, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
+
+    def search(value: Column) -> Column:
+        def advance(found: Column, stride: Column) -> Column:
+            further = found + stride
+            return F.when(F.get(ascending, further - 1) <= value, further).otherwise(found)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # Passing the probe through a one-element array evaluates it once instead of once per stride.
+    return F.transform(F.array(probe), search)[0]
+
+
+def vector_sum(vector: Column) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, element: total + element)
+
+
+def dot_product(left: Column, right: Column) -> Column:
+    return vector_sum(F.zip_with(left, right, lambda x, y: x * y))
