@@ -1,22 +1,23 @@
-"""Searching and arithmetic on short array columns."""
+"""Constant arrays, and arithmetic on short array columns."""
+
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
+# JSON options under which timestamps keep their microseconds.
+EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
-def count_at_most(ascending: Column, length: int, probe: Column) -> Column:
-    """How many of an ascending array's `length` elements are at most `probe`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
-
-    def search(value: Column) -> Column:
-        def advance(found: Column, stride: Column) -> Column:
-            further = found + stride
-            return F.when(F.get(ascending, further - 1) <= value, further).otherwise(found)
-
-        return F.aggregate(strides, F.lit(0), advance)
 
-    # Passing the probe through a one-element array evaluates it once instead of once per stride.
-    return F.transform(F.array(probe), search)[0]
+def constant_array(values: Sequence, element_type: DataType) -> Column:
+    """JSON values as a single literal, which costs one call however many there are."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type), EXACT_JSON)
 
 
 def vector_sum(vector: Column) -> Column:

@@ -12,7 +12,8 @@ from dealtrail import tables
 from dealtrail.functions.numbers import MONEY, row_count
 from dealtrail.jobs.concurrency import side_by_side
 from dealtrail.operators.joins import stack
-from dealtrail.plans import history, marts, quality
+from dealtrail.plans import history, marts
+from dealtrail.plans.quality import CHECKED_MODELS, quality_report
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import gold
 
@@ -68,8 +69,12 @@ def store_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[
 
 def check_gold(warehouse: Warehouse) -> QualityOutcome:
     """Run every check on the stored gold tables, whatever fails, and store the report."""
-    models = {name: warehouse.read(gold(name)) for name in quality.CHECKED_MODELS}
-    report = warehouse.replace(tables.QUALITY_REPORT, quality.quality_report(models))
+    return check_models({name: warehouse.read(gold(name)) for name in CHECKED_MODELS}, warehouse)
+
+
+def check_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> QualityOutcome:
+    """Like `check_gold`, for models that are stored anywhere."""
+    report = warehouse.replace(tables.QUALITY_REPORT, quality_report(models))
     name = F.concat_ws(".", "model_name", "column_name", "rule_name")
     failed = sorted(row[0] for row in report.where("NOT passed").select(name).collect())
     logger.info("%d gold checks failed: %s", len(failed), failed)

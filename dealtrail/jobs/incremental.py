@@ -1,5 +1,6 @@
-"""Keeping the deal dimension and the daily snapshot up to date without rebuilding them."""
+"""Tables that take in new and late events without a rebuild, and always equal a rebuilt one."""
 
+from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,95 +9,178 @@ from pyspark.sql import functions as F
 from dealtrail.operators.changes import keyed_changes
 from dealtrail.operators.days import on_given_days
 from dealtrail.operators.skew import salted_join
-from dealtrail.plans.history import deal_states, numbered_versions, snapshot_changes, snapshot_spans
-from dealtrail.sources.frames import no_rows
+from dealtrail.plans import history, silver
+from dealtrail.schemas import ARRIVAL_ORDER, EVENT_ORDER, TOPIC_POSITION
+from dealtrail.sources.frames import constant_rows, read_folders
 from dealtrail.sources.keyed_table import KeyedTable
-from dealtrail.sources.lease import exclusive_run
+from dealtrail.sources.loads import FULL, Load, LoadFolder
 from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.scratch import materialize
 
-_DEAL_SCHEMA = """
-    deal_id string, deal_owner string, deal_name string, deal_value decimal(10,2),
-    deal_stage string, deal_vertical string
-"""
-_VERSION_SCHEMA = f"""
-    deal_surrogate_key string, {_DEAL_SCHEMA}, valid_from timestamp, valid_to timestamp,
-    is_current boolean, version_number bigint
-"""
+_DEAL = "deal_id string, deal_owner string, deal_name string, deal_value decimal(10,2)"
+_DEAL_STATE = f"{_DEAL}, deal_stage string, deal_vertical string"
 
 
-class IncrementalDimension:
-    """A stored deal dimension that always equals a rebuild over all the events merged so far."""
+class IncrementalSilver:
+    """Silver, merged from increments of bronze.
+
+    No event id is ever forgotten, so a copy is recognised however long after the first it comes.
+    """
 
     def __init__(self, folder: SharedPath):
-        self.table = KeyedTable(folder, _VERSION_SCHEMA, ["deal_id", "version_number"])
+        self.table = KeyedTable(folder, f"identity string, {silver.SILVER_SCHEMA}", ["identity"])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("version_number")
+        return self.table.read().drop("identity")
+
+    def merge(self, increment: DataFrame) -> int:
+        """Store an increment's `changes`, and return how many there were: none for a replay."""
+        return self.table.upsert(self.changes(increment))
+
+    def changes(self, increment: DataFrame) -> DataFrame:
+        """The increment's new events, and its copies that arrived before the stored one.
+
+        `replaces` holds the arrival and deal of that stored copy. Only the increment is parsed.
+        """
+        incoming = silver.clean_events(increment).withColumn("identity", silver.event_identity())
+        if not self.table.is_new():
+            incoming = materialize(incoming)
+        stored = self.table.lookup(incoming).select(
+            "identity", F.struct(F.struct(*ARRIVAL_ORDER).alias("arrival"), "deal_id").alias("replaces")
+        )
+        is_first = F.isnull("replaces") | (F.struct(*ARRIVAL_ORDER) < F.col("replaces.arrival"))
+        return incoming.join(stored, "identity", "left").where(is_first)
+
+
+class PerDealTable(ABC):
+    """A model whose rows depend on their own deal's events only, so it is repaired deal by deal."""
+
+    schema: str
+    key: tuple[str, ...]
+    reads = ("deal_id", *EVENT_ORDER, "deal_owner", "deal_name", "deal_value", "deal_vertical")
+
+    def __init__(self, folder: SharedPath):
+        self.table = KeyedTable(folder, self.schema, self.key)
+
+    @abstractmethod
+    def build(self, events: DataFrame) -> DataFrame:
+        """The rows for the deals that `events` holds completely."""
 
     def rebuild(self, events: DataFrame) -> int:
-        return self.table.replace(numbered_versions(deal_states(events)))
+        return self.table.replace(self.build(events))
 
     def merge(self, increment: DataFrame, events: DataFrame) -> int:
-        """Recompute the deals that `increment` touches, and write the versions that differ.
+        """Recompute the deals that `increment` names, and write the rows that differ.
 
-        `events` is the stored event table, increment included. The versions alone would not do,
+        `events` is the stored event table, increment included. The model's own rows would not do,
         because a late event can turn an earlier one that changed nothing into one that does.
-        Returns how many versions were inserted, updated or deleted, which is 0 for a replay.
+        Returns how many rows were inserted, updated or deleted, which is 0 for a replay.
         """
-        touched = increment.select("deal_id").distinct()
+        if self.table.is_new():
+            return self.rebuild(events)
+        touched = materialize(increment.select("deal_id").distinct())
 
         def of_touched_deals(rows: DataFrame) -> DataFrame:
             return salted_join(rows, touched, ["deal_id"], "left_semi")
 
-        recomputed = numbered_versions(materialize(of_touched_deals(deal_states(events))))
+        recomputed = self.build(materialize(of_touched_deals(events.select(*self.reads))))
         stored = self.table.read(narrow=of_touched_deals)
-        return self.table.upsert(keyed_changes(stored, recomputed, self.table.key))
+        return self.table.upsert(keyed_changes(stored, recomputed, self.key))
+
+
+class IncrementalDimension(PerDealTable):
+    """The deal dimension. A late event may close, split, renumber or remove stored versions."""
+
+    key = ("deal_id", "version_number")
+    reads = (*PerDealTable.reads, "new_stage")
+    schema = f"""
+        deal_surrogate_key string, {_DEAL_STATE}, valid_from timestamp, valid_to timestamp,
+        is_current boolean, version_number bigint
+    """
+
+    def build(self, events: DataFrame) -> DataFrame:
+        return history.numbered_versions(events)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("version_number")
+
+
+class IncrementalTransitions(PerDealTable):
+    """The transition fact. A late event changes the hours of the move that follows it."""
+
+    key = TOPIC_POSITION
+    reads = (*PerDealTable.reads, "event_type", "old_stage", "new_stage")
+    schema = f"""
+        {_DEAL}, deal_vertical string, from_stage string, to_stage string,
+        transitioned_at timestamp, hours_in_stage bigint, _kafka_partition int, _kafka_offset bigint
+    """
+
+    def build(self, events: DataFrame) -> DataFrame:
+        return history.positioned_transitions(events)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*TOPIC_POSITION)
 
 
 class IncrementalSnapshot:
-    """A daily snapshot stored by day, in which an update rewrites only the days that changed.
+    """A daily snapshot stored by day, in which an update writes only the days that changed.
 
-    Beside the days it keeps the spans that they were built from. Comparing spans finds the changed
-    days without reading or shuffling the snapshot itself, which is many times larger.
+    Each update also stores which folder holds each day, and the spans that the days were built
+    from. Comparing spans finds the changed days without reading or shuffling the stored snapshot,
+    which is many times larger.
     """
 
+    _SPANS = f"{_DEAL_STATE}, first_day date, last_day date"
+    _DAY_FOLDERS = "snapshot_date date, folder string"
+
     def __init__(self, folder: SharedPath):
-        self.folder = folder
+        self.spark = folder.spark
         self.days = folder / "days"
-        self.spans = KeyedTable(folder / "spans", f"{_DEAL_SCHEMA}, first_day date, last_day date")
+        self.updates = LoadFolder(folder / "updates")
 
-    def read(self) -> DataFrame:
-        spark, schema = self.folder.spark, f"snapshot_date date, {_DEAL_SCHEMA}"
-        if not self.days.exists():
-            return no_rows(spark, schema)
-        stored = spark.read.schema(schema).parquet(self.days.uri)
-        return stored.selectExpr("snapshot_date", "* EXCEPT (snapshot_date)")
+    def day_folders(self) -> dict[date, str]:
+        """Where each stored day lies below `days`."""
+        return dict(self._of_last_update("day_folders", self._DAY_FOLDERS).collect())
+
+    def read(self, since: date = date.min) -> DataFrame:
+        folders = [self.days / name for day, name in self.day_folders().items() if day >= since]
+        return read_folders(self.spark, folders, f"snapshot_date date, {_DEAL_STATE}")
 
-    def update(self, dimension: DataFrame, as_of: date) -> DataFrame:
-        """Make the table equal the snapshot of `dimension` up to `as_of`.
+    def update(self, dimension: DataFrame, as_of: date) -> dict[date, int]:
+        """Make the table equal the snapshot of `dimension` up to `as_of`, all at once or not at all.
 
-        Returns the number of `changed_deals` for each `snapshot_date` that was added, restated or
-        emptied. The spans are stored last, so an interrupted update is finished by repeating it.
+        Returns the number of changed deals for each day that was added, restated or emptied.
         """
-        with exclusive_run(self.folder):
-            spans = materialize(snapshot_spans(dimension, as_of))
-            changes = materialize(snapshot_changes(self.spans.read(), spans))
-            # One row per calendar day at most.
-            days = sorted(row.snapshot_date for row in changes.collect())
-            if days:
-                self._replace_days(spans, days)
-                self.spans.replace(spans)
-            return changes
-
-    def _replace_days(self, spans: DataFrame, days: list[date]) -> None:
-        rows = on_given_days(spans, days, "snapshot_date").hint("rebalance", "snapshot_date")
-        writer = rows.write.partitionBy("snapshot_date").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.days.uri)
-
-        # That write reaches only days that have rows, and those follow each other without gaps.
-        first, last = spans.agg(F.min("first_day"), F.max("last_day")).first()
-        nothing = no_rows(self.folder.spark, _DEAL_SCHEMA)
-        for day in days:
-            if first is None or not first <= day <= last:
-                nothing.write.mode("overwrite").parquet((self.days / f"snapshot_date={day}").uri)
+        load = self.updates.begin(FULL)
+        history.snapshot_spans(dimension, as_of).write.parquet((load.folder / "spans").uri)
+        spans = read_folders(self.spark, [load.folder / "spans"], self._SPANS)
+        old_spans = self._of_last_update("spans", self._SPANS)
+        changes = dict(history.snapshot_changes(old_spans, spans).collect())
+
+        folders = {day: name for day, name in self.day_folders().items() if day not in changes}
+        if changes:
+            folders |= self._write_days(spans, sorted(changes), load.folder.name)
+        listing = constant_rows(self.spark, folders.items(), self._DAY_FOLDERS)
+        listing.write.parquet((load.folder / "day_folders").uri)
+        load.commit()
+        return changes
+
+    def expired_days(self) -> list[SharedPath]:
+        """The folders of days that have been restated since they were written."""
+        finished = max((load.number for load in self.updates.committed()), default=0)
+        in_use = set(self.day_folders().values())
+        return [
+            day
+            for day in self.days.glob("*/day=*")
+            if Load(day.parent).number <= finished and f"{day.parent.name}/{day.name}" not in in_use
+        ]
+
+    def _of_last_update(self, part: str, schema: str) -> DataFrame:
+        return read_folders(self.spark, [load.folder / part for load in self.updates.live()], schema)
+
+    def _write_days(self, spans: DataFrame, days: list[date], update: str) -> dict[date, str]:
+        rows = on_given_days(spans, days, "day").hint("rebalance", "day")
+        target = self.days / update
+        rows.withColumn("snapshot_date", F.col("day")).write.partitionBy("day").parquet(target.uri)
+        written = [folder.name for folder in target.glob("day=*")]
+        return {date.fromisoformat(name.removeprefix("day=")): f"{update}/{name}" for name in written}

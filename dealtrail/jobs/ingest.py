@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from dealtrail.plans.wire import bronze_rows
 from dealtrail.sources.frames import no_rows
 from dealtrail.sources.lease import exclusive_run
+from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.topics import Topic
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import BRONZE
@@ -29,7 +30,7 @@ def ingest(topic: Topic, warehouse: Warehouse, keep_timestamp_type: bool = False
     Each micro-batch is stored under the ids of its stream and of itself. A run that dies between
     storing a batch and recording its progress meets that batch again, and finds it already there.
     """
-    checkpoint = warehouse.root / "_checkpoints" / BRONZE
+    checkpoint = _checkpoint(warehouse)
     rows = bronze_rows(topic.stream(), keep_timestamp_type)
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +47,8 @@ def ingest(topic: Topic, warehouse: Warehouse, keep_timestamp_type: bool = False
 
 def backfill(landed: DataFrame, warehouse: Warehouse, label: str = "backfill") -> DataFrame:
     """Add rows that were landed elsewhere, once per label, and return the bronze table."""
-    warehouse.append(BRONZE, landed, label)
+    with exclusive_run(_checkpoint(warehouse)):
+        warehouse.append(BRONZE, landed, label)
     return warehouse.read(BRONZE)
 
 
@@ -57,3 +59,7 @@ def summarize(bronze: DataFrame) -> BronzeSummary:
     for row in summary.preview:
         logger.info("Preview: %s", row)
     return summary
+
+
+def _checkpoint(warehouse: Warehouse) -> SharedPath:
+    return warehouse.root / "_checkpoints" / BRONZE

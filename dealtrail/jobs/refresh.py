@@ -26,9 +26,14 @@ class RefreshResult:
     gate: GateVerdict
     quality: QualityOutcome | None
 
+    @property
+    def failures(self) -> list[str]:
+        """The gate's broken rules, or else the failed checks."""
+        return self.quality.failed_checks if self.quality else self.gate.failed_rules.split(",")
+
     @property
     def succeeded(self) -> bool:
-        return self.quality is not None and self.quality.passed
+        return not self.failures
 
 
 def refresh(topic: Topic, warehouse: Warehouse, as_of: date) -> RefreshResult:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from dealtrail.jobs.concurrency import side_by_side
 from dealtrail.plans.dashboard import decimals_as_doubles, in_owner_order, in_stage_order
+from dealtrail.sources.frames import read_folders
+from dealtrail.sources.loads import FULL, LoadFolder
 from dealtrail.sources.paths import SharedPath
-from dealtrail.sources.warehouse import Warehouse
+from dealtrail.sources.warehouse import MissingTableError, Warehouse
 from dealtrail.tables import FORECAST, FUNNEL, MARTS, REPS, VELOCITY, gold
 from dealtrail.vocabulary import FUNNEL_STAGES
 
@@ -59,16 +61,29 @@ class LiveMarts:
 
 @dataclass(frozen=True)
 class ExportedMarts:
-    """A folder with one plain Parquet dataset per mart, which any Parquet reader can open."""
+    """A folder with a plain Parquet dataset per mart, which needs neither Spark nor a catalog.
+
+    A mart's dataset is the last folder below its name that holds the marker `_COMMITTED`, so a
+    dashboard never sees half an export.
+    """
 
     folder: SharedPath
 
     def dataset(self, mart: str) -> SharedPath:
-        return self.folder / f"{mart}.parquet"
+        exports = LoadFolder(self.folder / mart).live()
+        if not exports:
+            raise MissingTableError(f"{self.folder} holds no export of {mart}")
+        return exports[-1].folder
 
     def read(self, mart: str) -> DataFrame:
         return self.folder.spark.read.parquet(self.dataset(mart).uri)
 
+    def replace(self, mart: str, rows: DataFrame) -> DataFrame:
+        load = LoadFolder(self.folder / mart).begin(FULL)
+        rows.write.parquet(load.folder.uri)
+        load.commit()
+        return read_folders(self.folder.spark, [load.folder], rows.schema)
+
 
 @dataclass(frozen=True)
 class ExportSize:
@@ -88,9 +103,8 @@ def export_marts(marts: Mapping[str, DataFrame], export: ExportedMarts) -> dict[
     """Freeze the four marts, with decimals as doubles, in place of any earlier export."""
 
     def freeze(mart: str) -> ExportSize:
-        dataset = export.dataset(mart)
-        decimals_as_doubles(marts[mart]).write.mode("overwrite").parquet(dataset.uri)
-        size = ExportSize(export.read(mart).count(), dataset.size())
+        stored = export.replace(mart, decimals_as_doubles(marts[mart]))
+        size = ExportSize(stored.count(), export.dataset(mart).size())
         logger.info("Exported %s: %d rows, %d bytes", mart, size.rows, size.size_bytes)
         return size
 

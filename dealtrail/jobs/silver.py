@@ -1,4 +1,6 @@
-"""Storing the silver table: by a gated rebuild, by merging increments, or split for quarantine."""
+"""Storing the silver table: rebuilt behind a gate, or split into valid events and a quarantine."""
+
+from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
@@ -7,9 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.plans import silver
-from dealtrail.schemas import ARRIVAL_ORDER
-from dealtrail.sources.keyed_table import KeyedTable
-from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.scratch import materialize
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import QUARANTINE, SILVER, STAGING_VIEW, VALID_EVENTS
@@ -28,6 +27,10 @@ class GateVerdict:
     failed_rules: str
     passed: bool
 
+    @classmethod
+    def of(cls, bronze: DataFrame, candidate: DataFrame) -> GateVerdict:
+        return cls(**silver.gate(bronze, candidate).first().asDict())
+
 
 class SilverGateError(RuntimeError):
     """A rebuilt silver table is not fit to feed gold."""
@@ -44,7 +47,7 @@ def rebuild_silver(bronze: DataFrame, warehouse: Warehouse) -> GateVerdict:
     gate never replaces the last good one.
     """
     draft = warehouse.draft(SILVER, silver.clean_events(bronze))
-    verdict = GateVerdict(**silver.gate(bronze, draft.rows).first().asDict())
+    verdict = GateVerdict.of(bronze, draft.rows)
     logger.info("Rebuilt silver: %s", verdict)
     if not verdict.passed:
         raise SilverGateError(verdict)
@@ -63,30 +66,3 @@ def split_quarantine(bronze: DataFrame, warehouse: Warehouse) -> tuple[DataFrame
     is_valid = F.size("reasons") == 0
     valid = warehouse.replace(VALID_EVENTS, judged.where(is_valid).select(*silver.SILVER_COLUMNS))
     return valid, warehouse.replace(QUARANTINE, judged.where(~is_valid))
-
-
-class IncrementalSilver:
-    """A silver table that takes in bronze increments and always equals a rebuild over all of them.
-
-    No event id is ever forgotten, so a copy is recognised however long after the first it comes.
-    """
-
-    def __init__(self, folder: SharedPath):
-        self.table = KeyedTable(folder, f"identity string, {silver.SILVER_SCHEMA}", ["identity"])
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("identity")
-
-    def merge(self, increment: DataFrame) -> int:
-        """Store the increment's new events, and its copies that precede the stored one.
-
-        Only the increment is parsed and only these rows are written, so a replay writes nothing.
-        Of the stored table, just the identity and arrival columns are read.
-        """
-        incoming = silver.clean_events(increment).withColumn("identity", silver.event_identity())
-        if self.table.is_new():
-            return self.table.replace(incoming)
-        arrival = F.struct(*ARRIVAL_ORDER)
-        stored = self.table.read().select(F.col("identity").alias("known"), arrival.alias("since"))
-        is_later_copy = (F.col("identity") == F.col("known")) & (arrival >= F.col("since"))
-        return self.table.upsert(incoming.join(stored, is_later_copy, "left_anti"))

@@ -4,30 +4,32 @@ A *span* is a row with a `first_day` and a `last_day`, both inclusive. Each span
 its own days only, so the cost follows the size of the result.
 """
 
-import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from dealtrail.functions.arrays import count_at_most
+from dealtrail.functions.arrays import constant_array
 from dealtrail.functions.clock import utc_date
 from dealtrail.operators.joins import stack
+from dealtrail.operators.search import count_at_most
 
 SPAN = ("first_day", "last_day")
 DAYS_PER_WEEK = 7
 
 
-def day_spans(versions: DataFrame, through: date) -> DataFrame:
-    """Add the UTC days, up to `through`, at whose end each version was the one in force.
+def day_spans(versions: DataFrame, through: date, since: date | None = None) -> DataFrame:
+    """Add the UTC days, from `since` up to `through`, at whose end each version was in force.
 
     Versions that saw no day's end are left out: undated ones, those replaced on their first day,
     and those that start later.
     """
+    first_day = F.greatest(utc_date("valid_from"), F.lit(since))
     last_day = F.least(F.date_sub(utc_date("valid_to"), 1), F.lit(through))
-    spans = versions.withColumns({"first_day": utc_date("valid_from"), "last_day": last_day})
-    return spans.where("first_day <= last_day")
+    spans = versions.withColumns({"first_day": first_day, "last_day": last_day})
+    return spans.where("valid_from IS NOT NULL AND first_day <= last_day")
 
 
 def on_every_day(spans: DataFrame, day: str) -> DataFrame:
@@ -38,21 +40,21 @@ def on_every_day(spans: DataFrame, day: str) -> DataFrame:
 
 def on_given_days(spans: DataFrame, days: Sequence[date], day: str) -> DataFrame:
     """One row per span and given day in it. `days` is ascending and without repeats."""
-    before = days_up_to(days, F.date_sub("first_day", 1))
-    reached = days_up_to(days, F.col("last_day"))
-    inside = F.slice(day_array(days), F.col("_before") + 1, reached - F.col("_before"))
-    expanded = spans.withColumn("_before", before).withColumn(day, F.explode(inside))
-    return expanded.drop("_before", *SPAN)
+    located = count_days_before(spans, "_start", days, F.col("first_day"))
+    located = count_days_before(located, "_stop", days, F.date_add("last_day", 1))
+    return on_day_range(located, days, "_start", "_stop", day).drop(*SPAN)
 
 
-def day_array(days: Sequence[date]) -> Column:
-    """A list of days as one constant."""
-    return F.from_json(F.lit(json.dumps([day.isoformat() for day in days])), "array<date>")
+def count_days_before(rows: DataFrame, name: str, days: Sequence[date], day: Column) -> DataFrame:
+    """Add how many of the ascending `days` lie before `day`: the index of the first that does not."""
+    return count_at_most(rows, name, F.date_sub(day, 1), _as_text(days), DateType())
 
 
-def days_up_to(days: Sequence[date], day: Column) -> Column:
-    """How many of the ascending `days` are on or before `day`."""
-    return count_at_most(day_array(days), len(days), day)
+def on_day_range(rows: DataFrame, days: Sequence[date], start: str, stop: str, day: str) -> DataFrame:
+    """Repeat each row for `days[start:stop]`, where `start` and `stop` are columns of indexes."""
+    all_days = constant_array(_as_text(days), DateType())
+    chosen = F.slice(all_days, F.col(start) + 1, F.col(stop) - F.col(start))
+    return rows.withColumn(day, F.explode(chosen)).drop(start, stop)
 
 
 def weekly_changes(spans: DataFrame, key: str, state: Sequence[str], last: date) -> DataFrame:
@@ -97,6 +99,7 @@ def changed_days(old: DataFrame, new: DataFrame, key: str, state: Sequence[str])
     by_day = Window.partitionBy(key).orderBy("day")
     steps = (
         stack([edges(old, "old"), edges(new, "new")])
+        .repartition(key)
         .groupBy(key, "day")
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .withColumn("differs", (~state_of("old").eqNullSafe(state_of("new"))).cast("int"))
@@ -137,3 +140,7 @@ def fill_quiet_days(
 def _day_numbers(first: str, last: str, step: int = 1) -> Column:
     """Day numbers rather than dates, which spares Spark a time-zone calculation per element."""
     return F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step))
+
+
+def _as_text(days: Sequence[date]) -> list[str]:
+    return [day.isoformat() for day in days]

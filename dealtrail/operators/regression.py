@@ -25,7 +25,7 @@ from dealtrail.sources.scratch import materialize
 # Features are hashed to this many weights, which bounds a model whatever the data holds.
 _WEIGHTS = 1 << 14
 
-_FITTING = {"weightCol": "weight", "regParam": 1e-3, "tol": 1e-5}
+_FITTING = {"weightCol": "weight", "regParam": 1e-3, "maxIter": 25}
 
 
 @dataclass(frozen=True)

@@ -4,17 +4,18 @@ As in Spark's own range partitioning, a sample decides only *where* the work is
 row is processed, and no result depends on what the sample happened to hold.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import DataType
 
-from dealtrail.functions.arrays import count_at_most
-from dealtrail.functions.numbers import row_count
+from dealtrail.functions.arrays import EXACT_JSON, constant_array
 from dealtrail.operators.joins import null_safe_join
+from dealtrail.operators.search import count_at_most
 
 # A key is never cut into slices smaller than this. The session setting overrides the default.
 MIN_SLICE_ROWS_SETTING = "spark.dealtrail.minSliceRows"
@@ -23,75 +24,74 @@ DEFAULT_MIN_SLICE_ROWS = 65_536
 # Slices are hashed to shuffle partitions, so several per partition are needed for an even load.
 SLICES_PER_PARTITION = 8
 
-# The bound on cut points, and so on all that is collected or broadcast to handle hot keys.
+# The bound on cuts, and so on all that is collected or broadcast to handle hot keys.
 MAX_SLICES = 100_000
 
 _SAMPLES_PER_SLICE = 20
 _TYPICAL_ROW_BYTES = 128
 _FINGERPRINT = "_fingerprint"
 _SALT = "_salt"
-_MICROSECOND_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """How to divide the keys that hold more than one task's fair share of the rows."""
+class Cuts:
+    """The rows at which hot keys are cut into slices. Each of them is the first row of a slice.
 
-    is_hot: Column
-    slice_number: Column
-    cuts: int
+    A row's `point` is a struct of its key's hash and its place in order. The `points` of the cuts
+    ascend, and enter the plan as constants, so that a retried task divides rows the same way.
+    """
 
+    point: Column
+    point_type: DataType
+    points: list[dict]
 
-def find_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
-    """The keys that need dividing, or None if there are none.
+    @property
+    def is_hot(self) -> Column:
+        return self.point[_FINGERPRINT].isin(sorted({cut[_FINGERPRINT] for cut in self.points}))
 
-    Within a hot key, `slice_number` never falls along `order`. It is 0 for all other keys.
-    """
+    def number_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that rises at each cut, and is the same for all rows of a key without any."""
+        return count_at_most(rows, name, self.point, self.points, self.point_type)
+
+    def starts_slice(self, name: str) -> Column:
+        """Whether a row with this slice number is one of the cuts."""
+        return F.get(constant_array(self.points, self.point_type), F.col(name) - 1) == self.point
+
+
+def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
+    """Where to cut the keys that hold more than a task's fair share; None if there are none."""
     slice_rows = _rows_per_slice(rows)
     if slice_rows is None:
         return None
 
-    fingerprint = F.xxhash64(F.lit(0), *key)
-    points = rows.select(fingerprint.alias(_FINGERPRINT), *order)
+    point = F.struct(F.xxhash64(F.lit(0), *key).alias(_FINGERPRINT), *order)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    along_key = Window.partitionBy(_FINGERPRINT).orderBy(*points.columns)
-    ends_a_slice = F.row_number().over(along_key) % stride == 0
-    leaves_a_slice = F.lead(_FINGERPRINT, stride).over(along_key).isNotNull()
-    ascending = F.sort_array(F.collect_list(F.struct(*points.columns)))
-    cuts, hot, cut_points = (
-        points.sample(stride / slice_rows, seed=0)
-        .withColumn("_is_cut", ends_a_slice & leaves_a_slice)
-        .where("_is_cut")
-        .agg(row_count(), F.collect_set(_FINGERPRINT), F.to_json(ascending, _MICROSECOND_JSON))
-        .first()
-    )
-    if not cuts:
-        return None
+    sample = rows.select(*key, *order).sample(stride / slice_rows, seed=0).select(point.alias("p"))
+    point_type = sample.schema["p"].dataType.toNullable()
 
-    # The cut points enter the plan as one constant, so retried tasks divide the rows the same way.
-    constant = F.from_json(F.lit(cut_points), ArrayType(points.schema), _MICROSECOND_JSON)
-    is_hot = fingerprint.isin(hot)
-    cuts_passed = count_at_most(constant, cuts, F.struct(fingerprint.alias(_FINGERPRINT), *order))
-    return HotKeys(is_hot, F.when(is_hot, cuts_passed).otherwise(0), cuts)
+    along_key = Window.partitionBy(f"p.{_FINGERPRINT}").orderBy("p")
+    ends_a_slice = F.row_number().over(along_key) % stride == 0
+    leaves_a_slice = F.lead("p", stride).over(along_key).isNotNull()
+    survives_json = F.from_json(F.to_json("p", EXACT_JSON), point_type, EXACT_JSON) == F.col("p")
+    cuts = sample.withColumn("is_cut", ends_a_slice & leaves_a_slice & survives_json).where("is_cut")
+    points = json.loads(cuts.agg(F.to_json(F.sort_array(F.collect_list("p")), EXACT_JSON)).first()[0])
+    return Cuts(point, point_type, points) if points else None
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
 
-    Rows of a hot key are salted with the number of the task that read them, which also spreads
-    identical copies, and only that key's lookup rows are repeated. Null keys match each other.
-    `rows` is read more than once, so it should be a stored table or a cheap view of one.
+    A lookup that is small enough for Spark to broadcast needs no help. Beyond that size, rows of a
+    hot key are salted with the number of the task that read them, which also spreads identical
+    copies, and only that key's lookup rows are repeated. Null keys match each other. `rows` may be
+    read more than once, so it should be a stored table or a cheap view of one.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how!r}")
-    hot = find_hot_keys(rows, key)
-    if hot is None:
+    cuts = None if _is_broadcast(lookup) else find_cuts(rows, key)
+    if cuts is None:
         return null_safe_join(rows, lookup, key, how)
-    salts = F.when(hot.is_hot, hot.cuts + 1).otherwise(1)
+    salts = F.when(cuts.is_hot, len(cuts.points) + 1).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted, repeated, [*key, _SALT], how).drop(_SALT)
@@ -104,11 +104,16 @@ def _rows_per_slice(rows: DataFrame) -> int | None:
     if _estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
         return None
     total = rows.count()
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(smallest, math.ceil(total / min(MAX_SLICES, partitions * SLICES_PER_PARTITION)))
+    slices = min(MAX_SLICES, int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION)
+    slice_rows = max(smallest, math.ceil(total / slices))
     return slice_rows if total >= 2 * slice_rows else None
 
 
+def _is_broadcast(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, the one by which it chooses broadcast joins. It runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

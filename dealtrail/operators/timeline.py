@@ -1,12 +1,14 @@
 """Ordered window functions that stay parallel when one key holds a large share of the rows.
 
 A plain window sorts all rows of a key in one task. A `Timeline` cuts each hot key into slices of
-consecutive rows and runs the window per slice. What a slice needs to know about the others, such
-as the row before its first or the number of rows before it, is aggregated into one summary row
-per slice and joined back. Without a hot key it is exactly a plain window.
+consecutive rows and runs the window per slice. Without a hot key it is exactly a plain window.
 
     timeline = Timeline.of(events, key=["user_id"], order=["ts", "event_id"])
-    timeline.measure(previous_ts=previous("ts"), number=position()).rows
+    timeline.measure(previous_ts=previous("ts")).rows
+
+A slice learns about the others in one of two ways. To look at the neighbouring row, it is enough
+that slices overlap in the rows at which they were cut. Anything else, such as the number of rows
+before a slice, is aggregated into one summary row per slice and joined back.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dealtrail.functions import ColumnOrName, as_column
+from dealtrail.functions.numbers import row_count
 from dealtrail.operators.joins import null_safe_join
-from dealtrail.operators.skew import find_hot_keys
+from dealtrail.operators.skew import Cuts, find_cuts
 
 _SLICE = "_slice"
 _ROWS_BEFORE = (Window.unboundedPreceding, -1)
@@ -28,80 +31,88 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, and how to put it together from slices.
+    """A window function, in the three parts from which it is put together across slices.
 
-    `scan` is the window function. It runs over `value` within each slice, and over the slices'
-    `summary` aggregates within each key. `merge` combines those two results for a row, the second
-    of which is null for a key that was not cut. `summary` is given a sortable struct of the order.
+    `summary` aggregates a slice, given a struct that sorts its rows. `across` is a window function
+    over a key's summaries, and gives what the other slices add to each. `within` is the result for
+    a row, from its own slice and that addition, which is null for a key that was not cut.
     """
 
-    value: Column
-    scan: Callable[[Column, WindowSpec], Column]
     summary: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-    backwards: bool = False
+    across: Callable[[Column, WindowSpec], Column]
+    within: Callable[[WindowSpec, Column], Column]
+    # -1 or 1 for a measure that looks only at the row before or after.
+    neighbour: int = 0
+    descending: bool = False
 
 
 def previous(value: ColumnOrName) -> Measure:
     """The value in the row before, or null in a key's first row."""
-    return _neighbour(value, F.lag, F.max_by)
+    return Measure(
+        summary=lambda order: F.max_by(value, order),
+        across=lambda lasts, slices: F.lag(lasts).over(slices),
+        within=lambda rows, other: F.call_function("lag", value, F.lit(1), other).over(rows),
+        neighbour=-1,
+    )
 
 
 def following(value: ColumnOrName) -> Measure:
     """The value in the row after, or null in a key's last row."""
-    return _neighbour(value, F.lead, F.min_by)
-
-
-def final(value: ColumnOrName) -> Measure:
-    """The value in the key's last row."""
-    boxed = _boxed(value)
     return Measure(
-        boxed,
-        scan=lambda column, window: F.last(column).over(window.rowsBetween(*_ALL_ROWS)),
-        summary=lambda order: F.max_by(boxed, order),
-        merge=lambda own, others: F.coalesce(others, own)["value"],
+        summary=lambda order: F.min_by(value, order),
+        across=lambda firsts, slices: F.lead(firsts).over(slices),
+        within=lambda rows, other: F.call_function("lead", value, F.lit(1), other).over(rows),
+        neighbour=1,
     )
 
 
 def position() -> Measure:
     """The row's number within its key, from 1, as a bigint."""
-    rows_before = sum_before(F.lit(1))
-    return replace(rows_before, merge=lambda own, others: rows_before.merge(own, others) + 1)
+    return Measure(
+        summary=lambda _: row_count(),
+        across=lambda sizes, slices: F.sum(sizes).over(slices.rowsBetween(*_ROWS_BEFORE)),
+        within=lambda rows, others: F.row_number().over(rows).cast("bigint") + F.zeroifnull(others),
+    )
 
 
 def sum_before(value: ColumnOrName) -> Measure:
     """The sum over the key's earlier rows; 0 if there are none."""
-    return _running(value, F.sum, lambda own, others: F.zeroifnull(own) + F.zeroifnull(others))
+    return _folded(value, F.sum, _ROWS_BEFORE, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def min_before(value: ColumnOrName) -> Measure:
     """The smallest non-null value in the key's earlier rows."""
-    return _running(value, F.min, F.least)
+    return _folded(value, F.min, _ROWS_BEFORE, F.least)
 
 
 def max_before(value: ColumnOrName) -> Measure:
     """The largest non-null value in the key's earlier rows."""
-    return _running(value, F.max, F.greatest)
+    return _folded(value, F.max, _ROWS_BEFORE, F.greatest)
 
 
 def total(value: ColumnOrName) -> Measure:
     """The sum over all rows of the key."""
-    return Measure(
-        as_column(value),
-        scan=lambda column, window: F.sum(column).over(window.rowsBetween(*_ALL_ROWS)),
-        summary=lambda _: F.sum(value),
-        merge=lambda own, others: F.coalesce(others, own),
-    )
+    return _folded(value, F.sum, _ALL_ROWS, lambda own, whole: F.coalesce(whole, own))
+
+
+def final(*columns: str) -> Measure:
+    """A struct of these columns in the key's last row."""
+    row = F.struct(*columns)
+    last = _folded(row, F.last, _ALL_ROWS, lambda own, whole: F.coalesce(whole, own))
+    return replace(last, summary=lambda order: F.max_by(row, order))
 
 
 def last_known(value: ColumnOrName) -> Measure:
     """The nearest non-null value in an earlier row: a backward as-of lookup."""
-    return _nearest(as_column(value), F.max_by, backwards=False)
+    return _nearest(as_column(value), F.max_by)
 
 
 def next_known(value: ColumnOrName) -> Measure:
-    """The nearest non-null value in a later row: a forward as-of lookup."""
-    return _nearest(as_column(value), F.min_by, backwards=True)
+    """The nearest non-null value in a later row: a forward as-of lookup.
+
+    It reverses the order, because Spark takes quadratic time for a frame that reaches to the end.
+    """
+    return replace(_nearest(as_column(value), F.min_by), descending=True)
 
 
 @dataclass(frozen=True)
@@ -111,10 +122,12 @@ class Timeline:
     All steps on one timeline share a single shuffle of the rows.
     """
 
-    sliced: DataFrame
+    frame: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    is_hot: Column | None = None
+    cuts: Cuts | None
+    # True until the first step, while the rows are unshuffled and the cuts are all among them.
+    untouched: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
@@ -122,86 +135,87 @@ class Timeline:
 
         Large inputs are read more than once, so pass a stored table or a cheap view of one.
         """
-        hot = find_hot_keys(rows, key, order)
-        if hot is None:
-            return cls(rows, tuple(key), tuple(order))
-        sliced = rows.withColumn(_SLICE, hot.slice_number).repartition(*key, _SLICE)
-        return cls(sliced, tuple(key), tuple(order), hot.is_hot)
+        cuts = find_cuts(rows, key, order)
+        frame = rows if cuts is None else cuts.number_slices(rows, _SLICE)
+        return cls(frame, tuple(key), tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.frame.drop(_SLICE)
 
     def where(self, condition: ColumnOrName) -> Timeline:
         """Keep some rows. Later measures see only those."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return replace(self, frame=self._shuffled(self.frame.where(condition)), untouched=False)
 
     def measure(self, **measures: Measure) -> Timeline:
         """Add one column per named measure."""
-        group = self.key if self.is_hot is None else (*self.key, _SLICE)
-        rows = self.sliced.withColumns(
-            {name: _scan(each, each.value, group, self.order) for name, each in measures.items()}
-        )
-        if self.is_hot is None:
-            others = dict.fromkeys(measures, F.lit(None))
+        neighbours = {each.neighbour for each in measures.values()}
+        if self.cuts is None:
+            frame = self._windowed(self.frame, measures)
+        elif self.untouched and neighbours in ({-1}, {1}):
+            frame = self._by_overlap(measures, neighbours.pop())
         else:
-            # One row per slice of a hot key, which `skew.MAX_SLICES` bounds.
-            rows = null_safe_join(rows, F.broadcast(self._across_slices(measures)), group, "left")
-            others = {name: F.col(f"_others.{name}") for name in measures}
-        merged = {name: each.merge(F.col(name), others[name]) for name, each in measures.items()}
-        return replace(self, sliced=rows.withColumns(merged).drop("_others"))
-
-    def _across_slices(self, measures: dict[str, Measure]) -> DataFrame:
-        """For each slice of a hot key, what the key's other slices add to each measure."""
-        order = F.struct(*self.order)
+            frame = self._by_summaries(measures)
+        return replace(self, frame=frame, untouched=False)
+
+    def _by_overlap(self, measures: dict[str, Measure], neighbour: int) -> DataFrame:
+        """Put each cut row in the slices on both sides, and keep the copy that saw its neighbour."""
+        sides = F.when(self.cuts.starts_slice(_SLICE), F.lit([-1, 1])).otherwise(F.lit([0]))
+        overlapping = self.frame.withColumn("_side", F.explode(sides)).withColumn(
+            _SLICE, F.expr(f"{_SLICE} + least(_side, 0)")
+        )
+        return self._windowed(overlapping, measures).where(f"_side != {-neighbour}").drop("_side")
+
+    def _by_summaries(self, measures: dict[str, Measure]) -> DataFrame:
+        group, order = [*self.key, _SLICE], F.struct(*self.order)
         summaries = (
-            self.sliced.where(self.is_hot)
-            .groupBy(*self.key, _SLICE)
+            self.frame.where(self.cuts.is_hot)
+            .groupBy(*group)
             .agg(*(each.summary(order).alias(name) for name, each in measures.items()))
         )
-        scans = [
-            _scan(each, F.col(name), self.key, [_SLICE]).alias(name)
+        additions = [
+            each.across(F.col(name), _window(self.key, [_SLICE], each.descending)).alias(name)
             for name, each in measures.items()
         ]
-        return summaries.select(*self.key, _SLICE, F.struct(*scans).alias("_others"))
-
-
-def _scan(measure: Measure, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
-    direction = F.desc_nulls_last if measure.backwards else str
-    return measure.scan(value, Window.partitionBy(*group).orderBy(*map(direction, order)))
-
+        # One row per slice of a hot key, which `skew.MAX_SLICES` bounds.
+        others = F.broadcast(summaries.select(*group, F.struct(*additions).alias("_others")))
+        informed = null_safe_join(self.frame, others, group, "left")
+        return self._windowed(informed, measures, F.col("_others")).drop("_others")
+
+    def _windowed(
+        self, rows: DataFrame, measures: dict[str, Measure], others: Column | None = None
+    ) -> DataFrame:
+        group = self.key if self.cuts is None else (*self.key, _SLICE)
+        directions = {each.descending for each in measures.values()}
+        windows = {descending: _window(group, self.order, descending) for descending in directions}
+        additions = dict.fromkeys(measures, F.lit(None)) if others is None else others
+        return self._shuffled(rows).withColumns(
+            {
+                name: each.within(windows[each.descending], additions[name])
+                for name, each in measures.items()
+            }
+        )
 
-def _boxed(value: ColumnOrName) -> Column:
-    """A wrapper that tells a row whose value is null from no row at all."""
-    return F.struct(as_column(value).alias("value"))
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        """Spread the slices explicitly: rows already partitioned by key would satisfy a window."""
+        return rows.repartition(*self.key, _SLICE) if self.cuts and self.untouched else rows
 
 
-def _neighbour(value: ColumnOrName, offset: Callable, edge: Callable) -> Measure:
-    boxed = _boxed(value)
-    return Measure(
-        boxed,
-        scan=lambda column, window: offset(column).over(window),
-        summary=lambda order: edge(boxed, order),
-        merge=lambda own, others: F.coalesce(own, others)["value"],
-    )
+def _window(group: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*(map(F.desc, order) if descending else order))
 
 
-def _running(value: ColumnOrName, aggregate: Callable, merge: Callable) -> Measure:
+def _folded(
+    value: ColumnOrName, aggregate: Callable, frame: tuple[int, int], merge: Callable
+) -> Measure:
+    """An aggregate that gives the same over a key's summaries as over its rows."""
     return Measure(
-        as_column(value),
-        scan=lambda column, window: aggregate(column).over(window.rowsBetween(*_ROWS_BEFORE)),
         summary=lambda _: aggregate(value),
-        merge=merge,
+        across=lambda parts, slices: aggregate(parts).over(slices.rowsBetween(*frame)),
+        within=lambda rows, others: merge(aggregate(value).over(rows.rowsBetween(*frame)), others),
     )
 
 
-def _nearest(value: Column, edge: Callable, backwards: bool) -> Measure:
-    # Looking ahead is done by reversing the order, because Spark evaluates a frame that reaches
-    # to the end of the window in quadratic time.
-    return Measure(
-        value,
-        scan=lambda column, window: F.last(column, True).over(window.rowsBetween(*_ROWS_BEFORE)),
-        summary=lambda order: edge(value, F.when(value.isNotNull(), order)),
-        merge=F.coalesce,
-        backwards=backwards,
-    )
+def _nearest(value: Column, edge: Callable) -> Measure:
+    nearest = _folded(value, lambda column: F.last(column, True), _ROWS_BEFORE, F.coalesce)
+    return replace(nearest, summary=lambda order: edge(value, F.when(value.isNotNull(), order)))

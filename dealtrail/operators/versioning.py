@@ -1,7 +1,7 @@
 """Type 2 history of any entity, from a log of events that each hold its full state."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 
 from dealtrail.operators.timeline import Timeline, following, position, previous
 
-# Decides from the previous and the present state, both structs of the tracked columns, whether an
-# event opens a version. The previous state is null for an entity's first event.
-ChangeRule = Callable[[Column, Column], Column]
+# Decides whether an event opens a version, given each tracked column's value in the event before.
+ChangeRule = Callable[[Mapping[str, Column]], Column]
 
 
-def any_difference(before: Column, now: Column) -> Column:
+def any_value_differs(before: Mapping[str, Column]) -> Column:
     """The default rule: any change counts, also one to or from null."""
-    return ~before.eqNullSafe(now)
+    return ~reduce(operator.and_, (F.equal_null(old, name) for name, old in before.items()))
 
 
-def known_values_differ(before: Column, now: Column, tracked: Sequence[str]) -> Column:
-    """Whether some column is non-null in both states and differs between them."""
-    return reduce(operator.or_, (before[column] != now[column] for column in tracked))
+def known_value_differs(before: Mapping[str, Column]) -> Column:
+    """A change counts only between two values that are not null."""
+    return reduce(operator.or_, (old != F.col(name) for name, old in before.items()))
 
 
 def build_versions(
@@ -29,21 +28,22 @@ def build_versions(
     key: Sequence[str],
     order: Sequence[str],
     tracked: Sequence[str],
-    opens_version: ChangeRule = any_difference,
+    opens_version: ChangeRule = any_value_differs,
 ) -> DataFrame:
-    """The events that open a version of their entity, zero-length versions included.
+    """Each entity's first event and those that open a version, zero-length versions included.
 
     The first column of `order` is the event time. The result adds `version_number`, from 1, and
     the half-open interval from `valid_from` to `valid_to`, which is the next version's start.
     `is_current` is true where that is null.
     """
-    state = F.struct(*tracked)
+    earlier = {name: f"_previous_{name}" for name in tracked}
+    changed = opens_version({name: F.col(column) for name, column in earlier.items()})
     versions = (
         Timeline.of(events, key, order)
-        .measure(_before=previous(state))
-        .where(opens_version(F.col("_before"), state))
+        .measure(_follows=previous(F.lit(True)), **{earlier[name]: previous(name) for name in tracked})
+        .where(F.isnull("_follows") | changed)
         .measure(version_number=position(), valid_to=following(order[0]))
     )
-    return versions.rows.drop("_before").withColumns(
+    return versions.rows.drop("_follows", *earlier.values()).withColumns(
         {"valid_from": F.col(order[0]), "is_current": F.isnull("valid_to")}
     )

@@ -14,6 +14,7 @@ from dealtrail.functions.stages import mapped
 from dealtrail.operators.joins import stack
 from dealtrail.operators.sequences import sequence_defects
 from dealtrail.operators.timeline import Timeline, max_before
+from dealtrail.plans.events import placeable
 from dealtrail.plans.silver import EVENT_COLUMNS, parse_payloads
 from dealtrail.schemas import ARRIVAL_ORDER, TOPIC_POSITION
 
@@ -63,6 +64,18 @@ def duplicate_event_ids(bronze: DataFrame) -> DataFrame:
     return ids.where("copies > 1")
 
 
+def double_saved_events(events: DataFrame) -> DataFrame:
+    """The events that a CRM saved more than once under different ids.
+
+    Cleaning goes by event id, so it keeps them all, and each further copy of a move adds a
+    transition of zero hours that pulls the stage's velocity down.
+    """
+    content = ["deal_id", "event_timestamp", "event_type", "old_stage", "new_stage", "deal_value"]
+    ids = placeable(events).where("event_id IS NOT NULL").select(*content, "deal_owner", "event_id")
+    saved = ids.groupBy(*content, "deal_owner").agg(F.count_distinct("event_id").alias("event_ids"))
+    return saved.where("event_ids > 1")
+
+
 def offset_defects(bronze: DataFrame) -> DataFrame:
     """The stretches of offsets that bronze lacks or holds more than once, per partition."""
     return sequence_defects(bronze, *TOPIC_POSITION).withColumnsRenamed(

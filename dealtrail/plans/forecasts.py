@@ -15,9 +15,9 @@ from dealtrail.functions.numbers import MONEY, money_total, row_count, sum_or_ze
 from dealtrail.functions.stages import win_probability
 from dealtrail.operators.days import (
     DAYS_PER_WEEK,
-    day_array,
-    days_up_to,
+    count_days_before,
     fill_quiet_days,
+    on_day_range,
     weekly_changes,
 )
 from dealtrail.operators.joins import stack
@@ -130,17 +130,14 @@ def restatement(events: DataFrame, report_days: Sequence[date]) -> DataFrame:
     before the shuffle, and its state is then carried over the periods in which nothing changed.
     """
     days = sorted(set(report_days))
-
-    def first_period(instant: Column | str) -> Column:
-        return days_up_to(days, F.date_sub(utc_date(instant), 1))
+    known_on = utc_date(F.greatest("event_timestamp", "_kafka_timestamp"))
+    placed = count_days_before(placeable(events), "happened", days, utc_date("event_timestamp"))
+    placed = count_days_before(placed, "known", days, known_on)
 
     event = ordered_event("new_stage", "deal_value")
     period = F.col("period")
     periods = (
-        placeable(events)
-        .withColumn("happened", first_period("event_timestamp"))
-        .withColumn("known", first_period(F.greatest("event_timestamp", "_kafka_timestamp")))
-        .withColumn("period", F.explode(F.array_distinct(F.array("happened", "known"))))
+        placed.withColumn("period", F.explode(F.array_distinct(F.array("happened", "known"))))
         .where(period < len(days))
         .groupBy("deal_id", "period")
         .agg(
@@ -151,7 +148,7 @@ def restatement(events: DataFrame, report_days: Sequence[date]) -> DataFrame:
     in_order = Window.partitionBy("deal_id").orderBy("period")
     states = periods.select(
         "period",
-        (F.lead("period", 1, len(days)).over(in_order) - period).alias("periods"),
+        F.lead("period", 1, len(days)).over(in_order).alias("next_period"),
         *(F.max(view).over(in_order).alias(view) for view in ("reported", "restated")),
     )
 
@@ -168,13 +165,13 @@ def restatement(events: DataFrame, report_days: Sequence[date]) -> DataFrame:
         "changed_deals": F.count_if(is_changed),
     }
     values = {f"{view}_value": F.sum(weighted(view)) for view in ("reported", "restated")}
-    stretches = states.groupBy("period", "periods").agg(
+    stretches = states.groupBy("period", "next_period").agg(
         *(figure.alias(name) for name, figure in (counts | values).items())
     )
-    covered = F.explode(F.slice(day_array(days), period + 1, "periods"))
+    covered = on_day_range(stretches, days, "period", "next_period", "report_date")
     every_day = constant_rows(events.sparkSession, [(day,) for day in days], "report_date date")
     return (
-        stack([every_day, stretches.withColumn("report_date", covered)])
+        stack([every_day, covered])
         .groupBy("report_date")
         .agg(
             *(sum_or_zero(name).alias(name) for name in counts),

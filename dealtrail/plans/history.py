@@ -1,6 +1,6 @@
 """Deal history: the type 2 dimension, the transition fact and the daily snapshot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ from dealtrail.operators.days import (
 )
 from dealtrail.operators.joins import stack
 from dealtrail.operators.timeline import Timeline, following, last_known, previous
-from dealtrail.operators.versioning import build_versions, known_values_differ
+from dealtrail.operators.versioning import build_versions, known_value_differs
 from dealtrail.plans.events import deal_timeline, placeable
 from dealtrail.schemas import EVENT_ORDER, TOPIC_POSITION
 from dealtrail.vocabulary import UNFINISHED_STAGES
@@ -36,12 +36,13 @@ def deal_states(events: DataFrame) -> DataFrame:
     return renamed.select("deal_id", *EVENT_ORDER, *DEAL_STATE)
 
 
-def numbered_versions(states: DataFrame) -> DataFrame:
-    """From `deal_states`, the rows of `deal_dimension` with their `version_number` in the deal."""
+def numbered_versions(events: DataFrame) -> DataFrame:
+    """The rows of `deal_dimension`, each with its `version_number` within the deal."""
 
-    def opens_version(before: Column, now: Column) -> Column:
-        return before["deal_stage"].isNull() | known_values_differ(before, now, DEAL_STATE)
+    def opens_version(before: Mapping[str, Column]) -> Column:
+        return before["deal_stage"].isNull() | known_value_differs(before)
 
+    states = deal_states(events)
     versions = build_versions(states, ["deal_id"], EVENT_ORDER, DEAL_STATE, opens_version)
     key_text = F.concat(
         "deal_id", F.lit("-"), wall_clock_text("valid_from"), F.col("version_number").cast("string")
@@ -90,6 +91,11 @@ def stage_transitions(events: DataFrame) -> DataFrame:
 
     A creation starts the clock but gives no row. Changes of amount or owner do not restart it.
     """
+    return positioned_transitions(events).drop(*TOPIC_POSITION)
+
+
+def positioned_transitions(events: DataFrame) -> DataFrame:
+    """The rows of `stage_transitions`, each with the topic position that identifies it."""
     boundaries = deal_timeline(events.where(is_boundary()))
     return stage_moves(boundaries.measure(entered_at=previous("event_timestamp")).rows).select(
         "deal_id",
@@ -101,6 +107,7 @@ def stage_transitions(events: DataFrame) -> DataFrame:
         "to_stage",
         "transitioned_at",
         whole_hours("entered_at", "transitioned_at").alias("hours_in_stage"),
+        *TOPIC_POSITION,
     )
 
 
@@ -116,9 +123,12 @@ def snapshot_spans(dimension: DataFrame, as_of: date) -> DataFrame:
     return day_spans(dimension, as_of).select("deal_id", *DEAL_STATE, *SPAN)
 
 
-def daily_snapshot(dimension: DataFrame, as_of: date) -> DataFrame:
-    """Each deal's state at the end of every UTC day up to `as_of`. Finished deals stay."""
-    days = on_every_day(snapshot_spans(dimension, as_of), "snapshot_date")
+def daily_snapshot(dimension: DataFrame, as_of: date, since: date | None = None) -> DataFrame:
+    """Each deal's state at the end of every UTC day up to `as_of`. Finished deals stay.
+
+    The table grows as deals times days, so `since` can leave out the days that nobody needs.
+    """
+    days = on_every_day(day_spans(dimension, as_of, since), "snapshot_date")
     return days.select("snapshot_date", "deal_id", *DEAL_STATE)
 
 

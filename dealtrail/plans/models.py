@@ -128,11 +128,12 @@ def owner_segments(reps: DataFrame, segments: int = 4, min_deals: int = 5) -> Da
     described = reps.select("deal_owner", "total_deals", "win_rate", "avg_deal_value")
     is_rated = F.isnotnull("deal_owner") & (F.col("total_deals") >= min_deals)
     owners = materialize(described.where(is_rated))
-    if owners.isEmpty():
-        return owners.withColumn("segment_id", F.lit(0))
-
     size = F.log1p(F.greatest("avg_deal_value", F.lit(0)))
     point = F.array(F.ln("total_deals"), F.col("win_rate").cast("double"), size)
+    any_differ = owners.agg(F.min(point) != F.max(point)).first()[0]
+    if not any_differ:
+        return owners.withColumn("segment_id", F.lit(0))
+
     points = owners.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     k_means = KMeans(k=segments, predictionCol="segment_id", maxIter=100, tol=1e-3, seed=0)

@@ -95,7 +95,7 @@ def rolling_win_rate(events: DataFrame) -> DataFrame:
 def handoffs(events: DataFrame) -> DataFrame:
     """Who hands deals to whom, and the wins for which the leaderboard credits only the last owner."""
     owned = deal_timeline(placeable(events).where("deal_owner IS NOT NULL")).measure(
-        from_owner=previous("deal_owner"), end=final(F.struct("new_stage", "deal_value"))
+        from_owner=previous("deal_owner"), end=final("new_stage", "deal_value")
     )
     per_deal = (
         owned.rows.where("from_owner != deal_owner")
@@ -116,6 +116,23 @@ def handoffs(events: DataFrame) -> DataFrame:
     )
 
 
+def name_variants(reps: DataFrame) -> DataFrame:
+    """The rows of the stored owner mart that spell another row's owner in a different way.
+
+    The marts compare names exactly, so a change of case, outer spaces or Unicode form splits one
+    person's results. The spelling with the most deals is taken as the `usual_name`.
+    """
+    named = reps.where("deal_owner IS NOT NULL").withColumn(
+        "person", F.collate(F.trim("deal_owner"), "UNICODE_CI")
+    )
+    usual = first_per_key(named, ["person"], [F.desc("total_deals"), "deal_owner"])
+    return (
+        named.join(usual.selectExpr("person", "deal_owner AS usual_name"), "person")
+        .where("deal_owner != usual_name")
+        .select("deal_owner", "usual_name", "total_deals", "won_value")
+    )
+
+
 def teams(events: DataFrame) -> DataFrame:
     """Each owner's informal team: all who share deals, directly or through any chain of colleagues.
 

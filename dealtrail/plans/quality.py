@@ -69,7 +69,7 @@ def gold_checks() -> list[Check]:
 
     return [
         *(not_null(model, name) for model, names in REQUIRED_COLUMNS.items() for name in names),
-        *(unique(model, column) for model, column in KEY_COLUMNS.items()),
+        *_key_checks(),
         *_stage_checks(),
         _positive_amounts(),
         per_deal(DIMENSION, "one_current", _NOT_ONE_CURRENT),
@@ -116,12 +116,12 @@ def missing_values(dimension: DataFrame, transitions: DataFrame) -> DataFrame:
 
 def unaccepted_stages(models: Mapping[str, DataFrame]) -> DataFrame:
     """The stage names that gold models hold outside their accepted lists, with counts."""
-    return stack(
-        check.offenders(models[check.model]).select(
-            F.lit(check.model).alias("model_name"), F.lit(check.column).alias("column_name"), "*"
-        )
-        for check in _stage_checks()
-    )
+    return _bad_values(models, _stage_checks())
+
+
+def repeated_keys(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The keys that a gold model holds more than once, with counts."""
+    return _bad_values(models, _key_checks())
 
 
 def non_positive_versions(dimension: DataFrame) -> DataFrame:
@@ -171,10 +171,12 @@ def unbalanced_owners(reps: DataFrame) -> DataFrame:
 
 def stage_chain_breaks(events: DataFrame) -> DataFrame:
     """The events that do not continue their deal's history: signs of missing or doubled events."""
-    linked = deal_timeline(placeable(events)).measure(before=previous(F.struct("new_stage")))
-    is_first = F.isnull("before")
+    linked = deal_timeline(placeable(events)).measure(
+        previous_stage=previous("new_stage"), previous_time=previous("event_timestamp")
+    )
+    is_first = F.isnull("previous_time")
     creates = is_creation().eqNullSafe(True)
-    previous_stage = F.col("before.new_stage")
+    previous_stage = F.col("previous_stage")
     leaves_the_end = previous_stage.isin(*FINAL_STAGES) & (F.col("new_stage") != previous_stage)
     problem = (
         F.when(is_first, F.when(~creates, "no_creation"))
@@ -187,7 +189,7 @@ def stage_chain_breaks(events: DataFrame) -> DataFrame:
         "deal_id",
         "event_timestamp",
         "event_type",
-        previous_stage.alias("previous_stage"),
+        "previous_stage",
         "old_stage",
         "new_stage",
         problem.alias("problem"),
@@ -198,6 +200,19 @@ def _is_lost(stage: str) -> Column:
     return F.col(stage) == LOST
 
 
+def _bad_values(models: Mapping[str, DataFrame], checks: list[Check]) -> DataFrame:
+    return stack(
+        check.offenders(models[check.model]).select(
+            F.lit(check.model).alias("model_name"), F.lit(check.column).alias("column_name"), "*"
+        )
+        for check in checks
+    )
+
+
+def _key_checks() -> list[Check]:
+    return [unique(model, column) for model, column in KEY_COLUMNS.items()]
+
+
 def _stage_checks() -> list[Check]:
     return [accepted_values(*column, stages) for column, stages in ACCEPTED_STAGES.items()]
 

@@ -56,6 +56,12 @@ FLAG_RULES = {
     "stage_unchanged": f"event_type = '{STAGE_CHANGED}' AND old_stage = new_stage",
 }
 
+# The same flags, with broken JSON and JSON that is no object counted as malformed too.
+STRICT_FLAG_RULES = FLAG_RULES | {
+    "malformed_json": "is_unreadable",
+    "missing_event_id": "event_id IS NULL AND NOT is_unreadable",
+}
+
 # Reasons to quarantine an event whose payload could be read.
 QUARANTINE_RULES = {
     "missing_event_id": FLAG_RULES["missing_event_id"],

@@ -25,6 +25,12 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.with_flag_text(warehouse.read(SILVER))
 
 
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the rebuild: bronze rows, silver rows, the copies dropped and the gate's verdict."""
+    bronze = inputs.raw_events(spark, data_dir)
+    return silver.gate(bronze, silver.clean_events(bronze))
+
+
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, publish the view that gives it business names, and query that view."""
     warehouse = Warehouse.temporary(spark)

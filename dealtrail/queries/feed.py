@@ -12,6 +12,11 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.duplicate_event_ids(inputs.raw_events(spark, data_dir))
 
 
+def double_saved_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were saved twice under different ids, which deduplication cannot catch."""
+    return feed_audit.double_saved_events(inputs.staged_events(spark, data_dir))
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of offsets that ingestion lost or doubled."""
     return feed_audit.offset_defects(inputs.raw_events(spark, data_dir))

@@ -14,6 +14,7 @@ from dealtrail.plans.events import known_at
 from dealtrail.queries import AS_OF
 from dealtrail.queries.shared import dimension_of, stored, transitions_of
 from dealtrail.sources import inputs
+from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.scratch import materialize, scratch_folder
 from dealtrail.tables import DIMENSION, SNAPSHOT, TRANSITIONS
 
@@ -64,11 +65,10 @@ def snapshot_incremental_update(
     known_then = known_at(events, midnight(built_as_of + timedelta(days=1)))
     snapshot = IncrementalSnapshot(scratch_folder(spark))
     snapshot.update(history.deal_dimension(known_then), built_as_of)
-    before = materialize(
-        snapshot.read().groupBy("snapshot_date").agg(row_count().alias("rows_before"))
-    )
+    before = snapshot.read().groupBy("snapshot_date").agg(row_count().alias("rows_before"))
 
-    changes = snapshot.update(history.deal_dimension(events), as_of)
+    changed = snapshot.update(history.deal_dimension(events), as_of)
+    changes = constant_rows(spark, changed.items(), "snapshot_date date, changed_deals bigint")
     after = (
         snapshot.read()
         .groupBy("snapshot_date")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealtrail.plans import amounts, owners
+from dealtrail.plans import amounts, marts, owners
 from dealtrail.queries.shared import dimension_of
 from dealtrail.sources import inputs
+from dealtrail.sources.scratch import materialize
 
 
 def top_open_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,11 @@ def owner_handoff_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.teams(inputs.staged_events(spark, data_dir))
 
 
+def owner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled owner names that split a person's deals and wins on the leaderboard."""
+    return owners.name_variants(materialize(marts.rep_performance(dimension_of(spark, data_dir))))
+
+
 def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each deal's amount was raised and cut between its first and its latest event."""
     return amounts.revisions(inputs.staged_events(spark, data_dir))

@@ -27,6 +27,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_values(history.deal_dimension(events), history.stage_transitions(events))
 
 
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that a stored gold table holds more than once, with counts."""
+    events = inputs.staged_events(spark, data_dir)
+    return quality.repeated_keys(build_gold(events, Warehouse.temporary(spark), as_of=None))
+
+
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage names that the gold tables hold outside their accepted lists, with counts."""
     events = inputs.staged_events(spark, data_dir)

@@ -65,5 +65,6 @@ def _fed_records(job: LiveTable, data_dir: str) -> LiveTable:
 
 
 def _fed_events(job: LiveTable, data_dir: str) -> LiveTable:
-    replay(inputs.staged_events(job.folder.spark, data_dir), "_kafka_timestamp", job)
+    events = inputs.staged_events(job.folder.spark, data_dir)
+    replay(events.drop("event_id", "metadata_source", "_ingested_at"), "_kafka_timestamp", job)
     return job

@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default cache holds, and each start of a stream
+    # would compile its own copies of them if sessions did not share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For streams with state per deal, which outgrows the executors' heap.

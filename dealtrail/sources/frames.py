@@ -1,4 +1,4 @@
-"""Small constant DataFrames that are part of the plan and start no Python worker."""
+"""DataFrames from a few constant rows, from no rows, or from any number of folders."""
 
 from collections.abc import Iterable, Sequence
 
@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dealtrail.sources.paths import SharedPath
+
 
 def constant_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
+    """A few rows as part of the plan. Unlike a list of tuples, they need no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -19,3 +22,12 @@ def constant_rows(
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return constant_rows(spark, [], schema)
+
+
+def read_folders(
+    spark: SparkSession, folders: Sequence[SharedPath], schema: StructType | str
+) -> DataFrame:
+    """The Parquet files of some folders, of which there may be none."""
+    if not folders:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*(folder.uri for folder in folders))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from dealtrail.functions.numbers import row_count
 from dealtrail.operators.changes import DELETED
-from dealtrail.operators.dedup import first_per_key
-from dealtrail.sources.frames import no_rows
+from dealtrail.operators.joins import null_safe_join
+from dealtrail.sources.frames import read_folders
 from dealtrail.sources.loads import FULL, Load, LoadFolder
 from dealtrail.sources.paths import SharedPath
 
@@ -38,17 +38,24 @@ class KeyedTable:
         self.max_loads = max_loads
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows.
+        """The current rows, or those of them that `narrow` picks straight from the files.
 
-        `narrow` picks the rows of interest before superseded ones are weeded out, so that only
-        those are shuffled. It must decide by columns that never change for a key.
+        A row is current unless a later load holds its key. Those loads are small beside the first,
+        so Spark broadcasts their keys if their size allows, and the table itself is not shuffled.
         """
         loads = self.loads.live()
         rows = narrow(self._scan(loads))
         if self.key and len(loads) > 1:
-            rows = first_per_key(rows, self.key, [F.desc(_LOAD)])
+            later = self._scan(loads[1:]).select(F.struct(*self.key, _LOAD).alias("_later"))
+            same_key = [F.equal_null(name, f"_later.{name}") for name in self.key]
+            rows = rows.join(later, [*same_key, F.expr(f"_later.{_LOAD} > {_LOAD}")], "left_anti")
         return rows.where(~F.col(DELETED)).drop(_LOAD, DELETED)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in `keys`."""
+        wanted = keys.select(*self.key).distinct()
+        return self.read(lambda rows: null_safe_join(rows, wanted, self.key, "left_semi"))
+
     def is_new(self) -> bool:
         """Whether nothing was ever stored."""
         return not self.loads.committed()
@@ -75,9 +82,7 @@ class KeyedTable:
 
     def _scan(self, loads: list[Load]) -> DataFrame:
         schema = StructType(list(self.schema)).add(DELETED, "boolean").add(_LOAD, "integer")
-        if not loads:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(load.folder.uri for load in loads))
+        return read_folders(self.spark, [load.folder for load in loads], schema)
 
     def _write(self, rows: DataFrame, label: str) -> int:
         load = self.loads.begin(label)

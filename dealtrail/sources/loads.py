@@ -71,3 +71,10 @@ class LoadFolder:
             for folder in self.folder.glob("[0-9]*.*.*")
             if live and folder.name not in needed and Load(folder).number <= live[-1].number
         ]
+
+
+def load_folders_below(root: SharedPath, depth: int = 3) -> list[LoadFolder]:
+    """All tables that lie up to `depth` folders below `root`."""
+    markers = [m for level in range(1, depth + 2) for m in root.glob("*/" * level + _MARKER)]
+    tables = sorted({marker.parent.parent.uri for marker in markers})
+    return [LoadFolder(SharedPath(root.spark, table)) for table in tables]

@@ -67,6 +67,10 @@ class SharedPath:
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
+    def move_to(self, target: SharedPath) -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def touch(self) -> None:
         """Write an empty marker file here."""
         self._file_system.create(self._path, True).close()

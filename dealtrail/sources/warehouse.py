@@ -60,7 +60,7 @@ class Warehouse:
         return self.root / table.replace(".", "/")
 
     def has(self, table: str) -> bool:
-        return bool(self._loads(table).committed())
+        return self.last_load(table) > 0
 
     def read(self, table: str) -> DataFrame:
         loads = self._loads(table).live()
@@ -73,6 +73,16 @@ class Warehouse:
                 self._list_loads(table, loads, self._scan(loads[-1]).schema)
         return self._by_name(table)
 
+    def last_load(self, table: str) -> int:
+        """The number of the table's latest load, or 0."""
+        return max((load.number for load in self._loads(table).committed()), default=0)
+
+    def read_loads(self, table: str, after: int, through: int) -> DataFrame:
+        """The rows that were appended by a range of loads. No other files are read."""
+        self.read(table)
+        rows = self.spark.table(self.sql_name(table))
+        return rows.where(f"{LOAD_NUMBER} BETWEEN {after + 1} AND {through}").drop(LOAD_NUMBER)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store rows as the table's whole contents, and return the stored table."""
         return self.publish(self.draft(table, rows))
@@ -92,6 +102,8 @@ class Warehouse:
         New columns widen the table, and read as null in the rows stored before. Each load is
         written with all columns known by then, so the latest one tells the table's schema.
         """
+        if label == FULL:
+            raise ValueError(f"The label {FULL!r} is kept for loads that replace a table")
         loads = self._loads(table)
         if loads.find(label):
             return
@@ -114,11 +126,6 @@ class Warehouse:
         )
         return self._by_name(view)
 
-    def expired_folders(self) -> list[SharedPath]:
-        """Folders that no table needs any more. The library lists them but never removes them."""
-        tables = self.root.glob("[a-z]*/*")
-        return [folder for table in tables for folder in LoadFolder(table).expired()]
-
     def _loads(self, table: str) -> LoadFolder:
         return LoadFolder(self.folder(table))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.functions.numbers import row_count
-from dealtrail.jobs.silver import IncrementalSilver
+from dealtrail.jobs.incremental import IncrementalSilver
 from dealtrail.plans.silver import FLAG_RULES, parse_payloads
 from dealtrail.plans.wire import bronze_rows
 from dealtrail.schemas import ddl

@@ -104,8 +104,10 @@ class LiveForecast(LiveTable):
 
     def _moves(self, batch: DataFrame) -> DataFrame:
         """The deals whose last event is in this batch."""
-        stored = self.deals.read().selectExpr("deal_id", "place AS since", "state AS state_left")
         newest = first_per_key(batch, ["deal_id"], [F.desc("place")])
+        stored = self.deals.lookup(batch).selectExpr(
+            "deal_id", "place AS since", "state AS state_left"
+        )
         return newest.join(stored, "deal_id", "left").where("since IS NULL OR place > since")
 
     def _adjusted(self, moved: DataFrame) -> DataFrame:

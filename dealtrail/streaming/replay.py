@@ -18,10 +18,14 @@ def replay(rows: DataFrame, arrival: str, job: LiveTable, periods: int = 3) -> N
     first, last = rows.agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return
-    length = (last - first) // periods + 1
-    inbox = scratch_folder(spark).uri
-    stream = spark.readStream.schema(rows.schema).parquet(inbox)
-    for start in range(first, last + 1, length):
-        begin, end = (F.timestamp_micros(F.lit(edge)) for edge in (start, start + length - 1))
-        rows.where(F.col(arrival).between(begin, end)).write.mode("append").parquet(inbox)
-        job.run(stream)
+    folder = scratch_folder(spark)
+    waiting, delivered = folder / "waiting", folder / "delivered"
+    period = quotient(micros - first, (last - first) // periods + 1)
+    rows.withColumn("period", period).write.partitionBy("period").parquet(waiting.uri)
+
+    delivered.make_folder()
+    stream = spark.readStream.schema(rows.schema).parquet((delivered / "*").uri)
+    for number in range(periods):
+        for files in waiting.glob(f"period={number}"):
+            files.move_to(delivered / str(number))
+            job.run(stream)

@@ -192,7 +192,7 @@ class IdleAlerts(EventSequenceTable):
 
     def _raise_due(self, clock: datetime) -> int:
         is_due = _is_long_silence("idle_since", F.lit(min(clock, self.until or clock)))
-        watched = self.table.read(narrow=lambda rows: rows.where(is_due)).where("NOT is_raised")
+        watched = self.table.read().where(is_due & ~F.col("is_raised"))
         return self.table.upsert(watched.withColumn("is_raised", F.lit(True)))
 
 

@@ -20,6 +20,9 @@ GOLD_MODELS = (DIMENSION, TRANSITIONS, SNAPSHOT, *MARTS)
 
 QUALITY_REPORT = "audit.gold_quality"
 
+# Where a warehouse keeps the tables that are merged into rather than replaced.
+INCREMENTAL_FOLDER = "incremental"
+
 
 def gold(model: str) -> str:
     return f"gold.{model}"

@@ -1,6 +1,8 @@
-"""Comparing a query's rows with those of its plain SQL definition."""
+"""Looking at a query from outside: its plan, and its rows beside those of plain SQL."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each of the folder's tables registered under its name."""
     with duckdb.connect() as connection:
@@ -33,7 +41,12 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
     doubles_last = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     ordered = table.sort_by([(field.name, "ascending") for field in doubles_last])
-    return list(zip(*(column.to_pylist() for column in ordered.columns), strict=True))
+    return list(zip(*map(_plain_values, ordered.columns), strict=True))
+
+
+def _plain_values(column: pa.ChunkedArray) -> list:
+    is_instant = pa.types.is_timestamp(column.type) and column.type.tz
+    return (column.cast(pa.timestamp("us", "UTC")) if is_instant else column).to_pylist()
 
 
 def _same_value(got: object, wanted: object) -> bool:
