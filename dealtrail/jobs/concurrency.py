@@ -19,5 +19,7 @@ def side_by_side(
     All actions have ended by the time that this returns or raises.
     """
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        running = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
     return {item: future.result() for item, future in running.items()}

@@ -8,14 +8,23 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail import tables
 from dealtrail.functions.numbers import MONEY, row_count
 from dealtrail.jobs.concurrency import side_by_side
 from dealtrail.operators.joins import stack
 from dealtrail.plans import history, marts
 from dealtrail.plans.quality import CHECKED_MODELS, quality_report
 from dealtrail.sources.warehouse import Warehouse
-from dealtrail.tables import gold
+from dealtrail.tables import (
+    DIMENSION,
+    FORECAST,
+    FUNNEL,
+    QUALITY_REPORT,
+    REPS,
+    SNAPSHOT,
+    TRANSITIONS,
+    VELOCITY,
+    gold,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -23,13 +32,13 @@ logger = logging.getLogger(__name__)
 CONTROL_COLUMNS = {
     "bronze": ("deal_id", None),
     "silver": ("deal_id", "deal_value_rm"),
-    tables.DIMENSION: ("deal_id", "deal_value"),
-    tables.TRANSITIONS: ("deal_id", "deal_value"),
-    tables.SNAPSHOT: ("deal_id", "deal_value"),
-    tables.FUNNEL: ("stage", "deal_entered"),
-    tables.VELOCITY: ("stage", "deal_count"),
-    tables.REPS: ("deal_owner", "total_value"),
-    tables.FORECAST: ("deal_stage", "weighted_value"),
+    DIMENSION: ("deal_id", "deal_value"),
+    TRANSITIONS: ("deal_id", "deal_value"),
+    SNAPSHOT: ("deal_id", "deal_value"),
+    FUNNEL: ("stage", "deal_entered"),
+    VELOCITY: ("stage", "deal_count"),
+    REPS: ("deal_owner", "total_value"),
+    FORECAST: ("deal_stage", "weighted_value"),
 }
 
 
@@ -51,12 +60,15 @@ def build_gold(events: DataFrame, warehouse: Warehouse, as_of: date | None) -> d
     The dimension and the transitions are stored first, and the others are built side by side from
     those. The daily snapshot runs up to `as_of`, and is left out if that is None.
     """
-    dimension = warehouse.replace(gold(tables.DIMENSION), history.deal_dimension(events))
-    transitions = warehouse.replace(gold(tables.TRANSITIONS), history.stage_transitions(events))
-    dependants = marts.all_marts(events, dimension, transitions)
+    bases = {DIMENSION: history.deal_dimension, TRANSITIONS: history.stage_transitions}
+    drafts = side_by_side(
+        warehouse.spark, lambda name: warehouse.draft(gold(name), bases[name](events)), bases
+    )
+    stored = {name: warehouse.publish(draft) for name, draft in drafts.items()}
+
+    dependants = marts.all_marts(events, stored[DIMENSION], stored[TRANSITIONS])
     if as_of is not None:
-        dependants = {tables.SNAPSHOT: history.daily_snapshot(dimension, as_of), **dependants}
-    stored = {tables.DIMENSION: dimension, tables.TRANSITIONS: transitions}
+        dependants[SNAPSHOT] = history.daily_snapshot(stored[DIMENSION], as_of)
     return stored | store_models(dependants, warehouse)
 
 
@@ -74,7 +86,7 @@ def check_gold(warehouse: Warehouse) -> QualityOutcome:
 
 def check_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> QualityOutcome:
     """Like `check_gold`, for models that are stored anywhere."""
-    report = warehouse.replace(tables.QUALITY_REPORT, quality_report(models))
+    report = warehouse.replace(QUALITY_REPORT, quality_report(models))
     name = F.concat_ws(".", "model_name", "column_name", "rule_name")
     failed = sorted(row[0] for row in report.where("NOT passed").select(name).collect())
     logger.info("%d gold checks failed: %s", len(failed), failed)

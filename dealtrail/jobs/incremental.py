@@ -45,10 +45,11 @@ class IncrementalSilver:
         incoming = silver.clean_events(increment).withColumn("identity", silver.event_identity())
         if not self.table.is_new():
             incoming = materialize(incoming)
+        arrival = F.struct(*ARRIVAL_ORDER)
         stored = self.table.lookup(incoming).select(
-            "identity", F.struct(F.struct(*ARRIVAL_ORDER).alias("arrival"), "deal_id").alias("replaces")
+            "identity", F.struct(arrival.alias("arrival"), "deal_id").alias("replaces")
         )
-        is_first = F.isnull("replaces") | (F.struct(*ARRIVAL_ORDER) < F.col("replaces.arrival"))
+        is_first = F.isnull("replaces") | (arrival < F.col("replaces.arrival"))
         return incoming.join(stored, "identity", "left").where(is_first)
 
 
@@ -147,7 +148,7 @@ class IncrementalSnapshot:
         return read_folders(self.spark, folders, f"snapshot_date date, {_DEAL_STATE}")
 
     def update(self, dimension: DataFrame, as_of: date) -> dict[date, int]:
-        """Make the table equal the snapshot of `dimension` up to `as_of`, all at once or not at all.
+        """Make the table equal the snapshot of `dimension` up to `as_of`, in one step.
 
         Returns the number of changed deals for each day that was added, restated or emptied.
         """
@@ -176,11 +177,12 @@ class IncrementalSnapshot:
         ]
 
     def _of_last_update(self, part: str, schema: str) -> DataFrame:
-        return read_folders(self.spark, [load.folder / part for load in self.updates.live()], schema)
+        folders = [load.folder / part for load in self.updates.live()]
+        return read_folders(self.spark, folders, schema)
 
     def _write_days(self, spans: DataFrame, days: list[date], update: str) -> dict[date, str]:
         rows = on_given_days(spans, days, "day").hint("rebalance", "day")
         target = self.days / update
         rows.withColumn("snapshot_date", F.col("day")).write.partitionBy("day").parquet(target.uri)
-        written = [folder.name for folder in target.glob("day=*")]
-        return {date.fromisoformat(name.removeprefix("day=")): f"{update}/{name}" for name in written}
+        written = [folder.name.removeprefix("day=") for folder in target.glob("day=*")]
+        return {date.fromisoformat(day): f"{update}/day={day}" for day in written}

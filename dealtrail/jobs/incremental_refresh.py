@@ -72,11 +72,13 @@ class IncrementalRefresh:
         landed = self.warehouse.last_load(BRONZE)
         if landed == merged:
             return
-        changes = materialize(self.silver.changes(self.warehouse.read_loads(BRONZE, merged, landed)))
+        increment = self.warehouse.read_loads(BRONZE, after=merged, through=landed)
+        changes = materialize(self.silver.changes(increment))
         left = changes.where("replaces IS NOT NULL").select("replaces.deal_id")
         self._stale_deals.upsert(changes.select("deal_id").union(left).distinct())
         logger.info("Merged %d events into silver", self.silver.table.upsert(changes))
-        self._progress.replace(constant_rows(changes.sparkSession, [(landed,)], self._progress.schema))
+        progress = constant_rows(self.warehouse.spark, [(landed,)], self._progress.schema)
+        self._progress.replace(progress)
 
     def _repair_stale_deals(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         stale = self._stale_deals.read()

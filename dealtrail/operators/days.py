@@ -46,11 +46,13 @@ def on_given_days(spans: DataFrame, days: Sequence[date], day: str) -> DataFrame
 
 
 def count_days_before(rows: DataFrame, name: str, days: Sequence[date], day: Column) -> DataFrame:
-    """Add how many of the ascending `days` lie before `day`: the index of the first that does not."""
+    """Add how many of the ascending `days` lie before `day`, which is the next one's index."""
     return count_at_most(rows, name, F.date_sub(day, 1), _as_text(days), DateType())
 
 
-def on_day_range(rows: DataFrame, days: Sequence[date], start: str, stop: str, day: str) -> DataFrame:
+def on_day_range(
+    rows: DataFrame, days: Sequence[date], start: str, stop: str, day: str
+) -> DataFrame:
     """Repeat each row for `days[start:stop]`, where `start` and `stop` are columns of indexes."""
     all_days = constant_array(_as_text(days), DateType())
     chosen = F.slice(all_days, F.col(start) + 1, F.col(stop) - F.col(start))
@@ -108,7 +110,8 @@ def changed_days(old: DataFrame, new: DataFrame, key: str, state: Sequence[str])
         .agg(F.sum("step").alias("step"))
     )
     entities = F.sum("step").over(Window.orderBy("day")).alias("entities")
-    return fill_quiet_days(steps, "day", None, ["step"]).select("day", entities).where("entities > 0")
+    daily = fill_quiet_days(steps, "day", through=None, flows=["step"])
+    return daily.select("day", entities).where("entities > 0")
 
 
 def fill_quiet_days(

@@ -50,7 +50,7 @@ class Cuts:
         return self.point[_FINGERPRINT].isin(sorted({cut[_FINGERPRINT] for cut in self.points}))
 
     def number_slices(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a number that rises at each cut, and is the same for all rows of a key without any."""
+        """Add a number that rises at each cut. All rows of a key that is not cut share one."""
         return count_at_most(rows, name, self.point, self.points, self.point_type)
 
     def starts_slice(self, name: str) -> Column:
@@ -73,8 +73,9 @@ def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
     ends_a_slice = F.row_number().over(along_key) % stride == 0
     leaves_a_slice = F.lead("p", stride).over(along_key).isNotNull()
     survives_json = F.from_json(F.to_json("p", EXACT_JSON), point_type, EXACT_JSON) == F.col("p")
-    cuts = sample.withColumn("is_cut", ends_a_slice & leaves_a_slice & survives_json).where("is_cut")
-    points = json.loads(cuts.agg(F.to_json(F.sort_array(F.collect_list("p")), EXACT_JSON)).first()[0])
+    marked = sample.withColumn("is_cut", ends_a_slice & leaves_a_slice & survives_json)
+    as_text = F.to_json(F.sort_array(F.collect_list("p")), EXACT_JSON)
+    points = json.loads(marked.where("is_cut").agg(as_text).first()[0])
     return Cuts(point, point_type, points) if points else None
 
 
@@ -104,7 +105,8 @@ def _rows_per_slice(rows: DataFrame) -> int | None:
     if _estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
         return None
     total = rows.count()
-    slices = min(MAX_SLICES, int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION)
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    slices = min(MAX_SLICES, partitions * SLICES_PER_PARTITION)
     slice_rows = max(smallest, math.ceil(total / slices))
     return slice_rows if total >= 2 * slice_rows else None
 

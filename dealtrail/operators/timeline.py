@@ -159,7 +159,7 @@ class Timeline:
         return replace(self, frame=frame, untouched=False)
 
     def _by_overlap(self, measures: dict[str, Measure], neighbour: int) -> DataFrame:
-        """Put each cut row in the slices on both sides, and keep the copy that saw its neighbour."""
+        """Put each cut row in the slices on both sides; keep the copy that saw its neighbour."""
         sides = F.when(self.cuts.starts_slice(_SLICE), F.lit([-1, 1])).otherwise(F.lit([0]))
         overlapping = self.frame.withColumn("_side", F.explode(sides)).withColumn(
             _SLICE, F.expr(f"{_SLICE} + least(_side, 0)")

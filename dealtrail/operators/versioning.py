@@ -36,14 +36,14 @@ def build_versions(
     the half-open interval from `valid_from` to `valid_to`, which is the next version's start.
     `is_current` is true where that is null.
     """
-    earlier = {name: f"_previous_{name}" for name in tracked}
-    changed = opens_version({name: F.col(column) for name, column in earlier.items()})
+    lookups = {f"_previous_{name}": previous(name) for name in tracked}
+    changed = opens_version({name: F.col(f"_previous_{name}") for name in tracked})
     versions = (
         Timeline.of(events, key, order)
-        .measure(_follows=previous(F.lit(True)), **{earlier[name]: previous(name) for name in tracked})
+        .measure(_follows=previous(F.lit(True)), **lookups)
         .where(F.isnull("_follows") | changed)
         .measure(version_number=position(), valid_to=following(order[0]))
     )
-    return versions.rows.drop("_follows", *earlier.values()).withColumns(
+    return versions.rows.drop("_follows", *lookups).withColumns(
         {"valid_from": F.col(order[0]), "is_current": F.isnull("valid_to")}
     )

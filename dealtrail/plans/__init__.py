@@ -1 +1 @@
-"""The models of the deal domain, as functions from DataFrames to DataFrames. None stores a table."""
+"""The models of the deal domain, as functions from DataFrames to DataFrames."""

@@ -15,7 +15,7 @@ OUTLIER_SCORE = 10
 
 
 def revisions(events: DataFrame) -> DataFrame:
-    """One row per deal whose amount was raised or cut. Amounts that are not positive are skipped."""
+    """One row per deal whose amount was raised or cut. Only positive amounts count."""
     priced = deal_timeline(placeable(events).where("deal_value > 0"))
     cut = F.col("amount_before") - F.col("deal_value")
     opening = first_event("deal_value")["deal_value"]

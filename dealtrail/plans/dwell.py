@@ -41,7 +41,7 @@ def velocity_by_vertical(transitions: DataFrame) -> DataFrame:
 
 
 def open_deal_aging(events: DataFrame, transitions: DataFrame, cutoff: datetime) -> DataFrame:
-    """How long each deal that is open at `cutoff` has sat in its stage, and whether it is stalled."""
+    """How long each deal open at `cutoff` has sat in its stage, and whether it is stalled."""
     finished_visits = transitions.withColumnRenamed("from_stage", "deal_stage")
     is_open = F.col("deal_stage").isin(*OPEN_STAGES)
     usual = (

@@ -42,7 +42,8 @@ def funnel(events: DataFrame) -> DataFrame:
 
 def dwell_quantiles(transitions: DataFrame) -> DataFrame:
     """The estimated median and tail of the hours in stage, per stage and vertical."""
-    quantiles = F.percentile_approx("hours_in_stage", list(DWELL_QUANTILES.values()), QUANTILE_ACCURACY)
+    fractions = list(DWELL_QUANTILES.values())
+    quantiles = F.percentile_approx("hours_in_stage", fractions, QUANTILE_ACCURACY)
     return (
         transitions.where("hours_in_stage IS NOT NULL")
         .groupBy(F.col("from_stage").alias("stage"), "deal_vertical")

@@ -109,12 +109,11 @@ def record_key_mismatches(bronze: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(bronze: DataFrame) -> DataFrame:
-    """The fields and JSON types that senders really use, each judged against the declared schema."""
+    """The fields and JSON types that senders really use, judged against the declared schema."""
     explode_object = bronze.sparkSession.tvf.variant_explode
     payloads = bronze.select("_kafka_timestamp", F.try_parse_json("raw_payload").alias("payload"))
-    levels = F.create_map(
-        F.lit(""), "payload", F.lit("metadata."), F.try_variant_get("payload", "$.metadata", "variant")
-    )
+    metadata = F.try_variant_get("payload", "$.metadata", "variant")
+    levels = F.create_map(F.lit(""), "payload", F.lit("metadata."), metadata)
     fields = (
         payloads.select("_kafka_timestamp", F.explode(levels).alias("prefix", "object"))
         .lateralJoin(explode_object(F.col("object").outer()))
@@ -135,13 +134,12 @@ def payload_schema_drift(bronze: DataFrame) -> DataFrame:
         .when(json_type.isin(declared_type, "null"), "declared")
         .otherwise("wrong_type")
     )
-    return profile.groupBy("field_path", json_type.alias("json_type"), verdict.alias("verdict")).agg(
-        F.sum("rows").alias("row_count"), *_first_and_last("first_seen", "last_seen")
-    )
+    judged = profile.groupBy("field_path", json_type.alias("json_type"), verdict.alias("verdict"))
+    return judged.agg(F.sum("rows").alias("row_count"), *_first_and_last("first_seen", "last_seen"))
 
 
 def arrival_lag_profile(events: DataFrame) -> DataFrame:
-    """How late each sending system's events arrive, and how many after a newer one of their deal."""
+    """How late each sender's events arrive, and how many after a newer event of their deal."""
     arrivals = Timeline.of(events, ["deal_id"], ARRIVAL_ORDER)
     lag = elapsed_micros("event_timestamp", "_kafka_timestamp")
     band = F.when(lag.isNull(), "undated")

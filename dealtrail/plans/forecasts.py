@@ -197,7 +197,8 @@ def learned_forecast(events: DataFrame) -> DataFrame:
     is_there = now == F.col("stage")
     closed = F.count_if(passed & now.isin(*FINAL_STAGES))
     invoiced = F.count_if(passed & (now == INVOICED))
-    probability = F.coalesce(F.try_divide(invoiced, closed), win_probability("stage").cast("double"))
+    fixed_probability = win_probability("stage").cast("double")
+    probability = F.coalesce(F.try_divide(invoiced, closed), fixed_probability)
     value = money_total("last.deal_value", where=is_there)
     return (
         deals.unpivot(["last"], list(UNFINISHED_STAGES), "stage", "passed")

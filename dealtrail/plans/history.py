@@ -112,7 +112,7 @@ def positioned_transitions(events: DataFrame) -> DataFrame:
 
 
 def stage_visits(events: DataFrame) -> DataFrame:
-    """The events that start a stay in an unfinished stage, with its end, `left_at`, if it has one."""
+    """The events that start a stay in an unfinished stage, with its end, `left_at`, if any."""
     boundaries = deal_timeline(placeable(events).where(is_boundary()))
     visits = boundaries.measure(left_at=following("event_timestamp")).rows
     return visits.where(F.col("new_stage").isin(*UNFINISHED_STAGES))

@@ -94,7 +94,9 @@ def stage_velocity(transitions: DataFrame, factor: float = SLOWNESS_FACTOR) -> D
     )
 
 
-def is_bottleneck(median: str, among: Sequence[str] = (), factor: float = SLOWNESS_FACTOR) -> Column:
+def is_bottleneck(
+    median: str, among: Sequence[str] = (), factor: float = SLOWNESS_FACTOR
+) -> Column:
     """Whether a stage's median is above `factor` times the mean of all medians in its group.
 
     It is for rows that are already one per stage. Multiplying instead of dividing keeps a median
@@ -111,7 +113,11 @@ def rep_performance(dimension: DataFrame) -> DataFrame:
     """
     stage, amount = F.col("deal_stage"), F.col("deal_value")
     is_won = stage.isin(*WON_STAGES)
-    buckets = {"won_value": is_won, "lost_value": stage == LOST, "open_value": stage.isin(*OPEN_STAGES)}
+    buckets = {
+        "won_value": F.when(is_won, amount).otherwise(0),
+        "lost_value": F.when(stage == LOST, amount).otherwise(0),
+        "open_value": F.when(stage.isin(*OPEN_STAGES), amount).otherwise(0),
+    }
     # Adding up per deal first turns both distinct counts into plain ones.
     deals = (
         current_versions(dimension)
@@ -120,7 +126,7 @@ def rep_performance(dimension: DataFrame) -> DataFrame:
             F.bool_or(is_won).alias("is_won"),
             F.count(F.when(is_won, amount)).alias("won_amounts"),
             F.sum(amount).alias("total_value"),
-            *(F.sum(F.when(test, amount).otherwise(0)).alias(name) for name, test in buckets.items()),
+            *(F.sum(share).alias(name) for name, share in buckets.items()),
         )
     )
     total_deals = F.count("deal_id")

@@ -104,7 +104,7 @@ class WinModel:
 class DurationModel:
     """Linear regression on the logarithm of the hours in stage.
 
-    Stays are close to log-normal, so this predicts their median, which has the least absolute error.
+    Stays are close to log-normal, so it predicts their median, which has the least absolute error.
     """
 
     regression: LinearScore

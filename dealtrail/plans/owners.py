@@ -93,7 +93,7 @@ def rolling_win_rate(events: DataFrame) -> DataFrame:
 
 
 def handoffs(events: DataFrame) -> DataFrame:
-    """Who hands deals to whom, and the wins for which the leaderboard credits only the last owner."""
+    """Who hands deals to whom, and the wins for which only the last owner is credited."""
     owned = deal_timeline(placeable(events).where("deal_owner IS NOT NULL")).measure(
         from_owner=previous("deal_owner"), end=final("new_stage", "deal_value")
     )
@@ -139,7 +139,8 @@ def teams(events: DataFrame) -> DataFrame:
     Each of a deal's owners is linked to the first of them by name, its anchor, which connects them
     as well as linking every pair would. A deal is counted for its anchor only, and so just once.
     """
-    shares = materialize(events.where("deal_owner IS NOT NULL").select("deal_id", "deal_owner").distinct())
+    owned = events.where("deal_owner IS NOT NULL")
+    shares = materialize(owned.select("deal_id", "deal_owner").distinct())
     by_name = Timeline.of(shares, ["deal_id"], ["deal_owner"])
     has_deal = F.isnotnull("deal_id")
     links = materialize(

@@ -84,8 +84,8 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check on the stored gold models. The three checks across rows share a shuffle."""
     rows = stack(
         [
-            models[DIMENSION].selectExpr("deal_id", "deal_stage", "is_current", "true AS is_version"),
-            models[TRANSITIONS].selectExpr("deal_id", "to_stage", "false AS is_version"),
+            models[DIMENSION].withColumn("is_version", F.lit(True)),
+            models[TRANSITIONS].withColumn("is_version", F.lit(False)),
         ]
     )
     tallies = rows.groupBy("deal_id").agg(

@@ -94,7 +94,8 @@ def parse_payloads(bronze: DataFrame) -> DataFrame:
     verdicts = {
         "is_malformed": F.isnull("parsed"),
         "is_unreadable": F.expr(
-            "parsed IS NULL OR (parsed._corrupt IS NOT NULL AND json_object_keys(raw_payload) IS NULL)"
+            "parsed IS NULL"
+            " OR (parsed._corrupt IS NOT NULL AND json_object_keys(raw_payload) IS NULL)"
         ),
     }
     event = F.col("event")

@@ -26,7 +26,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the rebuild: bronze rows, silver rows, the copies dropped and the gate's verdict."""
+    """A dry run of the rebuild: bronze rows, silver rows, copies dropped and the gate's verdict."""
     bronze = inputs.raw_events(spark, data_dir)
     return silver.gate(bronze, silver.clean_events(bronze))
 
@@ -40,8 +40,11 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid events apart from quarantined ones, and list where each went and why."""
-    valid, rejected = split_quarantine(inputs.raw_events(spark, data_dir), Warehouse.temporary(spark))
+    bronze = inputs.raw_events(spark, data_dir)
+    valid, rejected = split_quarantine(bronze, Warehouse.temporary(spark))
     destinations = {"valid": valid, "quarantine": rejected}
     both = stack(rows.withColumn("destination", F.lit(name)) for name, rows in destinations.items())
     reasons = F.concat_ws(",", "reasons").alias("reasons")
-    return both.select(*TOPIC_POSITION, "event_id", "deal_id", "destination", reasons, "raw_payload")
+    return both.select(
+        *TOPIC_POSITION, "event_id", "deal_id", "destination", reasons, "raw_payload"
+    )

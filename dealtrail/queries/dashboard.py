@@ -65,7 +65,7 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serve_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each mart live and from an export, and list what was served in which order, or refused."""
+    """Load each mart live and from an export, and list what was served, in order, or refused."""
     warehouse = Warehouse.temporary(spark)
     export = serving.ExportedMarts(scratch_folder(spark) / "marts")
     serving.export_marts(store_models(marts_of(spark, data_dir), warehouse), export)

@@ -25,7 +25,7 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary per day, and estimate from those the deals touched in 1, 7 and 30 days."""
+    """Store a summary per day, and estimate from those the deals touched in 1, 7 and 30 days."""
     sketches = estimates.daily_activity_sketches(inputs.staged_events(spark, data_dir))
     return estimates.active_deals(stored("daily_activity_sketches", sketches))
 

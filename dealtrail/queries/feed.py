@@ -28,7 +28,7 @@ def record_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that senders use, which shows what the fixed schema drops or misreads."""
+    """The fields and types that senders use, and so what the fixed schema drops or misreads."""
     return feed_audit.payload_schema_drift(inputs.raw_events(spark, data_dir))
 
 
@@ -38,7 +38,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_deal_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The deals and owners that hold at least `share` of all events, as a looping integration does."""
+    """The deals and owners that flood the feed, by holding at least `share` of all events."""
     events = inputs.staged_events(spark, data_dir)
     hot = frequent_values(events, ["deal_id", "deal_owner"], share)
     return hot.withColumnRenamed("rows", "approx_rows")

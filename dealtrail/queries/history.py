@@ -20,7 +20,7 @@ from dealtrail.tables import DIMENSION, SNAPSHOT, TRANSITIONS
 
 
 def dim_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the type 2 dimension: each version of each deal, with its interval and surrogate key."""
+    """Store the type 2 dimension: each deal's versions, with intervals and surrogate keys."""
     return stored(DIMENSION, dimension_of(spark, data_dir))
 
 
@@ -30,7 +30,7 @@ def dim_deals_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the transition fact: each time a deal left a stage, and the hours it had spent there."""
+    """Store the transition fact: each time a deal left a stage, and the hours it spent there."""
     return stored(TRANSITIONS, transitions_of(spark, data_dir))
 
 
@@ -51,7 +51,7 @@ def daily_activity_calendar(spark: SparkSession, data_dir: str, as_of: date = AS
 
 
 def transition_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transition with the keys of the deal versions in force at its instant and just before."""
+    """Each transition with the keys of the versions in force at its instant and just before."""
     events = inputs.staged_events(spark, data_dir)
     dimension = history.deal_dimension(events).drop("deal_name", "deal_stage", "deal_vertical")
     return history.transition_version_keys(events, materialize(dimension))
@@ -74,7 +74,8 @@ def snapshot_incremental_update(
         .groupBy("snapshot_date")
         .agg(row_count().alias("rows_after"), money_total("deal_value").alias("value_after"))
     )
-    counts = [sum_or_zero(name).alias(name) for name in ("rows_before", "rows_after", "changed_deals")]
+    names = ("rows_before", "rows_after", "changed_deals")
+    counts = [sum_or_zero(name).alias(name) for name in names]
     days = stack([before, changes, after]).groupBy("snapshot_date")
     return days.agg(*counts, money_total("value_after").alias("value_after"))
 

@@ -18,7 +18,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append records with a further envelope column to stored bronze, leaving its old rows alone."""
+    """Append records with a new envelope column to stored bronze, leaving its old rows alone."""
     warehouse = Warehouse.temporary(spark)
     backfill(inputs.raw_events(spark, data_dir), warehouse)
     bronze = ingest(inputs.topic(spark, data_dir), warehouse, keep_timestamp_type=True)
@@ -33,7 +33,7 @@ def publish_deal_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_roundtrip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish, land and parse the outbox, and show per event id whether anything was lost or altered."""
+    """Publish, land and parse the outbox, and show per event id what was lost or altered."""
     outbox, topic = inputs.outbox(spark, data_dir), FileTopic.temporary(spark)
     publish(outbox, topic)
     return feed_audit.reconcile(outbox, ingest(topic, Warehouse.temporary(spark)))

@@ -89,7 +89,7 @@ def bronze_ingest_resume(
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Stop a refresh partway through gold, run it twice more, and take control totals after each."""
+    """Stop a refresh partway through gold, run it twice more, and measure the tables after each."""
     topic, warehouse = inputs.topic(spark, data_dir), Warehouse.temporary(spark)
     backfill(inputs.raw_events(spark, data_dir), warehouse)
     with suppress(PlannedStop):

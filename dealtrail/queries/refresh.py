@@ -43,7 +43,7 @@ def hourly_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 
 
 def late_event_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history, take in late records, rebuild it, and mark the versions that stayed as is."""
+    """Build the history, take in late records, rebuild it, and mark the unchanged versions."""
     warehouse = Warehouse.temporary(spark)
     first = repair_history(backfill(inputs.raw_events(spark, data_dir), warehouse), warehouse)
     final = repair_history(ingest(inputs.topic(spark, data_dir), warehouse), warehouse)

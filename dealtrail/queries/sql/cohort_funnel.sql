@@ -1,6 +1,7 @@
 WITH usable AS (${placeable_events}),
 creations AS (
-    FROM usable WHERE event_type = 'deal_created' QUALIFY step = min(step) OVER (PARTITION BY deal_id)
+    FROM usable WHERE event_type = 'deal_created'
+    QUALIFY step = min(step) OVER (PARTITION BY deal_id)
 )
 SELECT
     date_trunc('week', creations.event_date)::DATE AS cohort_week,

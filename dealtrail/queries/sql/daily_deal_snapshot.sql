@@ -1,4 +1,5 @@
 SELECT
-    start_date + unnest(range(least(end_date, DATE '2024-05-01') - start_date))::INT AS snapshot_date,
+    start_date + unnest(range(least(end_date, DATE '2024-05-01') - start_date))::INT
+        AS snapshot_date,
     deal_id, deal_owner, deal_name, deal_value, deal_stage, deal_vertical
 FROM (${dated_versions})

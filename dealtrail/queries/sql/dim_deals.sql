@@ -2,7 +2,8 @@ WITH numbered AS (
     SELECT
         *,
         row_number() OVER (
-            PARTITION BY deal_id ORDER BY event_timestamp NULLS FIRST, _kafka_partition, _kafka_offset
+            PARTITION BY deal_id
+            ORDER BY event_timestamp NULLS FIRST, _kafka_partition, _kafka_offset
         ) AS step
     FROM staged_deal_events
 ),
@@ -20,7 +21,8 @@ openers AS (
 )
 SELECT
     md5(format(
-        '{}-{}{}', deal_id, make_timestamp(epoch_us(event_timestamp))::VARCHAR, row_number() OVER deal
+        '{}-{}{}', deal_id, make_timestamp(epoch_us(event_timestamp))::VARCHAR,
+        row_number() OVER deal
     )) AS deal_surrogate_key,
     deal_id, deal_owner, deal_name, deal_value, new_stage AS deal_stage, deal_vertical,
     event_timestamp AS valid_from,

@@ -11,6 +11,8 @@ SELECT
     forecast_value - invoiced_value AS forecast_error
 FROM states AS past
 JOIN (${stage_weights}) ON stage = past.deal_stage AND stage <> 'Invoiced'
-JOIN states AS outcome ON outcome.deal_id = past.deal_id AND outcome.snapshot_date = DATE '2024-04-30'
-WHERE past.snapshot_date IN (SELECT report_date FROM report_dates WHERE report_date < DATE '2024-04-30')
+JOIN states AS outcome ON outcome.deal_id = past.deal_id
+    AND outcome.snapshot_date = DATE '2024-04-30'
+WHERE past.snapshot_date
+    IN (SELECT report_date FROM report_dates WHERE report_date < DATE '2024-04-30')
 GROUP BY past.snapshot_date, past.deal_stage

@@ -12,7 +12,8 @@ offences AS (
     SELECT 'stage_transitions', 'deal_id', 'relationships'
     FROM (${stage_transitions}) ANTI JOIN (${dim_deals}) USING (deal_id) WHERE deal_id IS NOT NULL
     UNION ALL
-    SELECT 'conversion_funnel', 'stage', 'never_grows' FROM (${check_funnel_never_grows}) WHERE is_overall
+    SELECT 'conversion_funnel', 'stage', 'never_grows'
+    FROM (${check_funnel_never_grows}) WHERE is_overall
     UNION ALL SELECT 'rep_performance', 'deal_owner', 'buckets_add_up' FROM (${check_value_buckets})
 ),
 checks AS (
@@ -28,7 +29,8 @@ checks AS (
             ('stage_transitions', 'from_stage', ['not_null', 'accepted_values']),
             ('stage_transitions', 'to_stage', ['not_null', 'accepted_values']),
             ('stage_transitions', 'hours_in_stage', ['not_null']),
-            ('conversion_funnel', 'stage', ['not_null', 'unique', 'accepted_values', 'never_grows']),
+            ('conversion_funnel', 'stage', ['not_null', 'unique', 'accepted_values']),
+            ('conversion_funnel', 'stage', ['never_grows']),
             ('stage_velocity', 'stage', ['not_null', 'unique', 'accepted_values']),
             ('rep_performance', 'deal_owner', ['not_null', 'unique', 'buckets_add_up']),
             ('revenue_forecast', 'deal_stage', ['not_null', 'unique'])

@@ -7,6 +7,7 @@ SELECT
     silver_rows > 0 AS passed
 FROM (SELECT count(*) AS bronze_rows FROM raw_deal_events)
 POSITIONAL JOIN (
-    SELECT count(*) AS silver_rows, count(event_id) - count(DISTINCT event_id) AS duplicate_event_ids
+    SELECT count(*) AS silver_rows, count(event_id) - count(DISTINCT event_id)
+        AS duplicate_event_ids
     FROM (${silver_rebuild})
 )

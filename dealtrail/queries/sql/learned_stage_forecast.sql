@@ -2,7 +2,8 @@ WITH deals AS (
     SELECT *, list(new_stage) OVER (PARTITION BY deal_id) AS stages_seen
     FROM (
         SELECT DISTINCT deal_id, new_stage, is_last,
-            if(is_last, deal_value, NULL) AS deal_value, if(is_last, deal_vertical, NULL) AS deal_vertical
+            if(is_last, deal_value, NULL) AS deal_value, if(is_last, deal_vertical, NULL)
+                AS deal_vertical
         FROM (${placeable_events})
     )
     QUALIFY is_last

@@ -3,7 +3,8 @@ WITH offsets AS (
 )
 SELECT
     _kafka_partition,
-    lag(_kafka_offset) OVER (PARTITION BY _kafka_partition ORDER BY _kafka_offset) + 1 AS first_offset,
+    lag(_kafka_offset) OVER (PARTITION BY _kafka_partition ORDER BY _kafka_offset) + 1
+        AS first_offset,
     _kafka_offset - 1 AS last_offset,
     'missing' AS problem,
     _kafka_offset - first_offset AS affected_records
@@ -12,7 +13,8 @@ QUALIFY affected_records > 0
 UNION ALL
 SELECT _kafka_partition, min(_kafka_offset), max(_kafka_offset), 'repeated', sum(copies - 1)::BIGINT
 FROM (
-    SELECT *, _kafka_offset - rank() OVER (PARTITION BY _kafka_partition ORDER BY _kafka_offset) AS island
+    SELECT *, _kafka_offset - rank() OVER (PARTITION BY _kafka_partition ORDER BY _kafka_offset)
+        AS island
     FROM offsets
     WHERE copies > 1
 )

@@ -1,7 +1,8 @@
 WITH deals AS (
     SELECT
         deal_id, new_stage AS deal_stage, deal_owner, deal_value,
-        coalesce(max(event_timestamp) FILTER (is_boundary) OVER deal, min(event_timestamp) OVER deal)
+        coalesce(max(event_timestamp) FILTER (is_boundary) OVER deal,
+        min(event_timestamp) OVER deal)
             AS entered_at
     FROM (${placeable_events})
     WHERE event_date < DATE '2024-05-01'
@@ -9,7 +10,8 @@ WITH deals AS (
     QUALIFY step = max(step) OVER deal
 ),
 usual AS (
-    SELECT from_stage, median(hours_in_stage) AS usual_hours FROM (${stage_transitions}) GROUP BY ALL
+    SELECT from_stage, median(hours_in_stage) AS usual_hours
+    FROM (${stage_transitions}) GROUP BY ALL
 )
 SELECT
     deals.*,

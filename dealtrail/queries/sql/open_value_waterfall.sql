@@ -8,7 +8,8 @@ WITH sundays AS (
 ),
 pairs AS (
     SELECT
-        this.*, coalesce(earlier.is_open, false) AS was_open, coalesce(earlier.open_value, 0) AS old_value
+        this.*, coalesce(earlier.is_open, false) AS was_open, coalesce(earlier.open_value, 0)
+            AS old_value
     FROM sundays AS this
     LEFT JOIN sundays AS earlier
         ON earlier.deal_id = this.deal_id AND earlier.snapshot_date = this.snapshot_date - 7

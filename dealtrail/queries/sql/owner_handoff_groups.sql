@@ -10,7 +10,9 @@ reach(deal_owner, colleague) AS (
     UNION
     SELECT deal_owner, partner FROM reach JOIN links USING (colleague)
 ),
-members AS (SELECT deal_owner, min(colleague) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL)
+members AS (
+    SELECT deal_owner, min(colleague) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL
+)
 SELECT members.*, group_deals
 FROM members
 JOIN (

@@ -2,7 +2,8 @@
 WITH documents AS (
     SELECT
         *,
-        CASE WHEN json_type(try_cast(raw_payload AS JSON)) = 'OBJECT' THEN raw_payload::JSON END AS doc,
+        CASE WHEN json_type(try_cast(raw_payload AS JSON)) = 'OBJECT' THEN raw_payload::JSON END
+            AS doc,
         doc ->> '$.timestamp' AS time_text
     FROM raw_deal_events
 )

@@ -1,5 +1,6 @@
 SELECT
-    ['owner_vertical', 'owner', 'vertical', 'all'][grouping(deal_owner, deal_vertical) + 1] AS grain,
+    ['owner_vertical', 'owner', 'vertical', 'all'][grouping(deal_owner, deal_vertical) + 1]
+        AS grain,
     deal_owner,
     deal_vertical,
     count(*) AS total_deals,

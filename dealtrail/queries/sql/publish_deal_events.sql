@@ -7,7 +7,8 @@ SELECT
     deal_name,
     if(isfinite(deal_value_rm), deal_value_rm, NULL) AS deal_value_rm,
     replace(
-        strftime(make_timestamp(epoch_us(event_timestamp)) + INTERVAL 8 HOUR, '%Y-%m-%dT%H:%M:%S.%f'),
+        strftime(make_timestamp(epoch_us(event_timestamp)) + INTERVAL 8 HOUR,
+        '%Y-%m-%dT%H:%M:%S.%f'),
         '.000000',
         ''
     ) || '+08:00' AS wire_timestamp,

@@ -3,7 +3,8 @@ WITH trips AS (
         event_id,
         [deal_id, event_type, new_stage, metadata.vertical] AS texts,
         deal_value_rm AS sent,
-        try_cast(round(try_cast(deal_value_rm::VARCHAR AS DECIMAL(38, 18)), 2) AS DECIMAL(10, 2)) AS landed
+        try_cast(round(try_cast(deal_value_rm::VARCHAR AS DECIMAL(38, 18)), 2) AS DECIMAL(10, 2))
+            AS landed
     FROM crm_outbox
 )
 SELECT

@@ -1,5 +1,6 @@
 SELECT
-    row_number() OVER (ORDER BY reps.won_value DESC NULLS LAST, deal_owner NULLS FIRST) AS sort_position,
+    row_number() OVER (ORDER BY reps.won_value DESC NULLS LAST, deal_owner NULLS FIRST)
+        AS sort_position,
     deal_owner AS rep,
     total_deals AS deals,
     won_deals AS won,

@@ -21,6 +21,7 @@ SELECT
     wins AS won_deals,
     ((20000 * wins + deals) // (2 * nullif(deals, 0)) * 0.01)::DECIMAL(27, 2) AS win_rate,
     total_value, won_value, lost_value, open_value,
-    coalesce((2 * won_cents + sign(won_cents) * won_amounts) // (2 * nullif(won_amounts, 0)) * 0.01, 0)
+    coalesce((2 * won_cents + sign(won_cents) * won_amounts)
+        // (2 * nullif(won_amounts, 0)) * 0.01, 0)
         ::DECIMAL(12, 2) AS avg_deal_value
 FROM owners

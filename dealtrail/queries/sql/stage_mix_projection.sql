@@ -22,6 +22,7 @@ weeks(weeks_ahead, stage, deals, amount) AS (
         sum(amount * coalesce(chance, 1))
     FROM weeks LEFT JOIN chances USING (stage) WHERE weeks_ahead < 12 GROUP BY 1, 2
 )
-SELECT weeks_ahead, stage, coalesce(deals, 0) AS expected_deals, coalesce(amount, 0) AS expected_value
+SELECT weeks_ahead, stage, coalesce(deals, 0) AS expected_deals, coalesce(amount, 0)
+    AS expected_value
 FROM (SELECT unnest(range(13))::INT AS weeks_ahead, stage FROM stages)
 LEFT JOIN weeks USING (weeks_ahead, stage)

@@ -3,7 +3,8 @@ WITH visits AS (
         stage,
         TIMESTAMPTZ '2024-05-01 00:00:00Z' AS cutoff,
         coalesce(left_at < cutoff, false) AS has_ended,
-        (epoch_us(least(left_at, cutoff)) - epoch_us(event_timestamp)) // 86400000000 AS days_in_stage
+        (epoch_us(least(left_at, cutoff)) - epoch_us(event_timestamp)) // 86400000000
+            AS days_in_stage
     FROM (${stage_visits})
     WHERE event_timestamp < cutoff
 ),

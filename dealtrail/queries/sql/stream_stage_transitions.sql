@@ -3,8 +3,9 @@ SELECT
     old_stage AS from_stage,
     new_stage AS to_stage,
     event_timestamp AS transitioned_at,
-    (epoch_us(event_timestamp) - epoch_us(lag(event_timestamp) OVER (PARTITION BY deal_id ORDER BY step)))
-        // 3600000000 AS hours_in_stage
+    (epoch_us(event_timestamp) - epoch_us(lag(event_timestamp) OVER deal)) // 3600000000
+        AS hours_in_stage
 FROM (${placeable_events})
 WHERE is_boundary
+WINDOW deal AS (PARTITION BY deal_id ORDER BY step)
 QUALIFY is_move

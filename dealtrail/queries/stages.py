@@ -41,6 +41,8 @@ def open_deal_aging(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOF
     return dwell.open_deal_aging(events, history.stage_transitions(events), cutoff)
 
 
-def stage_survival_curve(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The chance that a deal is still in a stage after each number of days, open visits included."""
+def stage_survival_curve(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """The chance that a deal is still in a stage after each number of days, open visits too."""
     return dwell.survival_curve(inputs.staged_events(spark, data_dir), cutoff)

@@ -32,7 +32,7 @@ def stream_latest_deal_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the weighted forecast by vertical and stage, moving each deal's value as the deal moves."""
+    """Keep the weighted forecast by vertical and stage, moving each deal's value along with it."""
     return _fed_events(LiveForecast(scratch_folder(spark)), data_dir).read()
 
 
@@ -42,7 +42,7 @@ def stream_sliding_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit transitions with their time in stage, and correct them when a late event lands between."""
+    """Emit transitions with their time in stage, and correct them for events that come late."""
     return _fed_events(LiveTransitions(scratch_folder(spark)), data_dir).read()
 
 

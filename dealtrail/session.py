@@ -26,7 +26,9 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def build_session(name: str = "dealtrail", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "dealtrail", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Master, memory, shuffle partitions and `spark.checkpoint.dir` are left to the cluster."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

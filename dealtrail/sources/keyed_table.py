@@ -74,7 +74,7 @@ class KeyedTable:
         return self._write(changes, label)
 
     def upsert_once(self, changes: DataFrame, label: str) -> DataFrame:
-        """Upsert unless that was already done under this label, and return the rows stored by it."""
+        """Upsert unless that was done before under this label, and return the rows stored by it."""
         if self.loads.find(label) is None:
             self.upsert(changes, label)
         load = self.loads.find(label)

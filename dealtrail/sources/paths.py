@@ -46,7 +46,7 @@ class SharedPath:
         return self._file_system.isFile(self._path)
 
     def glob(self, pattern: str, modified_since: float | None = None) -> list[SharedPath]:
-        """The paths below this one that match, optionally only those changed since an epoch time."""
+        """The matching paths below this one, optionally only those changed since an epoch time."""
         return [
             SharedPath(self.spark, status.getPath().toString())
             for status in self._file_system.globStatus((self / pattern)._path) or []

@@ -117,7 +117,7 @@ class Warehouse:
         self._list_loads(table, loads.live(), rows.schema)
 
     def publish_view(self, view: str, select_list: list[str], table: str) -> DataFrame:
-        """Create or replace a view over a table. It stores nothing and follows every replacement."""
+        """Create or replace a view over a table. It stores nothing and follows each replacement."""
         self.read(table)
         self._create_schema(view)
         self.spark.sql(

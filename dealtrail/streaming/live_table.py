@@ -23,7 +23,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch. After a crash the last one comes again, and must not count twice."""
+        """Apply a micro-batch. After a crash the last one comes again, and must not count twice."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs whose rows depend on a deal's neighbouring events, which may arrive at any time."""
+"""Streaming jobs whose rows depend on a deal's neighbouring events, however late those arrive."""
 
 from abc import ABC, abstractmethod
 from datetime import UTC, datetime, timedelta
@@ -119,9 +119,10 @@ class QuoteToWin(EventSequenceTable):
         timeline = Timeline.of(history, ["deal_id"], ["event_timestamp", "is_win", *TOPIC_POSITION])
         win = F.when(F.col("is_win"), F.struct("event_timestamp", "deal_value", "is_new"))
         wait = elapsed_micros("event_timestamp", "win.event_timestamp")
+        is_in_time = wait <= QUOTE_VALID_HOURS * MICROS_PER_HOUR
         return (
             timeline.measure(win=next_known(win))
-            .rows.withColumn("win", F.when(wait <= self.reach_hours * MICROS_PER_HOUR, F.col("win")))
+            .rows.withColumn("win", F.when(is_in_time, F.col("win")))
             .where("NOT is_win AND (is_new OR win.is_new)")
             .select(
                 *TOPIC_POSITION,
@@ -164,7 +165,8 @@ class IdleAlerts(EventSequenceTable):
         is_long = _is_long_silence("event_timestamp", F.col("resumed_at"))
         return (
             linked.rows.where(F.col("new_stage").isin(*OPEN_STAGES))
-            .withColumns({"is_raised": is_long.eqNullSafe(True), DELETED: is_long.eqNullSafe(False)})
+            .withColumn("is_raised", is_long.eqNullSafe(True))
+            .withColumn(DELETED, is_long.eqNullSafe(False))
             .where(F.when(F.col("is_new"), ~F.col(DELETED)).otherwise(F.col("precedes_new")))
             .withColumnsRenamed({"event_timestamp": "idle_since", "new_stage": "deal_stage"})
         )
@@ -176,7 +178,7 @@ class IdleAlerts(EventSequenceTable):
             self._raise_due(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last_arrival))
 
     def advance(self, clock: datetime) -> int:
-        """Between runs, raise the alerts that are due by `clock`, and return how many there were."""
+        """Between runs, raise the alerts that are due by `clock`, and return their number."""
         with exclusive_run(self.folder):
             return self._raise_due(clock)
 

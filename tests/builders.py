@@ -143,7 +143,8 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
 
 
 def staged(spark: SparkSession, *events: Mapping, first_offset: int = 0) -> DataFrame:
-    return spark.createDataFrame(table("staged_deal_events", in_arrival_order(events, first_offset)))
+    rows = in_arrival_order(events, first_offset)
+    return spark.createDataFrame(table("staged_deal_events", rows))
 
 
 def bronze(spark: SparkSession, *payloads: str | None, first_offset: int = 0) -> DataFrame:

@@ -23,7 +23,8 @@ def run(spark, tmp_path):
 
 
 def queue(folder, event_id: str, amount: float) -> str:
-    row = event(event_id, 0, "Enquiry", outbox_id=1, event_id=event_id, owner="ana", deal_value_rm=amount)
+    queued = {"outbox_id": 1, "event_id": event_id, "owner": "ana", "deal_value_rm": amount}
+    row = event(event_id, 0, "Enquiry", **queued)
     return f"{write_tables(folder, crm_outbox=[row])}/crm_outbox.parquet"
 
 

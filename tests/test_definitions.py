@@ -10,7 +10,7 @@ import pytest
 
 from dealtrail import queries
 from dealtrail.queries.definitions import plain_sql
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 # The columns that SQL cannot foretell: the time of loading, and JSON whose spelling is free.
 UNSTATED_COLUMNS = ("_ingested_at", "record_value")

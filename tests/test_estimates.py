@@ -54,12 +54,13 @@ def test_active_deal_estimates(spark, data_dir):
 
 def test_dwell_quantile_estimates(spark, data_dir):
     groups = defaultdict(list)
-    visits = "SELECT from_stage, deal_vertical, hours_in_stage FROM (${stage_transitions}) ORDER BY 3"
-    for stage, vertical, hours in exact_rows(visits, data_dir):
+    visits = "SELECT from_stage, deal_vertical, hours_in_stage FROM (${stage_transitions})"
+    for stage, vertical, hours in exact_rows(f"{visits} ORDER BY 3", data_dir):
         if hours is not None:
             groups[stage, vertical].append(hours)
 
-    estimated = {row[:2]: row[2:] for row in rows_of(estimates.approx_dwell_quantiles(spark, data_dir))}
+    result = estimates.approx_dwell_quantiles(spark, data_dir)
+    estimated = {row[:2]: row[2:] for row in rows_of(result)}
     assert estimated.keys() == groups.keys()
     for key, (count, *quantiles) in estimated.items():
         assert count == len(groups[key]) and quantiles == sorted(quantiles)

@@ -70,4 +70,5 @@ def test_a_ratio_is_rounded_half_up_exactly_once(spark):
 def test_only_exactly_spelled_stages_have_a_rank_and_a_probability(spark):
     stages = ["Enquiry", "Invoiced", "Lost", "quoted", "Won ", None]
     assert evaluate(spark, stage_rank("s"), "s string", stages) == [1, 4, None, None, None, None]
-    assert evaluate(spark, win_probability("s"), "s string", stages) == [Decimal("0.1"), 1, 0, 0, 0, 0]
+    probabilities = evaluate(spark, win_probability("s"), "s string", stages)
+    assert probabilities == [Decimal("0.1"), 1, 0, 0, 0, 0]

@@ -17,7 +17,8 @@ def test_tied_events_keep_the_order_in_which_they_were_sent(spark):
         event("a", 5, "Enquiry>Won", deal_value=120),
         event("a", 0, "Enquiry"),
     )
-    versions = rows_of(history.numbered_versions(events), "version_number", "deal_stage", "valid_to")
+    numbered = history.numbered_versions(events)
+    versions = rows_of(numbered, "version_number", "deal_stage", "valid_to")
     assert versions == [(1, "Enquiry", at(5)), (2, "Enquiry", at(5)), (3, "Won", None)]
 
 
@@ -29,7 +30,8 @@ def test_the_surrogate_key_hashes_id_utc_time_and_version_number(spark):
         event(None, 0, "Enquiry"),
     )
     digest = hashlib.md5("é-2024-03-01 01:00:00.252".encode()).hexdigest()
-    assert rows_of(history.deal_dimension(events), "deal_surrogate_key") == [(None,), (None,), (digest,)]
+    keys = rows_of(history.deal_dimension(events), "deal_surrogate_key")
+    assert keys == [(None,), (None,), (digest,)]
 
 
 def test_only_the_strict_history_sees_a_change_through_null(spark):
@@ -62,7 +64,10 @@ def test_only_creations_and_moves_restart_the_clock(spark):
 
 def test_the_snapshot_holds_the_state_at_the_end_of_each_day(spark):
     events = staged(
-        spark, event("a", 1, "Enquiry"), event("a", 23, "Enquiry>Quoted"), event("a", 48, "Quoted>Lost")
+        spark,
+        event("a", 1, "Enquiry"),
+        event("a", 23, "Enquiry>Quoted"),
+        event("a", 48, "Quoted>Lost"),
     )
     dimension = history.deal_dimension(events)
 
@@ -100,7 +105,10 @@ def test_a_funnel_skips_stages_that_nobody_reached_and_may_grow(spark):
 
 def test_a_median_exactly_on_the_threshold_is_no_bottleneck(spark):
     events = staged(
-        spark, event("a", 0, "Enquiry"), event("a", 7, "Enquiry>Quoted"), event("a", 28, "Quoted>Won")
+        spark,
+        event("a", 0, "Enquiry"),
+        event("a", 7, "Enquiry>Quoted"),
+        event("a", 28, "Quoted>Won"),
     )
     transitions = history.stage_transitions(events)
     assert marts.stage_velocity(transitions).where("is_bottleneck").isEmpty()
@@ -116,5 +124,6 @@ def test_the_forecast_takes_other_probabilities_and_gives_unknown_stages_none(sp
 
 def test_without_any_move_there_is_no_drop_off(spark):
     events = staged(spark, event("a", 0, "Enquiry"))
-    built = marts.all_marts(events, history.deal_dimension(events), history.stage_transitions(events))
+    dimension, transitions = history.deal_dimension(events), history.stage_transitions(events)
+    built = marts.all_marts(events, dimension, transitions)
     assert rows_of(dashboard.callouts(*built.values())) == [(None, None, 0, 1, 1)]

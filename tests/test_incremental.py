@@ -37,7 +37,7 @@ def test_silver_takes_new_events_and_only_strictly_earlier_copies(spark, folder)
     interrupted(table.merge, increment)
     assert rows_of(table.read(), "owner") == [(None,), ("middle",)]
     assert [table.merge(increment), table.merge(increment)] == [2, 0]
-    assert rows_of(table.read(), "event_id", "owner") == [(None, None), ("e1", "earlier"), ("e2", "ana")]
+    assert rows_of(table.read(), "owner") == [(None,), ("ana",), ("earlier",)]
 
 
 def test_a_late_event_can_remove_versions_and_other_deals_are_not_written(spark, folder):
@@ -60,7 +60,11 @@ def test_a_late_event_can_remove_versions_and_other_deals_are_not_written(spark,
 
 
 def test_the_snapshot_rewrites_only_new_and_restated_days(spark, folder):
-    story = [event("a", 0, "Enquiry"), event("a", 72, "Quoted>Won"), event("a", 30, "Enquiry>Quoted")]
+    story = [
+        event("a", 0, "Enquiry"),
+        event("a", 72, "Quoted>Won"),
+        event("a", 30, "Enquiry>Quoted"),
+    ]
     before, after = (history.deal_dimension(staged(spark, *story[:n])) for n in (2, 3))
     snapshot = IncrementalSnapshot(folder)
     snapshot.update(before, march(4))

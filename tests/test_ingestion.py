@@ -42,7 +42,9 @@ def test_every_field_survives_encoding_with_explicit_nulls(spark, awkward_dir):
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_later_sends_continue_the_offsets_and_only_they_are_landed(spark, warehouse, file_format):
     topic = replace(FileTopic.temporary(spark), file_format=file_format, partitions=2)
-    first = outbox(spark, ("a", 5, "third"), ("a", 1, "second"), ("a", None, "first"), (None, 0, "x"))
+    first = outbox(
+        spark, ("a", 5, "third"), ("a", 1, "second"), ("a", None, "first"), (None, 0, "unkeyed")
+    )
     assert publish(first, topic) == DeliveryReport(delivered=4, failed=0)
     ingest(topic, warehouse)
     assert publish(outbox(spark, ("a", 0, "late")), topic) == DeliveryReport(delivered=1, failed=0)
@@ -61,8 +63,9 @@ def test_publishing_fails_if_a_record_is_not_delivered(spark, folder):
         def send(self, records, order):
             return super().send(records.where("record_key IS NOT NULL"), order)
 
+    queued = outbox(spark, ("a", 0, "e1"), (None, 0, "e2"))
     with pytest.raises(DeliveryError) as failure:
-        publish(outbox(spark, ("a", 0, "e1"), (None, 0, "e2")), DropsUnkeyedRecords(spark, folder.uri))
+        publish(queued, DropsUnkeyedRecords(spark, folder.uri))
     assert failure.value.report == DeliveryReport(delivered=1, failed=1)
 
 
@@ -86,7 +89,7 @@ def test_only_one_run_at_a_time_uses_the_checkpoint(spark, warehouse):
 class TestKafkaWithoutABroker:
     """What is handed to Spark's Kafka connector. The address and the password are made up."""
 
-    options = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.sasl.jaas.config": "hunter2"}
+    options = {"kafka.bootstrap.servers": "broker.invalid", "kafka.sasl.jaas.config": "hunter2"}
 
     def test_credentials_stay_out_of_logs(self, spark):
         assert "hunter2" not in repr(KafkaTopic(spark, "deals", self.options))

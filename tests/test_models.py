@@ -1,4 +1,4 @@
-"""The models beat simple baselines on held-out rows, learn nothing from those, and score anything."""
+"""The models beat baselines on held-out rows, learn nothing from those, and score anything."""
 
 import numpy as np
 import pytest
@@ -10,14 +10,17 @@ from dealtrail.sources.frames import constant_rows
 from tests.builders import event, in_arrival_order, rows_of, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
-SPLIT = "CASE WHEN {} IS NULL THEN 'unlabelled' WHEN {} < DATE '2024-03-01' THEN 'train' ELSE 'test' END"
+SPLIT = """
+    CASE WHEN {} IS NULL THEN 'unlabelled' WHEN {} < DATE '2024-03-01' THEN 'train' ELSE 'test' END
+    AS data_split
+"""
 
 OUTCOMES = expand(f"""
     SELECT
         deal_id,
         bool_or(new_stage <> 'Lost') FILTER (is_last AND new_stage IN ('Won', 'Invoiced', 'Lost'))
             AS is_won,
-        {SPLIT.format("is_won", "min(event_date) FILTER (event_type = 'deal_created')")} AS data_split
+        {SPLIT.format("is_won", "min(event_date) FILTER (event_type = 'deal_created')")}
     FROM (${{placeable_events}})
     GROUP BY deal_id
     HAVING bool_or(event_type = 'deal_created')
@@ -26,7 +29,7 @@ OUTCOMES = expand(f"""
 VISITS = expand(f"""
     SELECT
         _kafka_partition, _kafka_offset, deal_id, stage, actual_hours,
-        {SPLIT.format("actual_hours", "event_date")} AS data_split
+        {SPLIT.format("actual_hours", "event_date")}
     FROM (${{stage_visits}})
 """)
 
@@ -59,7 +62,8 @@ def test_the_win_model_beats_the_win_rate_per_vertical(spark, sample_data):
 
 
 def test_the_duration_model_beats_the_median_per_stage(spark, sample_data):
-    visits = estimates.stage_duration_model(spark, str(sample_data / "sf0.01")).toArrow().to_pandas()
+    data_dir = str(sample_data / "sf0.01")
+    visits = estimates.stage_duration_model(spark, data_dir).toArrow().to_pandas()
     train, test = (visits[visits.data_split == split] for split in ("train", "test"))
     baseline = test.stage.map(train.groupby("stage").actual_hours.median())
     error = (test.actual_hours - test.predicted_hours).abs().mean()
@@ -91,7 +95,8 @@ def test_what_becomes_of_held_out_deals_changes_no_score(spark, tmp_path_factory
         folder = tmp_path_factory.mktemp("deals")
         data_dir = write_tables(folder, staged_deal_events=in_arrival_order(events))
         chances = rows_of(estimates.deal_win_model(spark, data_dir), "deal_id", "win_probability")
-        stays = rows_of(estimates.stage_duration_model(spark, data_dir), "deal_id", "predicted_hours")
+        visits = estimates.stage_duration_model(spark, data_dir)
+        stays = rows_of(visits, "deal_id", "predicted_hours")
         return [score for _, score in chances + stays]
 
     assert scores(2, "Invoiced") == pytest.approx(scores(900, "Lost"))

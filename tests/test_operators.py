@@ -39,7 +39,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     edges = list(zip(chain, chain[1:], strict=False)) + [(spokes[0], node) for node in spokes]
     edges += 2 * list(zip(ring, [*ring[1:], ring[0]], strict=True)) + [(500, 500)]
     expected = [(n, min(part)) for part in (chain, spokes, ring) for n in part if n != min(part)]
-    assert rows_of(smallest_connected(constant_rows(spark, edges, "a int, b int"))) == sorted(expected)
+    roots = smallest_connected(constant_rows(spark, edges, "a int, b int"))
+    assert rows_of(roots) == sorted(expected)
 
 
 @pytest.mark.usefixtures("tiny_slices")
@@ -60,7 +61,8 @@ def test_sequence_defects_across_block_edges_and_very_wide_gaps(spark):
 def test_medians_of_decimals_are_exact(spark):
     chance = random.Random(0)
     sizes = {None: 400, "even": 2, "odd": 51, "single": 1}
-    groups = {g: [Decimal(chance.randrange(-99, 300)) / 100 for _ in range(n)] for g, n in sizes.items()}
+    amounts = [Decimal(cents) / 100 for cents in range(-99, 300)]
+    groups = {group: chance.choices(amounts, k=size) for group, size in sizes.items()}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     counts = histogram(constant_rows(spark, rows, "g string, v decimal(10,2)"), ["g"], "v")
     expected = [(group, statistics.median(values)) for group, values in groups.items()]
@@ -69,7 +71,8 @@ def test_medians_of_decimals_are_exact(spark):
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     value = "CASE WHEN id < 200 THEN 'early' WHEN id % 50 = 0 THEN NULL ELSE string(id) END"
-    rows = spark.range(20_000).selectExpr(f"{value} AS a", "if(id < 199, 'almost', string(id)) AS b")
+    just_too_rare = "if(id < 199, 'almost', string(id))"
+    rows = spark.range(20_000).selectExpr(f"{value} AS a", f"{just_too_rare} AS b")
     found = frequent_values(rows, ["a", "b"], share=0.01)
     assert rows_of(found) == [("a", None, 396, 20_000), ("a", "early", 200, 20_000)]
 

@@ -48,7 +48,8 @@ def test_marts_do_not_pay_for_surrogate_keys(events):
 
 
 def test_copies_and_ranks_are_cut_down_before_the_shuffle(events, landed):
-    for rows in (silver.clean_events(landed), owners.top_open_deals(history.deal_dimension(events))):
+    best_deals = owners.top_open_deals(history.deal_dimension(events))
+    for rows in (silver.clean_events(landed), best_deals):
         assert re.search(r"row_number\(\), \d, Partial", physical_plan(rows))
 
 

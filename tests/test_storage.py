@@ -20,7 +20,7 @@ PAIRS = "k string, v int"
 
 
 def failing_midway(rows):
-    return rows.withColumn("v", F.when(F.col("v") < 0, F.raise_error("planned")).otherwise(F.col("v")))
+    return rows.withColumn("v", F.expr("if(v < 0, raise_error('planned'), v)"))
 
 
 def seen_from_a_new_catalog(warehouse: Warehouse) -> Warehouse:
@@ -34,7 +34,7 @@ def pairs(spark):
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_a_replaced_table_is_readable_by_name_and_may_change_shape(spark, tmp_path, pairs, file_format):
+def test_a_replaced_table_keeps_its_name_and_may_change_shape(spark, tmp_path, pairs, file_format):
     warehouse = Warehouse(spark, tmp_path / "it's here", f"shapes_{file_format}", file_format)
     first = warehouse.replace("gold.t", pairs(("a", 1)))
     warehouse.replace("gold.t", pairs(("b", 2)))

@@ -4,6 +4,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from dealtrail.sources.scratch import scratch_folder
 from dealtrail.streaming.cleaning import LiveSilver, QualityMonitor
@@ -57,13 +58,14 @@ def test_the_earliest_copy_wins_even_if_it_is_read_last(folder):
 def test_an_hour_alerts_only_above_five_percent(folder):
     def within_one_hour(spark, *payloads, first_offset):
         rows = records(spark, *payloads, first_offset=first_offset)
-        return rows.drop("record_timestamp").selectExpr("*", "timestamp_seconds(1800) record_timestamp")
+        return rows.withColumn("record_timestamp", F.lit(at(0.5)))
 
+    figures = ["record_count", "flagged_records", "malformed_json", "is_alert"]
     feed = Feed(QualityMonitor(folder), within_one_hour)
     feed.deliver(*19 * [payload()], "")
-    assert rows_of(feed.job.read(), "record_count", "malformed_json", "is_alert") == [(20, 1, False)]
+    assert rows_of(feed.job.read(), *figures) == [(20, 1, 1, False)]
     feed.deliver(payload(new_stage=None), crash=True)
-    assert rows_of(feed.job.read(), "record_count", "flagged_records", "is_alert") == [(21, 2, True)]
+    assert rows_of(feed.job.read(), *figures) == [(21, 2, 1, True)]
 
 
 def test_a_late_event_never_overwrites_a_newer_state(folder):
@@ -88,7 +90,8 @@ def test_a_moving_deal_takes_its_value_out_of_its_old_group(folder):
     feed = Feed(LiveForecast(folder))
     feed.deliver(event("a", 1, "Enquiry"), event("b", 1, "Enquiry"))
     assert forecast() == [("Enquiry", 2, 20)]
-    feed.deliver(event("a", 5, "Enquiry>Won", deal_value=200), event("b", 5, "Enquiry>Lost"), crash=True)
+    won, lost = event("a", 5, "Enquiry>Won", deal_value=200), event("b", 5, "Enquiry>Lost")
+    feed.deliver(won, lost, crash=True)
     assert forecast() == [("Won", 1, 140)]
     feed.deliver(event("a", 3, "Enquiry>Quoted"), crash=True)
     assert forecast() == [("Won", 1, 140)]

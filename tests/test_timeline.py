@@ -120,7 +120,7 @@ def test_no_key_gives_one_global_order_without_one_global_task(spark, without_ru
 
 
 def test_a_hot_key_is_spread_even_if_all_its_times_are_null(spark, without_runtime_help):
-    events = spark.range(30_000).selectExpr("id", "if(id < 10000, -1, id) AS key", "int(NULL) AS time")
+    events = spark.range(30_000).selectExpr("id", "if(id < 10000, -1, id) key", "int(NULL) time")
     arranged = Timeline.of(events.repartition("key"), ["key"], ["time", "id"])
     hot = arranged.measure(before=timeline.previous("id")).rows.where("key = -1")
     assert rows_of(hot.where("NOT before <=> id - 1"), "id") == [(0,)]
@@ -141,14 +141,17 @@ def test_the_number_of_cuts_follows_the_parallelism_and_not_the_data(spark):
 
 
 def test_evenly_spread_keys_are_not_cut(spark):
-    assert find_cuts(spark.range(50_000).selectExpr("id", "id div 5 AS key"), ["key"], ["id"]) is None
+    rows = spark.range(50_000).selectExpr("id", "id div 5 AS key")
+    assert find_cuts(rows, ["key"], ["id"]) is None
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, without_runtime_help, how):
     left = constant_rows(spark, rows, SCHEMA)
-    lookup = constant_rows(spark, [("hot", 1), ("hot", 2), (None, 3), ("a", 4)], "key string, n int")
-    assert_same_rows(salted_join(left, lookup, ["key"], how), null_safe_join(left, lookup, ["key"], how))
+    entries = [("hot", 1), ("hot", 2), (None, 3), ("a", 4)]
+    lookup = constant_rows(spark, entries, "key string, n int")
+    plain = null_safe_join(left, lookup, ["key"], how)
+    assert_same_rows(salted_join(left, lookup, ["key"], how), plain)
 
 
 def test_a_salted_join_spreads_identical_copies(spark, without_runtime_help):

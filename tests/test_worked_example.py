@@ -124,8 +124,12 @@ def test_every_check_fails_on_damaged_tables(gold):
         return rows
 
     damaged = {
-        DIMENSION: with_damaged_copies(DIMENSION, {"deal_stage": "Lost"}, {"deal_stage": "", "deal_value": 0}),
-        TRANSITIONS: with_damaged_copies(TRANSITIONS, {"deal_id": "z", "from_stage": "Lost", "to_stage": "won"}),
+        DIMENSION: with_damaged_copies(
+            DIMENSION, {"deal_stage": "Lost"}, {"deal_stage": "", "deal_value": 0}
+        ),
+        TRANSITIONS: with_damaged_copies(
+            TRANSITIONS, {"deal_id": "z", "from_stage": "Lost", "to_stage": "won"}
+        ),
         FUNNEL: with_damaged_copies(FUNNEL, {"stage": "Lost", "next_stage_entered": 9}),
         VELOCITY: with_damaged_copies(VELOCITY, {"stage": "Lost"}),
         REPS: with_damaged_copies(REPS, {"total_value": 1}),
