@@ -17,7 +17,7 @@ from dealtrail.jobs.incremental_refresh import IncrementalRefresh
 from dealtrail.jobs.ingest import backfill, ingest, summarize
 from dealtrail.jobs.publish import DeliveryError, publish
 from dealtrail.jobs.refresh import refresh
-from dealtrail.jobs.retention import expired_folders
+from dealtrail.jobs.retention import expired_paths
 from dealtrail.jobs.silver import SilverGateError, publish_staging_view, rebuild_silver
 from dealtrail.session import LARGE_STATE_SETTINGS, build_session
 from dealtrail.sources.lease import ConcurrentRunError, exclusive_run
@@ -129,9 +129,9 @@ def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_expired(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of superseded table versions, for a retention job."""
-    for folder in expired_folders(SharedPath(spark, options.folder)):
-        print(folder)
+    """List the paths of superseded table versions, for a retention job."""
+    for path in expired_paths(SharedPath(spark, options.folder)):
+        print(path)
 
 
 def run_record_stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,6 +144,8 @@ def run_event_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table up to date from a folder to which staged events are added."""
     table = EVENT_STREAMS[options.table](SharedPath(spark, options.target))
     table.run(spark.readStream.schema(schemas.STAGED_EVENT).parquet(options.events), options.every)
+    if isinstance(table, IdleAlerts):
+        table.advance(datetime.now(UTC))
 
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,12 +1,14 @@
-"""Constant arrays, and arithmetic on short array columns."""
+"""Python lists and mappings as part of a plan."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from dealtrail.functions import ColumnOrName, as_column
+
 # JSON options under which timestamps keep their microseconds.
 EXACT_JSON = {
     "timeZone": "UTC",
@@ -20,9 +22,7 @@ def constant_array(values: Sequence, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type), EXACT_JSON)
 
 
-def vector_sum(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, element: total + element)
-
-
-def dot_product(left: Column, right: Column) -> Column:
-    return vector_sum(F.zip_with(left, right, lambda x, y: x * y))
+def mapped(value: ColumnOrName, mapping: Mapping[str, object]) -> Column:
+    """What a small, fixed mapping holds for a value, or null."""
+    value = as_column(value)
+    return F.coalesce(*(F.when(value == key, result) for key, result in mapping.items()))

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealtrail.functions import ColumnOrName, as_column
+from dealtrail.functions import ColumnOrName
+from dealtrail.functions.constants import mapped
 from dealtrail.vocabulary import (
     BOUNDARY_TYPES,
     DEAL_CREATED,
@@ -16,12 +17,6 @@ from dealtrail.vocabulary import (
 )
 
 
-def mapped(value: ColumnOrName, mapping: Mapping[str, object]) -> Column:
-    """What a small, fixed mapping holds for a value, or null."""
-    value = as_column(value)
-    return F.coalesce(*(F.when(value == key, result) for key, result in mapping.items()))
-
-
 def stage_rank(stage: ColumnOrName, stages: Sequence[str] = FUNNEL_STAGES) -> Column:
     """A stage's place in business order, from 1; null for any other text."""
     return mapped(stage, {name: rank for rank, name in enumerate(stages, start=1)})

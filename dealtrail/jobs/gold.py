@@ -89,7 +89,8 @@ def check_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> Quali
     report = warehouse.replace(QUALITY_REPORT, quality_report(models))
     name = F.concat_ws(".", "model_name", "column_name", "rule_name")
     failed = sorted(row[0] for row in report.where("NOT passed").select(name).collect())
-    logger.info("%d gold checks failed: %s", len(failed), failed)
+    if failed:
+        logger.error("%d gold checks failed: %s", len(failed), ", ".join(failed))
     return QualityOutcome(report, failed)
 
 

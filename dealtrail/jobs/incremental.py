@@ -15,7 +15,7 @@ from dealtrail.sources.frames import constant_rows, read_folders
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.loads import FULL, Load, LoadFolder
 from dealtrail.sources.paths import SharedPath
-from dealtrail.sources.scratch import materialize
+from dealtrail.sources.scratch import Scratch
 
 _DEAL = "deal_id string, deal_owner string, deal_name string, deal_value decimal(10,2)"
 _DEAL_STATE = f"{_DEAL}, deal_stage string, deal_vertical string"
@@ -33,18 +33,26 @@ class IncrementalSilver:
     def read(self) -> DataFrame:
         return self.table.read().drop("identity")
 
-    def merge(self, increment: DataFrame) -> int:
-        """Store an increment's `changes`, and return how many there were: none for a replay."""
-        return self.table.upsert(self.changes(increment))
+    def merge(self, increment: DataFrame, changed_deals: KeyedTable | None = None) -> int:
+        """Store the increment's new events, and its copies that arrived before the stored one.
 
-    def changes(self, increment: DataFrame) -> DataFrame:
-        """The increment's new events, and its copies that arrived before the stored one.
-
-        `replaces` holds the arrival and deal of that stored copy. Only the increment is parsed.
+        Only the increment is parsed. Returns the number of rows written, which is 0 for a replay.
+        The ids of all deals that gain or lose an event are first added to `changed_deals`, if it
+        is given, so that no crash can hide a change from the tables built on silver.
         """
         incoming = silver.clean_events(increment).withColumn("identity", silver.event_identity())
-        if not self.table.is_new():
-            incoming = materialize(incoming)
+        if self.table.is_new() and changed_deals is None:
+            return self.table.replace(incoming)
+        with Scratch(increment.sparkSession) as scratch:
+            changes = self._first_copies(scratch.materialize(incoming))
+            if changed_deals is not None:
+                changes = scratch.materialize(changes)
+                losers = changes.where("replaces IS NOT NULL").select("replaces.deal_id")
+                changed_deals.upsert(changes.select("deal_id").union(losers).distinct())
+            return self.table.upsert(changes)
+
+    def _first_copies(self, incoming: DataFrame) -> DataFrame:
+        """The rows that no stored copy precedes, each with the one that it `replaces`, if any."""
         arrival = F.struct(*ARRIVAL_ORDER)
         stored = self.table.lookup(incoming).select(
             "identity", F.struct(arrival.alias("arrival"), "deal_id").alias("replaces")
@@ -79,14 +87,15 @@ class PerDealTable(ABC):
         """
         if self.table.is_new():
             return self.rebuild(events)
-        touched = materialize(increment.select("deal_id").distinct())
+        with Scratch(events.sparkSession) as scratch:
+            touched = scratch.materialize(increment.select("deal_id").distinct())
 
-        def of_touched_deals(rows: DataFrame) -> DataFrame:
-            return salted_join(rows, touched, ["deal_id"], "left_semi")
+            def of_touched_deals(rows: DataFrame) -> DataFrame:
+                return salted_join(rows, touched, ["deal_id"], "left_semi")
 
-        recomputed = self.build(materialize(of_touched_deals(events.select(*self.reads))))
-        stored = self.table.read(narrow=of_touched_deals)
-        return self.table.upsert(keyed_changes(stored, recomputed, self.key))
+            their_events = scratch.materialize(of_touched_deals(events.select(*self.reads)))
+            stored = self.table.read(narrow=of_touched_deals)
+            return self.table.upsert(keyed_changes(stored, self.build(their_events), self.key))
 
 
 class IncrementalDimension(PerDealTable):
@@ -168,7 +177,7 @@ class IncrementalSnapshot:
 
     def expired_days(self) -> list[SharedPath]:
         """The folders of days that have been restated since they were written."""
-        finished = max((load.number for load in self.updates.committed()), default=0)
+        finished = self.updates.last_number()
         in_use = set(self.day_folders().values())
         return [
             day

@@ -21,7 +21,6 @@ from dealtrail.plans.silver import staged
 from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import exclusive_run
-from dealtrail.sources.scratch import materialize
 from dealtrail.sources.topics import Topic
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import BRONZE, DIMENSION, INCREMENTAL_FOLDER, SNAPSHOT, TRANSITIONS
@@ -67,16 +66,12 @@ class IncrementalRefresh:
             return RefreshResult(verdict, check_models(models, self.warehouse))
 
     def _merge_new_loads(self) -> None:
-        """Deals are noted as stale before silver changes, so no crash can leave one unrepaired."""
         merged = self._progress.read().agg(F.max("merged_through_load")).first()[0] or 0
         landed = self.warehouse.last_load(BRONZE)
         if landed == merged:
             return
         increment = self.warehouse.read_loads(BRONZE, after=merged, through=landed)
-        changes = materialize(self.silver.changes(increment))
-        left = changes.where("replaces IS NOT NULL").select("replaces.deal_id")
-        self._stale_deals.upsert(changes.select("deal_id").union(left).distinct())
-        logger.info("Merged %d events into silver", self.silver.table.upsert(changes))
+        logger.info("Merged %d events into silver", self.silver.merge(increment, self._stale_deals))
         progress = constant_rows(self.warehouse.spark, [(landed,)], self._progress.schema)
         self._progress.replace(progress)
 

@@ -10,7 +10,7 @@ from dealtrail.sources.paths import SharedPath
 from dealtrail.tables import INCREMENTAL_FOLDER, SNAPSHOT
 
 
-def expired_folders(root: SharedPath) -> list[SharedPath]:
-    """The superseded and abandoned folders of a warehouse, an export or a streaming job."""
-    loads = [folder for table in load_folders_below(root) for folder in table.expired()]
+def expired_paths(root: SharedPath) -> list[SharedPath]:
+    """What is superseded or abandoned in a warehouse, an export or a streaming job."""
+    loads = [path for table in load_folders_below(root) for path in table.expired()]
     return loads + IncrementalSnapshot(root / INCREMENTAL_FOLDER / SNAPSHOT).expired_days()

@@ -45,6 +45,8 @@ MART_COLUMNS = {
     FORECAST: ("deal_stage", "deal_count", "total_value", "win_probability", "weighted_value"),
 }
 
+_STAGES_NAMED_IN_ERRORS = 100
+
 
 class MartSource(Protocol):
     def read(self, mart: str) -> DataFrame:
@@ -63,8 +65,8 @@ class LiveMarts:
 class ExportedMarts:
     """A folder with a plain Parquet dataset per mart, which needs neither Spark nor a catalog.
 
-    A mart's dataset is the last folder below its name that holds the marker `_COMMITTED`, so a
-    dashboard never sees half an export.
+    The last entry of `<mart>/_committed` names the folder beside it that holds the mart's dataset,
+    so a dashboard never sees half an export.
     """
 
     folder: SharedPath
@@ -121,9 +123,9 @@ def load_mart(source: MartSource, mart: str) -> DataFrame:
         ordered = in_owner_order(rows)
     else:
         stage = MART_COLUMNS[mart][0]
-        unknown = sorted(row[stage] for row in rows.where(is_unknown_stage(mart)).collect())
+        unknown = rows.where(is_unknown_stage(mart)).orderBy(stage).take(_STAGES_NAMED_IN_ERRORS)
         if unknown:
-            raise UnknownStageError(mart, unknown)
+            raise UnknownStageError(mart, [row[stage] for row in unknown])
         ordered = in_stage_order(rows, stage)
     return decimals_as_doubles(ordered).orderBy("sort_position")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dealtrail.operators.timeline import Timeline, min_before
-from dealtrail.sources.scratch import materialize
+from dealtrail.sources.scratch import Scratch, materialize
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -19,12 +19,13 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    downward = materialize(downward.where("node != neighbour").distinct())
-    while True:
-        rewired, unsettled = _large_star(downward)
-        if not unsettled:
-            return downward.withColumnRenamed("neighbour", "root")
-        downward = _small_star(rewired)
+    with Scratch(edges.sparkSession) as scratch:
+        downward = scratch.materialize(downward.where("node != neighbour").distinct())
+        while True:
+            rewired, unsettled = _large_star(downward, scratch)
+            if not unsettled:
+                return materialize(downward.withColumnRenamed("neighbour", "root"))
+            downward = scratch.materialize(_small_star(rewired))
 
 
 def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
     return by_node.measure(smallest=min_before("neighbour")).rows
 
 
-def _large_star(downward: DataFrame) -> tuple[DataFrame, int]:
+def _large_star(downward: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Link each node's larger neighbours to the smallest node around it.
 
     Also counts the edges that show the work to be unfinished. In the end every component is a
@@ -41,7 +42,7 @@ def _large_star(downward: DataFrame) -> tuple[DataFrame, int]:
     """
     both_ways = downward.union(downward.select("neighbour", "node"))
     progress = Observation()
-    rewired = materialize(
+    rewired = scratch.materialize(
         _with_smallest_neighbour(both_ways)
         .select(
             F.when(F.col("neighbour") > F.col("node"), F.col("neighbour")).alias("larger"),
@@ -63,4 +64,4 @@ def _small_star(downward: DataFrame) -> DataFrame:
         F.when(is_smallest, F.col("node")).otherwise(F.col("neighbour")).alias("node"),
         F.coalesce("smallest", "neighbour").alias("neighbour"),
     )
-    return materialize(rewired.distinct())
+    return rewired.distinct()

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from dealtrail.functions.arrays import constant_array
 from dealtrail.functions.clock import utc_date
+from dealtrail.functions.constants import constant_array
 from dealtrail.operators.joins import stack
 from dealtrail.operators.search import count_at_most
 

@@ -16,11 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail.functions.arrays import dot_product
 from dealtrail.functions.numbers import row_count
+from dealtrail.functions.vectors import dot_product
 from dealtrail.operators.joins import stack
 from dealtrail.sources.frames import constant_rows
-from dealtrail.sources.scratch import materialize
+from dealtrail.sources.scratch import Scratch
 
 # Features are hashed to this many weights, which bounds a model whatever the data holds.
 _WEIGHTS = 1 << 14
@@ -63,7 +63,8 @@ class LinearScore:
     ) -> LinearScore:
         # Two featureless examples act as a weak prior, so that few or one-sided examples still fit.
         prior = constant_rows(cells.sparkSession, [(0, 1), (1, 1)], "label double, weight bigint")
-        model = estimator.fit(_hashed(materialize(stack([cells, prior])), features))
+        with Scratch(cells.sparkSession) as scratch:
+            model = estimator.fit(_hashed(scratch.materialize(stack([cells, prior])), features))
         coefficients = enumerate(model.coefficients.toArray().tolist())
         return cls(tuple(features), {i: w for i, w in coefficients if w}, model.intercept)
 

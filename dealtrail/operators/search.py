@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from dealtrail.functions.arrays import constant_array
+from dealtrail.functions.constants import constant_array
 
 
 def count_at_most(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from dealtrail.functions.arrays import EXACT_JSON, constant_array
+from dealtrail.functions.constants import EXACT_JSON, constant_array
 from dealtrail.operators.joins import null_safe_join
 from dealtrail.operators.search import count_at_most
 

@@ -9,8 +9,8 @@ from dealtrail.functions.clock import (
     SECONDS_PER_HOUR,
     elapsed_micros,
 )
+from dealtrail.functions.constants import mapped
 from dealtrail.functions.numbers import money_total, row_count, sum_or_zero
-from dealtrail.functions.stages import mapped
 from dealtrail.operators.joins import stack
 from dealtrail.operators.sequences import sequence_defects
 from dealtrail.operators.timeline import Timeline, max_before

@@ -150,6 +150,7 @@ def versions_on_days(dimension: DataFrame, days: Sequence[date]) -> DataFrame:
 def activity_calendar(dimension: DataFrame, as_of: date) -> DataFrame:
     """One row per day from the first version up to `as_of`, with what changed on it."""
     started = dimension.select("deal_id", utc_date("valid_from").alias("calendar_date"))
+    # Both windows run over one row per calendar day at most.
     deal_days = (
         started.where(F.col("calendar_date") <= as_of)
         .groupBy("deal_id", "calendar_date")

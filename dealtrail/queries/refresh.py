@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtrail.functions.stages import mapped
+from dealtrail.functions.constants import mapped
 from dealtrail.jobs.concurrency import side_by_side
 from dealtrail.jobs.ingest import backfill, ingest
 from dealtrail.jobs.refresh import refresh, repair_history

@@ -75,10 +75,9 @@ class KeyedTable:
 
     def upsert_once(self, changes: DataFrame, label: str) -> DataFrame:
         """Upsert unless that was done before under this label, and return the rows stored by it."""
-        if self.loads.find(label) is None:
+        if not self.loads.committed(label):
             self.upsert(changes, label)
-        load = self.loads.find(label)
-        return self._scan([load] if load else []).drop(_LOAD, DELETED)
+        return self._scan(self.loads.committed(label)).drop(_LOAD, DELETED)
 
     def _scan(self, loads: list[Load]) -> DataFrame:
         schema = StructType(list(self.schema)).add(DELETED, "boolean").add(_LOAD, "integer")

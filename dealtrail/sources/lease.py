@@ -1,7 +1,6 @@
 """One run at a time per checkpoint or warehouse, across processes and machines."""
 
 import threading
-import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,10 +34,11 @@ def exclusive_run(folder: SharedPath, lease_seconds: float = LEASE_SECONDS) -> I
     mine.touch()
     renewal.start()
     try:
-        live = leases.glob("*", modified_since=time.time() - lease_seconds)
-        others = [lease.uri for lease in live if lease.name != mine.name]
-        if others:
-            raise ConcurrentRunError(f"Another run is using {folder}; its lease is {others[0]}")
+        # Both times come from the file system, so the machines' own clocks may differ.
+        stale_before = mine.modified_at() - lease_seconds
+        for other in leases.glob("*"):
+            if other.name != mine.name and (other.modified_at() or 0) >= stale_before:
+                raise ConcurrentRunError(f"Another run is using {folder}; its lease is {other}")
         yield
     finally:
         finished.set()

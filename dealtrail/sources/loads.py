@@ -1,8 +1,8 @@
 """All-or-nothing writes on plain files.
 
 Overwriting Parquet in place destroys a table if the job dies halfway. So every write, a *load*,
-goes to a new numbered folder below the table and counts only once a marker file is added to it.
-Nothing that was stored earlier is changed or removed.
+goes to a new numbered folder below the table, and counts only once the table's `_committed` folder
+holds an empty marker of the same name. Nothing that was stored earlier is changed or removed.
 """
 
 import uuid
@@ -13,7 +13,7 @@ from dealtrail.sources.paths import SharedPath
 # The label of a load that holds the whole table, and so supersedes all loads before it.
 FULL = "full"
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_committed"
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class Load:
         return self.folder.name.split(".")[1]
 
     def commit(self) -> None:
-        (self.folder / _MARKER).touch()
+        (self.folder.parent / _MARKERS / self.folder.name).touch()
 
 
 class LoadFolder:
@@ -39,10 +39,12 @@ class LoadFolder:
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
+        self._markers = folder / _MARKERS
 
-    def committed(self) -> list[Load]:
-        loads = [Load(marker.parent) for marker in self.folder.glob(f"*/{_MARKER}")]
-        return sorted(loads, key=lambda load: load.number)
+    def committed(self, label: str = "*") -> list[Load]:
+        """The finished loads in order. By its label, a retried write knows that it is done."""
+        names = sorted(marker.name for marker in self._markers.glob(f"*.{label}.*"))
+        return [Load(self.folder / name) for name in names]
 
     def live(self) -> list[Load]:
         """The loads that make up the table now: the latest full one, if any, and all after it."""
@@ -50,31 +52,30 @@ class LoadFolder:
         start = max((i for i, load in enumerate(loads) if load.label == FULL), default=0)
         return loads[start:]
 
-    def find(self, label: str) -> Load | None:
-        """The committed load with this label, by which a retried write knows that it is done."""
-        markers = self.folder.glob(f"*.{label}.*/{_MARKER}")
-        return Load(markers[0].parent) if markers else None
+    def last_number(self) -> int:
+        """The number of the latest finished load, or 0."""
+        return max((load.number for load in self.committed()), default=0)
 
     def begin(self, label: str) -> Load:
         """Name the folder of the next load. The caller writes to it and then commits it."""
         if not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"A label may hold letters, digits, '-' and '_' only: {label!r}")
-        number = max((load.number for load in self.committed()), default=0) + 1
-        return Load(self.folder / f"{number:08d}.{label}.{uuid.uuid4().hex[:8]}")
+        return Load(self.folder / f"{self.last_number() + 1:08d}.{label}.{uuid.uuid4().hex[:8]}")
 
     def expired(self) -> list[SharedPath]:
-        """Folders of superseded and abandoned loads, which a retention job may remove."""
+        """The folders and markers of superseded and abandoned loads."""
         live = self.live()
+        if not live:
+            return []
         needed = {load.folder.name for load in live}
         return [
-            folder
-            for folder in self.folder.glob("[0-9]*.*.*")
-            if live and folder.name not in needed and Load(folder).number <= live[-1].number
+            path
+            for path in self.folder.glob("[0-9]*.*.*") + self._markers.glob("*")
+            if path.name not in needed and Load(path).number <= live[-1].number
         ]
 
 
 def load_folders_below(root: SharedPath, depth: int = 3) -> list[LoadFolder]:
     """All tables that lie up to `depth` folders below `root`."""
-    markers = [m for level in range(1, depth + 2) for m in root.glob("*/" * level + _MARKER)]
-    tables = sorted({marker.parent.parent.uri for marker in markers})
-    return [LoadFolder(SharedPath(root.spark, table)) for table in tables]
+    patterns = ("*/" * level + _MARKERS for level in range(depth + 1))
+    return [LoadFolder(markers.parent) for pattern in patterns for markers in root.glob(pattern)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -45,13 +46,14 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
-    def glob(self, pattern: str, modified_since: float | None = None) -> list[SharedPath]:
-        """The matching paths below this one, optionally only those changed since an epoch time."""
-        return [
-            SharedPath(self.spark, status.getPath().toString())
-            for status in self._file_system.globStatus((self / pattern)._path) or []
-            if modified_since is None or status.getModificationTime() >= modified_since * 1000
-        ]
+    def glob(self, pattern: str) -> list[SharedPath]:
+        matches = self._file_system.globStatus((self / pattern)._path) or []
+        return [SharedPath(self.spark, status.getPath().toString()) for status in matches]
+
+    def modified_at(self) -> float | None:
+        """When this file was last written, in epoch seconds; None if it is not there."""
+        matches = self._file_system.globStatus(self._path)
+        return matches[0].getModificationTime() / 1000 if matches else None
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -60,13 +62,22 @@ class SharedPath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must be new, and have it removed when the application ends.
+
+        Returns a function that removes it sooner. There is no other way to remove a folder.
+        """
         if self.exists():
             raise FileExistsError(self.uri)
         self.make_folder()
         self._file_system.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._file_system.cancelDeleteOnExit(self._path)
+            self._file_system.delete(self._path, True)
+
+        return remove
+
     def move_to(self, target: SharedPath) -> None:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")

@@ -1,5 +1,7 @@
 """Working storage that outlives any executor, under the cluster's `spark.checkpoint.dir`."""
 
+from __future__ import annotations
+
 import tempfile
 import uuid
 
@@ -10,22 +12,40 @@ from dealtrail.sources.paths import SharedPath
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
+class Scratch:
+    """A new, empty folder that every executor can reach.
+
+    It is removed at the end of its `with` block or, without one, when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.folder = SharedPath(spark, _shared_root(spark)) / f"dealtrail_{uuid.uuid4().hex}"
+        self._remove = self.folder.make_temporary_folder()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once and read them back, for a plan that needs them more than once.
+
+        This cuts the lineage, survives the loss of executors, and tells the planner the true size.
+        """
+        target = (self.folder / uuid.uuid4().hex).uri
+        rows.write.parquet(target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
 def scratch_folder(spark: SparkSession) -> SharedPath:
-    """A new, empty folder that every executor can reach. It lasts until the application ends."""
-    folder = SharedPath(spark, _shared_root(spark)) / f"dealtrail_{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder
+    """A scratch folder for results that are returned unevaluated, and so must stay."""
+    return Scratch(spark).folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from shared storage, for a plan that needs them twice.
-
-    This cuts the lineage, survives the loss of executors, and tells the planner the true size.
-    """
-    spark = rows.sparkSession
-    folder = str(scratch_folder(spark) / "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """`Scratch.materialize` for results that are returned unevaluated, and so must stay."""
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
 def _shared_root(spark: SparkSession) -> str:

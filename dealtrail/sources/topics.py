@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from dealtrail import schemas
 from dealtrail.functions.numbers import row_count
+from dealtrail.operators.skew import find_cuts
 from dealtrail.operators.timeline import Timeline, position
+from dealtrail.sources.frames import read_folders
+from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.paths import SharedPath
-from dealtrail.sources.scratch import scratch_folder
+from dealtrail.sources.scratch import Scratch, scratch_folder
 
 # Record columns, and what Spark's Kafka connector calls them.
 KAFKA_COLUMNS = {
@@ -56,7 +59,26 @@ class KafkaTopic:
         return records.select(*KAFKA_COLUMNS.values()).toDF(*KAFKA_COLUMNS)
 
     def send(self, records: DataFrame, order: Sequence[str]) -> int:
-        """Kafka keeps order only within one producer, so a key's records leave from one task."""
+        """Kafka keeps order only within one producer, so no two tasks may send a key at once.
+
+        A hot key is cut into slices that are sent one after the other. That is no faster, but no
+        task has to sort the whole key, and a lost task sends only its own slice again.
+        """
+        cuts = find_cuts(records, ["record_key"], order)
+        if cuts is None:
+            return self._send_together(records, order)
+        with Scratch(self.spark) as scratch:
+            waves = scratch.folder / "waves"
+            wave = F.when(cuts.is_hot, F.col("wave")).otherwise(0)
+            numbered = cuts.number_slices(records, "wave").withColumn("wave", wave)
+            numbered.write.partitionBy("wave").parquet(waves.uri)
+            return sum(
+                self._send_together(read_folders(self.spark, [folder], records.schema), order)
+                for number in range(len(cuts.points) + 1)
+                for folder in waves.glob(f"wave={number}")
+            )
+
+    def _send_together(self, records: DataFrame, order: Sequence[str]) -> int:
         options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.options}
         acknowledged = Observation()
         (
@@ -103,26 +125,24 @@ class FileTopic:
 
     def send(self, records: DataFrame, order: Sequence[str]) -> int:
         """Order lives in the offsets, so even one key's records are written by many tasks."""
-        last_offset = self._last_offset()
         partition = F.pmod(F.hash("record_key"), F.lit(self.partitions))
         assigned = records.withColumn("record_partition", partition)
         numbered = Timeline.of(assigned, ["record_partition"], order).measure(number=position())
-        numbered.rows.select(
-            "record_key",
-            "record_value",
-            F.lit(self.name).alias("topic"),
-            "record_partition",
-            (last_offset + F.col("number")).alias("record_offset"),
-            F.current_timestamp().alias("record_timestamp"),
-            F.lit(LOG_APPEND_TIME).alias("timestamp_type"),
-        ).write.save(self.path, self.file_format, mode="append", **self.options)
-        return self.records().where(F.col("record_offset") > last_offset).count()
+        with exclusive_run(SharedPath(self.spark, self.path)):
+            last_offset = self._last_offset()
+            numbered.rows.select(
+                "record_key",
+                "record_value",
+                F.lit(self.name).alias("topic"),
+                "record_partition",
+                (last_offset + F.col("number")).alias("record_offset"),
+                F.current_timestamp().alias("record_timestamp"),
+                F.lit(LOG_APPEND_TIME).alias("timestamp_type"),
+            ).write.save(self.path, self.file_format, mode="append", **self.options)
+            return self.records().where(F.col("record_offset") > last_offset).count()
 
     def _last_offset(self) -> Column:
         """The highest offset now stored in a row's `record_partition`, or -1."""
-        highest = {}
-        if SharedPath(self.spark, self.path).exists():
-            per_partition = self.records().groupBy("record_partition").max("record_offset")
-            highest = dict(per_partition.collect())
+        highest = dict(self.records().groupBy("record_partition").max("record_offset").collect())
         offsets = [highest.get(partition, -1) for partition in range(self.partitions)]
         return F.get(F.lit(offsets), "record_partition")

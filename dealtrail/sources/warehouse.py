@@ -75,7 +75,7 @@ class Warehouse:
 
     def last_load(self, table: str) -> int:
         """The number of the table's latest load, or 0."""
-        return max((load.number for load in self._loads(table).committed()), default=0)
+        return self._loads(table).last_number()
 
     def read_loads(self, table: str, after: int, through: int) -> DataFrame:
         """The rows that were appended by a range of loads. No other files are read."""
@@ -105,7 +105,7 @@ class Warehouse:
         if label == FULL:
             raise ValueError(f"The label {FULL!r} is kept for loads that replace a table")
         loads = self._loads(table)
-        if loads.find(label):
+        if loads.committed(label):
             return
         if self.has(table):
             stored = self.read(table)

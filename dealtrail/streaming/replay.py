@@ -1,10 +1,10 @@
-"""Feeding a stored table to a streaming job, to backfill the job or to rehearse it."""
+"""Feeding a stored table to a streaming job, to see what the job makes of past events."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.functions.numbers import quotient
-from dealtrail.sources.scratch import scratch_folder
+from dealtrail.sources.scratch import Scratch
 from dealtrail.streaming.live_table import LiveTable
 
 
@@ -19,14 +19,14 @@ def replay(rows: DataFrame, arrival: str, job: LiveTable, periods: int = 3) -> N
     first, last = rows.agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return
-    folder = scratch_folder(spark)
-    waiting, delivered = folder / "waiting", folder / "delivered"
     period = quotient(micros - first, (last - first) // periods + 1)
-    rows.withColumn("period", period).write.partitionBy("period").parquet(waiting.uri)
-
-    delivered.make_folder()
-    stream = spark.readStream.schema(rows.schema).parquet((delivered / "*").uri)
-    for number in range(periods):
-        for files in waiting.glob(f"period={number}"):
-            files.move_to(delivered / str(number))
-            job.run(stream)
+    with Scratch(spark) as scratch:
+        waiting, delivered = scratch.folder / "waiting", scratch.folder / "delivered"
+        rows.withColumn("period", period).write.partitionBy("period").parquet(waiting.uri)
+        delivered.make_folder()
+        stream = spark.readStream.schema(rows.schema).parquet((delivered / "*").uri)
+        for number in range(periods):
+            files = waiting / f"period={number}"
+            if files.exists():
+                files.move_to(delivered / str(number))
+                job.run(stream)

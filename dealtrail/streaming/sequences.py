@@ -18,7 +18,7 @@ from dealtrail.schemas import EVENT_ORDER, TOPIC_POSITION
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.paths import SharedPath
-from dealtrail.sources.scratch import materialize
+from dealtrail.sources.scratch import Scratch
 from dealtrail.streaming.live_table import LiveTable
 from dealtrail.vocabulary import OPEN_STAGES, QUOTED, STAGE_CHANGED, WON
 
@@ -57,9 +57,11 @@ class EventSequenceTable(LiveTable, ABC):
         log = KeyedTable(self.folder / "events", numbered.schema)
         is_first = log.is_new()
         history = arrived = log.upsert_once(numbered, f"batch-{batch_id}")
-        if not is_first:
-            history = materialize(self._recent_history(log.read(), arrived))
-        self.table.upsert(self.revise(history.withColumn("is_new", F.col("batch_id") == batch_id)))
+        with Scratch(batch.sparkSession) as scratch:
+            if not is_first:
+                history = scratch.materialize(self._recent_history(log.read(), arrived))
+            is_new = F.col("batch_id") == batch_id
+            self.table.upsert(self.revise(history.withColumn("is_new", is_new)))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,8 +1,6 @@
 """Looking at a query from outside: its plan, and its rows beside those of plain SQL."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,9 +9,9 @@ from pyspark.sql import DataFrame
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The text that `explain("formatted")` prints."""
+    helpers = rows.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

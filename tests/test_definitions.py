@@ -4,11 +4,15 @@ import importlib
 import inspect
 import pkgutil
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
+import pyarrow as pa
 import pytest
 
 from dealtrail import queries
+from dealtrail.operators.skew import MIN_SLICE_ROWS_SETTING
 from dealtrail.queries.definitions import plain_sql
 from tests.comparison import assert_same_rows, physical_plan, run_sql
 
@@ -32,18 +36,39 @@ def defined_queries() -> list:
     ]
 
 
-def assert_matches_definition(spark, query, data_dir: str) -> None:
-    actual = query(spark, data_dir).drop(*UNSTATED_COLUMNS)
-    assert not re.search(UNSCALABLE_OPERATORS, physical_plan(actual))
-    assert_same_rows(actual, run_sql(plain_sql(query.__name__), data_dir))
+def outcome_of(query, session, data_dir: str) -> tuple[str, pa.Table]:
+    rows = query(session, data_dir).drop(*UNSTATED_COLUMNS)
+    return physical_plan(rows), rows.toArrow()
 
 
-@pytest.mark.parametrize("query", defined_queries())
-def test_on_sample_tables(spark, sample_data, query):
-    assert_matches_definition(spark, query, str(sample_data / "sf0.001"))
+@pytest.fixture(scope="module")
+def data_dirs(sample_data, awkward_dir) -> dict[str, str]:
+    return {"sample": str(sample_data / "sf0.01"), "awkward": awkward_dir}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dirs) -> Iterator[dict[str, Future]]:
+    """Runs the selected cases a few at a time, since each spends most of its time being planned.
+
+    On the awkward tables, keys of a few rows count as hot and nothing is broadcast unasked, so
+    they take the paths that huge tables do.
+    """
+    sessions = {"sample": spark, "awkward": spark.newSession()}
+    sessions["awkward"].conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    sessions["awkward"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def start(query, tables: str) -> Future:
+        return pool.submit(outcome_of, query, sessions[tables], data_dirs[tables])
+
+    cases = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case.name: start(**case.callspec.params) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("query", defined_queries())
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, query):
-    assert_matches_definition(spark, query, awkward_dir)
+def test_query_matches_its_definition(request, outcomes, data_dirs, query, tables):
+    plan, rows = outcomes[request.node.name].result()
+    assert not re.search(UNSCALABLE_OPERATORS, plan)
+    assert_same_rows(rows, run_sql(plain_sql(query.__name__), data_dirs[tables]))

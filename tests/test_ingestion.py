@@ -105,14 +105,18 @@ class TestKafkaWithoutABroker:
             subscribe="deals", startingOffsets="earliest", **self.options
         )
 
-    def test_each_key_is_sent_by_one_task_in_event_order(self, spark, folder):
-        real_format = DataFrameWriter.format
+    @pytest.mark.usefixtures("tiny_slices")
+    @pytest.mark.parametrize(("events", "writes"), [(3, 1), (8, 4)])
+    def test_a_key_is_sent_in_event_order_slice_after_slice(self, spark, folder, events, writes):
+        real_format, targets = DataFrameWriter.format, []
 
         def files_instead(writer, _):
-            return real_format(writer, "parquet").option("path", (folder / "sent").uri)
+            targets.append((folder / str(len(targets))).uri)
+            return real_format(writer, "parquet").option("path", targets[-1])
 
-        queued = outbox(spark, ("a", 2, "3"), ("a", 1, "1"), ("a", 1, "2"), ("a", None, "0"))
+        queued = outbox(spark, *(("a", hours, str(hours)) for hours in reversed(range(events))))
         with mock.patch.object(DataFrameWriter, "format", files_instead):
-            assert publish(queued, KafkaTopic(spark, "deals", self.options)).delivered == 4
-        sent = spark.read.parquet((folder / "sent").uri).collect()
-        assert [json.loads(row.value)["event_id"] for row in sent] == ["0", "1", "2", "3"]
+            assert publish(queued, KafkaTopic(spark, "deals", self.options)).delivered == events
+        sent = [row.value for target in targets for row in spark.read.parquet(target).collect()]
+        assert [int(json.loads(value)["event_id"]) for value in sent] == list(range(events))
+        assert len(targets) == writes

@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from dealtrail.jobs.retention import expired_folders
+from dealtrail.jobs.retention import expired_paths
 from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import ConcurrentRunError, exclusive_run
 from dealtrail.sources.paths import SharedPath
-from dealtrail.sources.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
+from dealtrail.sources.scratch import CHECKPOINT_DIR_SETTING, Scratch, materialize, scratch_folder
 from dealtrail.sources.warehouse import MissingTableError, Warehouse
 from tests.builders import rows_of
 
@@ -126,7 +126,7 @@ def test_only_superseded_and_abandoned_folders_expire(warehouse, pairs):
     abandoned = warehouse.draft("gold.t", pairs(("b", 2)))
     warehouse.replace("gold.t", pairs(("c", 3)))
     warehouse.draft("gold.t", pairs(("being checked", 4)))
-    expired = {folder.name for folder in expired_folders(warehouse.root)}
+    expired = {path.name for path in expired_paths(warehouse.root)}
     assert expired == {superseded.load.folder.name, abandoned.load.folder.name}
 
 
@@ -156,6 +156,14 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_scratch_space_removes_its_own_folder_and_will_not_adopt_another(spark, folder):
+    with Scratch(spark) as scratch:
+        assert scratch.materialize(spark.range(3)).count() == 3
+    assert not scratch.folder.exists()
+    with pytest.raises(FileExistsError):
+        folder.make_temporary_folder()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
