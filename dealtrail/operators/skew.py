@@ -59,23 +59,27 @@ class Cuts:
 
 
 def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
-    """Where to cut the keys that hold more than a task's fair share; None if there are none."""
-    slice_rows = _rows_per_slice(rows)
-    if slice_rows is None:
+    """Where to cut the hot keys; None if there are none.
+
+    A key is hot when it would more than double its task's work, by holding more rows than the
+    average shuffle partition, and when it fills two slices at least.
+    """
+    settings = rows.sparkSession.conf
+    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if _estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
+        return None
+    total = rows.count()
+    fair_share = total / int(settings.get("spark.sql.shuffle.partitions"))
+    slice_rows = math.ceil(max(smallest, fair_share / SLICES_PER_PARTITION, total / MAX_SLICES))
+    if total < 2 * slice_rows:
         return None
 
     point = F.struct(F.xxhash64(F.lit(0), *key).alias(_FINGERPRINT), *order)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*key, *order).sample(stride / slice_rows, seed=0).select(point.alias("p"))
-    point_type = sample.schema["p"].dataType.toNullable()
-
-    along_key = Window.partitionBy(f"p.{_FINGERPRINT}").orderBy("p")
-    ends_a_slice = F.row_number().over(along_key) % stride == 0
-    leaves_a_slice = F.lead("p", stride).over(along_key).isNotNull()
-    survives_json = F.from_json(F.to_json("p", EXACT_JSON), point_type, EXACT_JSON) == F.col("p")
-    marked = sample.withColumn("is_cut", ends_a_slice & leaves_a_slice & survives_json)
-    as_text = F.to_json(F.sort_array(F.collect_list("p")), EXACT_JSON)
-    points = json.loads(marked.where("is_cut").agg(as_text).first()[0])
+    rate = stride / slice_rows
+    sample = rows.select(*key, *order).sample(rate, seed=0).select(point.alias("point"))
+    point_type = sample.schema["point"].dataType.toNullable()
+    points = _every_nth_point(sample, point_type, stride, min_key_size=fair_share * rate)
     return Cuts(point, point_type, points) if points else None
 
 
@@ -98,17 +102,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return null_safe_join(salted, repeated, [*key, _SALT], how).drop(_SALT)
 
 
-def _rows_per_slice(rows: DataFrame) -> int | None:
-    """The size to aim for, or None if all the rows together are few enough for one task."""
-    settings = rows.sparkSession.conf
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    if _estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
-        return None
-    total = rows.count()
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, partitions * SLICES_PER_PARTITION)
-    slice_rows = max(smallest, math.ceil(total / slices))
-    return slice_rows if total >= 2 * slice_rows else None
+def _every_nth_point(
+    sample: DataFrame, point_type: DataType, n: int, min_key_size: float
+) -> list[dict]:
+    """Evenly spaced points of the sample's large keys, ascending, as JSON values."""
+    key = Window.partitionBy(f"point.{_FINGERPRINT}")
+    ranked = sample.select(
+        "point",
+        F.to_json("point", EXACT_JSON).alias("text"),
+        F.row_number().over(key.orderBy("point")).alias("rank"),
+        F.count("point").over(key).alias("size"),
+    )
+    # A cut must equal its row exactly, which text such as invalid UTF-8 would not after the trip.
+    survives_json = F.from_json("text", point_type, EXACT_JSON) == F.col("point")
+    chosen = ranked.where(f"size >= {min_key_size} AND rank % {n} = 0 AND rank + {n} <= size")
+    found = chosen.where(survives_json).select(f"point.{_FINGERPRINT}", "rank", "text").collect()
+    return [json.loads(row.text) for row in sorted(found)]
 
 
 def _is_broadcast(rows: DataFrame) -> bool:

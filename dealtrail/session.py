@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs. The library itself never changes a session's settings."""
+"""A Spark session tuned for these jobs. They give the same results in any other session."""
 
 from collections.abc import Mapping
 

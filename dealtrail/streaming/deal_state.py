@@ -15,10 +15,14 @@ from dealtrail.sources.paths import SharedPath
 from dealtrail.streaming.live_table import LiveAggregate, LiveTable
 from dealtrail.vocabulary import LOST, WON
 
+_STATE_CHANGE = ("deal_id", *EVENT_ORDER, "new_stage", "deal_value", "deal_vertical")
+
 
 class LatestDealState(LiveAggregate):
     """Each deal's state after its last event. A late event never overwrites a newer one."""
 
+    reads = (*_STATE_CHANGE, "deal_owner", "deal_name")
+    state_partitions = None
     key = ("deal_id",)
     schema = """
         deal_id string, deal_owner string, deal_name string, deal_value decimal(10,2),
@@ -42,6 +46,7 @@ class LatestDealState(LiveAggregate):
 class SlidingWins(LiveAggregate):
     """Deals created, won and lost per vertical, in a seven-day period from every UTC midnight."""
 
+    reads = ("event_timestamp", "event_type", "new_stage", "deal_value", "deal_vertical")
     key = ("period_start", "deal_vertical")
     schema = """
         period_start timestamp, period_end timestamp, deal_vertical string, creations bigint,
@@ -69,6 +74,8 @@ class LiveForecast(LiveTable):
     it leaves, and the published figures are adjusted by the difference.
     """
 
+    reads = _STATE_CHANGE
+
     _GROUP = ("deal_vertical", "deal_stage")
     _STATE = "struct<deal_vertical: string, deal_stage: string, deal_value: decimal(10,2)>"
     _PLACE = "struct<event_timestamp: timestamp, _kafka_partition: int, _kafka_offset: bigint>"
@@ -88,10 +95,10 @@ class LiveForecast(LiveTable):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return deal_states(placeable(stream)).select(
+        return placeable(stream).select(
             "deal_id",
             F.struct(*EVENT_ORDER).alias("place"),
-            F.struct(*self._GROUP, "deal_value").alias("state"),
+            F.expr("struct(deal_vertical, new_stage AS deal_stage, deal_value) AS state"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

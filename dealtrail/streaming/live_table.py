@@ -1,18 +1,24 @@
 """What all streaming jobs share: a checkpoint, a lease and a stored result in one folder."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.paths import SharedPath
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 class LiveTable(ABC):
     """A stored table fed by a stream. Arrival order, batch boundaries and restarts do not show."""
 
-    output_mode = "append"
+    # The columns that the job needs of its stream.
+    reads: tuple[str, ...] = ("*",)
 
     def __init__(self, folder: SharedPath):
         self.folder = folder
@@ -35,20 +41,22 @@ class LiveTable(ABC):
         With an interval such as `"1 minute"`, keep running at that pace instead.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = (
+            self.prepare(stream.select(*self.reads))
+            .writeStream.foreachBatch(self.store)
+            .option("checkpointLocation", (self.folder / "checkpoint").uri)
+            .trigger(**trigger)
+        )
         with exclusive_run(self.folder):
-            query = (
-                self.prepare(stream)
-                .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.store)
-                .option("checkpointLocation", (self.folder / "checkpoint").uri)
-                .trigger(**trigger)
-                .start()
-            )
+            query = self._start(writer)
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        return writer.start()
+
 
 class LiveAggregate(LiveTable, ABC):
     """A streaming aggregation whose changed groups are upserted after each batch.
@@ -57,16 +65,31 @@ class LiveAggregate(LiveTable, ABC):
     task first, so a hot group costs one row per task. A batch never reads the stored table.
     """
 
-    output_mode = "update"
     schema: str
     key: tuple[str, ...]
 
-    def __init__(self, folder: SharedPath):
+    # Each state partition writes files in every batch, even an empty one, so an aggregate with few
+    # groups should not have a large cluster's number of them. None stands for that number.
+    state_partitions: int | None = 2
+
+    def __init__(self, folder: SharedPath, state_partitions: int | None = None):
         super().__init__(folder)
         self.table = KeyedTable(folder / "table", self.schema, self.key)
+        self.state_partitions = state_partitions or self.state_partitions
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A new checkpoint copies its partition count from the session as the query starts."""
+        settings = self.folder.spark.conf
+        with _starting:
+            usual = settings.get(_SHUFFLE_PARTITIONS)
+            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.outputMode("update").start()
+            finally:
+                settings.set(_SHUFFLE_PARTITIONS, usual)

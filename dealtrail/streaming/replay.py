@@ -7,6 +7,9 @@ from dealtrail.functions.numbers import quotient
 from dealtrail.sources.scratch import Scratch
 from dealtrail.streaming.live_table import LiveTable
 
+# A period comes from only some of the writing tasks. Small row groups let all tasks read it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def replay(rows: DataFrame, arrival: str, job: LiveTable, periods: int = 3) -> None:
     """Deliver all rows in equal periods of their `arrival` time, which must never be null.
@@ -20,11 +23,15 @@ def replay(rows: DataFrame, arrival: str, job: LiveTable, periods: int = 3) -> N
     if first is None:
         return
     period = quotient(micros - first, (last - first) // periods + 1)
+    needed = rows.select(*job.reads, period.alias("period"))
+
     with Scratch(spark) as scratch:
         waiting, delivered = scratch.folder / "waiting", scratch.folder / "delivered"
-        rows.withColumn("period", period).write.partitionBy("period").parquet(waiting.uri)
+        writer = needed.write.partitionBy("period").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(waiting.uri)
         delivered.make_folder()
-        stream = spark.readStream.schema(rows.schema).parquet((delivered / "*").uri)
+        reader = spark.readStream.schema(needed.drop("period").schema)
+        stream = reader.parquet((delivered / "*").uri)
         for number in range(periods):
             files = waiting / f"period={number}"
             if files.exists():

@@ -82,14 +82,14 @@ class EventSequenceTable(LiveTable, ABC):
 class LiveTransitions(EventSequenceTable):
     """Stage transitions with their hours in stage, corrected when a late event lands in between."""
 
+    reads = ("deal_id", *EVENT_ORDER, "event_type", "old_stage", "new_stage")
     schema = f"""
         {_EVENT_KEY}, from_stage string, to_stage string, transitioned_at timestamp,
         hours_in_stage bigint
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        boundaries = placeable(stream).where(is_boundary())
-        return boundaries.select("deal_id", *EVENT_ORDER, "event_type", "old_stage", "new_stage")
+        return placeable(stream).where(is_boundary())
 
     def revise(self, history: DataFrame) -> DataFrame:
         linked = deal_timeline(history).measure(
@@ -102,6 +102,7 @@ class LiveTransitions(EventSequenceTable):
 class QuoteToWin(EventSequenceTable):
     """Each quote with its deal's first win in the 14 days after it, whichever arrived first."""
 
+    reads = ("deal_id", *EVENT_ORDER, "event_type", "new_stage", "deal_value")
     reach_hours = QUOTE_VALID_HOURS
     schema = f"""
         {_EVENT_KEY}, quoted_at timestamp, quoted_value decimal(10,2), won_at timestamp,
@@ -147,6 +148,7 @@ class IdleAlerts(EventSequenceTable):
     stands still at that instant and later events are ignored.
     """
 
+    reads = ("deal_id", *EVENT_ORDER, "_kafka_timestamp", "new_stage", "deal_owner")
     schema = f"""
         {_EVENT_KEY}, idle_since timestamp, deal_stage string, deal_owner string,
         resumed_at timestamp, is_raised boolean
@@ -157,8 +159,7 @@ class IdleAlerts(EventSequenceTable):
         self.until = until
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = placeable(stream, before=self.until)
-        return events.select("deal_id", *EVENT_ORDER, "_kafka_timestamp", "new_stage", "deal_owner")
+        return placeable(stream, before=self.until)
 
     def revise(self, history: DataFrame) -> DataFrame:
         linked = deal_timeline(history).measure(

@@ -1,11 +1,14 @@
 """What the stored tables show between batches, and after a crash in the middle of one."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from dealtrail.sources.lease import ConcurrentRunError
 from dealtrail.sources.scratch import scratch_folder
 from dealtrail.streaming.cleaning import LiveSilver, QualityMonitor
 from dealtrail.streaming.deal_state import LatestDealState, LiveForecast, SlidingWins
@@ -136,3 +139,30 @@ def test_alerts_are_raised_by_time_alone_then_closed_or_withdrawn(folder):
     feed.deliver(event("a", 100, "=Enquiry", _kafka_timestamp=at(201)), crash=True)
     assert alerts() == [("b", at(1), None)]
     assert rows_of(feed.job.read(), "idle_hours") == [(999,)]
+
+
+def test_a_small_aggregate_keeps_few_state_partitions_and_the_session_its_own(spark, folder):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    Feed(SlidingWins(folder)).deliver(event("a", 1, "Enquiry"))
+    assert len(folder.glob("checkpoint/state/0/[0-9]*")) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_continuous_run_takes_in_batches_and_keeps_other_runs_out(spark, folder):
+    job, inbox = LatestDealState(folder), scratch_folder(spark).uri
+    stream = spark.readStream.schema(staged(spark).schema).parquet(inbox)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, stream, every="100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for hours, move in enumerate(["Enquiry", "Enquiry>Won"]):
+                batch = staged(spark, event("a", hours, move), first_offset=hours)
+                batch.write.mode("append").parquet(inbox)
+                query.processAllAvailable()
+            with pytest.raises(ConcurrentRunError):
+                job.run(stream)
+        finally:
+            query.stop()
+    assert rows_of(job.read(), "deal_stage", "event_count") == [("Won", 2)]
