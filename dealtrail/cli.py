@@ -1,9 +1,9 @@
 """Run the jobs from a scheduler or a shell. The exit status is 0 only if the job succeeded."""
 
 import argparse
+import importlib
 import json
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -20,6 +20,7 @@ from dealtrail.jobs.refresh import refresh
 from dealtrail.jobs.retention import expired_paths
 from dealtrail.jobs.silver import SilverGateError, publish_staging_view, rebuild_silver
 from dealtrail.session import LARGE_STATE_SETTINGS, build_session
+from dealtrail.sources.frames import read_checked, stream_files
 from dealtrail.sources.lease import ConcurrentRunError, exclusive_run
 from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.topics import FileTopic, KafkaTopic, Topic
@@ -67,13 +68,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send a CRM's queued events to the topic."""
-    publish(spark.read.schema(schemas.OUTBOX_ROW).parquet(options.outbox), _topic(spark, options))
+    publish(read_checked(spark, options.outbox, schemas.OUTBOX_ROW), _topic(spark, options))
 
 
 def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add rows that were landed elsewhere to bronze, once per label."""
     warehouse = _warehouse(spark, options)
-    landed = spark.read.schema(schemas.BRONZE_ROW).parquet(options.landed)
+    landed = read_checked(spark, options.landed, schemas.BRONZE_ROW)
     summarize(backfill(landed, warehouse, options.label))
 
 
@@ -95,7 +96,7 @@ def run_gold(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     with exclusive_run(warehouse.root):
         if options.events:
-            events = spark.read.schema(schemas.STAGED_EVENT).parquet(options.events)
+            events = read_checked(spark, options.events, schemas.STAGED_EVENT)
         else:
             events = publish_staging_view(warehouse)
         build_gold(events, warehouse, options.as_of)
@@ -143,21 +144,28 @@ def run_record_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def run_event_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table up to date from a folder to which staged events are added."""
     table = EVENT_STREAMS[options.table](SharedPath(spark, options.target))
-    table.run(spark.readStream.schema(schemas.STAGED_EVENT).parquet(options.events), options.every)
+    table.run(stream_files(SharedPath(spark, options.events), schemas.STAGED_EVENT), options.every)
     if isinstance(table, IdleAlerts):
         table.advance(datetime.now(UTC))
 
 
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    area, _, name = options.query.partition(".")
-    result = pkgutil.resolve_name(f"{__package__}.queries.{area}:{name}")(spark, options.data)
+    result = options.query(spark, options.data)
     if options.target:
         result.write.parquet(options.target)
     else:
         result.show(truncate=False)
 
 
+def _query(dotted_name: str) -> Callable:
+    module, _, function = dotted_name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"{__package__}.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {dotted_name!r}: {error}") from error
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.name, options.table_format)
 
@@ -219,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     add("table", choices=EVENT_STREAMS)
     add("--events", required=True, help="Parquet folder of staged events")
     add = command("query", run_query)
-    add("query", help="module and function in dealtrail.queries, such as marts.revenue_forecast")
+    add("query", type=_query, help="module and function, such as marts.revenue_forecast")
     add("--data", required=True, help="folder of input tables")
     add("--target", help="new Parquet folder for the result; without it, the first rows are shown")
     return parser

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.plans import silver
-from dealtrail.sources.scratch import materialize
+from dealtrail.sources.scratch import Scratch
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import QUARANTINE, SILVER, STAGING_VIEW, VALID_EVENTS
 
@@ -62,7 +62,9 @@ def publish_staging_view(warehouse: Warehouse) -> DataFrame:
 
 def split_quarantine(bronze: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Replace the table of valid events and the quarantine of the others, and return both."""
-    judged = materialize(silver.triage_events(bronze))
     is_valid = F.size("reasons") == 0
-    valid = warehouse.replace(VALID_EVENTS, judged.where(is_valid).select(*silver.SILVER_COLUMNS))
-    return valid, warehouse.replace(QUARANTINE, judged.where(~is_valid))
+    with Scratch(warehouse.spark) as scratch:
+        judged = scratch.materialize(silver.triage_events(bronze))
+        valid = warehouse.draft(VALID_EVENTS, judged.where(is_valid).select(*silver.SILVER_COLUMNS))
+        rejected = warehouse.draft(QUARANTINE, judged.where(~is_valid))
+    return warehouse.publish(valid), warehouse.publish(rejected)

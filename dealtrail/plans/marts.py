@@ -147,16 +147,12 @@ def deal_weights(
 ) -> DataFrame:
     """Each current version that has a stage and is not lost, with its unrounded weighted value."""
     probability = win_probability("deal_stage", probabilities)
-    return (
-        current_versions(dimension)
-        .where(F.col("deal_stage") != LOST)
-        .select(
-            "deal_id",
-            *DEAL_STATE,
-            "valid_from",
-            probability.alias("win_probability"),
-            (F.col("deal_value") * probability).alias("weighted_value"),
-        )
+    return _still_in_play(dimension).select(
+        "deal_id",
+        *DEAL_STATE,
+        "valid_from",
+        probability.alias("win_probability"),
+        (F.col("deal_value") * probability).alias("weighted_value"),
     )
 
 
@@ -165,7 +161,7 @@ def revenue_forecast(
 ) -> DataFrame:
     """The probability-weighted value of the deals now in each stage, rounded once per stage."""
     stages = (
-        deal_weights(dimension, probabilities)
+        _still_in_play(dimension)
         .groupBy("deal_stage")
         .agg(
             F.count_distinct("deal_id").alias("deal_count"),
@@ -193,3 +189,7 @@ def all_marts(
         REPS: rep_performance(dimension),
         FORECAST: revenue_forecast(dimension),
     }
+
+
+def _still_in_play(dimension: DataFrame) -> DataFrame:
+    return current_versions(dimension).where(F.col("deal_stage") != LOST)

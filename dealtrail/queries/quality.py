@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealtrail.jobs.gold import build_gold, check_gold
 from dealtrail.plans import history, marts, quality
@@ -36,8 +37,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage names that the gold tables hold outside their accepted lists, with counts."""
     events = inputs.staged_events(spark, data_dir)
-    stays = history.stage_transitions(events)
-    transitions = materialize(stays.select("deal_id", "from_stage", "to_stage", "hours_in_stage"))
+    # Only the stage names are looked at, so the moves need not be timed.
+    transitions = history.stage_moves(events).withColumn("hours_in_stage", F.lit(None).cast("long"))
     models = {
         DIMENSION: history.deal_dimension(events),
         TRANSITIONS: transitions,

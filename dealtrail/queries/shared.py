@@ -18,8 +18,10 @@ def transitions_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_versions_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current versions, computed once for the two marts that read them."""
-    return materialize(history.current_versions(dimension_of(spark, data_dir)))
+    """What the owner and forecast marts need of the current versions, computed once for both."""
+    current = history.current_versions(dimension_of(spark, data_dir))
+    needed = ["deal_id", "deal_owner", "deal_stage", "deal_value", "is_current"]
+    return materialize(current.select(*needed))
 
 
 def marts_of(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -1,14 +1,17 @@
-"""DataFrames from a few constant rows, from no rows, or from any number of folders."""
+"""DataFrames in a declared schema, from constants or from files."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dealtrail.sources.paths import SharedPath
 
+_SELF_DESCRIBING_FORMATS = ("parquet", "orc")
+
 
 def constant_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -31,3 +34,39 @@ def read_folders(
     if not folders:
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*(folder.uri for folder in folders))
+
+
+def read_checked(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """A table in a declared schema, whose files, if there are any, must have all its columns.
+
+    Spark alone would read a table of another kind without complaint, as rows of nulls.
+    """
+    rows = spark.read.load(path, file_format, schema, **options)
+    if file_format not in _SELF_DESCRIBING_FORMATS:
+        return rows
+    try:
+        stored = spark.read.load(path, file_format, **options)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return rows
+        raise
+    missing = sorted(set(rows.columns) - set(stored.columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return rows
+
+
+def stream_files(
+    path: SharedPath, schema: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """A stream of the files that are added to a folder, or of one file.
+
+    It is checked first, so that a wrong path fails before a checkpoint records any of its files.
+    """
+    path = path.absolute()
+    read_checked(path.spark, path.uri, schema, file_format, **options)
+    # Spark streams a lone file only when it is named by a pattern.
+    source = path.parent / f"{{{path.name}}}" if path.is_file() else path
+    return path.spark.readStream.load(source.uri, file_format, schema, **options)

@@ -38,7 +38,10 @@ def exclusive_run(folder: SharedPath, lease_seconds: float = LEASE_SECONDS) -> I
         stale_before = mine.modified_at() - lease_seconds
         for other in leases.glob("*"):
             if other.name != mine.name and (other.modified_at() or 0) >= stale_before:
-                raise ConcurrentRunError(f"Another run is using {folder}; its lease is {other}")
+                raise ConcurrentRunError(
+                    f"Another run is using {folder}. If that run was killed, its lease lapses "
+                    f"within {lease_seconds} seconds."
+                )
         yield
     finally:
         finished.set()

@@ -17,7 +17,7 @@ from dealtrail import schemas
 from dealtrail.functions.numbers import row_count
 from dealtrail.operators.skew import find_cuts
 from dealtrail.operators.timeline import Timeline, position
-from dealtrail.sources.frames import read_folders
+from dealtrail.sources.frames import read_folders, stream_files
 from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.scratch import Scratch, scratch_folder
@@ -116,12 +116,8 @@ class FileTopic:
         )
 
     def stream(self) -> DataFrame:
-        path = SharedPath(self.spark, self.path).absolute()
-        # Spark streams a lone file only when it is named by a pattern.
-        source = path.parent / f"{{{path.name}}}" if path.is_file() else path
-        return self.spark.readStream.load(
-            source.uri, self.file_format, schemas.TOPIC_RECORD, **self.options
-        )
+        path = SharedPath(self.spark, self.path)
+        return stream_files(path, schemas.TOPIC_RECORD, self.file_format, **self.options)
 
     def send(self, records: DataFrame, order: Sequence[str]) -> int:
         """Order lives in the offsets, so even one key's records are written by many tasks."""

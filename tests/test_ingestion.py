@@ -81,6 +81,13 @@ def test_an_empty_topic_still_creates_the_table(spark, warehouse):
     assert spark.table(warehouse.sql_name(BRONZE)).select("raw_payload").isEmpty()
 
 
+def test_a_table_of_another_kind_is_refused_and_leaves_no_trace(spark, awkward_dir, warehouse):
+    with pytest.raises(ValueError, match="record_offset"):
+        ingest(FileTopic(spark, f"{awkward_dir}/crm_outbox.parquet"), warehouse)
+    topic = inputs.topic(spark, awkward_dir)
+    assert ingest(topic, warehouse).count() == topic.records().count()
+
+
 def test_only_one_run_at_a_time_uses_the_checkpoint(spark, warehouse):
     with exclusive_run(warehouse.root / "_checkpoints" / BRONZE), pytest.raises(ConcurrentRunError):
         ingest(FileTopic.temporary(spark), warehouse)
