@@ -60,6 +60,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         JobFailedError,
         MissingTableError,
         SilverGateError,
+        serving.UnknownStageError,
     ) as error:
         logger.error("%s", error)
         return 1
@@ -129,6 +130,17 @@ def run_export(spark: SparkSession, options: argparse.Namespace) -> None:
     serving.export_marts(marts, serving.ExportedMarts(SharedPath(spark, options.target)))
 
 
+def run_dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the dashboard's panels from the warehouse, or from an export."""
+    if options.export:
+        source = serving.ExportedMarts(SharedPath(spark, options.export))
+    else:
+        source = serving.LiveMarts(_warehouse(spark, options))
+    for title, panel in serving.load_dashboard(source).items():
+        print(title)
+        panel.show(truncate=False)
+
+
 def run_expired(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the paths of superseded table versions, for a retention job."""
     for path in expired_paths(SharedPath(spark, options.folder)):
@@ -184,10 +196,16 @@ def _parser() -> argparse.ArgumentParser:
     kind.add_argument("--topic-files", help="Parquet file or folder of topic records")
     topic.add_argument("--connection", type=Path, help="JSON file of Spark connector options")
 
-    warehouse = argparse.ArgumentParser(add_help=False)
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--name", default="crm", help="prefix of the SQL schemas")
+    catalog.add_argument("--table-format", default="parquet", help="file format of the tables")
+    warehouse = argparse.ArgumentParser(add_help=False, parents=[catalog])
     warehouse.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    warehouse.add_argument("--name", default="crm", help="prefix of the SQL schemas")
-    warehouse.add_argument("--table-format", default="parquet", help="file format of the tables")
+
+    origin = argparse.ArgumentParser(add_help=False)
+    kind = origin.add_mutually_exclusive_group(required=True)
+    kind.add_argument("--warehouse", help="root folder of the stored tables")
+    kind.add_argument("--export", help="folder of an export")
 
     dated = argparse.ArgumentParser(add_help=False)
     today = datetime.now(UTC).date()
@@ -219,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--incremental", action="store_true", help="merge new records instead of rebuilding")
     add = command("export", run_export, warehouse)
     add("--target", required=True, help="folder for the export")
+    command("dashboard", run_dashboard, catalog, origin)
     add = command("expired", run_expired)
     add("folder", help="root of a warehouse, an export or a streaming job")
     add = command("stream-records", run_record_stream, topic, stream)

@@ -1,6 +1,5 @@
 """Python lists and mappings as part of a plan."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -17,9 +16,9 @@ EXACT_JSON = {
 }
 
 
-def constant_array(values: Sequence, element_type: DataType) -> Column:
-    """JSON values as a single literal, which costs one call however many there are."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type), EXACT_JSON)
+def constant_array(json_texts: Sequence[str], element_type: DataType) -> Column:
+    """Values in JSON as a single literal, which costs one call however many there are."""
+    return F.from_json(F.lit(f"[{','.join(json_texts)}]"), ArrayType(element_type), EXACT_JSON)
 
 
 def mapped(value: ColumnOrName, mapping: Mapping[str, object]) -> Column:

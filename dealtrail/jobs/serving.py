@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.jobs.concurrency import side_by_side
-from dealtrail.plans.dashboard import decimals_as_doubles, in_owner_order, in_stage_order
+from dealtrail.plans import dashboard
 from dealtrail.sources.frames import read_folders
 from dealtrail.sources.loads import FULL, LoadFolder
 from dealtrail.sources.paths import SharedPath
@@ -105,7 +105,7 @@ def export_marts(marts: Mapping[str, DataFrame], export: ExportedMarts) -> dict[
     """Freeze the four marts, with decimals as doubles, in place of any earlier export."""
 
     def freeze(mart: str) -> ExportSize:
-        stored = export.replace(mart, decimals_as_doubles(marts[mart]))
+        stored = export.replace(mart, dashboard.decimals_as_doubles(marts[mart]))
         size = ExportSize(stored.count(), export.dataset(mart).size())
         logger.info("Exported %s: %d rows, %d bytes", mart, size.rows, size.size_bytes)
         return size
@@ -120,14 +120,27 @@ def load_mart(source: MartSource, mart: str) -> DataFrame:
     """
     rows = source.read(mart).select(*MART_COLUMNS[mart])
     if mart == REPS:
-        ordered = in_owner_order(rows)
+        ordered = dashboard.in_owner_order(rows)
     else:
         stage = MART_COLUMNS[mart][0]
         unknown = rows.where(is_unknown_stage(mart)).orderBy(stage).take(_STAGES_NAMED_IN_ERRORS)
         if unknown:
             raise UnknownStageError(mart, [row[stage] for row in unknown])
-        ordered = in_stage_order(rows, stage)
-    return decimals_as_doubles(ordered).orderBy("sort_position")
+        ordered = dashboard.in_stage_order(rows, stage)
+    return dashboard.decimals_as_doubles(ordered).orderBy("sort_position")
+
+
+def load_dashboard(source: MartSource) -> dict[str, DataFrame]:
+    """All that the dashboard shows, by panel title."""
+    funnel, velocity, reps, forecast = (load_mart(source, mart) for mart in MARTS)
+    return {
+        "Headline figures": dashboard.headline_kpis(reps, forecast),
+        "Callouts": dashboard.callouts(funnel, velocity, reps, forecast),
+        "Funnel": funnel,
+        "Time in stage": velocity,
+        "Forecast": forecast,
+        "Leaderboard": dashboard.leaderboard(source.read(REPS)).orderBy("sort_position"),
+    }
 
 
 def is_unknown_stage(mart: str) -> Column:

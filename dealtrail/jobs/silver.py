@@ -43,7 +43,7 @@ class SilverGateError(RuntimeError):
 def rebuild_silver(bronze: DataFrame, warehouse: Warehouse) -> GateVerdict:
     """Replace silver with the cleaned form of all of bronze, or raise `SilverGateError`.
 
-    The new table is written, judged as stored, and only then put in service. One that fails the
+    The new table is written, checked as stored, and only then put in service. One that fails the
     gate never replaces the last good one.
     """
     draft = warehouse.draft(SILVER, silver.clean_events(bronze))
@@ -64,7 +64,7 @@ def split_quarantine(bronze: DataFrame, warehouse: Warehouse) -> tuple[DataFrame
     """Replace the table of valid events and the quarantine of the others, and return both."""
     is_valid = F.size("reasons") == 0
     with Scratch(warehouse.spark) as scratch:
-        judged = scratch.materialize(silver.triage_events(bronze))
-        valid = warehouse.draft(VALID_EVENTS, judged.where(is_valid).select(*silver.SILVER_COLUMNS))
-        rejected = warehouse.draft(QUARANTINE, judged.where(~is_valid))
+        events = scratch.materialize(silver.triage_events(bronze))
+        valid = warehouse.draft(VALID_EVENTS, events.where(is_valid).select(*silver.SILVER_COLUMNS))
+        rejected = warehouse.draft(QUARANTINE, events.where(~is_valid))
     return warehouse.publish(valid), warehouse.publish(rejected)

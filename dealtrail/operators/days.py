@@ -47,14 +47,14 @@ def on_given_days(spans: DataFrame, days: Sequence[date], day: str) -> DataFrame
 
 def count_days_before(rows: DataFrame, name: str, days: Sequence[date], day: Column) -> DataFrame:
     """Add how many of the ascending `days` lie before `day`, which is the next one's index."""
-    return count_at_most(rows, name, F.date_sub(day, 1), _as_text(days), DateType())
+    return count_at_most(rows, name, F.date_sub(day, 1), _as_json(days), DateType())
 
 
 def on_day_range(
     rows: DataFrame, days: Sequence[date], start: str, stop: str, day: str
 ) -> DataFrame:
     """Repeat each row for `days[start:stop]`, where `start` and `stop` are columns of indexes."""
-    all_days = constant_array(_as_text(days), DateType())
+    all_days = constant_array(_as_json(days), DateType())
     chosen = F.slice(all_days, F.col(start) + 1, F.col(stop) - F.col(start))
     return rows.withColumn(day, F.explode(chosen)).drop(start, stop)
 
@@ -145,5 +145,5 @@ def _day_numbers(first: str, last: str, step: int = 1) -> Column:
     return F.sequence(F.unix_date(first), F.unix_date(last), F.lit(step))
 
 
-def _as_text(days: Sequence[date]) -> list[str]:
-    return [day.isoformat() for day in days]
+def _as_json(days: Sequence[date]) -> list[str]:
+    return [f'"{day.isoformat()}"' for day in days]

@@ -10,9 +10,9 @@ from dealtrail.functions.constants import constant_array
 
 
 def count_at_most(
-    rows: DataFrame, name: str, probe: Column, ascending: Sequence, element_type: DataType
+    rows: DataFrame, name: str, probe: Column, ascending: Sequence[str], element_type: DataType
 ) -> DataFrame:
-    """Add how many of the `ascending` JSON values are at most `probe`; 0 where that is null.
+    """Add how many of the `ascending` values, in JSON, are at most `probe`; 0 where that is null.
 
     It is a binary search with one projection per level of the search tree. Each level holds only
     its own values, so the plan carries the list once and stays inside generated code.

@@ -37,17 +37,19 @@ _SALT = "_salt"
 class Cuts:
     """The rows at which hot keys are cut into slices. Each of them is the first row of a slice.
 
-    A row's `point` is a struct of its key's hash and its place in order. The `points` of the cuts
-    ascend, and enter the plan as constants, so that a retried task divides rows the same way.
+    A row's `point` is a struct of its key's hash, its key and its place in order. The cuts'
+    `points` are ascending JSON texts. They enter the plan as constants, so that a retried task
+    divides its rows in the same way.
     """
 
     point: Column
     point_type: DataType
-    points: list[dict]
+    points: list[str]
 
     @property
     def is_hot(self) -> Column:
-        return self.point[_FINGERPRINT].isin(sorted({cut[_FINGERPRINT] for cut in self.points}))
+        hashes = {json.loads(cut)[_FINGERPRINT] for cut in self.points}
+        return self.point[_FINGERPRINT].isin(sorted(hashes))
 
     def number_slices(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a number that rises at each cut. All rows of a key that is not cut share one."""
@@ -74,7 +76,7 @@ def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
     if total < 2 * slice_rows:
         return None
 
-    point = F.struct(F.xxhash64(F.lit(0), *key).alias(_FINGERPRINT), *order)
+    point = F.struct(F.xxhash64(F.lit(0), *key).alias(_FINGERPRINT), *key, *order)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     rate = stride / slice_rows
     sample = rows.select(*key, *order).sample(rate, seed=0).select(point.alias("point"))
@@ -104,8 +106,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
 
 def _every_nth_point(
     sample: DataFrame, point_type: DataType, n: int, min_key_size: float
-) -> list[dict]:
-    """Evenly spaced points of the sample's large keys, ascending, as JSON values."""
+) -> list[str]:
+    """Evenly spaced points of the sample's large keys, ascending, as JSON texts."""
     key = Window.partitionBy(f"point.{_FINGERPRINT}")
     ranked = sample.select(
         "point",
@@ -117,7 +119,7 @@ def _every_nth_point(
     survives_json = F.from_json("text", point_type, EXACT_JSON) == F.col("point")
     chosen = ranked.where(f"size >= {min_key_size} AND rank % {n} = 0 AND rank + {n} <= size")
     found = chosen.where(survives_json).select(f"point.{_FINGERPRINT}", "rank", "text").collect()
-    return [json.loads(row.text) for row in sorted(found)]
+    return [row.text for row in sorted(found)]
 
 
 def _is_broadcast(rows: DataFrame) -> bool:

@@ -49,7 +49,7 @@ def callouts(
 
     Of equally weak steps the earliest is named, and none if no step has a rate.
     """
-    step = F.struct("conversion_rate", "stage_order", "stage").alias("step")
+    step = F.struct("conversion_rate", stage_rank("stage"), "stage").alias("step")
     figures = stack(
         [
             funnel.where("conversion_rate IS NOT NULL").select(step),

@@ -109,7 +109,7 @@ def record_key_mismatches(bronze: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(bronze: DataFrame) -> DataFrame:
-    """The fields and JSON types that senders really use, judged against the declared schema."""
+    """The fields and JSON types that senders really use, held against the declared schema."""
     explode_object = bronze.sparkSession.tvf.variant_explode
     payloads = bronze.select("_kafka_timestamp", F.try_parse_json("raw_payload").alias("payload"))
     metadata = F.try_variant_get("payload", "$.metadata", "variant")
@@ -134,8 +134,8 @@ def payload_schema_drift(bronze: DataFrame) -> DataFrame:
         .when(json_type.isin(declared_type, "null"), "declared")
         .otherwise("wrong_type")
     )
-    judged = profile.groupBy("field_path", json_type.alias("json_type"), verdict.alias("verdict"))
-    return judged.agg(F.sum("rows").alias("row_count"), *_first_and_last("first_seen", "last_seen"))
+    merged = profile.groupBy("field_path", json_type.alias("json_type"), verdict.alias("verdict"))
+    return merged.agg(F.sum("rows").alias("row_count"), *_first_and_last("first_seen", "last_seen"))
 
 
 def arrival_lag_profile(events: DataFrame) -> DataFrame:

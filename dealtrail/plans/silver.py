@@ -139,7 +139,7 @@ def clean_events(bronze: DataFrame, rules: Mapping[str, str] = FLAG_RULES) -> Da
 
 def triage_events(bronze: DataFrame) -> DataFrame:
     """Silver rows with the `reasons` to quarantine each, and the payload where there are any."""
-    events = _as_silver(first_arrivals(parse_payloads(bronze).transform(_judged)), FLAG_RULES)
+    events = _as_silver(first_arrivals(_with_reasons(parse_payloads(bronze))), FLAG_RULES)
     return events.select(*SILVER_COLUMNS, "reasons", "raw_payload")
 
 
@@ -185,8 +185,8 @@ def _as_silver(events: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return events.withColumns(stamps)
 
 
-def _judged(parsed: DataFrame) -> DataFrame:
+def _with_reasons(parsed: DataFrame) -> DataFrame:
     """Sound events shed their payload here, so that it does not cross the shuffle."""
     unreadable = F.when(F.col("is_unreadable"), F.lit(["malformed_json"]))
-    judged = parsed.withColumn("reasons", unreadable.otherwise(broken_rules(QUARANTINE_RULES)))
-    return judged.withColumn("raw_payload", F.when(F.size("reasons") > 0, F.col("raw_payload")))
+    triaged = parsed.withColumn("reasons", unreadable.otherwise(broken_rules(QUARANTINE_RULES)))
+    return triaged.withColumn("raw_payload", F.when(F.size("reasons") > 0, F.col("raw_payload")))

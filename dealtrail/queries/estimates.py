@@ -10,7 +10,7 @@ from dealtrail.schemas import TOPIC_POSITION
 from dealtrail.sources import inputs
 from dealtrail.sources.scratch import materialize
 
-# By default, models learn from what began before this instant and are judged on the rest.
+# By default, models learn from what began before this instant and are tested on the rest.
 TRAIN_BEFORE = datetime(2024, 3, 1, tzinfo=UTC)
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT
         mart,
         row_label,
@@ -19,7 +19,7 @@ ranked AS (
             PARTITION BY mart
             ORDER BY stage_order NULLS LAST, figure DESC NULLS LAST, row_label NULLS FIRST
         ) AS place
-    FROM judged
+    FROM assessed
 )
 SELECT
     unnest(['live', 'snapshot']) AS origin, mart, row_label, is_unknown_stage, served,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT
         *,
         CASE WHEN doc IS NULL THEN 'malformed_json' ELSE concat_ws(
@@ -17,4 +17,4 @@ SELECT
     if(reasons = '', 'valid', 'quarantine') AS destination,
     reasons,
     if(reasons = '', NULL, raw_payload) AS raw_payload
-FROM judged
+FROM assessed

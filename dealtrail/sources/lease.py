@@ -1,12 +1,17 @@
 """One run at a time per checkpoint or warehouse, across processes and machines."""
 
+import logging
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+
 from dealtrail.sources.paths import SharedPath
 
+logger = logging.getLogger(__name__)
+
 LEASE_SECONDS = 300
 
 
@@ -28,7 +33,10 @@ def exclusive_run(folder: SharedPath, lease_seconds: float = LEASE_SECONDS) -> I
 
     def renew() -> None:
         while not finished.wait(lease_seconds / 5):
-            mine.touch()
+            try:
+                mine.touch()
+            except Py4JJavaError:
+                logger.warning("Could not renew %s; trying again shortly", mine, exc_info=True)
 
     renewal = threading.Thread(target=renew, name="lease-renewal", daemon=True)
     mine.touch()

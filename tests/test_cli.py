@@ -34,6 +34,8 @@ def test_the_exit_status_follows_the_checks(run, tmp_path, tmp_path_factory, cap
     for step in ("ingest TOPIC", "clean", "gold --as-of 2024-03-02", "check"):
         assert run(f"{step} WAREHOUSE") == 0
     assert run(f"export WAREHOUSE --target {tmp_path}/export") == 0
+    assert run(f"dashboard --export {tmp_path}/export") == 0
+    assert "Leaderboard" in capsys.readouterr().out
 
     assert run(f"publish TOPIC --outbox {queue(tmp_path_factory.mktemp('crm'), 'e2', -5)}") == 0
     assert run("refresh TOPIC WAREHOUSE --as-of 2024-03-02") == 1

@@ -27,7 +27,8 @@ def march(day: int) -> date:
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 1000])
 def test_binary_search_equals_bisect(spark, length):
     ascending = sorted(random.Random(length).choices(range(50), k=length))
-    found = count_at_most(spark.range(-1, 52), "n", F.col("id"), ascending, LongType())
+    texts = [str(value) for value in ascending]
+    found = count_at_most(spark.range(-1, 52), "n", F.col("id"), texts, LongType())
     assert rows_of(found) == [(probe, bisect_right(ascending, probe)) for probe in range(-1, 52)]
 
 

@@ -134,6 +134,19 @@ def test_rows_that_json_cannot_carry_are_never_chosen_as_cuts(spark):
     assert rows_of(linked.where("NOT before <=> id - 1"), "id") == [(0,)]
 
 
+def test_keys_with_one_hash_and_orders_too_fine_for_a_double_stay_apart(spark):
+    # Spark's hash skips nulls, so ("x", null) and (null, "x") collide.
+    rows = spark.range(400).selectExpr(
+        "id",
+        "if(id % 2 = 0, 'x', NULL) AS a",
+        "if(id % 2 = 1, 'x', NULL) AS b",
+        "CAST('1e25' AS decimal(30, 0)) + id AS fine",
+    )
+    linked = Timeline.of(rows, ["a", "b"], ["fine"]).measure(before=timeline.previous("id"))
+    assert linked.cuts
+    assert rows_of(linked.rows.where("NOT before <=> id - 2"), "id") == [(0,), (1,)]
+
+
 def test_the_number_of_cuts_follows_the_parallelism_and_not_the_data(spark):
     cuts = find_cuts(spark.range(2_000_000), [], ["id"])
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
