@@ -14,6 +14,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def require_same_key_types(left: DataFrame, right: DataFrame, key: Sequence[str]) -> None:
+    """For operators that hash keys themselves: equal values of different types hash differently."""
+    ours, theirs = dict(left.dtypes), dict(right.dtypes)
+    for name in key:
+        if ours[name] != theirs[name]:
+            raise TypeError(f"{name} is {ours[name]} on one side and {theirs[name]} on the other")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

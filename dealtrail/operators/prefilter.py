@@ -1,0 +1,37 @@
+"""Keeping most of a large table out of the shuffle when it is joined to far fewer keys."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealtrail.operators.joins import require_same_key_types
+from dealtrail.operators.sizes import estimated_bytes, will_be_broadcast
+
+# The filter has at most this many rows of two longs, whatever the number of keys, which bounds its
+# broadcast. At 20 million keys it lets about 1 in 80 of the other rows through.
+FILTER_WORDS = 1 << 22
+
+# Building the filter pays off only if the table is this many times larger than the keys.
+MIN_SIZE_RATIO = 20
+
+
+def probable_matches(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is among `keys`, and some others. An exact join must follow.
+
+    It is for keys that are too many to broadcast, such as an hour's against those of all time.
+    They are folded into a blocked Bloom filter: each sets three bits in one 64-bit word.
+    """
+    require_same_key_types(rows, keys, key)
+    if will_be_broadcast(keys) or estimated_bytes(rows) < MIN_SIZE_RATIO * estimated_bytes(keys):
+        return rows
+    word = F.expr(f"_hash & {FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (40, 46, 52)))
+    words = (
+        keys.select(F.xxhash64(*key).alias("_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    may_match = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    return hashed.join(F.broadcast(words), may_match, "left_semi").drop("_hash")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from dealtrail.functions.constants import EXACT_JSON, constant_array
-from dealtrail.operators.joins import null_safe_join
+from dealtrail.operators.joins import null_safe_join, require_same_key_types
+from dealtrail.operators.prefilter import probable_matches
 from dealtrail.operators.search import count_at_most
+from dealtrail.operators.sizes import estimated_bytes, will_be_broadcast
 
 # A key is never cut into slices smaller than this. The session setting overrides the default.
 MIN_SLICE_ROWS_SETTING = "spark.dealtrail.minSliceRows"
@@ -68,7 +70,7 @@ def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) ->
     """
     settings = rows.sparkSession.conf
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    if _estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
+    if estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
         return None
     total = rows.count()
     fair_share = total / int(settings.get("spark.sql.shuffle.partitions"))
@@ -95,7 +97,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how!r}")
-    cuts = None if _is_broadcast(lookup) else find_cuts(rows, key)
+    require_same_key_types(rows, lookup, key)
+    if will_be_broadcast(lookup):
+        return null_safe_join(rows, lookup, key, how)
+    cuts = find_cuts(rows, key)
+    if how in ("inner", "left_semi"):
+        rows = probable_matches(rows, lookup, key)
     if cuts is None:
         return null_safe_join(rows, lookup, key, how)
     salts = F.when(cuts.is_hot, len(cuts.points) + 1).otherwise(1)
@@ -120,13 +127,3 @@ def _every_nth_point(
     chosen = ranked.where(f"size >= {min_key_size} AND rank % {n} = 0 AND rank + {n} <= size")
     found = chosen.where(survives_json).select(f"point.{_FINGERPRINT}", "rank", "text").collect()
     return [row.text for row in sorted(found)]
-
-
-def _is_broadcast(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, the one by which it chooses broadcast joins. It runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

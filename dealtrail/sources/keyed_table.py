@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from dealtrail.functions.numbers import row_count
 from dealtrail.operators.changes import DELETED
 from dealtrail.operators.joins import null_safe_join
+from dealtrail.operators.prefilter import probable_matches
 from dealtrail.sources.frames import read_folders
 from dealtrail.sources.loads import FULL, Load, LoadFolder
 from dealtrail.sources.paths import SharedPath
@@ -54,7 +55,12 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in `keys`."""
         wanted = keys.select(*self.key).distinct()
-        return self.read(lambda rows: null_safe_join(rows, wanted, self.key, "left_semi"))
+
+        def with_wanted_key(rows: DataFrame) -> DataFrame:
+            candidates = probable_matches(rows, wanted, self.key)
+            return null_safe_join(candidates, wanted, self.key, "left_semi")
+
+        return self.read(narrow=with_wanted_key)
 
     def is_new(self) -> bool:
         """Whether nothing was ever stored."""

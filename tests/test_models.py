@@ -5,40 +5,11 @@ import pytest
 
 from dealtrail.plans import models
 from dealtrail.queries import estimates
-from dealtrail.queries.definitions import expand
+from dealtrail.queries.definitions import expand, plain_sql
 from dealtrail.sources.frames import constant_rows
 from tests.builders import event, in_arrival_order, rows_of, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
-SPLIT = """
-    CASE WHEN {} IS NULL THEN 'unlabelled' WHEN {} < DATE '2024-03-01' THEN 'train' ELSE 'test' END
-    AS data_split
-"""
-
-OUTCOMES = expand(f"""
-    SELECT
-        deal_id,
-        bool_or(new_stage <> 'Lost') FILTER (is_last AND new_stage IN ('Won', 'Invoiced', 'Lost'))
-            AS is_won,
-        {SPLIT.format("is_won", "min(event_date) FILTER (event_type = 'deal_created')")}
-    FROM (${{placeable_events}})
-    GROUP BY deal_id
-    HAVING bool_or(event_type = 'deal_created')
-""")
-
-VISITS = expand(f"""
-    SELECT
-        _kafka_partition, _kafka_offset, deal_id, stage, actual_hours,
-        {SPLIT.format("actual_hours", "event_date")}
-    FROM (${{stage_visits}})
-""")
-
-RATED_OWNERS = expand("""
-    SELECT deal_owner, total_deals, win_rate, avg_deal_value
-    FROM (${rep_performance})
-    WHERE deal_owner IS NOT NULL AND total_deals >= 5
-""")
-
 
 def log_loss(won, chance) -> float:
     return -np.mean(np.log(np.where(won, chance, 1 - chance)))
@@ -75,11 +46,13 @@ def test_the_duration_model_beats_the_median_per_stage(spark, sample_data):
 def test_every_deal_and_visit_is_labelled_and_scored(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     deals = estimates.deal_win_model(spark, data_dir).toArrow()
-    assert_same_rows(deals.drop_columns("win_probability"), run_sql(OUTCOMES, data_dir))
+    expected = run_sql(plain_sql("deal_outcomes"), data_dir)
+    assert_same_rows(deals.drop_columns("win_probability"), expected)
     assert all(0 < chance < 1 for chance in deals["win_probability"].to_pylist())
 
     visits = estimates.stage_duration_model(spark, data_dir).toArrow()
-    assert_same_rows(visits.drop_columns("predicted_hours"), run_sql(VISITS, data_dir))
+    expected = run_sql(plain_sql("visit_lengths"), data_dir)
+    assert_same_rows(visits.drop_columns("predicted_hours"), expected)
     assert all(0 <= hours < np.inf for hours in visits["predicted_hours"].to_pylist())
 
 
@@ -106,7 +79,8 @@ def test_what_becomes_of_held_out_deals_changes_no_score(spark, tmp_path_factory
 def test_owners_lie_nearest_to_their_own_segment(spark, sample_data, scale):
     data_dir = str(sample_data / scale)
     result = estimates.owner_segments(spark, data_dir).toArrow()
-    assert_same_rows(result.drop_columns("segment_id"), run_sql(RATED_OWNERS, data_dir))
+    expected = run_sql(plain_sql("rated_owners"), data_dir)
+    assert_same_rows(result.drop_columns("segment_id"), expected)
 
     deals, rate, size, segment = result.drop_columns("deal_owner").to_pandas().to_numpy(float).T
     points = np.column_stack([np.log(deals), rate, np.log1p(np.maximum(size, 0))])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dealtrail.operators import timeline
 from dealtrail.operators.joins import null_safe_join
+from dealtrail.operators.prefilter import probable_matches
 from dealtrail.operators.skew import SLICES_PER_PARTITION, find_cuts, salted_join
 from dealtrail.operators.timeline import Timeline
 from dealtrail.sources.frames import constant_rows
@@ -174,6 +175,18 @@ def test_a_salted_join_spreads_identical_copies(spark, without_runtime_help):
     assert largest_task_share(joined) < 0.4
 
 
-def test_a_salted_join_refuses_to_repeat_unmatched_lookup_rows(spark):
+def test_few_keys_that_are_not_broadcast_still_keep_a_table_out_of_the_shuffle(
+    spark, without_runtime_help
+):
+    table = spark.range(200_000).selectExpr("id", "if(id < 70000, NULL, id) AS key")
+    keys = constant_rows(spark, [(None,), *((key,) for key in range(0, 200_000, 100))], "key long")
+    matches = null_safe_join(table, keys, ["key"], "left_semi").count()
+    assert matches <= probable_matches(table, keys, ["key"]).count() < matches + 100
+    assert salted_join(table, keys, ["key"], "left_semi").count() == matches
+
+
+def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
     with pytest.raises(ValueError, match="unmatched"):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
+    with pytest.raises(TypeError, match="bigint"):
+        salted_join(spark.range(1), spark.range(1).selectExpr("int(id) id"), ["id"], "inner")
