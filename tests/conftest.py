@@ -22,7 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "dealtrail-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -4,6 +4,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 
 from dealtrail.jobs.incremental import IncrementalDimension, IncrementalSilver, IncrementalSnapshot
 from dealtrail.jobs.incremental_refresh import IncrementalRefresh
@@ -59,6 +60,21 @@ def test_a_late_event_can_remove_versions_and_other_deals_are_not_written(spark,
     assert table.read().count() == 2
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_tasks_that_die_and_are_retried_neither_lose_nor_double_rows(spark, awkward_dir, folder):
+    def dies_on_its_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+
+    events = inputs.staged_events(spark, awkward_dir)
+    expected = history.deal_dimension(events)
+    table = IncrementalDimension(folder)
+    written = table.rebuild(events.mapInArrow(dies_on_its_first_attempt, events.schema))
+    assert written == expected.count()
+    assert_same_rows(table.read(), expected)
+
+
 def test_the_snapshot_rewrites_only_new_and_restated_days(spark, folder):
     story = [
         event("a", 0, "Enquiry"),

@@ -2,19 +2,27 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, partialmethod
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from dealtrail.jobs.retention import expired_paths
+from dealtrail.queries import CUTOFF
+from dealtrail.queries.definitions import plain_sql
+from dealtrail.sources import inputs
+from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import ConcurrentRunError
 from dealtrail.sources.scratch import scratch_folder
 from dealtrail.streaming.cleaning import LiveSilver, QualityMonitor
 from dealtrail.streaming.deal_state import LatestDealState, LiveForecast, SlidingWins
 from dealtrail.streaming.live_table import LiveTable
+from dealtrail.streaming.replay import replay
 from dealtrail.streaming.sequences import IdleAlerts, LiveTransitions, QuoteToWin
 from tests.builders import at, event, payload, records, rows_of, staged
+from tests.comparison import assert_same_rows, run_sql
 
 
 class Feed:
@@ -166,3 +174,24 @@ def test_a_continuous_run_takes_in_batches_and_keeps_other_runs_out(spark, folde
         finally:
             query.stop()
     assert rows_of(job.read(), "deal_stage", "event_count") == [("Won", 2)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "definition"),
+    [
+        (LiveForecast, "stream_revenue_forecast"),
+        (partial(IdleAlerts, until=CUTOFF), "stream_idle_alerts"),
+    ],
+)
+def test_other_batch_boundaries_and_compaction_change_nothing(
+    spark, awkward_dir, folder, make_job, definition
+):
+    compacts_early = partialmethod(KeyedTable.__init__, max_loads=2)
+    with mock.patch.object(KeyedTable, "__init__", compacts_early):
+        job = make_job(folder)
+        replay(inputs.staged_events(spark, awkward_dir), "_kafka_timestamp", job, periods=5)
+    assert_same_rows(job.read(), run_sql(plain_sql(definition), awkward_dir))
+
+    expired = {path.name for path in expired_paths(folder)}
+    in_use = {file.split("/")[-2] for file in job.read().inputFiles()}
+    assert expired and expired.isdisjoint(in_use)
