@@ -21,9 +21,12 @@ class SharedPath:
     def __str__(self) -> str:
         return self.uri
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):
@@ -47,8 +50,17 @@ class SharedPath:
         return self._file_system.isFile(self._path)
 
     def glob(self, pattern: str) -> list[SharedPath]:
-        matches = self._file_system.globStatus((self / pattern)._path) or []
-        return [SharedPath(self.spark, status.getPath().toString()) for status in matches]
+        matches = self._file_system.globStatus((self / pattern)._path)
+        return [SharedPath(self.spark, uri) for uri in self._uris(matches)] if matches else []
+
+    def _uris(self, statuses) -> list[str]:
+        """Fetched as one text, because a call per file takes seconds once there are thousands."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        count = len(paths)
+        objects = self.spark.sparkContext._gateway.new_array(self._java("java.lang.Object"), count)
+        self._java("java.lang.System").arraycopy(paths, 0, objects, 0, count)
+        text = self._java("org.apache.commons.lang3.StringUtils").joinWith("\0", objects)
+        return text.split("\0")
 
     def modified_at(self) -> float | None:
         """When this file was last written, in epoch seconds; None if it is not there."""
