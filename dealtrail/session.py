@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Sessions that share no class loader each compile their own copies of all generated classes.
+_SHARED_ARTIFACTS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 RECOMMENDED_SETTINGS = {
     # No result depends on the zone, but times then print the way in which days are cut.
     "spark.sql.session.timeZone": "UTC",
@@ -11,10 +14,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A refresh generates more classes than the default cache holds, and each start of a stream
-    # would compile its own copies of them if sessions did not share a class loader.
+    # A refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
+    **_SHARED_ARTIFACTS,
 }
 
 # For streams with state per deal, which outgrows the executors' heap.
@@ -32,3 +34,12 @@ def build_session(
     """Master, memory, shuffle partitions and `spark.checkpoint.dir` are left to the cluster."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the caller's but for some settings, so that the caller's never change."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in {**dict(inherited), **_SHARED_ARTIFACTS, **settings}.items():
+        session.conf.set(name, value)
+    return session
