@@ -9,13 +9,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from dealtrail.functions.constants import EXACT_JSON, constant_array
 from dealtrail.operators.joins import null_safe_join, require_same_key_types
-from dealtrail.operators.prefilter import probable_matches
 from dealtrail.operators.search import count_at_most
 from dealtrail.operators.sizes import estimated_bytes, will_be_broadcast
 
@@ -23,6 +22,10 @@ from dealtrail.operators.sizes import estimated_bytes, will_be_broadcast
 MIN_SLICE_ROWS_SETTING = "spark.dealtrail.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 65_536
 
+# A key with more rows than this is hot, however few shuffle partitions there are.
+MAX_KEY_ROWS_SETTING = "spark.dealtrail.maxKeyRows"
+DEFAULT_MAX_KEY_ROWS = 8_000_000
+
 # Slices are hashed to shuffle partitions, so several per partition are needed for an even load.
 SLICES_PER_PARTITION = 8
 
@@ -65,58 +68,83 @@ class Cuts:
 def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
     """Where to cut the hot keys; None if there are none.
 
-    A key is hot when it would more than double its task's work, by holding more rows than the
-    average shuffle partition, and when it fills two slices at least.
+    A key is hot when it fills two slices at least, and holds more rows than the average shuffle
+    partition, which would more than double its task's work, or than any one task should sort.
     """
-    settings = rows.sparkSession.conf
+    return find_cuts_of_subsets(rows, key, order, [F.lit(True)])[0]
+
+
+def find_cuts_of_subsets(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], subsets: Sequence[Column]
+) -> list[Cuts | None]:
+    """`find_cuts` for the rows that meet each condition, from one count and one sample for all."""
+    settings, uncut = rows.sparkSession.conf, [None] * len(subsets)
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     if estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
-        return None
+        return uncut
     total = rows.count()
-    fair_share = total / int(settings.get("spark.sql.shuffle.partitions"))
-    slice_rows = math.ceil(max(smallest, fair_share / SLICES_PER_PARTITION, total / MAX_SLICES))
+    ceiling = int(settings.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
+    hot_rows = min(total / _shuffle_partitions(rows.sparkSession), ceiling)
+    slice_rows = math.ceil(max(smallest, hot_rows / SLICES_PER_PARTITION, total / MAX_SLICES))
     if total < 2 * slice_rows:
-        return None
+        return uncut
 
     point = F.struct(F.xxhash64(F.lit(0), *key).alias(_FINGERPRINT), *key, *order)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     rate = stride / slice_rows
-    sample = rows.select(*key, *order).sample(rate, seed=0).select(point.alias("point"))
+    sample = (
+        rows.select(*key, *order, F.array(*subsets).alias("_subsets"))
+        .sample(rate, seed=0)
+        .select(point.alias("point"), F.posexplode("_subsets").alias("subset", "is_member"))
+        .where("is_member")
+    )
     point_type = sample.schema["point"].dataType.toNullable()
-    points = _every_nth_point(sample, point_type, stride, min_key_size=fair_share * rate)
-    return Cuts(point, point_type, points) if points else None
+    found = _every_nth_point(sample, point_type, stride, min_key_size=hot_rows * rate)
+    by_subset = ([text for at, text in found if at == number] for number in range(len(subsets)))
+    return [Cuts(point, point_type, points) if points else None for points in by_subset]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, nulls_match: bool = True
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
 
     A lookup that is small enough for Spark to broadcast needs no help. Beyond that size, rows of a
     hot key are salted with the number of the task that read them, which also spreads identical
-    copies, and only that key's lookup rows are repeated. Null keys match each other. `rows` may be
-    read more than once, so it should be a stored table or a cheap view of one.
+    copies, and only that key's lookup rows are repeated. `rows` may be read more than once, so it
+    should be a stored table or a cheap view of one.
+
+    Where nulls need not match, a lookup that was just grouped by the key is not shuffled again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how!r}")
     require_same_key_types(rows, lookup, key)
-    if will_be_broadcast(lookup):
-        return null_safe_join(rows, lookup, key, how)
-    cuts = find_cuts(rows, key)
-    if how in ("inner", "left_semi"):
-        rows = probable_matches(rows, lookup, key)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return null_safe_join(left, right, on, how) if nulls_match else left.join(right, on, how)
+
+    cuts = None if will_be_broadcast(lookup) else find_cuts(rows, key)
     if cuts is None:
-        return null_safe_join(rows, lookup, key, how)
+        return join(rows, lookup, list(key))
     salts = F.when(cuts.is_hot, len(cuts.points) + 1).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted, repeated, [*key, _SALT], how).drop(_SALT)
+    return join(salted, repeated, [*key, _SALT]).drop(_SALT)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """Adaptive execution may start from more partitions than the plain setting names."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(initial or 0))
 
 
 def _every_nth_point(
     sample: DataFrame, point_type: DataType, n: int, min_key_size: float
-) -> list[str]:
-    """Evenly spaced points of the sample's large keys, ascending, as JSON texts."""
-    key = Window.partitionBy(f"point.{_FINGERPRINT}")
+) -> list[tuple[int, str]]:
+    """Evenly spaced points of each subset's large keys, ascending, as JSON texts."""
+    key = Window.partitionBy("subset", f"point.{_FINGERPRINT}")
     ranked = sample.select(
+        "subset",
         "point",
         F.to_json("point", EXACT_JSON).alias("text"),
         F.row_number().over(key.orderBy("point")).alias("rank"),
@@ -125,5 +153,5 @@ def _every_nth_point(
     # A cut must equal its row exactly, which text such as invalid UTF-8 would not after the trip.
     survives_json = F.from_json("text", point_type, EXACT_JSON) == F.col("point")
     chosen = ranked.where(f"size >= {min_key_size} AND rank % {n} = 0 AND rank + {n} <= size")
-    found = chosen.where(survives_json).select(f"point.{_FINGERPRINT}", "rank", "text").collect()
-    return [row.text for row in sorted(found)]
+    found = chosen.where(survives_json).select(f"point.{_FINGERPRINT}", "rank", "subset", "text")
+    return [(row.subset, row.text) for row in sorted(found.collect())]

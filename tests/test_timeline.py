@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 
 from dealtrail.operators import timeline
 from dealtrail.operators.joins import null_safe_join
-from dealtrail.operators.prefilter import probable_matches
-from dealtrail.operators.skew import SLICES_PER_PARTITION, find_cuts, salted_join
+from dealtrail.operators.skew import (
+    MAX_KEY_ROWS_SETTING,
+    SLICES_PER_PARTITION,
+    find_cuts,
+    salted_join,
+)
 from dealtrail.operators.timeline import Timeline
+from dealtrail.session import own_session
 from dealtrail.sources.frames import constant_rows
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows
@@ -175,14 +180,20 @@ def test_a_salted_join_spreads_identical_copies(spark, without_runtime_help):
     assert largest_task_share(joined) < 0.4
 
 
-def test_few_keys_that_are_not_broadcast_still_keep_a_table_out_of_the_shuffle(
-    spark, without_runtime_help
-):
-    table = spark.range(200_000).selectExpr("id", "if(id < 70000, NULL, id) AS key")
-    keys = constant_rows(spark, [(None,), *((key,) for key in range(0, 200_000, 100))], "key long")
-    matches = null_safe_join(table, keys, ["key"], "left_semi").count()
-    assert matches <= probable_matches(table, keys, ["key"]).count() < matches + 100
-    assert salted_join(table, keys, ["key"], "left_semi").count() == matches
+@pytest.mark.parametrize(
+    "setting",
+    [
+        {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000"},
+        {MAX_KEY_ROWS_SETTING: "1000"},
+    ],
+)
+def test_a_key_below_the_share_of_a_shuffle_partition_can_still_be_hot(spark, setting):
+    def cuts_in(session):
+        rows = session.range(100_000).selectExpr("id", "if(id % 10 = 0, -1, id) AS key")
+        return find_cuts(rows, ["key"], ["id"])
+
+    assert cuts_in(spark) is None
+    assert len(cuts_in(own_session(spark, setting)).points) > 50
 
 
 def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
