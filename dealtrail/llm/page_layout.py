@@ -196,7 +196,7 @@ class Page:
             self._pieces.append((" ", self._elements[0]))
 
     def _mark_furniture(self) -> None:
-        """A suspect is cleared if it wraps the page: it has the main part, or the title and prose."""
+        """A suspect is cleared if it wraps the main part, or the title with most prose."""
         for text, element in self._pieces:
             if element.in_link:
                 element.link_text += len(text.strip())
@@ -215,7 +215,8 @@ class Page:
             parent = element.parent
             if element.is_article or parent in in_article:
                 in_article.add(element)
-            wraps = element.holds_main or (element.holds_title and 2 * element.prose > all_prose)
+            has_story = element.holds_title and 2 * element.prose > all_prose
+            wraps = element.holds_main or (has_story and not element.is_header)
             is_menu = (
                 element.tag in _LISTS
                 and element.links >= _MENU_LINKS
