@@ -51,7 +51,7 @@ def extend_hash(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
-    """Where pieces of these lengths start when they are laid end to end, and where the last ends."""
+    """Where pieces of these lengths start when laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
@@ -91,7 +91,7 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray,
 
 
 def pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """`pack` for numbers that are mostly small: seven bits a byte, the top bit on all but the last."""
+    """`pack` for mostly small numbers: seven bits a byte, the top bit on all but the last."""
     counts = counts.astype(np.int64)
     widths = np.ones(len(counts), np.int8)
     for shift in range(7, int(counts.max(initial=0)).bit_length(), 7):

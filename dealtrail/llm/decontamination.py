@@ -123,7 +123,7 @@ def _scan_for(windows: DataFrame) -> Column:
 
 
 def _spaced(words: list[bytes]) -> str:
-    """One character per byte, and a space on both sides of a word, so that only whole ones match."""
+    """One character per byte, and spaces around each word, so that only whole ones match."""
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 

@@ -280,7 +280,7 @@ def _locate(rows: DataFrame, name: str, point: Column, lengths: Sequence[int]) -
 
 
 def _spans(placements: DataFrame, slots: DataFrame, length: int) -> DataFrame:
-    """Each slot's passages: `n_words` from a document's `first_word` on, at `place` in the block."""
+    """Each slot's passages: `n_words` from a document's `first_word` on, at a `place` in it."""
     blocks = F.expr(f"explode(sequence(offset DIV {length}, (offset + size - 1) DIV {length}))")
     offset = F.col("offset") - F.col("block") * length
     place = F.greatest(offset, F.lit(0))

@@ -89,7 +89,7 @@ def document_features(docs: DataFrame) -> DataFrame:
 
 
 def text_features(text: bytes) -> list[float]:
-    """Measures of a whole text that suit any language: shares of one thing in another, in [0, 1]."""
+    """Measures of a whole text that suit any language: shares and ratios, all in [0, 1]."""
     characters = _IS_KIND @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     words = text.lower().split()
     uses = Counter(words)

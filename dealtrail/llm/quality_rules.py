@@ -1,4 +1,4 @@
-"""Rule-based filtering: too short, too repetitive, or little left without the host's stock lines."""
+"""Rule-based filtering: too short, too repetitive, or little but the host's stock lines."""
 
 from dataclasses import dataclass
 

@@ -35,7 +35,7 @@ def lines(text: ColumnOrName) -> Column:
 
 
 def line_digests(words_by_line: Column) -> Column:
-    """The `number`, `n_words` and `hash` of each line with a word. Case and spacing do not count."""
+    """The `number`, `n_words` and `hash` of each line with a word, ignoring case and spacing."""
     digests = F.transform(
         words_by_line,
         lambda line, number: F.struct(

@@ -30,7 +30,7 @@ class Workspace(Scratch):
     def materialize(self, rows: DataFrame) -> DataFrame:
         target = (self.folder / uuid.uuid4().hex).uri
         # A union runs in the session of its first part.
-        nothing = self._session.range(0).limit(0).select()
+        nothing = self._session.range(1).limit(0).select()
         adopted = nothing.unionByName(rows, allowMissingColumns=True)
         adopted.write.options(**_SMALL_ROW_GROUPS).parquet(target)
         return rows.sparkSession.read.schema(rows.schema).parquet(target)
