@@ -68,8 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _essentials(docs: DataFrame) -> DataFrame:
     """What the operators read. All else is set aside, where no added column can replace it."""
-    others = [docs[place] for place, name in enumerate(docs.columns) if name != "text"]
-    return docs.select("doc_id", "text", "source", F.struct(*others).alias("others"))
+    return docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("others"))
 
 
 def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
