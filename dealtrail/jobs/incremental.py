@@ -15,6 +15,7 @@ from dealtrail.sources.frames import constant_rows, read_folders
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.loads import FULL, Load, LoadFolder
 from dealtrail.sources.paths import SharedPath
+from dealtrail.sources.plain_table import PlainTable
 from dealtrail.sources.scratch import Scratch
 
 _DEAL = "deal_id string, deal_owner string, deal_name string, deal_value decimal(10,2)"
@@ -33,7 +34,7 @@ class IncrementalSilver:
     def read(self) -> DataFrame:
         return self.table.read().drop("identity")
 
-    def merge(self, increment: DataFrame, changed_deals: KeyedTable | None = None) -> int:
+    def merge(self, increment: DataFrame, changed_deals: PlainTable | None = None) -> int:
         """Store the increment's new events, and its copies that arrived before the stored one.
 
         Only the increment is parsed. Returns the number of rows written, which is 0 for a replay.
@@ -48,7 +49,7 @@ class IncrementalSilver:
             if changed_deals is not None:
                 changes = scratch.materialize(changes)
                 losers = changes.where("replaces IS NOT NULL").select("replaces.deal_id")
-                changed_deals.upsert(changes.select("deal_id").union(losers).distinct())
+                changed_deals.append(changes.select("deal_id").union(losers).distinct())
             return self.table.upsert(changes)
 
     def _first_copies(self, incoming: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ class IncrementalDimension(PerDealTable):
 class IncrementalTransitions(PerDealTable):
     """The transition fact. A late event changes the hours of the move that follows it."""
 
-    key = TOPIC_POSITION
+    key = ("deal_id", *TOPIC_POSITION)
     reads = (*PerDealTable.reads, "event_type", "old_stage", "new_stage")
     schema = f"""
         {_DEAL}, deal_vertical string, from_stage string, to_stage string,

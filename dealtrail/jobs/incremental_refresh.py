@@ -19,11 +19,11 @@ from dealtrail.jobs.silver import GateVerdict
 from dealtrail.plans.marts import all_marts
 from dealtrail.plans.silver import staged
 from dealtrail.sources.frames import constant_rows
-from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import exclusive_run
+from dealtrail.sources.plain_table import PlainTable
 from dealtrail.sources.topics import Topic
 from dealtrail.sources.warehouse import Warehouse
-from dealtrail.tables import BRONZE, DIMENSION, INCREMENTAL_FOLDER, SNAPSHOT, TRANSITIONS
+from dealtrail.tables import BRONZE, DIMENSION, INCREMENTAL_FOLDER, SNAPSHOT, TRANSITIONS, gold
 
 logger = logging.getLogger(__name__)
 
@@ -42,8 +42,8 @@ class IncrementalRefresh:
         self.dimension = IncrementalDimension(folder / DIMENSION)
         self.transitions = IncrementalTransitions(folder / TRANSITIONS)
         self.snapshot = IncrementalSnapshot(folder / SNAPSHOT)
-        self._progress = KeyedTable(folder / "progress", "merged_through_load int")
-        self._stale_deals = KeyedTable(folder / "stale_deals", "deal_id string")
+        self._progress = PlainTable(folder / "progress", "merged_through_load int")
+        self._stale_deals = PlainTable(folder / "stale_deals", "deal_id string")
 
     def run(self, topic: Topic, as_of: date) -> RefreshResult:
         """Ingest, merge, gate, repair the history, and rebuild and check the marts.
@@ -65,6 +65,17 @@ class IncrementalRefresh:
             models = {DIMENSION: dimension, TRANSITIONS: transitions, **marts}
             return RefreshResult(verdict, check_models(models, self.warehouse))
 
+    def read(self, model: str) -> DataFrame:
+        """A gold table as the last run left it."""
+        merged = {DIMENSION: self.dimension, TRANSITIONS: self.transitions, SNAPSHOT: self.snapshot}
+        return merged[model].read() if model in merged else self.warehouse.read(gold(model))
+
+    def compact(self) -> None:
+        """Between runs, fold each merged table's changes into it, for cheaper reading."""
+        with exclusive_run(self.warehouse.root):
+            for model in (self.silver, self.dimension, self.transitions):
+                model.table.compact()
+
     def _merge_new_loads(self) -> None:
         merged = self._progress.read().agg(F.max("merged_through_load")).first()[0] or 0
         landed = self.warehouse.last_load(BRONZE)

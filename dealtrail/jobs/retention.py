@@ -1,6 +1,6 @@
 """Finding stored files that are no longer in service.
 
-The library never removes or overwrites stored data, so readers in mid-query are safe and a bad
+The library never removes or overwrites a stored table, so readers in mid-query are safe and a bad
 run can be looked into. Freeing the space is left to whoever knows how long that must last.
 """
 
@@ -11,6 +11,6 @@ from dealtrail.tables import INCREMENTAL_FOLDER, SNAPSHOT
 
 
 def expired_paths(root: SharedPath) -> list[SharedPath]:
-    """What is superseded or abandoned in a warehouse, an export or a streaming job."""
+    """What is superseded or abandoned in a warehouse or a streaming job."""
     loads = [path for table in load_folders_below(root) for path in table.expired()]
     return loads + IncrementalSnapshot(root / INCREMENTAL_FOLDER / SNAPSHOT).expired_days()

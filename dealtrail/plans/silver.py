@@ -72,6 +72,10 @@ QUARANTINE_RULES = {
     "stage_unchanged": FLAG_RULES["stage_unchanged"],
 }
 
+# The two other forms in which an amount or a time can be read without guessing.
+_AMOUNT_AS_TEXT = r"\ARM ([0-9]{1,3}(?:,[0-9]{3})*+\.[0-9]{2})\z"
+_EPOCH_MILLISECONDS = r"\A([0-9]{13})\z"
+
 # Reasons to keep a silver table away from gold.
 GATE_RULES = {
     "empty": "silver_rows = 0",
@@ -132,17 +136,54 @@ def broken_rules(rules: Mapping[str, str]) -> Column:
     return F.array_compact(F.array(*(F.when(F.expr(sql), name) for name, sql in rules.items())))
 
 
+def as_silver(events: DataFrame, rules: Mapping[str, str] = FLAG_RULES) -> DataFrame:
+    """Give parsed events their quality flags and the time of cleaning."""
+    stamps = {"_ingested_at": F.current_timestamp(), QUALITY_FLAGS: broken_rules(rules)}
+    return events.withColumns(stamps)
+
+
 def clean_events(bronze: DataFrame, rules: Mapping[str, str] = FLAG_RULES) -> DataFrame:
     """The silver table: one typed, flagged row per event, stamped with the time of cleaning."""
-    return _as_silver(first_arrivals(parse_payloads(bronze)), rules).select(*SILVER_COLUMNS)
+    return as_silver(first_arrivals(parse_payloads(bronze)), rules).select(*SILVER_COLUMNS)
 
 
 def triage_events(bronze: DataFrame) -> DataFrame:
     """Silver rows with the `reasons` to quarantine each, and the payload where there are any."""
-    events = _as_silver(first_arrivals(_with_reasons(parse_payloads(bronze))), FLAG_RULES)
+    events = as_silver(first_arrivals(_with_reasons(parse_payloads(bronze))))
     return events.select(*SILVER_COLUMNS, "reasons", "raw_payload")
 
 
+def repair_quarantined(quarantine: DataFrame) -> DataFrame:
+    """Quarantined rows with amounts such as `RM 1,250.00` and epoch milliseconds read after all.
+
+    Flags and `reasons` are brought up to date. `is_repaired` marks the payloads with such a value,
+    and `is_changed` the rows that did not hold it yet.
+    """
+    is_unreadable = F.array_contains("reasons", "malformed_json")
+    readable = F.when(~is_unreadable, F.col("raw_payload"))
+    sent = F.from_json(readable, "deal_value_rm string, timestamp string")
+    digits = F.replace(F.regexp_extract(sent["deal_value_rm"], _AMOUNT_AS_TEXT, 1), F.lit(","))
+    milliseconds = F.regexp_extract(sent["timestamp"], _EPOCH_MILLISECONDS, 1).try_cast("bigint")
+    readings = {
+        "_amount": digits.try_cast(EVENT_COLUMNS["deal_value_rm"]),
+        "_time": F.timestamp_millis(milliseconds),
+        "is_malformed": F.array_contains(QUALITY_FLAGS, "malformed_json"),
+    }
+    repairs = {
+        "deal_value_rm": F.coalesce("_amount", "deal_value_rm"),
+        "event_timestamp": F.coalesce("_time", "event_timestamp"),
+        "is_repaired": F.isnotnull("_amount") | F.isnotnull("_time"),
+    }
+    reasons = F.when(is_unreadable, F.col("reasons")).otherwise(broken_rules(QUARANTINE_RULES))
+    verdicts = {
+        QUALITY_FLAGS: broken_rules(FLAG_RULES),
+        "is_changed": reasons != F.col("reasons"),
+        "reasons": reasons,
+    }
+    repaired = quarantine.withColumns(readings).withColumns(repairs).withColumns(verdicts)
+    return repaired.drop(*readings)
+
+
 def staging_columns() -> list[str]:
     """The select list that shows silver under business names."""
     return [f"{name} AS {BUSINESS_NAMES.get(name, name)}" for name in SILVER_COLUMNS]
@@ -180,11 +221,6 @@ def gate(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
-def _as_silver(events: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    stamps = {"_ingested_at": F.current_timestamp(), QUALITY_FLAGS: broken_rules(rules)}
-    return events.withColumns(stamps)
-
-
 def _with_reasons(parsed: DataFrame) -> DataFrame:
     """Sound events shed their payload here, so that it does not cross the shuffle."""
     unreadable = F.when(F.col("is_unreadable"), F.lit(["malformed_json"]))

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a whole stored table in order of arrival, with stops in between."""
+"""The streaming jobs, each fed a whole stored table in several batches."""
 
 from datetime import datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealtrail.plans.silver import with_flag_text
 from dealtrail.queries import CUTOFF
+from dealtrail.schemas import ARRIVAL_ORDER, STAGED_EVENT, TOPIC_RECORD
 from dealtrail.sources import inputs
 from dealtrail.sources.scratch import scratch_folder
 from dealtrail.streaming.cleaning import LiveSilver, QualityMonitor
@@ -60,11 +61,12 @@ def stream_idle_alerts(spark: SparkSession, data_dir: str, until: datetime = CUT
 
 
 def _fed_records(job: LiveTable, data_dir: str) -> LiveTable:
-    replay(inputs.topic(job.folder.spark, data_dir).records(), "record_timestamp", job)
+    records = inputs.path_of(job.folder.spark, data_dir, "deal_topic")
+    replay(records, TOPIC_RECORD, ["record_timestamp", "record_partition", "record_offset"], job)
     return job
 
 
 def _fed_events(job: LiveTable, data_dir: str) -> LiveTable:
-    events = inputs.staged_events(job.folder.spark, data_dir)
-    replay(events.drop("event_id", "metadata_source", "_ingested_at"), "_kafka_timestamp", job)
+    events = inputs.path_of(job.folder.spark, data_dir, "staged_deal_events")
+    replay(events, STAGED_EVENT, ARRIVAL_ORDER, job)
     return job

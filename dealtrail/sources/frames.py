@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from dealtrail.sources.paths import SharedPath
 
@@ -23,6 +23,12 @@ def constant_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def column_list(schema: StructType) -> str:
+    """Names and types alone, as a table's definition in SQL takes them."""
+    fields = [StructField(field.name, field.dataType) for field in schema.toNullable()]
+    return StructType(fields).toDDL()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return constant_rows(spark, [], schema)
 

@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail import schemas
+from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.topics import FileTopic
 
 
+def path_of(spark: SparkSession, data_dir: str, table: str) -> SharedPath:
+    return SharedPath(spark, f"{data_dir}/{table}.parquet")
+
+
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed deal events under business names."""
     return _read(spark, data_dir, "staged_deal_events", schemas.STAGED_EVENT)
@@ -21,7 +26,7 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic(spark: SparkSession, data_dir: str) -> FileTopic:
     """Records that wait to be landed."""
-    return FileTopic(spark, f"{data_dir}/deal_topic.parquet")
+    return FileTopic(spark, path_of(spark, data_dir, "deal_topic").uri)
 
 
 def outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +46,4 @@ def report_days(spark: SparkSession, data_dir: str) -> list[date]:
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(schema).parquet(path_of(spark, data_dir, table).uri)

@@ -1,6 +1,9 @@
-"""Upserts on plain Parquet, for clusters whose table format has no `MERGE INTO`."""
+"""Upserts into a bucketed Spark table, for clusters whose table format has no `MERGE INTO`."""
 
+import hashlib
+import uuid
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -8,59 +11,47 @@ from pyspark.sql.types import StructType
 
 from dealtrail.functions.numbers import row_count
 from dealtrail.operators.changes import DELETED
-from dealtrail.operators.joins import null_safe_join
-from dealtrail.operators.prefilter import probable_matches
-from dealtrail.sources.frames import read_folders
-from dealtrail.sources.loads import FULL, Load, LoadFolder
+from dealtrail.sources.frames import column_list, no_rows
+from dealtrail.sources.loads import FULL, LoadFolder
 from dealtrail.sources.paths import SharedPath
 
-_LOAD = "_load"
+_CATALOG_SCHEMA = "dealtrail_upserts"
 
 
 class KeyedTable:
-    """A table with one row per key that is changed by appending the rows that differ.
+    """A table with one row per key, to which each write adds a partition of the rows that differ.
 
-    A write costs as much as the change, however large the table is, and an interrupted one leaves
-    the table as it was. Reading keeps each key's newest row. Once `max_loads` writes have piled
-    up they are folded into one. Without key columns, the table is a plain append-only log.
+    A write costs as much as the change, and an interrupted one leaves the table as it was. All
+    partitions are bucketed by the key, so Spark finds each key's newest row without a shuffle. The
+    first write fixes the number of `buckets`, by default at one for each core of the cluster.
     """
 
     def __init__(
-        self,
-        folder: SharedPath,
-        schema: StructType | str,
-        key: Sequence[str] = (),
-        max_loads: int = 32,
+        self, folder: SharedPath, schema: str, key: Sequence[str], buckets: int | None = None
     ):
         self.spark = folder.spark
-        self.loads = LoadFolder(folder)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.loads = LoadFolder(folder.absolute())
+        self.schema = StructType.fromDDL(schema)
         self.key = tuple(key)
-        self.max_loads = max_loads
+        self._buckets_if_new = buckets or self.spark.sparkContext.defaultParallelism
+        self._registered: set[str] = set()
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows, or those of them that `narrow` picks straight from the files.
-
-        A row is current unless a later load holds its key. Those loads are small beside the first,
-        so Spark broadcasts their keys if their size allows, and the table itself is not shuffled.
-        """
-        loads = self.loads.live()
-        rows = narrow(self._scan(loads))
-        if self.key and len(loads) > 1:
-            later = self._scan(loads[1:]).select(F.struct(*self.key, _LOAD).alias("_later"))
-            same_key = [F.equal_null(name, f"_later.{name}") for name in self.key]
-            rows = rows.join(later, [*same_key, F.expr(f"_later.{_LOAD} > {_LOAD}")], "left_anti")
-        return rows.where(~F.col(DELETED)).drop(_LOAD, DELETED)
+        """The current rows, or those of the keys that `narrow` picks straight from the files."""
+        loads = [load.folder.name for load in self.loads.live()]
+        stored = self._partitions(loads).select("_key.*", "*")
+        rows = narrow(stored)
+        if len(loads) > 1:
+            later = stored.where(F.col("_load").isin(loads[1:])).select(*self.key, "_key", "_load")
+            later = narrow(later).select("_key", "_load")
+            is_superseded = F.expr("_key = _later_key AND _load < _later_load")
+            rows = rows.join(later.toDF("_later_key", "_later_load"), is_superseded, "left_anti")
+        return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in `keys`."""
-        wanted = keys.select(*self.key).distinct()
-
-        def with_wanted_key(rows: DataFrame) -> DataFrame:
-            candidates = probable_matches(rows, wanted, self.key)
-            return null_safe_join(candidates, wanted, self.key, "left_semi")
-
-        return self.read(narrow=with_wanted_key)
+        """The current rows whose key occurs in `keys`. Only those keys are shuffled."""
+        wanted = keys.select(F.struct(*self.key).alias("_key"))
+        return self.read(lambda rows: rows.join(wanted, "_key", "left_semi"))
 
     def is_new(self) -> bool:
         """Whether nothing was ever stored."""
@@ -69,32 +60,66 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> int:
         return self._write(rows, FULL)
 
-    def upsert(self, changes: DataFrame, label: str = "changes") -> int:
+    def upsert(self, changes: DataFrame) -> int:
         """Insert or overwrite rows by key, and return how many were written.
 
         A row whose optional `_deleted` column is true removes its key instead. `changes` holds
         each key once at most. Without any change, the table is left as it is.
         """
-        if len(self.loads.live()) >= self.max_loads:
-            self.replace(self.read())
-        return self._write(changes, label)
+        return self._write(changes, "changes")
 
-    def upsert_once(self, changes: DataFrame, label: str) -> DataFrame:
-        """Upsert unless that was done before under this label, and return the rows stored by it."""
-        if not self.loads.committed(label):
-            self.upsert(changes, label)
-        return self._scan(self.loads.committed(label)).drop(_LOAD, DELETED)
+    def compact(self) -> None:
+        """Fold all partitions into one. It rewrites the table, so no upsert does it by itself."""
+        if len(self.loads.live()) > 1:
+            self.replace(self.read())
 
-    def _scan(self, loads: list[Load]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(DELETED, "boolean").add(_LOAD, "integer")
-        return read_folders(self.spark, [load.folder for load in loads], schema)
+    @cached_property
+    def _buckets(self) -> int:
+        if not self.loads.folder.glob("_buckets.*"):
+            (self.loads.folder / f"_buckets.{self._buckets_if_new}").touch()
+        return int(self.loads.folder.glob("_buckets.*")[0].name.partition(".")[2])
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """The key is one struct, on which a plain equi-join matches nulls and uses the buckets."""
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        values = [name for name in self.schema.names if name not in self.key]
+        return rows.select(F.struct(*self.key).alias("_key"), *values, deleted.alias(DELETED))
+
+    def _partitions(self, loads: list[str]) -> DataFrame:
+        """The files are the source of truth, so a catalog that lacks the table is told of it."""
+        layout = self._as_stored(no_rows(self.spark, self.schema)).withColumn("_load", F.lit(""))
+        if not loads:
+            return layout
+        definition = (
+            f"({column_list(layout.schema)}) USING parquet PARTITIONED BY (_load) CLUSTERED BY "
+            f"(_key) INTO {self._buckets} BUCKETS LOCATION {self.loads.folder.quoted}"
+        )
+        table = f"{_CATALOG_SCHEMA}.table_{hashlib.sha256(definition.encode()).hexdigest()[:32]}"
+        if not self._registered:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_CATALOG_SCHEMA}")
+            self.spark.sql(f"CREATE EXTERNAL TABLE IF NOT EXISTS {table} {definition}")
+        if missing := set(loads) - self._registered:
+            partitions = " ".join(
+                f"PARTITION (_load = '{load}') LOCATION {(self.loads.folder / load).quoted}"
+                for load in missing
+            )
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+            self._registered |= missing
+        return self.spark.table(table).where(F.col("_load").isin(loads))
 
     def _write(self, rows: DataFrame, label: str) -> int:
-        load = self.loads.begin(label)
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED)
-        stored = rows.select(*self.schema.names, deleted, F.lit(load.number).alias(_LOAD))
-        observation = Observation()
-        stored.observe(observation, row_count().alias("rows")).write.parquet(load.folder.uri)
+        load, observation = self.loads.begin(label), Observation()
+        # Spark writes buckets only to a named table. Dropping an external one keeps its files.
+        carrier = f"{_CATALOG_SCHEMA}.load_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_CATALOG_SCHEMA}")
+        (
+            self._as_stored(rows)
+            .repartition(self._buckets, "_key")
+            .observe(observation, row_count().alias("rows"))
+            .write.bucketBy(self._buckets, "_key")
+            .saveAsTable(carrier, format="parquet", path=load.folder.uri)
+        )
+        self.spark.sql(f"DROP TABLE {carrier}")
         written = observation.get["rows"]
         if written or label == FULL:
             load.commit()

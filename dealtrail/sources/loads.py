@@ -16,6 +16,11 @@ FULL = "full"
 _MARKERS = "_committed"
 
 
+def is_full(label: str) -> bool:
+    """After a dash, the label of a full load may say what it was written for."""
+    return label.partition("-")[0] == FULL
+
+
 @dataclass(frozen=True)
 class Load:
     """One folder of data files, named `<number>.<label>.<attempt>`."""
@@ -49,7 +54,7 @@ class LoadFolder:
     def live(self) -> list[Load]:
         """The loads that make up the table now: the latest full one, if any, and all after it."""
         loads = self.committed()
-        start = max((i for i, load in enumerate(loads) if load.label == FULL), default=0)
+        start = max((i for i, load in enumerate(loads) if is_full(load.label)), default=0)
         return loads[start:]
 
     def last_number(self) -> int:

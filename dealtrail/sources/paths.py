@@ -36,6 +36,12 @@ class SharedPath:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def quoted(self) -> str:
+        """As a string literal in SQL."""
+        escaped = self.uri.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+
     @property
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self.uri.rpartition("/")[0])
@@ -94,6 +100,15 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}")
 
+    def write_from(self, source: SharedPath) -> None:
+        """Make another file's bytes the contents of this file. A folder here is an error."""
+        reader = source._file_system.open(source._path)
+        try:
+            writer = self._file_system.create(self._path, True)
+            self._java("org.apache.hadoop.io.IOUtils").copyBytes(reader, writer, 1 << 20, True)
+        finally:
+            reader.close()
+
     def touch(self) -> None:
         """Write an empty marker file here."""
         self._file_system.create(self._path, True).close()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,11 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """Without a checkpoint folder, Spark's warehouse will do, unless only one machine has it."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir():
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    is_one_machine = context.master == "local" or context.master.startswith("local[")
+    if warehouse.startswith("file:") and not is_one_machine:
         raise RuntimeError(f"Set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dealtrail-"))
-    return context.getCheckpointDir()
+    return warehouse

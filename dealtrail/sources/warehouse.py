@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from dealtrail.sources.loads import FULL, Load, LoadFolder
+from dealtrail.sources.frames import column_list
+from dealtrail.sources.loads import FULL, Load, LoadFolder, is_full
 from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.scratch import scratch_folder
 
@@ -33,7 +34,7 @@ class Warehouse:
 
     In SQL, `gold.dim_deals` of the warehouse named `crm` is `crm_gold.dim_deals`. The files are
     the source of truth: a session whose catalog has never seen a table registers it on reading.
-    A table is either replaced whole or appended to, and both are all-or-nothing.
+    A table is replaced whole or appended to, and both are all-or-nothing.
     """
 
     def __init__(
@@ -102,7 +103,7 @@ class Warehouse:
         New columns widen the table, and read as null in the rows stored before. Each load is
         written with all columns known by then, so the latest one tells the table's schema.
         """
-        if label == FULL:
+        if is_full(label):
             raise ValueError(f"The label {FULL!r} is kept for loads that replace a table")
         loads = self._loads(table)
         if loads.committed(label):
@@ -144,53 +145,47 @@ class Warehouse:
         layer = table.partition(".")[0]
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.sql_name(layer)} "
-            f"LOCATION {_quoted(self.root / layer)}"
+            f"LOCATION {(self.root / layer).quoted}"
         )
 
     def _point_at(self, table: str, load: Load, schema: StructType) -> None:
         """Make the table's name stand for one full load."""
         name = self.sql_name(table)
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(load.folder)}")
-            if _column_list(self.spark.table(name).schema) != _column_list(schema):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {load.folder.quoted}")
+            if column_list(self.spark.table(name).schema) != column_list(schema):
                 self.spark.sql(f"DROP TABLE {name}")
         if not self.spark.catalog.tableExists(name):
             self._create_schema(table)
             self.spark.sql(
-                f"CREATE EXTERNAL TABLE {name} ({_column_list(schema)}) "
-                f"USING {self.file_format} LOCATION {_quoted(load.folder)}"
+                f"CREATE EXTERNAL TABLE {name} ({column_list(schema)}) "
+                f"USING {self.file_format} LOCATION {load.folder.quoted}"
             )
         self._registered_up_to[table] = load.number
 
     def _list_loads(self, table: str, loads: list[Load], schema: StructType) -> None:
         """Make the table's name stand for all its appended loads, one partition each."""
         name = self.sql_name(table)
+        if loads[0].label == FULL:
+            # The name may still stand for that load alone, or for those that it superseded.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self._registered_up_to.pop(table, None)
         if self.spark.catalog.tableExists(name):
             known = self.spark.table(name).columns
             added = StructType([field for field in schema if field.name not in known])
             if added:
-                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_list(added)})")
         else:
             self._create_schema(table)
             self.spark.sql(
-                f"CREATE EXTERNAL TABLE {name} ({_column_list(schema)}, {LOAD_NUMBER} int) "
+                f"CREATE EXTERNAL TABLE {name} ({column_list(schema)}, {LOAD_NUMBER} int) "
                 f"USING {self.file_format} PARTITIONED BY ({LOAD_NUMBER}) "
-                f"LOCATION {_quoted(self.folder(table))}"
+                f"LOCATION {self.folder(table).quoted}"
             )
         partitions = " ".join(
-            f"PARTITION ({LOAD_NUMBER} = {load.number}) LOCATION {_quoted(load.folder)}"
+            f"PARTITION ({LOAD_NUMBER} = {load.number}) LOCATION {load.folder.quoted}"
             for load in loads
             if load.number > self._registered_up_to.get(table, 0)
         )
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
         self._registered_up_to[table] = loads[-1].number
-
-
-def _column_list(schema: StructType) -> str:
-    fields = [StructField(field.name, field.dataType) for field in schema.toNullable()]
-    return StructType(fields).toDDL()
-
-
-def _quoted(path: SharedPath) -> str:
-    escaped = path.uri.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

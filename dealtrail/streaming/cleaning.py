@@ -4,38 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.functions.numbers import row_count
-from dealtrail.jobs.incremental import IncrementalSilver
-from dealtrail.plans.silver import FLAG_RULES, parse_payloads
+from dealtrail.plans.silver import (
+    FLAG_RULES,
+    SILVER_COLUMNS,
+    SILVER_SCHEMA,
+    as_silver,
+    event_identity,
+    parse_payloads,
+)
 from dealtrail.plans.wire import bronze_rows
-from dealtrail.schemas import ddl
-from dealtrail.sources.paths import SharedPath
-from dealtrail.streaming.live_table import LiveAggregate, LiveTable
+from dealtrail.schemas import ARRIVAL_ORDER, ddl
+from dealtrail.streaming.live_table import LiveAggregate
 
 # An hour raises an alert when more than this percentage of its records is flagged.
 ALERT_PERCENT = 5
 
 
-class LiveSilver(LiveTable):
-    """Silver, kept by merging each batch. An event's earliest copy wins even if it is read last."""
+class LiveSilver(LiveAggregate):
+    """Silver, as the earliest copy of each event so far. That wins even if it is read last."""
 
-    def __init__(self, folder: SharedPath):
-        super().__init__(folder)
-        self.silver = IncrementalSilver(folder / "table")
+    key = ("identity",)
+    schema = f"identity string, {SILVER_SCHEMA}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return bronze_rows(stream)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.silver.merge(batch)
+        others = [name for name in SILVER_COLUMNS if name not in ARRIVAL_ORDER]
+        return (
+            as_silver(parse_payloads(bronze_rows(stream)))
+            .groupBy(event_identity().alias("identity"))
+            .agg(F.min(F.struct(*ARRIVAL_ORDER, *others)).alias("first"))
+            .select("identity", "first.*")
+        )
 
     def read(self) -> DataFrame:
-        return self.silver.read()
+        return super().read().drop("identity")
 
 
 class QualityMonitor(LiveAggregate):
     """Per UTC hour of arrival, how many records carry each quality flag. Copies count too."""
 
     key = ("hour_start",)
+    buckets = 1
     schema = ddl(
         {"hour_start": "timestamp"}
         | dict.fromkeys(["record_count", "flagged_records", *FLAG_RULES], "bigint")

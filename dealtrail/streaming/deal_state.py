@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from dealtrail.functions.numbers import money_total, row_count, to_cents
 from dealtrail.functions.stages import is_creation, moves_into, win_probability
-from dealtrail.operators.changes import DELETED
-from dealtrail.operators.dedup import first_per_key
 from dealtrail.plans.events import last_event, placeable
 from dealtrail.plans.history import DEAL_STATE, deal_states
 from dealtrail.schemas import EVENT_ORDER
-from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.paths import SharedPath
-from dealtrail.streaming.live_table import LiveAggregate, LiveTable
+from dealtrail.sources.plain_table import PlainTable
+from dealtrail.streaming.deal_history import DealHistoryJob
+from dealtrail.streaming.live_table import LiveAggregate
 from dealtrail.vocabulary import LOST, WON
 
 _STATE_CHANGE = ("deal_id", *EVENT_ORDER, "new_stage", "deal_value", "deal_vertical")
@@ -22,7 +21,6 @@ class LatestDealState(LiveAggregate):
     """Each deal's state after its last event. A late event never overwrites a newer one."""
 
     reads = (*_STATE_CHANGE, "deal_owner", "deal_name")
-    state_partitions = None
     key = ("deal_id",)
     schema = """
         deal_id string, deal_owner string, deal_name string, deal_value decimal(10,2),
@@ -48,6 +46,7 @@ class SlidingWins(LiveAggregate):
 
     reads = ("event_timestamp", "event_type", "new_stage", "deal_value", "deal_vertical")
     key = ("period_start", "deal_vertical")
+    buckets = 1
     schema = """
         period_start timestamp, period_end timestamp, deal_vertical string, creations bigint,
         wins bigint, losses bigint, won_value decimal(38,2)
@@ -67,58 +66,33 @@ class SlidingWins(LiveAggregate):
         return periods.selectExpr("window.start AS period_start", "window.end AS period_end", "*")
 
 
-class LiveForecast(LiveTable):
+class LiveForecast(DealHistoryJob):
     """The weighted forecast per vertical and stage, published after each batch.
 
-    The forecast is never added up anew. A deal that moves is stored together with the state that
-    it leaves, and the published figures are adjusted by the difference.
+    The forecast is never added up anew. Each touched deal is taken out of the published figures in
+    the state that it had before the batch, and put in as it is now.
     """
 
     reads = _STATE_CHANGE
 
-    _GROUP = ("deal_vertical", "deal_stage")
-    _STATE = "struct<deal_vertical: string, deal_stage: string, deal_value: decimal(10,2)>"
-    _PLACE = "struct<event_timestamp: timestamp, _kafka_partition: int, _kafka_offset: bigint>"
-
     def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self.deals = KeyedTable(
-            folder / "deals",
-            f"deal_id string, place {self._PLACE}, state {self._STATE}, state_left {self._STATE}",
-            ["deal_id"],
-        )
-        self.forecast = KeyedTable(
+        self.forecast = PlainTable(
             folder / "table",
             """deal_vertical string, deal_stage string, deal_count bigint,
                total_value decimal(38,2), weighted_value decimal(38,2)""",
-            self._GROUP,
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return placeable(stream).select(
-            "deal_id",
-            F.struct(*EVENT_ORDER).alias("place"),
-            F.expr("struct(deal_vertical, new_stage AS deal_stage, deal_value) AS state"),
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        moved = self.deals.upsert_once(self._moves(batch), label)
-        self.forecast.upsert_once(self._adjusted(moved), label)
-
-    def read(self) -> DataFrame:
-        return self.forecast.read()
+    def relevant(self, stream: DataFrame) -> DataFrame:
+        return placeable(stream).withColumnRenamed("new_stage", "deal_stage")
 
-    def _moves(self, batch: DataFrame) -> DataFrame:
-        """The deals whose last event is in this batch."""
-        newest = first_per_key(batch, ["deal_id"], [F.desc("place")])
-        stored = self.deals.lookup(batch).selectExpr(
-            "deal_id", "place AS since", "state AS state_left"
+    def apply(self, history: DataFrame, batch_id: int) -> None:
+        state = ("deal_vertical", "deal_stage", "deal_value")
+        deals = history.groupBy("deal_id").agg(
+            last_event(*state).alias("now"),
+            last_event(*state, where=~F.col("is_new")).alias("before"),
         )
-        return newest.join(stored, "deal_id", "left").where("since IS NULL OR place > since")
-
-    def _adjusted(self, moved: DataFrame) -> DataFrame:
-        entries = moved.selectExpr("stack(2, state, 1, state_left, -1) AS (state, sign)")
+        entries = deals.selectExpr("stack(2, now, 1, before, -1) AS (state, sign)")
         adjustments = entries.where(F.col("state.deal_stage") != LOST).selectExpr(
             "state.deal_vertical",
             "state.deal_stage",
@@ -126,13 +100,16 @@ class LiveForecast(LiveTable):
             "sign * state.deal_value AS total_value",
         )
         total_value = money_total("total_value")
-        return (
-            adjustments.unionByName(self.forecast.read().drop("weighted_value"))
-            .groupBy(*self._GROUP)
+        adjusted = (
+            adjustments.unionByName(self.read().drop("weighted_value"))
+            .groupBy("deal_vertical", "deal_stage")
             .agg(
                 F.sum("deal_count").alias("deal_count"),
                 total_value.alias("total_value"),
                 to_cents(total_value * win_probability("deal_stage")).alias("weighted_value"),
             )
-            .withColumn(DELETED, F.col("deal_count") == 0)
         )
+        self.forecast.replace_once(adjusted.where("deal_count > 0"), f"batch-{batch_id}")
+
+    def read(self) -> DataFrame:
+        return self.forecast.read()

@@ -1,18 +1,13 @@
 """What all streaming jobs share: a checkpoint, a lease and a stored result in one folder."""
 
-import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.paths import SharedPath
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
-
 
 class LiveTable(ABC):
     """A stored table fed by a stream. Arrival order, batch boundaries and restarts do not show."""
@@ -44,52 +39,46 @@ class LiveTable(ABC):
         writer = (
             self.prepare(stream.select(*self.reads))
             .writeStream.foreachBatch(self.store)
+            .outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
             .trigger(**trigger)
         )
         with exclusive_run(self.folder):
-            query = self._start(writer)
+            query = writer.start()
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.start()
-
-
-class LiveAggregate(LiveTable, ABC):
-    """A streaming aggregation whose changed groups are upserted after each batch.
 
-    Spark holds the running aggregates in its state store, and reduces each group within every
-    task first, so a hot group costs one row per task. A batch never reads the stored table.
-    """
+class UpsertedTable(LiveTable, ABC):
+    """A live table to which each batch adds only its new and changed rows."""
 
     schema: str
     key: tuple[str, ...]
 
-    # Each state partition writes files in every batch, even an empty one, so an aggregate with few
-    # groups should not have a large cluster's number of them. None stands for that number.
-    state_partitions: int | None = 2
+    # A table that stays small should not have a large cluster's number, for which None stands.
+    buckets: int | None = None
 
-    def __init__(self, folder: SharedPath, state_partitions: int | None = None):
+    def __init__(self, folder: SharedPath):
         super().__init__(folder)
-        self.table = KeyedTable(folder / "table", self.schema, self.key)
-        self.state_partitions = state_partitions or self.state_partitions
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch)
+        self.table = KeyedTable(folder / "table", self.schema, self.key, self.buckets)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """A new checkpoint copies its partition count from the session as the query starts."""
-        settings = self.folder.spark.conf
-        with _starting:
-            usual = settings.get(_SHUFFLE_PARTITIONS)
-            settings.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-            try:
-                return writer.outputMode("update").start()
-            finally:
-                settings.set(_SHUFFLE_PARTITIONS, usual)
+    def compact(self) -> None:
+        """Between runs, fold the batches' changes into the table, for cheaper reading."""
+        with exclusive_run(self.folder):
+            self.table.compact()
+
+
+class LiveAggregate(UpsertedTable, ABC):
+    """A streaming aggregation whose changed groups are upserted after each batch.
+
+    Spark holds the running aggregates in its state store, and reduces each group within every
+    task first, so a hot group costs one row per task. A batch never reads the stored table.
+    """
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch)

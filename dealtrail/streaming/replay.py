@@ -1,39 +1,41 @@
 """Feeding a stored table to a streaming job, to see what the job makes of past events."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import math
+from collections.abc import Sequence
 
-from dealtrail.functions.numbers import quotient
+from dealtrail.sources.frames import stream_files
+from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.scratch import Scratch
 from dealtrail.streaming.live_table import LiveTable
 
-# A period comes from only some of the writing tasks. Small row groups let all tasks read it.
-_ROW_GROUP_BYTES = 4 << 20
+_FILE_BYTES = 16 << 20
 
 
-def replay(rows: DataFrame, arrival: str, job: LiveTable, periods: int = 3) -> None:
-    """Deliver all rows in equal periods of their `arrival` time, which must never be null.
+def replay(
+    table: SharedPath, schema: str, arrival: Sequence[str], job: LiveTable, batches: int = 3
+) -> None:
+    """Deliver all rows of a Parquet table in about this many batches of equal size.
 
-    The job stops after each period and resumes from its checkpoint for the next, as it does when
-    it is started on a schedule.
+    A table of enough files is streamed where it lies. One of fewer is first cut up in the order of
+    `arrival`, which must tell all rows apart. The job then stops after each batch and resumes from
+    its checkpoint for the next, as it does when it is started on a schedule.
     """
-    spark = rows.sparkSession
-    micros = F.unix_micros(arrival)
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
+    rows = table.spark.read.schema(schema).parquet(table.uri)
+    batch_bytes = max(1, math.ceil(table.size() / batches))
+    if len(rows.inputFiles()) >= batches:
+        job.run(stream_files(table, schema, maxBytesPerTrigger=str(batch_bytes)))
         return
-    period = quotient(micros - first, (last - first) // periods + 1)
-    needed = rows.select(*job.reads, period.alias("period"))
 
-    with Scratch(spark) as scratch:
+    with Scratch(table.spark) as scratch:
         waiting, delivered = scratch.folder / "waiting", scratch.folder / "delivered"
-        writer = needed.write.partitionBy("period").option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.parquet(waiting.uri)
+        pieces = batches * math.ceil(batch_bytes / _FILE_BYTES)
+        needed = rows.repartitionByRange(pieces, *arrival).select(*job.reads)
+        needed.write.parquet(waiting.uri)
         delivered.make_folder()
-        reader = spark.readStream.schema(needed.drop("period").schema)
-        stream = reader.parquet((delivered / "*").uri)
-        for number in range(periods):
-            files = waiting / f"period={number}"
-            if files.exists():
-                files.move_to(delivered / str(number))
-                job.run(stream)
+        stream = table.spark.readStream.schema(needed.schema).parquet(delivered.uri)
+        files = sorted(waiting.glob("part-*"), key=str)
+        per_batch = math.ceil(len(files) / batches)
+        for start in range(0, len(files), per_batch):
+            for file in files[start : start + per_batch]:
+                file.move_to(delivered / file.name)
+            job.run(stream)

@@ -3,23 +3,22 @@
 from abc import ABC, abstractmethod
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.functions.clock import MICROS_PER_HOUR, elapsed_micros, whole_hours
 from dealtrail.functions.stages import is_boundary
 from dealtrail.operators.changes import DELETED
-from dealtrail.operators.dedup import first_per_key
-from dealtrail.operators.skew import salted_join
 from dealtrail.operators.timeline import Timeline, following, next_known, previous
 from dealtrail.plans.events import deal_timeline, placeable
 from dealtrail.plans.history import stage_moves
 from dealtrail.schemas import EVENT_ORDER, TOPIC_POSITION
-from dealtrail.sources.keyed_table import KeyedTable
+from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.paths import SharedPath
-from dealtrail.sources.scratch import Scratch
-from dealtrail.streaming.live_table import LiveTable
+from dealtrail.sources.plain_table import PlainTable
+from dealtrail.streaming.deal_history import DealHistoryJob
+from dealtrail.streaming.live_table import UpsertedTable
 from dealtrail.vocabulary import OPEN_STAGES, QUOTED, STAGE_CHANGED, WON
 
 # A win answers a quote for 14 days.
@@ -28,55 +27,21 @@ QUOTE_VALID_HOURS = 336
 # An open deal is idle after more than a week without any event.
 IDLE_HOURS = 168
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
 _EVENT_KEY = "_kafka_partition int, _kafka_offset bigint, deal_id string"
 
 
-class EventSequenceTable(LiveTable, ABC):
-    """A table of rows per event, revised whenever a new event lands next to that event.
+class EventSequenceTable(DealHistoryJob, UpsertedTable, ABC):
+    """A table of rows per event, revised whenever a new event lands next to that event."""
 
-    The events seen so far are kept in an append-only log rather than in per-deal stream state,
-    where all events of a hot deal would be one value in one task. Each batch looks up the recent
-    history of the deals that it touches, and writes only the rows that it adds or affects.
-    """
-
-    schema: str
-
-    # How far before a new event it can affect others, beyond its direct predecessor.
-    reach_hours = 0
-
-    def __init__(self, folder: SharedPath):
-        super().__init__(folder)
-        self.table = KeyedTable(folder / "table", self.schema, TOPIC_POSITION)
+    key = TOPIC_POSITION
 
     @abstractmethod
     def revise(self, history: DataFrame) -> DataFrame:
         """The changes to store, given unbroken stretches of events of which some are `is_new`."""
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        log = KeyedTable(self.folder / "events", numbered.schema)
-        is_first = log.is_new()
-        history = arrived = log.upsert_once(numbered, f"batch-{batch_id}")
-        with Scratch(batch.sparkSession) as scratch:
-            if not is_first:
-                history = scratch.materialize(self._recent_history(log.read(), arrived))
-            is_new = F.col("batch_id") == batch_id
-            self.table.upsert(self.revise(history.withColumn("is_new", is_new)))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _recent_history(self, log: DataFrame, arrived: DataFrame) -> DataFrame:
-        """Each touched deal's events from its earliest affected one on, and the one before that."""
-        earliest = F.unix_micros(F.min("event_timestamp")) - self.reach_hours * MICROS_PER_HOUR
-        touched = arrived.groupBy("deal_id").agg(earliest.alias("since"))
-        is_recent = F.unix_micros("event_timestamp") >= F.col("since")
-        own_group = F.when(is_recent, F.struct(*TOPIC_POSITION))
-        return first_per_key(
-            salted_join(log, touched, ["deal_id"], "inner"),
-            key=["deal_id", own_group],
-            order=[F.desc(column) for column in EVENT_ORDER],
-        ).drop("since")
+    def apply(self, history: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self.revise(history))
 
 
 class LiveTransitions(EventSequenceTable):
@@ -88,7 +53,7 @@ class LiveTransitions(EventSequenceTable):
         hours_in_stage bigint
     """
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def relevant(self, stream: DataFrame) -> DataFrame:
         return placeable(stream).where(is_boundary())
 
     def revise(self, history: DataFrame) -> DataFrame:
@@ -109,7 +74,7 @@ class QuoteToWin(EventSequenceTable):
         won_value decimal(10,2), hours_to_win bigint
     """
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def relevant(self, stream: DataFrame) -> DataFrame:
         stage = F.col("new_stage")
         return (
             placeable(stream)
@@ -149,36 +114,39 @@ class IdleAlerts(EventSequenceTable):
     """
 
     reads = ("deal_id", *EVENT_ORDER, "_kafka_timestamp", "new_stage", "deal_owner")
+    # With the time in the key, as a number that Parquet keeps statistics on, a search for the
+    # silences of one period skips the files of all others.
+    key = ("since_micros", *TOPIC_POSITION)
     schema = f"""
         {_EVENT_KEY}, idle_since timestamp, deal_stage string, deal_owner string,
-        resumed_at timestamp, is_raised boolean
+        resumed_at timestamp, is_raised boolean, since_micros bigint
     """
 
     def __init__(self, folder: SharedPath, until: datetime | None = None):
         super().__init__(folder)
         self.until = until
+        self._clock = PlainTable(folder / "clock", "now timestamp")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def relevant(self, stream: DataFrame) -> DataFrame:
         return placeable(stream, before=self.until)
 
     def revise(self, history: DataFrame) -> DataFrame:
         linked = deal_timeline(history).measure(
             resumed_at=following("event_timestamp"), precedes_new=following("is_new")
         )
-        is_long = _is_long_silence("event_timestamp", F.col("resumed_at"))
+        silence = elapsed_micros("event_timestamp", F.coalesce("resumed_at", F.lit(self._now())))
         return (
             linked.rows.where(F.col("new_stage").isin(*OPEN_STAGES))
-            .withColumn("is_raised", is_long.eqNullSafe(True))
-            .withColumn(DELETED, is_long.eqNullSafe(False))
+            .withColumn("is_raised", silence > IDLE_HOURS * MICROS_PER_HOUR)
+            .withColumn(DELETED, F.isnotnull("resumed_at") & ~F.col("is_raised"))
             .where(F.when(F.col("is_new"), ~F.col(DELETED)).otherwise(F.col("precedes_new")))
+            .withColumn("since_micros", F.unix_micros("event_timestamp"))
             .withColumnsRenamed({"event_timestamp": "idle_since", "new_stage": "deal_stage"})
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        super().store(batch, batch_id)
-        last_arrival = batch.agg(F.max(F.unix_micros("_kafka_timestamp"))).first()[0]
-        if last_arrival is not None:
-            self._raise_due(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last_arrival))
+    def apply(self, history: DataFrame, batch_id: int) -> None:
+        super().apply(history, batch_id)
+        self._raise_due(_latest(history, "_kafka_timestamp"))
 
     def advance(self, clock: datetime) -> int:
         """Between runs, raise the alerts that are due by `clock`, and return their number."""
@@ -192,14 +160,26 @@ class IdleAlerts(EventSequenceTable):
             .read()
             .where("is_raised")
             .withColumn("idle_hours", whole_hours("idle_since", F.coalesce("resumed_at", now)))
-            .drop(*TOPIC_POSITION, "is_raised")
+            .drop(*self.key, "is_raised")
         )
 
-    def _raise_due(self, clock: datetime) -> int:
-        is_due = _is_long_silence("idle_since", F.lit(min(clock, self.until or clock)))
-        watched = self.table.read().where(is_due & ~F.col("is_raised"))
-        return self.table.upsert(watched.withColumn("is_raised", F.lit(True)))
+    def _now(self) -> datetime:
+        return _latest(self._clock.read(), "now")
 
-
-def _is_long_silence(start: str, end: Column) -> Column:
-    return elapsed_micros(start, end) > IDLE_HOURS * MICROS_PER_HOUR
+    def _raise_due(self, clock: datetime) -> int:
+        """Silences that were long by the earlier clock are alerts already, and are not read."""
+        before, now = self._now(), min(clock, self.until or clock)
+        if now <= before:
+            return 0
+        idle = timedelta(hours=IDLE_HOURS)
+        start, end = (F.unix_micros(F.lit(instant - idle)) for instant in (before, now))
+        is_due = F.col("since_micros").between(start, end - 1)
+        due = self.table.read(narrow=lambda rows: rows.where(is_due))
+        raised = self.table.upsert(due.where("NOT is_raised").withColumn("is_raised", F.lit(True)))
+        self._clock.replace(constant_rows(self.folder.spark, [(now,)], self._clock.schema))
+        return raised
+
+
+def _latest(rows: DataFrame, column: str) -> datetime:
+    """The latest instant in a column, or the start of 1970 if there is none."""
+    return _EPOCH + timedelta(microseconds=rows.agg(F.max(F.unix_micros(column))).first()[0] or 0)

@@ -12,6 +12,7 @@ from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import ConcurrentRunError, exclusive_run
 from dealtrail.sources.paths import SharedPath
+from dealtrail.sources.plain_table import PlainTable
 from dealtrail.sources.scratch import CHECKPOINT_DIR_SETTING, Scratch, materialize, scratch_folder
 from dealtrail.sources.warehouse import MissingTableError, Warehouse
 from tests.builders import rows_of
@@ -88,14 +89,18 @@ def test_an_append_cannot_pose_as_the_whole_table(warehouse, pairs):
 
 
 def test_upserts_and_deletions_survive_compaction(folder, pairs):
-    table = KeyedTable(folder, PAIRS, ["k"], max_loads=3)
+    table = KeyedTable(folder, PAIRS, ["k"], buckets=3)
     expected = {}
     steps = [{"a": 1, None: 2}, {"a": 3, "b": 4}, {None: 5, "b": 0}, {"b": 6, "a": 0}, {"c": 7}]
     for step in steps:
         table.upsert(pairs(*step.items()).withColumn("_deleted", F.col("v") == 0))
         expected = {key: value for key, value in (expected | step).items() if value}
         assert dict(rows_of(table.read())) == expected
-        assert len(table.loads.live()) <= 3
+        if len(table.loads.live()) == 3:
+            table.compact()
+            assert len(table.loads.live()) == 1
+    table = KeyedTable(folder, PAIRS, ["k"], buckets=5)
+    table.upsert(pairs(("c", 7)))
     assert rows_of(table.lookup(pairs((None, 0), ("a", 0), ("c", 0)))) == [(None, 5), ("c", 7)]
 
 
@@ -103,21 +108,39 @@ def test_narrowing_does_not_bring_back_a_superseded_row(folder, pairs):
     table = KeyedTable(folder, PAIRS, ["k"])
     table.upsert(pairs(("a", 1), ("b", 1)))
     table.upsert(pairs(("a", 2)))
-    assert rows_of(table.read(narrow=lambda rows: rows.where("v = 1"))) == [("b", 1)]
+    assert rows_of(table.read().where("v = 1")) == [("b", 1)]
+    assert rows_of(table.read(narrow=lambda rows: rows.where("k = 'a'"))) == [("a", 2)]
 
 
-def test_an_empty_failed_or_repeated_upsert_changes_nothing(folder, pairs):
+def test_an_empty_or_failed_upsert_changes_nothing(folder, pairs):
     table = KeyedTable(folder, PAIRS, ["k"])
-    table.upsert_once(pairs(("a", 1)), "batch-0")
+    table.upsert(pairs(("a", 1)))
     loads = [load.folder.uri for load in table.loads.live()]
 
     assert table.upsert(pairs()) == 0
-    assert rows_of(table.upsert_once(pairs(("a", 9)), "batch-0")) == [("a", 1)]
     with pytest.raises(PySparkException, match="planned"):
         table.upsert(failing_midway(materialize(pairs(("a", 2), ("b", -1)))))
     assert [load.folder.uri for load in table.loads.live()] == loads
 
 
+def test_a_plain_table_is_replaced_once_per_occasion(folder, pairs):
+    table = PlainTable(folder, PAIRS)
+    table.append(pairs(("a", 1)))
+    for value in (2, 9):
+        table.replace_once(pairs(("b", value)), "batch-0")
+    table.append(pairs(("c", 3)))
+    assert rows_of(table.read()) == [("b", 2), ("c", 3)]
+
+
+def test_replacing_and_appending_may_alternate(warehouse, pairs):
+    for value in (1, 2):
+        warehouse.replace("silver.t", pairs(("a", value)))
+        assert rows_of(warehouse.read("silver.t")) == [("a", value)]
+        warehouse.append("silver.t", pairs(("b", value)), f"more-{value}")
+        for reader in (warehouse, seen_from_a_new_catalog(warehouse)):
+            assert rows_of(reader.read("silver.t")) == [("a", value), ("b", value)]
+
+
 def test_only_superseded_and_abandoned_folders_expire(warehouse, pairs):
     warehouse.append("bronze.t", pairs(("a", 1)), "first")
     warehouse.append("bronze.t", pairs(("b", 2)), "second")
@@ -166,5 +189,6 @@ def test_scratch_space_removes_its_own_folder_and_will_not_adopt_another(spark,
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch_folder(SimpleNamespace(conf=settings, sparkContext=context))

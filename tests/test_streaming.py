@@ -2,26 +2,39 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, partialmethod
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.conf import RuntimeConfig
 
 from dealtrail.jobs.retention import expired_paths
 from dealtrail.queries import CUTOFF
 from dealtrail.queries.definitions import plain_sql
+from dealtrail.schemas import ARRIVAL_ORDER, STAGED_EVENT
+from dealtrail.session import own_session
 from dealtrail.sources import inputs
-from dealtrail.sources.keyed_table import KeyedTable
+from dealtrail.sources.frames import read_folders, stream_files
 from dealtrail.sources.lease import ConcurrentRunError
 from dealtrail.sources.scratch import scratch_folder
+from dealtrail.streaming import deal_history
 from dealtrail.streaming.cleaning import LiveSilver, QualityMonitor
 from dealtrail.streaming.deal_state import LatestDealState, LiveForecast, SlidingWins
 from dealtrail.streaming.live_table import LiveTable
 from dealtrail.streaming.replay import replay
 from dealtrail.streaming.sequences import IdleAlerts, LiveTransitions, QuoteToWin
-from tests.builders import at, event, payload, records, rows_of, staged
+from tests.builders import (
+    at,
+    event,
+    in_arrival_order,
+    payload,
+    records,
+    rows_of,
+    staged,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -149,11 +162,43 @@ def test_alerts_are_raised_by_time_alone_then_closed_or_withdrawn(folder):
     assert rows_of(feed.job.read(), "idle_hours") == [(999,)]
 
 
-def test_a_small_aggregate_keeps_few_state_partitions_and_the_session_its_own(spark, folder):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    Feed(SlidingWins(folder)).deliver(event("a", 1, "Enquiry"))
-    assert len(folder.glob("checkpoint/state/0/[0-9]*")) == 2
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+def test_a_stream_leaves_the_settings_of_its_session_alone(folder):
+    with mock.patch.object(RuntimeConfig, "set", side_effect=AssertionError):
+        Feed(SlidingWins(folder)).deliver(event("a", 1, "Enquiry"))
+
+
+def test_forty_batches_never_rewrite_the_event_log(spark):
+    quick = own_session(spark, {"spark.sql.shuffle.partitions": "1"})
+    job, inbox = LiveForecast(scratch_folder(quick)), scratch_folder(quick)
+    events = staged(spark, *(event("a", 20 * n, "=Enquiry", deal_value=n) for n in range(40)))
+    events.coalesce(1).write.option("maxRecordsPerFile", 1).mode("append").parquet(inbox.uri)
+    job.run(stream_files(inbox, STAGED_EVENT, maxFilesPerTrigger="1"))
+    assert len(job.log.glob("day=*/part-*")) == 40
+    assert rows_of(spark.read.parquet(job.log.uri), "batch_id") == [(n,) for n in range(40)]
+    assert rows_of(job.read(), "deal_count", "total_value") == [(1, 39)]
+
+
+def test_a_batch_reads_only_the_days_around_its_own_events(folder):
+    def days_read(*events):
+        with mock.patch.object(deal_history, "read_folders", wraps=read_folders) as read:
+            feed.deliver(*events)
+        return sum(len(call.args[1]) for call in read.mock_calls)
+
+    feed = Feed(LiveTransitions(folder))
+    assert days_read(*(event("a", 24 * day, "Enquiry>Quoted") for day in range(50))) == 0
+    assert days_read(event("new", 24 * 50, "Enquiry")) == 0
+    assert days_read(event("a", 24 * 60, "Quoted>Won")) == 2
+    assert days_read(event("a", 24 * 47.5, "Quoted>Enquiry")) == 5
+
+
+@pytest.mark.parametrize("arrival_hours", [30 * [0], [*range(29), 900_000]])
+def test_equal_or_stray_arrival_times_give_even_batches(spark, folder, tmp_path, arrival_hours):
+    rows = (event("a", n, "Enquiry", _kafka_timestamp=at(h)) for n, h in enumerate(arrival_hours))
+    data_dir = write_tables(tmp_path, staged_deal_events=in_arrival_order(rows))
+    job = LiveTransitions(folder)
+    replay(inputs.path_of(spark, data_dir, "staged_deal_events"), STAGED_EVENT, ARRIVAL_ORDER, job)
+    sizes = spark.read.parquet(job.log.uri).groupBy("batch_id").count()
+    assert rows_of(sizes) == [(0, 10), (1, 10), (2, 10)]
 
 
 def test_a_continuous_run_takes_in_batches_and_keeps_other_runs_out(spark, folder):
@@ -186,10 +231,13 @@ def test_a_continuous_run_takes_in_batches_and_keeps_other_runs_out(spark, folde
 def test_other_batch_boundaries_and_compaction_change_nothing(
     spark, awkward_dir, folder, make_job, definition
 ):
-    compacts_early = partialmethod(KeyedTable.__init__, max_loads=2)
-    with mock.patch.object(KeyedTable, "__init__", compacts_early):
-        job = make_job(folder)
-        replay(inputs.staged_events(spark, awkward_dir), "_kafka_timestamp", job, periods=5)
+    """The files are streamed where they lie, and hold the events in no order."""
+    job, shuffled = make_job(folder), scratch_folder(spark) / "events"
+    inputs.staged_events(spark, awkward_dir).repartition(6).write.parquet(shuffled.uri)
+    replay(shuffled, STAGED_EVENT, ARRIVAL_ORDER, job, batches=5)
+    assert len(folder.glob("checkpoint/commits/[0-9]*")) >= 5
+    if isinstance(job, IdleAlerts):
+        job.compact()
     assert_same_rows(job.read(), run_sql(plain_sql(definition), awkward_dir))
 
     expired = {path.name for path in expired_paths(folder)}
