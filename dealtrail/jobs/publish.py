@@ -6,33 +6,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from dealtrail.plans.wire import SEND_ORDER, encode_events
-from dealtrail.sources.topics import Topic
+from dealtrail.sources.topics import SendError, Topic
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class DeliveryReport:
+    """`delivered` records are confirmed. All others `failed`: refused, timed out or never tried."""
+
     delivered: int
     failed: int
 
 
 class DeliveryError(RuntimeError):
-    """The topic did not take every record."""
+    """The topic did not take every record. `undelivered` is the outbox for the next attempt."""
 
-    def __init__(self, report: DeliveryReport):
+    def __init__(self, report: DeliveryReport, undelivered: DataFrame):
         super().__init__(f"{report.failed} records were not delivered ({report.delivered} were)")
         self.report = report
+        self.undelivered = undelivered
 
 
 def publish(outbox: DataFrame, topic: Topic) -> DeliveryReport:
     """Send every queued event, each deal's in event order, or raise `DeliveryError`.
 
-    Sending an outbox again is safe, because cleaning keeps only the first copy of an event id.
+    What a failed run confirmed is the beginning of each deal's events, so publishing the rest
+    keeps their order. An unconfirmed record may have arrived after all. Sending it again is safe,
+    because cleaning keeps only the first copy of an event id.
     """
-    delivered = topic.send(encode_events(outbox), SEND_ORDER)
+    try:
+        report = _report(outbox, topic.send(encode_events(outbox), SEND_ORDER))
+    except SendError as error:
+        undelivered = outbox.join(error.unconfirmed.select("outbox_id"), "outbox_id", "left_semi")
+        raise DeliveryError(_report(outbox, error.confirmed), undelivered) from error
+    if report.failed:
+        raise DeliveryError(report, outbox)
+    return report
+
+
+def _report(outbox: DataFrame, delivered: int) -> DeliveryReport:
     report = DeliveryReport(delivered, failed=outbox.count() - delivered)
     logger.info("Delivered %d records; %d failed", report.delivered, report.failed)
-    if report.failed:
-        raise DeliveryError(report)
     return report

@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from dealtrail.operators.timeline import Timeline, position
 from dealtrail.sources.frames import read_folders, stream_files
 from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.paths import SharedPath
-from dealtrail.sources.scratch import Scratch, scratch_folder
+from dealtrail.sources.scratch import Scratch, materialize, scratch_folder
 
 # Record columns, and what Spark's Kafka connector calls them.
 KAFKA_COLUMNS = {
@@ -36,13 +38,27 @@ KAFKA_COLUMNS = {
 # Kafka's code for a record time that was set on arrival rather than by the sender.
 LOG_APPEND_TIME = 1
 
+_WRITE_ERRORS = (PySparkException, Py4JJavaError)
+
+
+class SendError(RuntimeError):
+    """A write failed. Within each key, the `confirmed` records precede the `unconfirmed` ones."""
+
+    def __init__(self, confirmed: int, unconfirmed: DataFrame):
+        super().__init__(f"A write failed after {confirmed} confirmed records")
+        self.confirmed = confirmed
+        self.unconfirmed = unconfirmed
+
 
 class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All records as a stream, from the earliest one."""
 
     def send(self, records: DataFrame, order: Sequence[str]) -> int:
-        """Append `record_key` and `record_value`, each key's in `order`; count those delivered."""
+        """Append `record_key` and `record_value`, each key's in `order`, which has no ties.
+
+        Returns the number of records delivered, or raises `SendError`.
+        """
 
 
 @dataclass(frozen=True)
@@ -66,17 +82,25 @@ class KafkaTopic:
         """
         cuts = find_cuts(records, ["record_key"], order)
         if cuts is None:
-            return self._send_together(records, order)
+            try:
+                return self._send_together(records, order)
+            except _WRITE_ERRORS as error:
+                raise SendError(0, records) from error
         with Scratch(self.spark) as scratch:
-            waves = scratch.folder / "waves"
             wave = F.when(cuts.is_hot, F.col("wave")).otherwise(0)
             numbered = cuts.number_slices(records, "wave").withColumn("wave", wave)
-            numbered.write.partitionBy("wave").parquet(waves.uri)
-            return sum(
-                self._send_together(read_folders(self.spark, [folder], records.schema), order)
-                for number in range(len(cuts.points) + 1)
-                for folder in waves.glob(f"wave={number}")
-            )
+            numbered.write.partitionBy("wave").parquet((scratch.folder / "waves").uri)
+            waves = scratch.folder.glob("waves/wave=*")
+            waves.sort(key=lambda folder: int(folder.name.removeprefix("wave=")))
+            confirmed = 0
+            for number, folder in enumerate(waves):
+                try:
+                    some = read_folders(self.spark, [folder], records.schema)
+                    confirmed += self._send_together(some, order)
+                except _WRITE_ERRORS as error:
+                    rest = read_folders(self.spark, waves[number:], records.schema)
+                    raise SendError(confirmed, materialize(rest)) from error
+            return confirmed
 
     def _send_together(self, records: DataFrame, order: Sequence[str]) -> int:
         options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.options}
@@ -120,22 +144,48 @@ class FileTopic:
         return stream_files(path, schemas.TOPIC_RECORD, self.file_format, **self.options)
 
     def send(self, records: DataFrame, order: Sequence[str]) -> int:
+        """If the write fails, all records before the first that cannot be written are delivered."""
+        with exclusive_run(SharedPath(self.spark, self.path)):
+            offsets_before = self._last_offset()
+            try:
+                self._append(records, order, offsets_before)
+            except _WRITE_ERRORS as error:
+                raise self._send_longest_start(records, order) from error
+            return self.records().where(F.col("record_offset") > offsets_before).count()
+
+    def _send_longest_start(self, records: DataFrame, order: Sequence[str]) -> SendError:
+        """A write stores all of its records or none, so halving finds the first bad one."""
+        queue = materialize(Timeline.of(records, [], order).measure(turn=position()).rows)
+        confirmed, doubtful = 0, queue.count()
+        # One record goes first, so that a destination which takes nothing is given up at once.
+        through = 1
+        while confirmed < through < doubtful:
+            some = queue.where(F.col("turn").between(confirmed + 1, through))
+            try:
+                self._append(some, order, self._last_offset())
+                confirmed = through
+            except _WRITE_ERRORS:
+                doubtful = through
+            through = (confirmed + doubtful) // 2
+        return SendError(confirmed, queue.where(F.col("turn") > confirmed).drop("turn"))
+
+    def _append(self, records: DataFrame, order: Sequence[str], last_offset: Column) -> None:
         """Order lives in the offsets, so even one key's records are written by many tasks."""
         partition = F.pmod(F.hash("record_key"), F.lit(self.partitions))
         assigned = records.withColumn("record_partition", partition)
         numbered = Timeline.of(assigned, ["record_partition"], order).measure(number=position())
-        with exclusive_run(SharedPath(self.spark, self.path)):
-            last_offset = self._last_offset()
-            numbered.rows.select(
-                "record_key",
-                "record_value",
-                F.lit(self.name).alias("topic"),
-                "record_partition",
-                (last_offset + F.col("number")).alias("record_offset"),
-                F.current_timestamp().alias("record_timestamp"),
-                F.lit(LOG_APPEND_TIME).alias("timestamp_type"),
-            ).write.save(self.path, self.file_format, mode="append", **self.options)
-            return self.records().where(F.col("record_offset") > last_offset).count()
+        envelope = {
+            "topic": F.lit(self.name),
+            "record_offset": last_offset + F.col("number"),
+            "record_timestamp": F.current_timestamp(),
+            "timestamp_type": F.lit(LOG_APPEND_TIME),
+        }
+        self.write(numbered.rows.withColumns(envelope))
+
+    def write(self, records: DataFrame) -> None:
+        """Store records that already have their partitions and offsets."""
+        writer = records.select(*KAFKA_COLUMNS).write
+        writer.save(self.path, self.file_format, mode="append", **self.options)
 
     def _last_offset(self) -> Column:
         """The highest offset now stored in a row's `record_partition`, or -1."""

@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
@@ -69,6 +70,15 @@ def test_publishing_fails_if_a_record_is_not_delivered(spark, folder):
     assert failure.value.report == DeliveryReport(delivered=1, failed=1)
 
 
+def test_a_destination_that_takes_nothing_is_given_up_after_two_writes(spark, folder):
+    queued = outbox(spark, *(("a", hours, str(hours)) for hours in range(50)))
+    with mock.patch.object(FileTopic, "write", side_effect=PySparkException("down")) as write:
+        with pytest.raises(DeliveryError) as failure:
+            publish(queued, FileTopic(spark, folder.uri))
+    assert (failure.value.report, write.call_count) == (DeliveryReport(0, 50), 2)
+    assert failure.value.undelivered.count() == 50
+
+
 def test_source_options_reach_the_stream_and_the_summary_shows_five_rows(spark, folder, warehouse):
     records(spark, *"abcdefg").repartition(3).write.mode("append").parquet(folder.uri)
     topic = FileTopic(spark, folder.uri, options={"maxFilesPerTrigger": "1"})
@@ -127,3 +137,18 @@ class TestKafkaWithoutABroker:
         sent = [row.value for target in targets for row in spark.read.parquet(target).collect()]
         assert [int(json.loads(value)["event_id"]) for value in sent] == list(range(events))
         assert len(targets) == writes
+
+    @pytest.mark.usefixtures("tiny_slices")
+    def test_a_write_that_throws_after_one_slice_reports_both_counts(self, spark, folder):
+        real_format = DataFrameWriter.format
+
+        def to_a_folder_that_takes_one_write(writer, _):
+            return real_format(writer, "parquet").option("path", (folder / "sent").uri)
+
+        queued = outbox(spark, *(("a", hours, str(hours)) for hours in range(8)))
+        with mock.patch.object(DataFrameWriter, "format", to_a_folder_that_takes_one_write):
+            with pytest.raises(DeliveryError) as failure:
+                publish(queued, KafkaTopic(spark, "deals", self.options))
+        sent = spark.read.parquet((folder / "sent").uri).count()
+        assert 0 < sent < 8 and failure.value.report == DeliveryReport(sent, 8 - sent)
+        assert rows_of(failure.value.undelivered, "outbox_id") == [(n,) for n in range(sent, 8)]
