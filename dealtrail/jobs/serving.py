@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from dealtrail.jobs.concurrency import side_by_side
 from dealtrail.plans import dashboard
-from dealtrail.sources.frames import read_folders
-from dealtrail.sources.loads import FULL, LoadFolder
 from dealtrail.sources.paths import SharedPath
+from dealtrail.sources.scratch import Scratch
 from dealtrail.sources.warehouse import MissingTableError, Warehouse
 from dealtrail.tables import FORECAST, FUNNEL, MARTS, REPS, VELOCITY, gold
 from dealtrail.vocabulary import FUNNEL_STAGES
@@ -45,7 +44,16 @@ MART_COLUMNS = {
     FORECAST: ("deal_stage", "deal_count", "total_value", "win_probability", "weighted_value"),
 }
 
-_STAGES_NAMED_IN_ERRORS = 100
+# The file names under which a dashboard expects the exported marts.
+EXPORT_FILES = {
+    FUNNEL: "gold_conversion_funnel.parquet",
+    VELOCITY: "gold_pipeline_velocity.parquet",
+    REPS: "gold_rep_performance.parquet",
+    FORECAST: "gold_revenue_forecast.parquet",
+}
+
+# Unknown stages are spelled out in an error's message too, if their names take no more than this.
+_MESSAGE_BYTES = 1 << 16
 
 
 class MartSource(Protocol):
@@ -63,28 +71,28 @@ class LiveMarts:
 
 @dataclass(frozen=True)
 class ExportedMarts:
-    """A folder with a plain Parquet dataset per mart, which needs neither Spark nor a catalog.
-
-    The last entry of `<mart>/_committed` names the folder beside it that holds the mart's dataset,
-    so a dashboard never sees half an export.
-    """
+    """A folder with one Parquet file per mart, under a fixed name that any reader can open."""
 
     folder: SharedPath
 
     def dataset(self, mart: str) -> SharedPath:
-        exports = LoadFolder(self.folder / mart).live()
-        if not exports:
-            raise MissingTableError(f"{self.folder} holds no export of {mart}")
-        return exports[-1].folder
+        return self.folder / EXPORT_FILES[mart]
 
     def read(self, mart: str) -> DataFrame:
+        if not self.dataset(mart).exists():
+            raise MissingTableError(f"{self.folder} holds no export of {mart}")
         return self.folder.spark.read.parquet(self.dataset(mart).uri)
 
     def replace(self, mart: str, rows: DataFrame) -> DataFrame:
-        load = LoadFolder(self.folder / mart).begin(FULL)
-        rows.write.parquet(load.folder.uri)
-        load.commit()
-        return read_folders(self.folder.spark, [load.folder], rows.schema)
+        """A mart has one row per stage or owner, so one file holds it.
+
+        It is finished in scratch space first, so a job that fails leaves the last export as it was.
+        """
+        with Scratch(self.folder.spark) as scratch:
+            rows.repartition(1).write.parquet((scratch.folder / mart).uri)
+            (finished,) = scratch.folder.glob(f"{mart}/part-*")
+            self.dataset(mart).write_from(finished)
+        return self.folder.spark.read.schema(rows.schema).parquet(self.dataset(mart).uri)
 
 
 @dataclass(frozen=True)
@@ -94,11 +102,18 @@ class ExportSize:
 
 
 class UnknownStageError(ValueError):
-    """A mart holds stages that the dashboard has no place for, and would silently leave out."""
+    """A mart holds stages that the dashboard has no place for, and would silently leave out.
+
+    `stages` has a row for every one of them, and `count` says how many there are.
+    """
 
-    def __init__(self, mart: str, stages: list[str]):
-        super().__init__(f"{mart} holds unknown stages: {stages}")
-        self.stages = stages
+    def __init__(self, mart: str, stages: DataFrame):
+        self.stages = stages.toDF("stage").distinct()
+        self.count, size = self.stages.agg(F.count("*"), F.sum(F.octet_length("stage"))).first()
+        names = "too many to print; all are in this error's `stages`"
+        if size <= _MESSAGE_BYTES:
+            names = sorted(row.stage for row in self.stages.collect())
+        super().__init__(f"{mart} holds {self.count} unknown stages: {names}")
 
 
 def export_marts(marts: Mapping[str, DataFrame], export: ExportedMarts) -> dict[str, ExportSize]:
@@ -123,9 +138,9 @@ def load_mart(source: MartSource, mart: str) -> DataFrame:
         ordered = dashboard.in_owner_order(rows)
     else:
         stage = MART_COLUMNS[mart][0]
-        unknown = rows.where(is_unknown_stage(mart)).orderBy(stage).take(_STAGES_NAMED_IN_ERRORS)
-        if unknown:
-            raise UnknownStageError(mart, [row[stage] for row in unknown])
+        unknown = rows.where(is_unknown_stage(mart)).select(stage)
+        if not unknown.isEmpty():
+            raise UnknownStageError(mart, unknown)
         ordered = dashboard.in_stage_order(rows, stage)
     return dashboard.decimals_as_doubles(ordered).orderBy("sort_position")
 

@@ -12,6 +12,7 @@ from dealtrail.jobs import serving
 from dealtrail.jobs.publish import publish
 from dealtrail.jobs.refresh import refresh, refresh_from
 from dealtrail.plans import dashboard, quality
+from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.lease import ConcurrentRunError, exclusive_run
 from dealtrail.sources.paths import SharedPath
 from dealtrail.sources.topics import FileTopic
@@ -177,3 +178,47 @@ def test_a_mart_with_an_unknown_stage_or_a_missing_column_is_refused(gold, folde
         serving.load_mart(export, FORECAST)
     with pytest.raises(AnalysisException, match="win_rate"):
         serving.load_mart(export, REPS)
+
+
+def test_any_reader_gets_only_the_newest_export_from_a_fixed_path(spark, gold, tmp_path):
+    export = serving.ExportedMarts(SharedPath(spark, tmp_path))
+    path = tmp_path / "gold_conversion_funnel.parquet"
+    for stages in (["Enquiry", "Quoted", "Won"], ["Invoiced"], []):
+        funnel = gold[FUNNEL].where(gold[FUNNEL].stage.isin(stages))
+        serving.export_marts({**gold, FUNNEL: funnel}, export)
+        assert sorted(pd.read_parquet(path)["stage"]) == stages
+        assert sorted(row.stage for row in spark.read.parquet(str(path)).collect()) == stages
+    assert sorted(file.name for file in tmp_path.glob("[!.]*")) == sorted(
+        serving.EXPORT_FILES.values()
+    )
+
+
+def test_every_unknown_stage_is_named(spark, gold, folder):
+    export, stages = serving.ExportedMarts(folder), [f"Odd {number:03}" for number in range(150)]
+    export.replace(FUNNEL, gold[FUNNEL].limit(1).withColumn("stage", F.explode(F.lit(stages))))
+    with pytest.raises(serving.UnknownStageError) as refusal:
+        serving.load_mart(export, FUNNEL)
+    assert (refusal.value.count, rows_of(refusal.value.stages)) == (150, list(zip(stages)))
+    assert all(stage in str(refusal.value) for stage in stages)
+
+
+def test_doubled_gold_tables_show_all_five_repeated_keys(spark):
+    keys = {
+        DIMENSION: ("deal_surrogate_key", ["k1", "k1", "k2"]),
+        FUNNEL: ("stage", ["Won", "Won", "won"]),
+        VELOCITY: ("stage", ["Quoted", "Quoted", "Quoted"]),
+        REPS: ("deal_owner", ["ana", "ana", None, None]),
+        FORECAST: ("deal_stage", ["Enquiry", "Enquiry", "Won", "Won"]),
+    }
+    models = {
+        model: constant_rows(spark, zip(values), f"{column} string")
+        for model, (column, values) in keys.items()
+    }
+    assert rows_of(quality.repeated_keys(models)) == [
+        ("conversion_funnel", "stage", "Won", 2),
+        ("dim_deals", "deal_surrogate_key", "k1", 2),
+        ("rep_performance", "deal_owner", "ana", 2),
+        ("revenue_forecast", "deal_stage", "Enquiry", 2),
+        ("revenue_forecast", "deal_stage", "Won", 2),
+        ("stage_velocity", "stage", "Quoted", 3),
+    ]
