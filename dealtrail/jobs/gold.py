@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from dealtrail.functions.numbers import MONEY, row_count
 from dealtrail.jobs.concurrency import side_by_side
+from dealtrail.operators.drift import drifted_keys
 from dealtrail.operators.joins import stack
 from dealtrail.plans import history, marts
 from dealtrail.plans.quality import CHECKED_MODELS, quality_report
+from dealtrail.sources.scratch import materialize
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import (
     DIMENSION,
     FORECAST,
     FUNNEL,
+    MARTS,
     QUALITY_REPORT,
     REPS,
     SNAPSHOT,
@@ -60,16 +63,29 @@ def build_gold(events: DataFrame, warehouse: Warehouse, as_of: date | None) -> d
     The dimension and the transitions are stored first, and the others are built side by side from
     those. The daily snapshot runs up to `as_of`, and is left out if that is None.
     """
-    bases = {DIMENSION: history.deal_dimension, TRANSITIONS: history.stage_transitions}
+    bases = _base_models(events)
     drafts = side_by_side(
-        warehouse.spark, lambda name: warehouse.draft(gold(name), bases[name](events)), bases
+        warehouse.spark, lambda name: warehouse.draft(gold(name), bases[name]), bases
     )
     stored = {name: warehouse.publish(draft) for name, draft in drafts.items()}
+    return stored | store_models(_dependent_models(events, stored, as_of), warehouse)
 
-    dependants = marts.all_marts(events, stored[DIMENSION], stored[TRANSITIONS])
-    if as_of is not None:
-        dependants[SNAPSHOT] = history.daily_snapshot(stored[DIMENSION], as_of)
-    return stored | store_models(dependants, warehouse)
+
+def audit_drift(events: DataFrame, warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The deals, stages and owners whose stored gold rows differ from a rebuild's, by model.
+
+    The stored tables are only read.
+    """
+    bases = {name: materialize(rows) for name, rows in _base_models(events).items()}
+    rebuilt = bases | _dependent_models(events, bases, as_of)
+
+    def drift(name: str) -> DataFrame:
+        # A mart is small and dear to compute, whereas the snapshot is huge and cheap.
+        expected = materialize(rebuilt[name]) if name in MARTS else rebuilt[name]
+        keys = drifted_keys(warehouse.read(gold(name)), expected, CONTROL_COLUMNS[name][0])
+        return keys.select(F.lit(name).alias("model_name"), "*")
+
+    return stack(side_by_side(warehouse.spark, drift, rebuilt).values())
 
 
 def store_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -107,3 +123,17 @@ def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     return stack(map(totals, stored))
+
+
+def _base_models(events: DataFrame) -> dict[str, DataFrame]:
+    dimension, transitions = history.dimension_and_transitions(events)
+    return {DIMENSION: dimension, TRANSITIONS: transitions}
+
+
+def _dependent_models(
+    events: DataFrame, bases: Mapping[str, DataFrame], as_of: date | None
+) -> dict[str, DataFrame]:
+    models = marts.all_marts(events, bases[DIMENSION], bases[TRANSITIONS])
+    if as_of is not None:
+        models[SNAPSHOT] = history.daily_snapshot(bases[DIMENSION], as_of)
+    return models

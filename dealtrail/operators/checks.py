@@ -73,7 +73,8 @@ def accepted_range(
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The rows of `child` whose non-null `column` is no `field` of `parent`."""
     known = parent.select(F.col(field).alias(column)).distinct()
-    return salted_join(child.where(F.isnotnull(column)), known, [column], "left_anti")
+    named = child.where(F.isnotnull(column))
+    return salted_join(named, known, [column], "left_anti", nulls_match=False).select(child.columns)
 
 
 def count_failures(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

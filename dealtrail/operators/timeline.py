@@ -135,7 +135,13 @@ class Timeline:
 
         Large inputs are read more than once, so pass a stored table or a cheap view of one.
         """
-        cuts = find_cuts(rows, key, order)
+        return cls.cut_at(find_cuts(rows, key, order), rows, key, order)
+
+    @classmethod
+    def cut_at(
+        cls, cuts: Cuts | None, rows: DataFrame, key: Sequence[str], order: Sequence[str]
+    ) -> Timeline:
+        """Like `of`, with cuts that were already found among these rows."""
         frame = rows if cuts is None else cuts.number_slices(rows, _SLICE)
         return cls(frame, tuple(key), tuple(order), cuts)
 
@@ -201,6 +207,10 @@ class Timeline:
         return rows.repartition(*self.key, _SLICE) if self.cuts and self.untouched else rows
 
 
+# `Timeline.of`, or something that takes the same arguments.
+Arrange = Callable[[DataFrame, Sequence[str], Sequence[str]], Timeline]
+
+
 def _window(group: Sequence[str], order: Sequence[str], descending: bool) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*(map(F.desc, order) if descending else order))
 

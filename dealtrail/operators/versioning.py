@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail.operators.timeline import Timeline, following, position, previous
+from dealtrail.operators.timeline import Arrange, Timeline, following, position, previous
 
 # Decides whether an event opens a version, given each tracked column's value in the event before.
 ChangeRule = Callable[[Mapping[str, Column]], Column]
@@ -29,6 +29,7 @@ def build_versions(
     order: Sequence[str],
     tracked: Sequence[str],
     opens_version: ChangeRule = any_value_differs,
+    arrange: Arrange = Timeline.of,
 ) -> DataFrame:
     """Each entity's first event and those that open a version, zero-length versions included.
 
@@ -39,7 +40,7 @@ def build_versions(
     lookups = {f"_previous_{name}": previous(name) for name in tracked}
     changed = opens_version({name: F.col(f"_previous_{name}") for name in tracked})
     versions = (
-        Timeline.of(events, key, order)
+        arrange(events, key, order)
         .measure(_follows=previous(F.lit(True)), **lookups)
         .where(F.isnull("_follows") | changed)
         .measure(version_number=position(), valid_to=following(order[0]))

@@ -68,6 +68,14 @@ def callouts(
     )
 
 
+def summary(
+    funnel: DataFrame, velocity: DataFrame, reps: DataFrame, forecast: DataFrame
+) -> DataFrame:
+    """The headline figures and the callouts in one row."""
+    both = stack([headline_kpis(reps, forecast), callouts(funnel, velocity, reps, forecast)])
+    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+
+
 def open_forecast(forecast: DataFrame) -> DataFrame:
     """The forecast for open deals only, with the value that weighting discounts away."""
     discount = (F.col("total_value") - F.col("weighted_value")).cast("decimal(32,2)")

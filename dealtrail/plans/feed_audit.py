@@ -109,33 +109,44 @@ def record_key_mismatches(bronze: DataFrame) -> DataFrame:
 
 
 def payload_schema_drift(bronze: DataFrame) -> DataFrame:
-    """The fields and JSON types that senders really use, held against the declared schema."""
-    explode_object = bronze.sparkSession.tvf.variant_explode
-    payloads = bronze.select("_kafka_timestamp", F.try_parse_json("raw_payload").alias("payload"))
-    metadata = F.try_variant_get("payload", "$.metadata", "variant")
-    levels = F.create_map(F.lit(""), "payload", F.lit("metadata."), metadata)
-    fields = (
-        payloads.select("_kafka_timestamp", F.explode(levels).alias("prefix", "object"))
-        .lateralJoin(explode_object(F.col("object").outer()))
-        .where("key IS NOT NULL")
-    )
-    profile = fields.groupBy(
-        F.concat("prefix", "key").alias("field_path"), F.schema_of_variant("value").alias("type")
-    ).agg(row_count().alias("rows"), *_first_and_last("_kafka_timestamp", "_kafka_timestamp"))
+    """The fields and JSON types that senders really use, held against the declared schema.
 
-    spark_type = F.substring_index("type", "<", 1)
-    json_types = {"VOID": "null"} | {
-        name.upper(): name for name in ("string", "boolean", "object", "array")
-    }
-    json_type = F.coalesce(mapped(spark_type, json_types), F.lit("number"))
-    declared_type = mapped("field_path", DECLARED_JSON_TYPES)
+    A payload that has a path both flattened and nested counts once for each type that it has there.
+    """
+    parsed = F.explode(F.array(F.try_parse_json("raw_payload"))).alias("payload")
+    found = F.array_union(_typed_fields("$", ""), _typed_fields("$.metadata", "metadata."))
+    profile = (
+        bronze.select("_kafka_timestamp", parsed)
+        .select(F.col("_kafka_timestamp").alias("seen"), F.explode(found).alias("field"))
+        .groupBy("field")
+        .agg(row_count().alias("row_count"), *_first_and_last("seen", "seen"))
+    )
+    json_type, field_path = (F.split("field", " ", 2)[part] for part in (0, 1))
+    declared_type = mapped(field_path, DECLARED_JSON_TYPES)
     verdict = (
         F.when(declared_type.isNull(), "undeclared")
         .when(json_type.isin(declared_type, "null"), "declared")
         .otherwise("wrong_type")
     )
-    merged = profile.groupBy("field_path", json_type.alias("json_type"), verdict.alias("verdict"))
-    return merged.agg(F.sum("rows").alias("row_count"), *_first_and_last("first_seen", "last_seen"))
+    return profile.select(
+        field_path.alias("field_path"), json_type.alias("json_type"), verdict.alias("verdict"), "*"
+    ).drop("field")
+
+
+def _typed_fields(json_path: str, prefix: str) -> Column:
+    """For each field of an object in `payload`, its JSON type, a space and its path."""
+    json_types = {"VOID": "null"} | {
+        name.upper(): name for name in ("string", "boolean", "object", "array")
+    }
+    lookup = F.map_from_arrays(F.lit(list(json_types)), F.lit(list(json_types.values())))
+
+    def describe(field: Column) -> Column:
+        spark_type = F.substring_index(F.schema_of_variant(field["value"]), "<", 1)
+        json_type = F.coalesce(lookup[spark_type], F.lit("number"))
+        return F.concat(json_type, F.lit(f" {prefix}"), field["key"])
+
+    fields = F.try_variant_get("payload", json_path, "map<string, variant>")
+    return F.coalesce(F.transform(F.map_entries(fields), describe), F.array())
 
 
 def arrival_lag_profile(events: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from dealtrail.operators.days import (
     on_given_days,
 )
 from dealtrail.operators.joins import stack
-from dealtrail.operators.timeline import Timeline, following, last_known, previous
+from dealtrail.operators.skew import find_cuts_of_subsets
+from dealtrail.operators.timeline import Arrange, Timeline, following, last_known, previous
 from dealtrail.operators.versioning import build_versions, known_value_differs
 from dealtrail.plans.events import deal_timeline, placeable
 from dealtrail.schemas import EVENT_ORDER, TOPIC_POSITION
@@ -36,14 +38,14 @@ def deal_states(events: DataFrame) -> DataFrame:
     return renamed.select("deal_id", *EVENT_ORDER, *DEAL_STATE)
 
 
-def numbered_versions(events: DataFrame) -> DataFrame:
+def numbered_versions(events: DataFrame, arrange: Arrange = Timeline.of) -> DataFrame:
     """The rows of `deal_dimension`, each with its `version_number` within the deal."""
 
     def opens_version(before: Mapping[str, Column]) -> Column:
         return before["deal_stage"].isNull() | known_value_differs(before)
 
     states = deal_states(events)
-    versions = build_versions(states, ["deal_id"], EVENT_ORDER, DEAL_STATE, opens_version)
+    versions = build_versions(states, ["deal_id"], EVENT_ORDER, DEAL_STATE, opens_version, arrange)
     key_text = F.concat(
         "deal_id", F.lit("-"), wall_clock_text("valid_from"), F.col("version_number").cast("string")
     )
@@ -94,9 +96,9 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     return positioned_transitions(events).drop(*TOPIC_POSITION)
 
 
-def positioned_transitions(events: DataFrame) -> DataFrame:
+def positioned_transitions(events: DataFrame, arrange: Arrange = Timeline.of) -> DataFrame:
     """The rows of `stage_transitions`, each with the topic position that identifies it."""
-    boundaries = deal_timeline(events.where(is_boundary()))
+    boundaries = arrange(events.where(is_boundary()), ["deal_id"], EVENT_ORDER)
     return stage_moves(boundaries.measure(entered_at=previous("event_timestamp")).rows).select(
         "deal_id",
         "deal_owner",
@@ -111,6 +113,16 @@ def positioned_transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def dimension_and_transitions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`deal_dimension` and `stage_transitions`, with one search for hot deals instead of two."""
+    found = find_cuts_of_subsets(events, ["deal_id"], EVENT_ORDER, [F.lit(True), is_boundary()])
+    of_all, of_boundaries = (partial(Timeline.cut_at, cuts) for cuts in found)
+    return (
+        numbered_versions(events, of_all).drop("version_number"),
+        positioned_transitions(events, of_boundaries).drop(*TOPIC_POSITION),
+    )
+
+
 def stage_visits(events: DataFrame) -> DataFrame:
     """The events that start a stay in an unfinished stage, with its end, `left_at`, if any."""
     boundaries = deal_timeline(placeable(events).where(is_boundary()))

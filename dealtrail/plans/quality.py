@@ -114,14 +114,40 @@ def missing_values(dimension: DataFrame, transitions: DataFrame) -> DataFrame:
     return versions.unionByName(listing(TRANSITIONS, transitions, "transitioned_at"))
 
 
-def unaccepted_stages(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The stage names that gold models hold outside their accepted lists, with counts."""
-    return _bad_values(models, _stage_checks())
+def unaccepted_stages(dimension: DataFrame, transitions: DataFrame) -> DataFrame:
+    """The stage names that gold models hold outside their accepted lists, with counts.
+
+    The marts need not be built for this. Velocity has one row for each stage that a move leaves,
+    and the funnel has rows for none but its accepted stages.
+    """
+    columns = {(VELOCITY, "stage"): "from_stage"}
+
+    def listing(rows: DataFrame, *models: str) -> DataFrame:
+        cells = [
+            F.struct(
+                F.lit(model).alias("model_name"),
+                F.lit(column).alias("column_name"),
+                (stage := F.col(columns.get((model, column), column))).alias("bad_value"),
+                stage.isin(*accepted).alias("is_accepted"),
+            )
+            for (model, column), accepted in ACCEPTED_STAGES.items()
+            if model in models
+        ]
+        return rows.select(F.inline(F.array(*cells))).where("NOT is_accepted")
+
+    found = listing(dimension, DIMENSION).union(listing(transitions, TRANSITIONS, VELOCITY))
+    rows = F.when(F.col("model_name") == VELOCITY, 1).otherwise(F.count("*"))
+    return found.groupBy("model_name", "column_name", "bad_value").agg(rows.alias("row_count"))
 
 
 def repeated_keys(models: Mapping[str, DataFrame]) -> DataFrame:
     """The keys that a gold model holds more than once, with counts."""
-    return _bad_values(models, _key_checks())
+    return stack(
+        check.offenders(models[check.model]).select(
+            F.lit(check.model).alias("model_name"), F.lit(check.column).alias("column_name"), "*"
+        )
+        for check in _key_checks()
+    )
 
 
 def non_positive_versions(dimension: DataFrame) -> DataFrame:
@@ -143,8 +169,8 @@ def lost_versions(dimension: DataFrame) -> DataFrame:
 
 def without_loss_transition(lost: DataFrame, transitions: DataFrame) -> DataFrame:
     """Those of the `lost_versions` whose deal has no recorded transition to Lost."""
-    losses = transitions.where(_is_lost("to_stage") & F.isnotnull("deal_id"))
-    return salted_join(lost, losses.select("deal_id").distinct(), ["deal_id"], "left_anti")
+    losses = transitions.where(_is_lost("to_stage")).select("deal_id").distinct()
+    return salted_join(lost, losses, ["deal_id"], "left_anti", nulls_match=False)
 
 
 def orphan_transitions(transitions: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -200,15 +226,6 @@ def _is_lost(stage: str) -> Column:
     return F.col(stage) == LOST
 
 
-def _bad_values(models: Mapping[str, DataFrame], checks: list[Check]) -> DataFrame:
-    return stack(
-        check.offenders(models[check.model]).select(
-            F.lit(check.model).alias("model_name"), F.lit(check.column).alias("column_name"), "*"
-        )
-        for check in checks
-    )
-
-
 def _key_checks() -> list[Check]:
     return [unique(model, column) for model, column in KEY_COLUMNS.items()]
 

@@ -49,6 +49,24 @@ def delivery_log(records: DataFrame) -> DataFrame:
     )
 
 
+def stored_per_key(outbox: DataFrame, records: DataFrame) -> DataFrame:
+    """For each key of an outbox or a topic, the topic's records and the event in the last one."""
+    stored = records.select(
+        F.col("record_key").cast("string"),
+        F.struct("record_partition", "record_offset", "record_value").alias("record"),
+    )
+    keys = outbox.select(F.col("deal_id").alias("record_key"))
+    last_payload = F.max("record")["record_value"].cast("string")
+    return (
+        stored.unionByName(keys, allowMissingColumns=True)
+        .groupBy("record_key")
+        .agg(
+            F.count("record").alias("stored_records"),
+            F.from_json(last_payload, "event_id string")["event_id"].alias("last_event_id"),
+        )
+    )
+
+
 def bronze_rows(records: DataFrame, keep_timestamp_type: bool = False) -> DataFrame:
     """Topic records, batch or stream, as bronze rows: decoded as UTF-8 but not parsed."""
     columns = [

@@ -12,7 +12,7 @@ from dealtrail.queries.shared import dimension_of
 from dealtrail.sources import inputs
 from dealtrail.sources.scratch import materialize
 from dealtrail.sources.warehouse import Warehouse
-from dealtrail.tables import DIMENSION, FUNNEL, TRANSITIONS, VELOCITY
+from dealtrail.tables import DIMENSION
 
 
 def gold_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,23 +29,19 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a stored gold table holds more than once, with counts."""
+    """The keys that a gold table holds more than once, with counts."""
     events = inputs.staged_events(spark, data_dir)
-    return quality.repeated_keys(build_gold(events, Warehouse.temporary(spark), as_of=None))
+    dimension, transitions = history.dimension_and_transitions(events)
+    dimension = materialize(dimension.drop("deal_name", "deal_vertical", "valid_from", "valid_to"))
+    models = {DIMENSION: dimension, **marts.all_marts(events, dimension, transitions)}
+    return quality.repeated_keys(models)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stage names that the gold tables hold outside their accepted lists, with counts."""
     events = inputs.staged_events(spark, data_dir)
     # Only the stage names are looked at, so the moves need not be timed.
-    transitions = history.stage_moves(events).withColumn("hours_in_stage", F.lit(None).cast("long"))
-    models = {
-        DIMENSION: history.deal_dimension(events),
-        TRANSITIONS: transitions,
-        FUNNEL: marts.conversion_funnel(events),
-        VELOCITY: marts.stage_velocity(transitions),
-    }
-    return quality.unaccepted_stages(models)
+    return quality.unaccepted_stages(history.deal_dimension(events), history.stage_moves(events))
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:

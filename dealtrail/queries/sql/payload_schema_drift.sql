@@ -1,12 +1,16 @@
-WITH documents AS (SELECT _kafka_timestamp, doc FROM (${parsed_events}) WHERE doc IS NOT NULL),
+WITH documents AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, _kafka_timestamp, doc
+    FROM (${parsed_events}) WHERE doc IS NOT NULL
+),
 objects AS (
     SELECT *, '' AS prefix FROM documents
     UNION ALL
-    SELECT _kafka_timestamp, doc -> '$.metadata', 'metadata.' FROM documents
+    SELECT number, _kafka_timestamp, doc -> '$.metadata', 'metadata.' FROM documents
     WHERE json_type(doc, '$.metadata') = 'OBJECT'
 ),
 fields AS (
-    SELECT
+    SELECT DISTINCT
+        number,
         _kafka_timestamp,
         prefix || field.key AS field_path,
         CASE
