@@ -12,23 +12,34 @@ from pyspark.sql import SparkSession
 
 from dealtrail import schemas
 from dealtrail.jobs import serving
-from dealtrail.jobs.gold import build_gold, check_gold
+from dealtrail.jobs.gold import audit_drift, build_gold, check_gold
+from dealtrail.jobs.handover import CatalogTables, hand_over
 from dealtrail.jobs.incremental_refresh import IncrementalRefresh
 from dealtrail.jobs.ingest import backfill, ingest, summarize
 from dealtrail.jobs.publish import DeliveryError, publish
 from dealtrail.jobs.refresh import refresh
 from dealtrail.jobs.retention import expired_paths
-from dealtrail.jobs.silver import SilverGateError, publish_staging_view, rebuild_silver
+from dealtrail.jobs.silver import (
+    SilverGateError,
+    publish_staging_view,
+    rebuild_silver,
+    replay_quarantine,
+    split_quarantine,
+)
+from dealtrail.plans.silver import staged
+from dealtrail.plans.wire import bronze_rows
 from dealtrail.session import LARGE_STATE_SETTINGS, build_session
 from dealtrail.sources.frames import read_checked, stream_files
 from dealtrail.sources.lease import ConcurrentRunError, exclusive_run
 from dealtrail.sources.paths import SharedPath
+from dealtrail.sources.scratch import materialize
 from dealtrail.sources.topics import FileTopic, KafkaTopic, Topic
 from dealtrail.sources.warehouse import MissingTableError, Warehouse
 from dealtrail.streaming.cleaning import LiveSilver, QualityMonitor
 from dealtrail.streaming.deal_state import LatestDealState, LiveForecast, SlidingWins
+from dealtrail.streaming.live_table import UpsertedTable
 from dealtrail.streaming.sequences import IdleAlerts, LiveTransitions, QuoteToWin
-from dealtrail.tables import BRONZE, MARTS, gold
+from dealtrail.tables import BRONZE, LAYERS, MARTS, SILVER, gold
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +53,11 @@ EVENT_STREAMS = {
     "quote-to-win": QuoteToWin,
     "idle-alerts": IdleAlerts,
 }
+UPSERTED_STREAMS = {
+    name: job
+    for name, job in (RECORD_STREAMS | EVENT_STREAMS).items()
+    if issubclass(job, UpsertedTable)
+}
 
 
 class JobFailedError(RuntimeError):
@@ -69,7 +85,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Send a CRM's queued events to the topic."""
-    publish(read_checked(spark, options.outbox, schemas.OUTBOX_ROW), _topic(spark, options))
+    try:
+        publish(read_checked(spark, options.outbox, schemas.OUTBOX_ROW), _topic(spark, options))
+    except DeliveryError as error:
+        if options.undelivered:
+            error.undelivered.write.parquet(options.undelivered)
+        raise
 
 
 def run_backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -92,6 +113,15 @@ def run_clean(spark: SparkSession, options: argparse.Namespace) -> None:
         publish_staging_view(warehouse)
 
 
+def run_quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store bronze's valid events apart from the defective ones, and win back what can be read."""
+    warehouse = _warehouse(spark, options)
+    with exclusive_run(warehouse.root):
+        if not options.replay_only:
+            split_quarantine(warehouse.read(BRONZE), warehouse)
+        replay_quarantine(warehouse)
+
+
 def run_gold(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the seven gold tables from stored silver, or from a table of staged events."""
     warehouse = _warehouse(spark, options)
@@ -112,6 +142,24 @@ def run_check(spark: SparkSession, options: argparse.Namespace) -> None:
         raise JobFailedError(f"{len(outcome.failed_checks)} checks failed")
 
 
+def run_drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare the stored gold tables with a rebuild from silver, and show where they differ."""
+    warehouse = _warehouse(spark, options)
+    drift = materialize(audit_drift(staged(warehouse.read(SILVER)), warehouse, options.as_of))
+    if options.target:
+        drift.write.parquet(options.target)
+    if not drift.isEmpty():
+        drift.show(truncate=False)
+        raise JobFailedError(f"{drift.count()} keys have drifted")
+
+
+def run_handover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest, clean, gate and build gold as ordinary catalog tables in a given table format."""
+    names = dict(zip(LAYERS, options.schemas, strict=True))
+    tables = CatalogTables(spark, options.warehouse, names, options.table_format)
+    hand_over(bronze_rows(_topic(spark, options).stream()), tables, options.as_of)
+
+
 def run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, clean, gate, build gold and check it."""
     topic, warehouse = _topic(spark, options), _warehouse(spark, options)
@@ -141,6 +189,14 @@ def run_dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         panel.show(truncate=False)
 
 
+def run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold the changes of an incremental refresh, or of a stream, into its tables."""
+    if options.stream:
+        UPSERTED_STREAMS[options.stream](SharedPath(spark, options.folder)).compact()
+    else:
+        IncrementalRefresh(Warehouse(spark, options.folder)).compact()
+
+
 def run_expired(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the paths of superseded table versions, for a retention job."""
     for path in expired_paths(SharedPath(spark, options.folder)):
@@ -225,21 +281,33 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("publish", run_publish, topic)
     add("--outbox", required=True, help="Parquet table of queued events")
+    add("--undelivered", help="new folder for the rows that a failed run leaves to be sent")
     add = command("backfill", run_backfill, warehouse)
     add("--landed", required=True, help="Parquet table of bronze rows")
     add("--label", default="backfill", help="name by which a repeat is recognised")
     command("ingest", run_ingest, topic, warehouse)
     command("clean", run_clean, warehouse)
+    add = command("quarantine", run_quarantine, warehouse)
+    add("--replay-only", action="store_true", help="start from the stored quarantine")
     add = command("gold", run_gold, warehouse, dated)
     add("--events", help="Parquet table of staged events")
     command("check", run_check, warehouse)
+    add = command("drift", run_drift, warehouse, dated)
+    add("--target", help="new Parquet folder for all drifted keys")
+    add = command("handover", run_handover, topic, dated)
+    add("--warehouse", required=True, help="root folder of the tables and the checkpoint")
+    add("--schemas", nargs=3, default=LAYERS, metavar=LAYERS, help="SQL schema of each layer")
+    add("--table-format", default="parquet", help="format of the catalog tables")
     add = command("refresh", run_refresh, topic, warehouse, dated)
     add("--incremental", action="store_true", help="merge new records instead of rebuilding")
     add = command("export", run_export, warehouse)
     add("--target", required=True, help="folder for the export")
     command("dashboard", run_dashboard, catalog, origin)
+    add = command("compact", run_compact)
+    add("folder", help="root of a warehouse or a streaming job")
+    add("--stream", choices=UPSERTED_STREAMS, help="the streaming job that keeps this folder")
     add = command("expired", run_expired)
-    add("folder", help="root of a warehouse, an export or a streaming job")
+    add("folder", help="root of a warehouse or a streaming job")
     add = command("stream-records", run_record_stream, topic, stream)
     add("table", choices=RECORD_STREAMS)
     add = command("stream-events", run_event_stream, stream)

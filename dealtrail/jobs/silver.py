@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.plans import silver
-from dealtrail.sources.scratch import Scratch
+from dealtrail.sources.scratch import Scratch, materialize
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import QUARANTINE, SILVER, STAGING_VIEW, VALID_EVENTS
 
@@ -68,3 +68,19 @@ def split_quarantine(bronze: DataFrame, warehouse: Warehouse) -> tuple[DataFrame
         valid = warehouse.draft(VALID_EVENTS, events.where(is_valid).select(*silver.SILVER_COLUMNS))
         rejected = warehouse.draft(QUARANTINE, events.where(~is_valid))
     return warehouse.publish(valid), warehouse.publish(rejected)
+
+
+def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Move the quarantined events that can be repaired to the valid table; return all, as repaired.
+
+    The valid table is only added to, and once for each state of the quarantine, so a replay that
+    died halfway is simply run again. One that finds nothing to repair writes nothing.
+    """
+    quarantine = warehouse.read(QUARANTINE)
+    outcome = materialize(silver.repair_quarantined(quarantine))
+    if not outcome.where("is_changed").isEmpty():
+        is_valid = F.size("reasons") == 0
+        released = outcome.where(is_valid).select(*silver.SILVER_COLUMNS)
+        warehouse.append(VALID_EVENTS, released, f"released-{warehouse.last_load(QUARANTINE)}")
+        warehouse.replace(QUARANTINE, outcome.where(~is_valid).select(quarantine.columns))
+    return outcome

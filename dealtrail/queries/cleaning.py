@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealtrail.jobs.silver import publish_staging_view, rebuild_silver, split_quarantine
+from dealtrail.jobs.silver import (
+    publish_staging_view,
+    rebuild_silver,
+    replay_quarantine,
+    split_quarantine,
+)
 from dealtrail.operators.joins import stack
 from dealtrail.plans import silver
 from dealtrail.schemas import TOPIC_POSITION
 from dealtrail.sources import inputs
 from dealtrail.sources.warehouse import Warehouse
-from dealtrail.tables import SILVER
+from dealtrail.tables import QUARANTINE, SILVER, VALID_EVENTS
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +53,21 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(
         *TOPIC_POSITION, "event_id", "deal_id", "destination", reasons, "raw_payload"
     )
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back quarantined events whose amount or time came in another form, and list all."""
+    warehouse = Warehouse.temporary(spark)
+    split_quarantine(inputs.raw_events(spark, data_dir), warehouse)
+    outcome = replay_quarantine(warehouse)
+    return outcome.select(
+        *TOPIC_POSITION,
+        "event_id",
+        "deal_value_rm",
+        "event_timestamp",
+        "is_repaired",
+        F.concat_ws(",", "reasons").alias("reasons"),
+        F.when(F.size("reasons") == 0, "valid").otherwise("quarantine").alias("destination"),
+        F.lit(warehouse.read(VALID_EVENTS).count()).cast("bigint").alias("valid_rows"),
+        F.lit(warehouse.read(QUARANTINE).count()).cast("bigint").alias("quarantine_rows"),
+    )

@@ -1,5 +1,6 @@
 """The dashboard's figures, and the export and loading of the marts behind them."""
 
+from datetime import UTC, datetime
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from dealtrail.jobs.concurrency import side_by_side
 from dealtrail.jobs.gold import store_models
 from dealtrail.operators.joins import stack
 from dealtrail.plans import dashboard, marts
+from dealtrail.plans.events import known_at
 from dealtrail.queries.shared import current_versions_of, dimension_of, marts_of
+from dealtrail.sources import inputs
 from dealtrail.sources.scratch import materialize, scratch_folder
 from dealtrail.sources.warehouse import Warehouse
 from dealtrail.tables import FORECAST, FUNNEL, MARTS, REPS, VELOCITY
@@ -26,13 +29,13 @@ MAIN_VALUES = {
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: deals, wins, the overall win rate, and weighted and open value."""
-    current = current_versions_of(spark, data_dir)
+    current = current_versions_of(dimension_of(spark, data_dir))
     return dashboard.headline_kpis(marts.rep_performance(current), marts.revenue_forecast(current))
 
 
 def dashboard_callouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The biggest funnel drop-off, the number of bottlenecks, and the deals the forecast covers."""
-    built = marts_of(spark, data_dir)
+    built = marts_of(inputs.staged_events(spark, data_dir))
     return dashboard.callouts(built[FUNNEL], built[VELOCITY], built[REPS], built[FORECAST])
 
 
@@ -49,7 +52,7 @@ def open_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freeze the marts to Parquet, and list every figure of every row that the export holds."""
     export = serving.ExportedMarts(scratch_folder(spark) / "marts")
-    sizes = serving.export_marts(marts_of(spark, data_dir), export)
+    sizes = serving.export_marts(marts_of(inputs.staged_events(spark, data_dir)), export)
 
     def figures(mart: str) -> DataFrame:
         label, *measures = serving.MART_COLUMNS[mart]
@@ -64,11 +67,37 @@ def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(map(figures, MARTS))
 
 
+def offline_dashboard_refresh(
+    spark: SparkSession, data_dir: str, first_export_at: datetime = datetime(2024, 4, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Export the marts twice to one folder, and compute the figures from its files after each.
+
+    The first export has the events that had arrived by `first_export_at`, and the second has all.
+    """
+    events = inputs.staged_events(spark, data_dir)
+    export = serving.ExportedMarts(scratch_folder(spark) / "marts")
+    row_counts = ("funnel_rows", "velocity_rows", "rep_rows", "forecast_rows")
+
+    def figures(number: int, known: DataFrame) -> DataFrame:
+        sizes = serving.export_marts(marts_of(known), export)
+        counts = [F.lit(sizes[mart].rows).cast("bigint") for mart in MARTS]
+        return materialize(
+            dashboard.summary(*map(export.read, MARTS)).select(
+                F.lit(number).alias("export_number"),
+                *(count.alias(name) for count, name in zip(counts, row_counts, strict=True)),
+                "*",
+            )
+        )
+
+    return stack([figures(1, known_at(events, first_export_at)), figures(2, events)])
+
+
 def serve_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each mart live and from an export, and list what was served, in order, or refused."""
     warehouse = Warehouse.temporary(spark)
     export = serving.ExportedMarts(scratch_folder(spark) / "marts")
-    serving.export_marts(store_models(marts_of(spark, data_dir), warehouse), export)
+    built = marts_of(inputs.staged_events(spark, data_dir))
+    serving.export_marts(store_models(built, warehouse), export)
     origins = {"live": serving.LiveMarts(warehouse), "snapshot": export}
 
     def outcome(request: tuple[str, str]) -> DataFrame:

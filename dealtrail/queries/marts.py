@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealtrail.jobs.gold import build_gold, control_totals
+from dealtrail.functions.clock import utc_date
+from dealtrail.jobs.gold import audit_drift, build_gold, control_totals
 from dealtrail.plans import marts
 from dealtrail.queries import AS_OF
 from dealtrail.queries.shared import dimension_of, stored, transitions_of
@@ -42,3 +43,12 @@ def gold_build(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataF
     """Store all seven gold tables in one run, and return their control totals."""
     events = inputs.staged_events(spark, data_dir)
     return control_totals(build_gold(events, Warehouse.temporary(spark), as_of))
+
+
+def gold_drift_audit(
+    spark: SparkSession, data_dir: str, missed: date = date(2024, 4, 15), as_of: date = AS_OF
+) -> DataFrame:
+    """The keys in which gold tables that missed one day's arrivals differ from a rebuild."""
+    events, warehouse = inputs.staged_events(spark, data_dir), Warehouse.temporary(spark)
+    build_gold(events.where(utc_date("_kafka_timestamp") != missed), warehouse, as_of)
+    return audit_drift(events, warehouse, as_of)

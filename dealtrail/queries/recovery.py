@@ -4,6 +4,7 @@ They show on a given cluster and file system that a retry neither loses nor doub
 """
 
 from contextlib import suppress
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.errors import StreamingQueryException
@@ -13,15 +14,17 @@ from pyspark.sql import functions as F
 from dealtrail.functions.numbers import row_count
 from dealtrail.jobs.gold import control_totals
 from dealtrail.jobs.ingest import backfill, ingest
+from dealtrail.jobs.publish import DeliveryError, publish
 from dealtrail.jobs.refresh import refresh
 from dealtrail.operators.joins import stack
+from dealtrail.plans.wire import stored_per_key
 from dealtrail.queries import AS_OF
 from dealtrail.sources import inputs
 from dealtrail.sources.frames import no_rows
 from dealtrail.sources.scratch import materialize
 from dealtrail.sources.topics import FileTopic
 from dealtrail.sources.warehouse import Draft, Warehouse
-from dealtrail.tables import BRONZE, GOLD_MODELS, SILVER, TRANSITIONS, gold
+from dealtrail.tables import REFRESHED_TABLES, TRANSITIONS, gold
 
 _RESTART_REPORT = """
     run_number int, model_name string, row_count bigint, distinct_keys bigint,
@@ -50,6 +53,45 @@ class StopsAfterDimension(Warehouse):
         return super().publish(draft)
 
 
+@dataclass(frozen=True, kw_only=True)
+class RefusesLaterEvents(FileTopic):
+    """Fails any write that holds an event from `refuses_from` on."""
+
+    refuses_from: datetime
+
+    def write(self, records: DataFrame) -> None:
+        is_refused = F.col("event_timestamp") >= self.refuses_from
+        refusal = F.when(is_refused, F.raise_error("The destination refuses this record"))
+        super().write(records.withColumn("record_value", refusal.otherwise(F.col("record_value"))))
+
+
+def publish_failure_recovery(
+    spark: SparkSession, data_dir: str, refused_from: datetime = datetime(2024, 4, 15, tzinfo=UTC)
+) -> DataFrame:
+    """Publish to a topic that fails partway, send the rest, and count each key's records."""
+    pending = outbox = inputs.outbox(spark, data_dir)
+    topic = FileTopic.temporary(spark)
+    failing = RefusesLaterEvents(spark, topic.path, refuses_from=refused_from)
+    reports = []
+    for number, destination in enumerate([failing, topic], start=1):
+        try:
+            report, pending = publish(pending, destination), pending.limit(0)
+        except DeliveryError as error:
+            report, pending = error.report, error.undelivered
+        stored = materialize(stored_per_key(outbox, topic.records()))
+        reports.append(
+            stored.select(
+                F.lit(number).alias("run_number"),
+                "*",
+                F.lit(report.delivered + report.failed).cast("bigint").alias("offered_records"),
+                F.lit(report.delivered).cast("bigint").alias("delivered_records"),
+                F.lit(report.failed).cast("bigint").alias("failed_records"),
+                F.lit(not report.failed).alias("succeeded"),
+            )
+        )
+    return stack(reports)
+
+
 def bronze_ingest_resume(
     spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 4, 15, tzinfo=UTC)
 ) -> DataFrame:
@@ -95,10 +137,10 @@ def refresh_restart(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     with suppress(PlannedStop):
         refresh(topic, StopsAfterDimension(spark, warehouse.root, warehouse.name), as_of)
 
-    tables = {"bronze": BRONZE, "silver": SILVER} | {model: gold(model) for model in GOLD_MODELS}
     reports = [no_rows(spark, _RESTART_REPORT)]
     for number in (2, 3):
         if refresh(topic, warehouse, as_of).gate.passed:
-            totals = control_totals({name: warehouse.read(table) for name, table in tables.items()})
+            stored = {name: warehouse.read(table) for name, table in REFRESHED_TABLES.items()}
+            totals = control_totals(stored)
             reports.append(materialize(totals).withColumn("run_number", F.lit(number)))
     return stack(reports)

@@ -1,25 +1,44 @@
 """The whole flow from the topic to checked gold tables."""
 
-from datetime import date
+from contextlib import suppress
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail.functions.constants import mapped
+from dealtrail.functions.numbers import MONEY
 from dealtrail.jobs.concurrency import side_by_side
+from dealtrail.jobs.gold import control_totals
+from dealtrail.jobs.handover import CatalogTables, describe_table, hand_over
+from dealtrail.jobs.incremental_refresh import IncrementalRefresh
 from dealtrail.jobs.ingest import backfill, ingest
-from dealtrail.jobs.refresh import refresh, repair_history
+from dealtrail.jobs.refresh import RefreshResult, refresh, repair_history
+from dealtrail.jobs.silver import SilverGateError
+from dealtrail.operators.joins import stack
 from dealtrail.operators.skew import salted_join
+from dealtrail.plans.wire import bronze_rows
 from dealtrail.queries import AS_OF
+from dealtrail.schemas import BRONZE_ROW
 from dealtrail.sources import inputs
-from dealtrail.sources.frames import no_rows
+from dealtrail.sources.frames import no_rows, stream_files
+from dealtrail.sources.scratch import scratch_folder
+from dealtrail.sources.topics import FileTopic
 from dealtrail.sources.warehouse import Warehouse
-from dealtrail.tables import GOLD_MODELS, SNAPSHOT, gold
+from dealtrail.tables import GOLD_MODELS, LAYERS, REFRESHED_TABLES, SILVER, SNAPSHOT, gold
+
+# The last day that the landed rows cover. The topic's records are those from after it.
+LANDED_THROUGH = date(2024, 3, 31)
 
 _REFRESH_REPORT = """
     model_name string, column_name string, rule_name string, failures bigint, passed boolean,
     model_rows bigint, bronze_rows bigint, silver_rows bigint, snapshot_rows bigint
 """
+_MERGE_TOTALS = f"measure_total {MONEY}, hours_total bigint, snapshot_total {MONEY}"
+_CATALOG_REPORT = """
+    model_name string, column_name string, data_type string, table_format string,
+    row_count bigint, null_count bigint
+"""
 
 
 def hourly_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -33,6 +52,64 @@ def hourly_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     if result.quality is None:
         return no_rows(spark, _REFRESH_REPORT)
     rows = side_by_side(spark, lambda model: warehouse.read(gold(model)).count(), GOLD_MODELS)
+    return _sized_report(result, rows)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the topic in over three runs, and return each run's checks with the tables' totals.
+
+    The first run sees the odd partitions up to mid-April, the second the rest, the third nothing.
+    """
+    topic, warehouse = FileTopic.temporary(spark), Warehouse.temporary(spark)
+    job = IncrementalRefresh(warehouse)
+    backfill(inputs.raw_events(spark, data_dir), warehouse)
+    job.run(topic, LANDED_THROUGH)
+
+    is_odd = F.col("record_partition").bitwiseAND(1) == 1
+    is_first = is_odd & (F.col("record_timestamp") < datetime(2024, 4, 15, tzinfo=UTC))
+    runs = [(is_first, date(2024, 4, 14)), (~is_first, AS_OF), (None, AS_OF)]
+    reports = [no_rows(spark, f"run_number int, {_REFRESH_REPORT}, {_MERGE_TOTALS}")]
+    for number, (offered, as_of) in enumerate(runs, start=1):
+        if offered is not None:
+            topic.write(inputs.topic(spark, data_dir).records().where(offered))
+        result = job.run(topic, as_of)
+        if result.quality:
+            reports.append(_merge_report(job, result).withColumn("run_number", F.lit(number)))
+    return stack(reports)
+
+
+def catalog_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the nine tables in the catalog over two refreshes, and describe what SQL then sees."""
+    root, topic = scratch_folder(spark), FileTopic.temporary(spark)
+    schemas = {layer: f"{root.name}_{layer}" for layer in LAYERS}
+    tables = CatalogTables(spark, root, schemas, "parquet")
+    landed = stream_files(inputs.path_of(spark, data_dir, "raw_deal_events"), BRONZE_ROW)
+    bronze = landed.unionByName(bronze_rows(topic.stream()))
+    with suppress(SilverGateError):
+        hand_over(bronze, tables, LANDED_THROUGH)
+    topic.write(inputs.topic(spark, data_dir).records())
+    with suppress(SilverGateError):
+        hand_over(bronze, tables, AS_OF)
+    if not tables.has(SILVER):
+        return no_rows(spark, _CATALOG_REPORT)
+    return stack(
+        describe_table(spark, tables.sql_name(table)).select(F.lit(model).alias("model_name"), "*")
+        for model, table in REFRESHED_TABLES.items()
+    )
+
+
+def late_event_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history, take in late records, rebuild it, and mark the unchanged versions."""
+    warehouse = Warehouse.temporary(spark)
+    first = repair_history(backfill(inputs.raw_events(spark, data_dir), warehouse), warehouse)
+    final = repair_history(ingest(inputs.topic(spark, data_dir), warehouse), warehouse)
+    version = F.struct(*final.columns).alias("version")
+    earlier = first.select(version).distinct().withColumn("is_unchanged", F.lit(True))
+    marked = salted_join(final.select(version), earlier, ["version"], "left", nulls_match=False)
+    return marked.select("version.*", "is_unchanged").fillna(False, "is_unchanged")
+
+
+def _sized_report(result: RefreshResult, rows: dict[str, int]) -> DataFrame:
     sizes = {
         "model_rows": mapped("model_name", rows),
         "bronze_rows": F.lit(result.gate.bronze_rows),
@@ -42,10 +119,14 @@ def hourly_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return result.quality.report.withColumns({name: n.cast("bigint") for name, n in sizes.items()})
 
 
-def late_event_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history, take in late records, rebuild it, and mark the unchanged versions."""
-    warehouse = Warehouse.temporary(spark)
-    first = repair_history(backfill(inputs.raw_events(spark, data_dir), warehouse), warehouse)
-    final = repair_history(ingest(inputs.topic(spark, data_dir), warehouse), warehouse)
-    earlier = first.distinct().withColumn("is_unchanged", F.lit(True))
-    return salted_join(final, earlier, final.columns, "left").fillna(False, "is_unchanged")
+def _merge_report(job: IncrementalRefresh, result: RefreshResult) -> DataFrame:
+    totals = control_totals({model: job.read(model) for model in GOLD_MODELS}).collect()
+    amounts = {row.model_name: row.measure_total for row in totals}
+    hours = job.transitions.read().agg(F.sum("hours_in_stage")).first()[0]
+    return _sized_report(result, {row.model_name: row.row_count for row in totals}).withColumns(
+        {
+            "measure_total": mapped("model_name", amounts).cast(MONEY),
+            "hours_total": F.lit(hours).cast("bigint"),
+            "snapshot_total": F.lit(amounts[SNAPSHOT]).cast(MONEY),
+        }
+    )

@@ -17,19 +17,15 @@ def transitions_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stage_transitions(inputs.staged_events(spark, data_dir))
 
 
-def current_versions_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_versions_of(dimension: DataFrame) -> DataFrame:
     """What the owner and forecast marts need of the current versions, computed once for both."""
-    current = history.current_versions(dimension_of(spark, data_dir))
     needed = ["deal_id", "deal_owner", "deal_stage", "deal_value", "is_current"]
-    return materialize(current.select(*needed))
+    return materialize(history.current_versions(dimension).select(*needed))
 
 
-def marts_of(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return marts.all_marts(
-        inputs.staged_events(spark, data_dir),
-        current_versions_of(spark, data_dir),
-        transitions_of(spark, data_dir),
-    )
+def marts_of(events: DataFrame) -> dict[str, DataFrame]:
+    dimension, transitions = history.dimension_and_transitions(events)
+    return marts.all_marts(events, current_versions_of(dimension), transitions)
 
 
 def stored(model: str, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,2 @@
-SELECT
-    start_date + unnest(range(least(end_date, DATE '2024-05-01') - start_date))::INT
-        AS snapshot_date,
-    deal_id, deal_owner, deal_name, deal_value, deal_stage, deal_vertical
-FROM (${dated_versions})
+WITH as_of(last_day) AS (VALUES (DATE '2024-04-30'))
+FROM (${snapshot_as_of})

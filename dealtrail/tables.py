@@ -1,5 +1,7 @@
 """Names of the stored tables. A warehouse addresses each as `<layer>.<table>`."""
 
+LAYERS = ("bronze", "silver", "gold")
+
 BRONZE = "bronze.raw_deal_events"
 
 SILVER = "silver.deal_events"
@@ -26,3 +28,7 @@ INCREMENTAL_FOLDER = "incremental"
 
 def gold(model: str) -> str:
     return f"gold.{model}"
+
+
+# The nine tables that a refresh keeps, by the names that reports use.
+REFRESHED_TABLES = {"bronze": BRONZE, "silver": SILVER} | {name: gold(name) for name in GOLD_MODELS}

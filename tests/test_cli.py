@@ -31,8 +31,9 @@ def queue(folder, event_id: str, amount: float) -> str:
 def test_the_exit_status_follows_the_checks(run, tmp_path, tmp_path_factory, capsys):
     assert run("check WAREHOUSE") == 1
     assert run(f"publish TOPIC --outbox {queue(tmp_path_factory.mktemp('crm'), 'e1', 100)}") == 0
-    for step in ("ingest TOPIC", "clean", "gold --as-of 2024-03-02", "check"):
+    for step in ("ingest TOPIC", "clean", "gold --as-of 2024-03-02", "check", "quarantine"):
         assert run(f"{step} WAREHOUSE") == 0
+    assert [run(f"drift WAREHOUSE --as-of 2024-03-0{day}") for day in (2, 3)] == [0, 1]
     assert run(f"export WAREHOUSE --target {tmp_path}/export") == 0
     assert run(f"dashboard --export {tmp_path}/export") == 0
     assert "Leaderboard" in capsys.readouterr().out

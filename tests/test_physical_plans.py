@@ -2,10 +2,13 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 
+from dealtrail.jobs.gold import build_gold
 from dealtrail.plans import feed_audit, history, marts, owners, silver
+from dealtrail.queries import quality, refresh
 from dealtrail.sources import inputs
 from dealtrail.sources.keyed_table import KeyedTable
 from tests.comparison import physical_plan
@@ -62,8 +65,39 @@ def test_a_filter_on_parsed_fields_does_not_parse_again(landed):
     assert physical_plan(feed_audit.record_key_mismatches(landed)).count("from_json") == 1
 
 
-def test_reading_a_merged_table_does_not_shuffle_it(spark, folder):
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_merged_table_is_not_shuffled_however_large_the_changes(spark, folder):
     table = KeyedTable(folder, "id bigint", ["id"])
-    table.replace(spark.range(1000))
-    table.upsert(spark.range(990, 1010))
-    assert operators(table.read(), "Exchange") == 0
+    table.replace(spark.range(100_000))
+    table.upsert(spark.range(75_000, 125_000))
+    assert [operators(table.read(), name) for name in (r"\w*Exchange", r"\w*Join")] == [0, 1]
+    assert table.read().count() == 125_000
+
+    found = table.lookup(spark.range(0, 200_000, 7))
+    assert found.count() == len(range(0, 125_000, 7))
+    shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(found))
+    assert shuffled and not any("_load" in columns for columns in shuffled)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "query",
+    [quality.orphan_transitions, quality.lost_without_transition, refresh.late_event_rebuild],
+)
+def test_a_join_with_distinct_keys_shuffles_each_side_once(spark, awkward_dir, query):
+    assert operators(query(spark, awkward_dir), "Exchange") == 2
+
+
+def test_all_stage_columns_are_checked_in_two_scans(spark, awkward_dir):
+    assert operators(quality.check_accepted_values(spark, awkward_dir), "Scan") == 2
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_gold_counts_and_samples_the_events_once(events, warehouse):
+    frame = type(events)
+    with (
+        mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as count,
+        mock.patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sample,
+    ):
+        build_gold(events, warehouse, as_of=None)
+    assert (count.call_count, sample.call_count) == (1, 1)
