@@ -38,10 +38,11 @@ _IMPLIED_ENDS = {
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert alertdialog aside banner "
     "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
-    "cookies copyright dialog disqus foot footer gdpr legal login masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+    "cookies copyright dialog disclaimer discussion disqus foot footer gdpr legal login masthead "
+    "menu menubar modal nav navbar navigation newsletter notice notification overlay pager "
+    "pagination paywall popular popup promo rail recommended related replies reply respond "
+    "responses search share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar trending widget".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -78,7 +79,7 @@ class Element:
     is_promising: bool = False
     in_link: bool = False
     holds_main: bool = False
-    holds_title: bool = False
+    titles: int = 0
     prose: int = 0
     link_text: int = 0
     links: int = 0
@@ -105,6 +106,7 @@ class Page:
         self._current = self._elements[0]
         self._open_tags = Counter()
         self._parse(source)
+        self._add_up_sizes()
         self._mark_furniture()
 
     def best_containers(self, count: int) -> list[Element]:
@@ -132,13 +134,18 @@ class Page:
         return chosen
 
     def at_path(self, path: str) -> list[Element]:
+        """The elements with this path, after the page's title if that stands beside the first."""
         steps = path.split(PATH_SEPARATOR)
         depths: dict[Element | None, int] = {None: 0}
         for element in self._elements:
             depth = depths.get(element.parent, len(steps))
             if depth < len(steps) and steps[depth] == element.step:
                 depths[element] = depth + 1
-        return [element for element, depth in depths.items() if depth == len(steps)]
+        found = [element for element, depth in depths.items() if depth == len(steps)]
+        if not found or any(element.titles for element in found):
+            return found
+        earlier = (one for one in self._elements if one.tag == "h1" and one.end <= found[0].start)
+        return [title for title in earlier if title.parent is found[0].parent][-1:] + found
 
     def text(self, containers: list[Element]) -> str:
         words = []
@@ -195,8 +202,7 @@ class Page:
         if tag not in _INLINE:
             self._pieces.append((" ", self._elements[0]))
 
-    def _mark_furniture(self) -> None:
-        """A suspect is cleared if it wraps the main part, or the title with most prose."""
+    def _add_up_sizes(self) -> None:
         for text, element in self._pieces:
             if element.in_link:
                 element.link_text += len(text.strip())
@@ -209,29 +215,35 @@ class Page:
                 parent.link_text += element.link_text
                 parent.links += element.links
                 parent.holds_main |= element.holds_main
-                parent.holds_title |= element.holds_title
-        all_prose, in_article, in_headline = self._elements[0].prose, set(), set()
+                parent.titles += element.titles
+
+    def _mark_furniture(self) -> None:
+        """Furniture takes all inside it along, but for the headline in an article's own header."""
+        in_article, in_own_header = set(), set()
         for element in self._elements[1:]:
             parent = element.parent
+            is_unwanted = element.is_furniture or self._looks_like_furniture(element)
             if element.is_article or parent in in_article:
                 in_article.add(element)
-            has_story = element.holds_title and 2 * element.prose > all_prose
-            wraps = element.holds_main or (has_story and not element.is_header)
-            is_menu = (
-                element.tag in _LISTS
-                and element.links >= _MENU_LINKS
-                and element.link_text > _MENU_LINK_SHARE * (element.link_text + element.prose)
-            )
-            is_doubtful = element.is_suspect or element.is_header or is_menu
-            is_unwanted = element.is_furniture or (is_doubtful and not wraps)
-            # Of an article's own header, the headline is part of the article.
-            if element.is_header and element in in_article and not parent.is_furniture:
-                in_headline.add(element)
-            elif parent in in_headline and not is_unwanted:
-                in_headline.add(element)
-            is_headline = element in in_headline and element.tag in _HEADINGS
+            opens_header = element.is_header and element in in_article and not parent.is_furniture
+            if opens_header or (parent in in_own_header and not is_unwanted):
+                in_own_header.add(element)
+            is_headline = element in in_own_header and element.tag in _HEADINGS
             element.is_furniture = (is_unwanted or parent.is_furniture) and not is_headline
 
+    def _looks_like_furniture(self, element: Element) -> bool:
+        """Whatever its name, not if it wraps the main part, or the title and most prose."""
+        if element.holds_main:
+            return False
+        page = self._elements[0]
+        holds_story = 0 < element.titles == page.titles and 2 * element.prose > page.prose
+        is_menu = (
+            element.tag in _LISTS
+            and element.links >= _MENU_LINKS
+            and element.link_text > _MENU_LINK_SHARE * (element.link_text + element.prose)
+        )
+        return element.is_header or ((element.is_suspect or is_menu) and not holds_story)
+
 
 def _classify(element: Element, source: str) -> None:
     """Set what an element's tag and attributes say about it."""
@@ -241,7 +253,7 @@ def _classify(element: Element, source: str) -> None:
     element.is_header = tag == "header"
     element.is_article = tag == "article"
     element.is_promising = element.holds_main = tag == "main"
-    element.holds_title = tag == "h1"
+    element.titles = int(tag == "h1")
     element.links = int(tag == "a" and "href" in source.lower())
     element.in_link = bool(element.links) or element.parent.in_link
     if not source:

@@ -55,6 +55,8 @@ def test_furniture_is_left_out(source):
         ("<p>un<b>bro</b>ken<br>line\n\t two<p>next", "unbroken line two next"),
         ("<p>&lt;b&gt; &amp;amp; &#233;&#x41; 1 < 2", "<b> &amp; éA 1 < 2"),
         ("<article><header><h1>Title</h1><p>By me</header><section>Text</section>", "Title Text"),
+        (f"<div class=post><h1>Title</h1><div class=body>{BODY}</div></div>", f"Title {TEXT}"),
+        (f"<div><h1>Title</h1>{BODY}<div id=comments><h1>Yours</h1>{BODY * 3}", f"Title {TEXT}"),
         ("<article>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f</pre>", "a b c d e f"),
         ("<div><p>See<p><a href=x>this link</a><h2 id=social>Social</h2>", "See this link Social"),
     ],
