@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealtrail.llm.lines import line_digests, lines, removals_by_row, without_lines
 from dealtrail.llm.rows import row_key, with_results
-from dealtrail.llm.text import line_digests, lines, without_lines, words
+from dealtrail.llm.text import words
 from dealtrail.llm.workspace import Workspace, stored
 from dealtrail.operators.skew import salted_join
 
@@ -59,17 +60,6 @@ def remove_boilerplate(
     )
 
 
-def removals_by_row(doomed: DataFrame) -> DataFrame:
-    """The `numbers` of each `row`'s doomed lines, and their sizes. Repeats of a row count once."""
-    by_row = doomed.groupBy("row").agg(F.collect_set(F.struct("number", "n_words")).alias("lines"))
-    return by_row.select(
-        "row",
-        F.col("lines.number").alias("numbers"),
-        F.size("lines").cast("long").alias("n_lines_removed"),
-        F.expr("aggregate(lines, 0L, (sum, line) -> sum + line.n_words)").alias("n_words_removed"),
-    )
-
-
 def _widespread_lines(
     occurrences: DataFrame, min_sites: int, sketch_bits: int, work: Workspace
 ) -> DataFrame:

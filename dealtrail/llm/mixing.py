@@ -134,9 +134,16 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     return Mix(docs.select(key, "text"), placements, _spans(placements, slots, recipe.block_words))
 
 
+def write_shards(blocks: DataFrame, target: str) -> None:
+    """Store blocks in a new folder, as one Parquet file per shard in the order of its slots."""
+    ordered = blocks.repartition("shard").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(target)
+
+
 def source_names(docs: DataFrame) -> list[Source]:
     """The different sources by code point, null last."""
-    return [row.source for row in _per_source(docs.select("source").toDF("source").distinct())]
+    names = docs.select(F.col("source").cast("string").alias("source")).distinct()
+    return [row.source for row in _per_source(names)]
 
 
 def capped_targets(
@@ -266,7 +273,8 @@ def _draws(spark: SparkSession, wanted: Sequence[int], recipe: Recipe) -> DataFr
     )
     excess = F.col("draw") - _of_source(wanted)
     spare = F.when(excess >= 0, _of_source(accumulate(over, initial=0)) + excess)
-    shifts = [have - before for have, before in zip(drawn, accumulate(under, initial=0))]
+    ends = accumulate(under)
+    shifts = [have + lack - end for have, lack, end in zip(drawn, under, ends, strict=True)]
     return _locate(draws.withColumn("spare", spare), "heir", F.col("spare"), under).select(
         "shard",
         F.expr("IF(spare IS NULL, number, heir) AS number"),

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail.llm.line_dedup import removals_by_row
+from dealtrail.llm.lines import line_digests, lines, removals_by_row, without_lines
 from dealtrail.llm.rows import row_key, with_results
-from dealtrail.llm.text import let, line_digests, lines, or_empty, without_lines, words
+from dealtrail.llm.text import let, or_empty, words
 from dealtrail.llm.workspace import Workspace, stored
 from dealtrail.operators.skew import salted_join
 

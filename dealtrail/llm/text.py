@@ -1,4 +1,4 @@
-"""Words, lines and URLs as column expressions, made of Spark's built-in functions only."""
+"""Words and URLs as column expressions, made of Spark's built-in functions only."""
 
 import string
 from collections.abc import Callable
@@ -30,33 +30,6 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
-def lines(text: ColumnOrName) -> Column:
-    return F.split(or_empty(text), "\n")
-
-
-def line_digests(words_by_line: Column) -> Column:
-    """The `number`, `n_words` and `hash` of each line with a word, ignoring case and spacing."""
-    digests = F.transform(
-        words_by_line,
-        lambda line, number: F.struct(
-            number.alias("number"),
-            F.size(line).alias("n_words"),
-            F.xxhash64(F.lower(F.concat_ws(" ", line))).alias("hash"),
-        ),
-    )
-    return F.filter(digests, lambda line: line["n_words"] > 0)
-
-
-def without_lines(text: Column, numbers: Column) -> Column:
-    """The text less the lines of these numbers, which count from 0. Null removes none."""
-
-    def rest(every_line: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(every_line) - 1), numbers)
-        return F.concat_ws("\n", F.transform(kept, lambda number: every_line[number]))
-
-    return F.when(F.size(numbers) > 0, let(lines(text), rest)).otherwise(text)
-
-
 def url_host(url: ColumnOrName) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A-Z lowered; empty without one."""
     return ascii_lower(F.regexp_extract(or_empty(url), _URL_PARTS, 1))

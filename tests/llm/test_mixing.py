@@ -3,6 +3,7 @@ import random
 import statistics
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,12 @@ def test_blocks_and_shards_have_their_fixed_lengths(blocks):
     assert max(Counter(block.source for block in blocks if block.n_words != 16).values()) <= 2
 
 
+def test_each_shard_is_one_file_in_the_order_of_its_slots(mix, blocks, tmp_path):
+    mixing.write_shards(mix.blocks(), f"{tmp_path}/mix")
+    (file,) = tmp_path.glob("mix/shard=3/*.parquet")
+    assert pq.read_table(file)["text"].to_pylist() == [one.text for one in blocks if one.shard == 3]
+
+
 def test_a_source_is_used_up_before_any_of_it_returns(rows, blocks):
     first_epoch = [block for block in blocks if block.source is None and block.epoch == 0]
     words = [word for block in first_epoch for word in block.text.split()]

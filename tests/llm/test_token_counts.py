@@ -38,6 +38,20 @@ def test_sample_documents_are_counted_exactly(spark, sample_data, model):
     assert [row.n_tokens for row in counted] == library_counts(model, texts, by_word=True)
 
 
+def test_a_unigram_model_file_is_counted_as_sentencepiece_encodes_it(sample_data, model, tmp_path):
+    stored = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    stored.ParseFromString(model.model_file)
+    stored.trainer_spec.model_type = stored.trainer_spec.UNIGRAM
+    for piece in stored.pieces:
+        piece.score = model.scores.get(piece.piece, 0)
+    (tmp_path / "unigram.model").write_bytes(stored.SerializeToString())
+
+    texts = pq.read_table(sample_data / "sf0.001/documents.parquet")["text"].to_pylist()
+    encoder = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
+    counter = PieceCounter(UnigramModel.load(tmp_path / "unigram.model"))
+    assert list(map(counter.count, texts)) == list(map(len, encoder.encode(texts, num_threads=1)))
+
+
 @settings(deadline=None, database=None, max_examples=60)
 @given(
     scores=st.dictionaries(
