@@ -2,19 +2,24 @@
 
 Each stage takes all that the one before it kept. The first four return documents, in the columns
 in which they came. Empty input gives empty output, and null and empty texts go in the first stage.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_FOLDER_FOR_THE_SHARDS
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail.llm.decontamination import find_contamination
 from dealtrail.llm.line_dedup import remove_boilerplate
-from dealtrail.llm.mixing import mix_sources
+from dealtrail.llm.mixing import mix_sources, write_shards
 from dealtrail.llm.near_duplicates import drop_near_duplicates
-from dealtrail.llm.queries import default_recipe, read_table
 from dealtrail.llm.quality_rules import apply_quality_rules
+from dealtrail.llm.queries import default_recipe, read_table
 from dealtrail.llm.text import WORD
 from dealtrail.llm.workspace import stored
+from dealtrail.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +82,11 @@ def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(
         *(current.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     )
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session("corpus-pipeline"), options.data), options.target)
