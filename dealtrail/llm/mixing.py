@@ -8,38 +8,27 @@ Everything follows from hashes of the data and the seed, so reruns and retried t
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
-from dealtrail.functions.constants import constant_array
 from dealtrail.llm.rows import row_key
 from dealtrail.llm.text import words
 from dealtrail.llm.workspace import Workspace, stored
-from dealtrail.operators.joins import null_safe_join
-from dealtrail.operators.search import count_at_most
-
-# The bound on the sources of one mix, and so on all that is collected or broadcast for it.
-MAX_SOURCES = 100_000
+from dealtrail.operators.joins import stack
+from dealtrail.operators.skew import salted_join
+from dealtrail.operators.timeline import Timeline, position, sum_before
 
 _SHUFFLE_ROUNDS = 64
 _ORDER_BITS = 40
-
-Source = str | None
+_ROWS_PER_CHUNK = 256
 
 
 @dataclass(frozen=True)
 class Recipe:
     """The mix has `volume` times the corpus's words, and no source more than `max_epochs` times."""
 
-    weights: Mapping[Source, float]
     volume: float = 1.0
     max_epochs: float = 1.0
     block_words: int = 1024
@@ -47,10 +36,8 @@ class Recipe:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.volume, self.max_epochs, *self.weights.values()) < 0:
-            raise ValueError("Weights, volume and max_epochs cannot be negative")
-        if min(self.block_words, self.shard_blocks) < 1:
-            raise ValueError("Blocks and shards cannot be empty")
+        if min(self.volume, self.max_epochs) < 0 or min(self.block_words, self.shard_blocks) < 1:
+            raise ValueError(f"Not a usable recipe: {self}")
 
 
 @dataclass(frozen=True)
@@ -98,39 +85,37 @@ class Mix:
         )
 
 
-def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
-    """Plan a mix of all documents by their `source`. Sizes and targets are in words.
+def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
+    """Plan a mix of all documents, given the `weight` of each `source`. Sizes are in words.
 
-    A source gives exactly its target, rounded down, and one without a weight gives nothing. Every
+    A source gives its target to the nearest word, and nothing without a positive weight. Every
     block is full, but for a source's last one and the one at which its target is reached. No word
-    is taken more often than `max_epochs`, rounded up.
+    is taken more often than `max_epochs`, rounded up. There may be any number of sources.
 
-    A null source is a source, under the weight of `None`. Null and empty texts have size 0.
-    Repeated rows are separate documents, which may be taken to different extents. Other columns
-    are not read, and no documents give an empty mix. More than `MAX_SOURCES` sources are refused.
+    A null source is a source. Of several weights for one source, the highest counts. Null and empty
+    texts have size 0. Repeated rows are separate documents, which may be taken to different
+    extents. Other columns are not read, and no documents give an empty mix.
     """
-    spark, key = docs.sparkSession, row_key().alias("row")
-    with Workspace(spark) as work:
+    key, source = row_key().alias("row"), F.col("source").cast("string").alias("source")
+    with Workspace(docs.sparkSession) as work:
         size = F.size(words("text")).cast("long").alias("size")
-        sized = work.materialize(docs.select(key, F.col("source").cast("string"), size))
-        census = _per_source(sized.groupBy("source").agg(F.sum("size"), F.count("*")))
-        names, sizes, counts = ([row[at] for row in census] for at in range(3))
-        weights = [recipe.weights.get(name, 0) for name in names]
-        targets = capped_targets(sizes, weights, recipe.volume, recipe.max_epochs)
-
-        numbers = F.posexplode(_constants(names, StringType())).alias("number", "source")
-        numbered = null_safe_join(
-            sized, F.broadcast(spark.range(1).select(numbers)), ["source"], "inner"
+        sized = work.materialize(docs.select(key, source, size))
+        census = work.materialize(
+            stack([sized, weights.select(source, F.col("weight").cast("double"))])
+            .groupBy("source")
+            .agg(
+                F.sum("size").alias("source_size"),
+                F.count("size").alias("documents"),
+                F.greatest(F.max("weight"), F.lit(0.0)).alias("weight"),
+            )
+            .where("documents > 0")
         )
+        sources = work.materialize(_with_draws(_with_targets(census, recipe), recipe.block_words))
+        details = sources.select("source", "number", "source_size", "target", "documents")
         placements = stored(
-            _lay_end_to_end(numbered, counts, recipe.seed).withColumns(
-                {
-                    "source_size": _of_source(sizes),
-                    "target": _of_source(map(float, targets), DoubleType()),
-                }
-            )
+            _lay_end_to_end(salted_join(sized, details, ["source"], "inner"), recipe.seed)
         )
-    slots = _slots(spark, sizes, [math.floor(target) for target in targets], recipe)
+        slots = stored(_slots(_draws(sources, recipe, work), sources, recipe))
     return Mix(docs.select(key, "text"), placements, _spans(placements, slots, recipe.block_words))
 
 
@@ -140,28 +125,6 @@ def write_shards(blocks: DataFrame, target: str) -> None:
     ordered.write.partitionBy("shard").parquet(target)
 
 
-def source_names(docs: DataFrame) -> list[Source]:
-    """The different sources by code point, null last."""
-    names = docs.select(F.col("source").cast("string").alias("source")).distinct()
-    return [row.source for row in _per_source(names)]
-
-
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], volume: float, max_epochs: float
-) -> list[Fraction]:
-    """Share `volume` times all sizes by weight. What exceeds a source's cap goes to the others."""
-    caps = [Fraction(max_epochs) * size for size in sizes]
-    shares = [Fraction(weight) for weight in weights]
-    words_left, weight_left = Fraction(volume) * sum(sizes), sum(shares)
-    targets = [Fraction(0)] * len(sizes)
-    weighted = (number for number, share in enumerate(shares) if share)
-    for number in sorted(weighted, key=lambda number: caps[number] / shares[number]):
-        targets[number] = min(caps[number], words_left * shares[number] / weight_left)
-        words_left -= targets[number]
-        weight_left -= shares[number]
-    return targets
-
-
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """A pseudorandom permutation of 0 to `size - 1`, for any size, that needs no table.
 
@@ -177,32 +140,51 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index, swap_or_not)
 
 
-def _per_source(rows: DataFrame) -> list:
-    found = rows.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"A mix has at most {MAX_SOURCES} sources; group them into fewer")
-    return found
+def _with_targets(census: DataFrame, recipe: Recipe) -> DataFrame:
+    """Share the volume by weight, and reshare what exceeds a source's cap until nothing does.
+
+    Sources reach their caps in the order of size per weight. Capping the first few raises the
+    others' words per weight, and capping too many lowers them, so the highest level is right.
+    """
+    corpus, all_weight = census.agg(F.sum("source_size"), F.sum("weight")).first()
+    weighted = census.where("weight > 0").withColumn("ratio", F.expr("source_size / weight"))
+    capped = Timeline.of(weighted, [], ["ratio", "source"]).measure(
+        size_before=sum_before("source_size"), weight_before=sum_before("weight")
+    )
+    words_left = recipe.volume * (corpus or 0) - recipe.max_epochs * F.col("size_before")
+    weight_left = F.greatest(all_weight - F.col("weight_before"), "weight")
+    level = capped.rows.agg(F.max(words_left / weight_left)).first()[0] or 0.0
+    target = F.least(recipe.max_epochs * F.col("source_size"), level * F.col("weight"))
+    return census.withColumn("target", target)
 
 
-def _constants(values: Iterable, kind: DataType) -> Column:
-    return constant_array([json.dumps(value) for value in values], kind)
+def _with_draws(sources: DataFrame, length: int) -> DataFrame:
+    """Add each source's `number`, its `blocks`, and the draws that are `wanted` for its `quota`."""
 
+    def blocks_for(n_words: str) -> str:
+        return f"(({n_words}) + {length - 1}) DIV {length}"
 
-def _of_source(values: Iterable, kind: DataType = LongType(), number: str = "number") -> Column:
-    return F.get(_constants(values, kind), number)
+    wanted = f"(quota DIV source_size) * blocks + {blocks_for('quota % source_size')}"
+    planned = (
+        sources.withColumn("quota", F.round("target").cast("long"))
+        .withColumn("blocks", F.expr(blocks_for("source_size")))
+        .withColumn("wanted", F.expr(f"IF(quota = 0, 0, {wanted})"))
+    )
+    in_turn = Timeline.of(planned, [], ["source"])
+    return in_turn.measure(number=position(), wanted_before=sum_before("wanted")).rows
 
 
-def _lay_end_to_end(numbered: DataFrame, counts: Sequence[int], seed: int) -> DataFrame:
+def _lay_end_to_end(docs: DataFrame, seed: int) -> DataFrame:
     """Add each document's `offset`, in words, in a shuffled order of its source.
 
     A source of n documents is cut into the root of n stretches. Running sums are taken within each
     stretch and over the stretches' totals, so neither sees more than about that many rows.
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row"), 64 - _ORDER_BITS)
-    stretches = _of_source(math.isqrt(count) for count in counts)
-    cut = numbered.withColumn("stretch", F.shiftright(order * stretches, _ORDER_BITS))
+    stretch = F.shiftright(order * F.floor(F.sqrt("documents")), _ORDER_BITS)
+    cut = docs.withColumn("stretch", stretch)
 
-    def words_before(window: Window) -> Column:
+    def words_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
 
     starts = (
@@ -213,78 +195,72 @@ def _lay_end_to_end(numbered: DataFrame, counts: Sequence[int], seed: int) -> Da
     )
     within = words_before(Window.partitionBy("number", "stretch").orderBy(order, "row"))
     placed = cut.join(starts, ["number", "stretch"]).withColumn("offset", F.col("start") + within)
-    return placed.drop("stretch", "start")
+    return placed.drop("documents", "stretch", "start")
 
 
-def _slots(
-    spark: SparkSession, sizes: Sequence[int], quotas: Sequence[int], recipe: Recipe
-) -> DataFrame:
-    """For each `shard` and `slot`: a source's `number`, `epoch` and `block`, and its `room`."""
-    length = recipe.block_words
-    blocks = [-(-size // length) for size in sizes]
-    draws = [
-        quota // size * count + -(-(quota % size) // length) if size else 0
-        for quota, size, count in zip(quotas, sizes, blocks, strict=True)
-    ]
-    in_shard = Window.partitionBy("shard").orderBy(
-        F.xxhash64(F.lit(recipe.seed), "number", "draw"), "number", "draw"
+def _draws(sources: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:
+    """The `shard` of each `draw` of each source's `number`. A source's draws count from 0.
+
+    A shard's counts are multinomial: each of its slots picks one of all tickets by a hash, and a
+    source holds as many tickets as it wants draws. Chance leaves some sources over their total and
+    others as much under, so the last draws of the first kind go to the second.
+    """
+    total = sources.agg(F.sum("wanted")).first()[0] or 0
+    tickets = _repeat(sources, "wanted").selectExpr("wanted_before + turn AS ticket", "number")
+    picks = sources.sparkSession.range(total).select(
+        F.expr(f"id DIV {recipe.shard_blocks} AS shard"),
+        F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(max(total, 1))).alias("ticket"),
     )
-    drawn = _draws(spark, draws, recipe).withColumns(
-        {
-            "slot": F.row_number().over(in_shard) - 1,
-            "epoch": F.call_function("div", F.col("draw"), _of_source(blocks)),
-            "turn": F.col("draw") % _of_source(blocks),
-            "full_blocks": _of_source(size // length for size in sizes),
-        }
+    counts = work.materialize(picks.join(tickets, "ticket").groupBy("shard", "number").count())
+
+    outcome = work.materialize(
+        stack([counts, sources.select("number", "wanted")])
+        .groupBy("number")
+        .agg(F.zeroifnull(F.sum("count")).alias("drawn"), F.max("wanted").alias("wanted"))
+        .withColumn("surplus", F.expr("greatest(drawn - wanted, 0)"))
+        .withColumn("lack", F.expr("greatest(wanted - drawn, 0)"))
     )
-    turn, full_blocks = F.col("turn"), F.col("full_blocks")
-    shuffled = permuted(turn, full_blocks, F.xxhash64(F.lit(recipe.seed), "number", "epoch"))
-    # A source's short block comes last in each epoch, so a draw's number tells the words before it.
-    block = F.when(turn < full_blocks, shuffled).otherwise(turn)
-    room = _of_source(quotas) - F.col("epoch") * _of_source(sizes) - turn * length
-    return stored(
-        drawn.select("shard", "slot", "number", "epoch", block.alias("block"), room.alias("room"))
+    balance = Timeline.of(outcome, [], ["number"]).measure(
+        surplus_before=sum_before("surplus"), lack_before=sum_before("lack")
     )
+    runs = Timeline.of(counts, ["number"], ["shard"]).measure(first_draw=sum_before("count"))
+    runs = work.materialize(salted_join(runs.rows, balance.rows, ["number"], "inner"))
+    draws = _repeat(runs, "count").withColumn("draw", F.expr("first_draw + turn"))
+    spare = draws.where("draw >= wanted").selectExpr("surplus_before + draw - wanted swap", "shard")
+    vacant = _repeat(balance.rows, "lack").selectExpr(
+        "lack_before + turn AS swap", "number", "drawn + turn AS draw"
+    )
+    own = draws.where("draw < wanted").select("shard", "number", "draw")
+    return work.materialize(own.unionByName(spare.join(vacant, "swap").drop("swap")))
 
 
-def _draws(spark: SparkSession, wanted: Sequence[int], recipe: Recipe) -> DataFrame:
-    """The `shard` of each `draw` of each source, which has `wanted` draws, numbered from 0.
-
-    A shard's counts are multinomial: each of its slots picks a source by a hash. Chance leaves some
-    sources over their total and others as much under, so the last draws of the first kind go to
-    the second.
-    """
-    total = sum(wanted)
-    pick = F.pmod(F.xxhash64(F.lit(recipe.seed), "id"), F.lit(max(total, 1)))
-    picks = _locate(spark.range(total), "number", pick, wanted)
-    shard = F.expr(f"id DIV {recipe.shard_blocks}").alias("shard")
-    counts = stored(picks.groupBy(shard, "number").count())
-
-    got = dict(counts.groupBy("number").sum("count").collect())
-    drawn = [got.get(number, 0) for number in range(len(wanted))]
-    over = [max(have - want, 0) for have, want in zip(drawn, wanted, strict=True)]
-    under = [max(want - have, 0) for have, want in zip(drawn, wanted, strict=True)]
-
-    so_far = F.sum("count").over(Window.partitionBy("number").orderBy("shard"))
-    draws = (
-        counts.withColumn("end", so_far)
-        .repartition("shard")
-        .selectExpr("shard", "number", "explode(sequence(end - count, end - 1)) AS draw")
-    )
-    excess = F.col("draw") - _of_source(wanted)
-    spare = F.when(excess >= 0, _of_source(accumulate(over, initial=0)) + excess)
-    ends = accumulate(under)
-    shifts = [have + lack - end for have, lack, end in zip(drawn, under, ends, strict=True)]
-    return _locate(draws.withColumn("spare", spare), "heir", F.col("spare"), under).select(
-        "shard",
-        F.expr("IF(spare IS NULL, number, heir) AS number"),
-        F.coalesce(F.col("spare") + _of_source(shifts, number="heir"), "draw").alias("draw"),
+def _repeat(rows: DataFrame, count: str) -> DataFrame:
+    """Each row `count` times, numbered from 0 in `turn`. Many tasks share a large count."""
+    last = f"least(chunk + {_ROWS_PER_CHUNK}, {count}) - 1"
+    return (
+        rows.where(f"{count} > 0")
+        .withColumn("chunk", F.expr(f"explode(sequence(0L, {count} - 1, {_ROWS_PER_CHUNK}))"))
+        .repartition(*rows.columns, "chunk")
+        .withColumn("turn", F.expr(f"explode(sequence(chunk, {last}))"))
     )
 
 
-def _locate(rows: DataFrame, name: str, point: Column, lengths: Sequence[int]) -> DataFrame:
-    """Add the number of the stretch that holds a point, when stretches are laid end to end."""
-    return count_at_most(rows, name, point, [str(end) for end in accumulate(lengths)], LongType())
+def _slots(draws: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """For each `shard` and `slot`: a source's `number`, `epoch` and `block`, and its `room`."""
+    seed, length = F.lit(recipe.seed), recipe.block_words
+    epoch, turn = F.expr("draw DIV blocks"), F.expr("draw % blocks")
+    full_blocks = F.expr(f"source_size DIV {length}")
+    shuffled = permuted(turn, full_blocks, F.xxhash64(seed, "number", epoch))
+    order = (F.xxhash64(seed, "number", "draw"), "number", "draw")
+    # A source's short block comes last in each epoch, so a draw's number tells the words before it.
+    return salted_join(draws, sources, ["number"], "inner").select(
+        "shard",
+        (F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1).alias("slot"),
+        "number",
+        epoch.alias("epoch"),
+        F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
+        (F.col("quota") - epoch * F.col("source_size") - turn * length).alias("room"),
+    )
 
 
 def _spans(placements: DataFrame, slots: DataFrame, length: int) -> DataFrame:

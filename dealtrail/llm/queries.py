@@ -5,7 +5,6 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 """
 
 import os
-from itertools import cycle
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +14,20 @@ from dealtrail.llm.decontamination import find_contamination
 from dealtrail.llm.html_extraction import extract_main_text
 from dealtrail.llm.language_model import score_texts
 from dealtrail.llm.line_dedup import remove_boilerplate
-from dealtrail.llm.mixing import Recipe, mix_sources, source_names
+from dealtrail.llm.mixing import Recipe, mix_sources
 from dealtrail.llm.near_duplicates import find_near_duplicates
 from dealtrail.llm.quality_ranking import score_quality
 from dealtrail.llm.quality_rules import MEASURES, VERDICT, apply_quality_rules
 from dealtrail.llm.token_counts import UnigramModel, count_tokens
+from dealtrail.llm.workspace import stored
+from dealtrail.operators.timeline import Timeline, position
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
+# Sources take these weights in turn, and share 150% of the words. None is used more than twice.
+WEIGHT_CYCLE = (3, 1, 2)
+DEFAULT_RECIPE = Recipe(volume=1.5, max_epochs=2)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -40,9 +45,12 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> UnigramModel:
     return UnigramModel.load(folder / VOCABULARY_FILE).with_zipf_scores()
 
 
-def default_recipe(docs: DataFrame) -> Recipe:
-    """Sources weigh 3, 1, 2 in turn, and share 150% of the words; none is used over twice."""
-    return Recipe(dict(zip(source_names(docs), cycle((3, 1, 2)))), volume=1.5, max_epochs=2)
+def default_weights(docs: DataFrame) -> DataFrame:
+    """`WEIGHT_CYCLE` over the sources by code point, with null last."""
+    sources = stored(docs.select("source", F.isnull("source").alias("is_null")).distinct())
+    numbered = Timeline.of(sources, [], ["is_null", "source"]).measure(turn=position()).rows
+    weight = F.lit(list(WEIGHT_CYCLE))[(F.col("turn") - 1) % len(WEIGHT_CYCLE)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +120,4 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the default recipe takes."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs, default_recipe(docs)).usage()
+    return mix_sources(docs, default_weights(docs), DEFAULT_RECIPE).usage()

@@ -2,16 +2,36 @@ import math
 import random
 import statistics
 from collections import Counter
+from itertools import cycle
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dealtrail.llm import mixing, queries
-from dealtrail.llm.mixing import Recipe, capped_targets, mix_sources, permuted, source_names
+from dealtrail.llm import queries
+from dealtrail.llm.mixing import Recipe, mix_sources, permuted, write_shards
+from dealtrail.sources.frames import constant_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, split_words, with_clashes
 
-RECIPE = Recipe({"big": 1, "small": 4, None: 1}, 1.2, 2, block_words=16, shard_blocks=40)
+WEIGHTS = {"big": 1, "small": 4, None: 1, "absent": 9}
+RECIPE = Recipe(volume=1.2, max_epochs=2, block_words=16, shard_blocks=40)
+
+
+def weighing(spark, weights):
+    return constant_rows(spark, weights.items(), "source string, weight int")
+
+
+def reshared(sizes: dict, weights: dict) -> dict:
+    """The default recipe's targets, by capping and resharing until nothing changes."""
+    capped = {}
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(capped.values())
+        free = {source: weights[source] for source in sizes.keys() - capped.keys()}
+        level = rest / sum(free.values())
+        over = {name: 2 * sizes[name] for name in free if level * free[name] > 2 * sizes[name]}
+        if not over:
+            return capped | {source: level * weight for source, weight in free.items()}
+        capped |= over
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +47,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    return mix_sources(documents(spark, rows), RECIPE)
+    return mix_sources(documents(spark, rows), weighing(spark, WEIGHTS), RECIPE)
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +55,22 @@ def blocks(mix):
     return sorted(mix.blocks().collect())
 
 
-def test_targets_reshare_the_excess_until_none_is_above_its_cap():
-    assert capped_targets([10, 30, 100, 60], [3, 1, 2, 0], 1.25, 2) == [20, 60, 170, 0]
-    assert capped_targets([10, 0], [1, 5], 9, 2) == [20, 0]
+@pytest.mark.usefixtures("tiny_slices", "no_broadcasts")
+def test_one_hot_source_among_a_thousand_small_ones(spark):
+    generator, sizes, taken = random.Random(1), Counter(), Counter()
+    sources = ["hot" if n % 3 == 0 else f"s{generator.randrange(1000)}" for n in range(3000)]
+    rows = [(n, "word " * generator.randrange(300), source) for n, source in enumerate(sources)]
+    docs = documents(spark, rows)
+    recipe = Recipe(1.5, 2, block_words=50, shard_blocks=10)
+    usage = mix_sources(docs, queries.default_weights(docs), recipe).usage().collect()
+    for row in usage:
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    targets = reshared(sizes, dict(zip(sorted(sizes), cycle((3, 1, 2)))))
+    assert {row.source: row.source_size for row in usage} == dict(sizes)
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert dict(taken) == pytest.approx(targets, abs=0.5)
+    assert len(usage) == 3000 and all(row.taken <= 2 * row.size for row in usage)
 
 
 def test_blocks_hold_exactly_the_words_that_usage_reports(rows, mix, blocks):
@@ -60,7 +93,7 @@ def test_blocks_and_shards_have_their_fixed_lengths(blocks):
 
 
 def test_each_shard_is_one_file_in_the_order_of_its_slots(mix, blocks, tmp_path):
-    mixing.write_shards(mix.blocks(), f"{tmp_path}/mix")
+    write_shards(mix.blocks(), f"{tmp_path}/mix")
     (file,) = tmp_path.glob("mix/shard=3/*.parquet")
     assert pq.read_table(file)["text"].to_pylist() == [one.text for one in blocks if one.shard == 3]
 
@@ -80,7 +113,8 @@ def test_source_counts_per_shard_vary_like_multinomial_draws(blocks):
 
 
 def test_reruns_agree_however_the_input_is_divided(spark, rows, blocks):
-    again = mix_sources(documents(spark, rows[::-1]).repartition(3), RECIPE)
+    docs = documents(spark, rows[::-1]).repartition(3)
+    again = mix_sources(docs, weighing(spark, WEIGHTS), RECIPE)
     assert sorted(again.blocks().collect()) == blocks
 
 
@@ -94,7 +128,7 @@ def test_every_size_is_permuted_and_keys_differ(spark):
 
 def test_odd_rows_are_separate_documents(spark):
     docs = with_clashes(documents(spark, ODD_DOCUMENTS), "size", "number", "offset", "target")
-    mix = mix_sources(docs, Recipe({"odd": 1, None: 1}, volume=2, max_epochs=2))
+    mix = mix_sources(docs, weighing(spark, {"odd": 1, None: 1}), Recipe(volume=9, max_epochs=2))
     sizes = [(doc_id, len(split_words(text))) for doc_id, text, _ in ODD_DOCUMENTS]
     usage = mix.usage().collect()
     assert sorted((row[:2] for row in usage), key=repr) == sorted(sizes, key=repr)
@@ -105,11 +139,5 @@ def test_odd_rows_are_separate_documents(spark):
 
 def test_default_weights_go_by_code_point_with_null_last(spark):
     docs = documents(spark, [(1, "a", source) for source in ("b", None, "é", "B", "a", "a")])
-    weights = queries.default_recipe(docs).weights
-    assert list(weights.items()) == [("B", 3), ("a", 1), ("b", 2), ("é", 3), (None, 1)]
-
-
-def test_too_many_sources_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="at most 2 sources"):
-        source_names(documents(spark, [(1, "a", source) for source in "abc"]))
+    weights = dict(queries.default_weights(docs).collect())
+    assert weights == {"B": 3, "a": 1, "b": 2, "é": 3, None: 1}
