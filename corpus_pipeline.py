@@ -16,7 +16,7 @@ from dealtrail.llm.line_dedup import remove_boilerplate
 from dealtrail.llm.mixing import mix_sources, write_shards
 from dealtrail.llm.near_duplicates import drop_near_duplicates
 from dealtrail.llm.quality_rules import apply_quality_rules
-from dealtrail.llm.queries import default_recipe, read_table
+from dealtrail.llm.queries import DEFAULT_RECIPE, default_weights, read_table
 from dealtrail.llm.text import WORD
 from dealtrail.llm.workspace import stored
 from dealtrail.session import build_session
@@ -51,7 +51,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix, as shards of fixed-length blocks, each with its text and its documents' ids."""
-    return mix_sources(docs, default_recipe(docs)).blocks()
+    return mix_sources(docs, default_weights(docs), DEFAULT_RECIPE).blocks()
 
 
 STAGES = [
