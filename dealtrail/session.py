@@ -1,7 +1,9 @@
 """A Spark session tuned for these jobs. They give the same results in any other session."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Sessions that share no class loader each compile their own copies of all generated classes.
@@ -39,7 +41,10 @@ def build_session(
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like the caller's but for some settings, so that the caller's never change."""
     session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for name, value in {**dict(inherited), **_SHARED_ARTIFACTS, **settings}.items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder may have left application-wide settings in the session, where they do nothing.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in {**_SHARED_ARTIFACTS, **settings}.items():
         session.conf.set(name, value)
     return session

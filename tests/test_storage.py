@@ -5,9 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail.jobs.retention import expired_paths
+from dealtrail.session import own_session
 from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.lease import ConcurrentRunError, exclusive_run
@@ -192,3 +194,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     settings = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
         scratch_folder(SimpleNamespace(conf=settings, sparkContext=context))
+
+
+def test_an_own_session_inherits_settings_and_leaves_the_callers_alone(spark):
+    late_options = {"spark.driver.memory": "1g", "spark.sql.shuffle.partitions": "3"}
+    caller = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, late_options)
+    own = own_session(caller, {"spark.sql.ansi.enabled": "false"})
+    assert own.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert [one.conf.get("spark.sql.ansi.enabled") for one in (own, caller)] == ["false", "true"]
