@@ -89,7 +89,10 @@ class PerDealTable(ABC):
         if self.table.is_new():
             return self.rebuild(events)
         with Scratch(events.sparkSession) as scratch:
-            touched = scratch.materialize(increment.select("deal_id").distinct())
+            # If the deals are too many to broadcast, Spark's runtime Bloom filter keeps all others
+            # out of the shuffle. Spark builds one only from a filtered side, hence the filter.
+            counted = scratch.materialize(increment.groupBy("deal_id").count())
+            touched = counted.where("count > 0").select("deal_id")
 
             def of_touched_deals(rows: DataFrame) -> DataFrame:
                 return salted_join(rows, touched, ["deal_id"], "left_semi")

@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealtrail.jobs.gold import build_gold, check_gold
 from dealtrail.plans import history, marts, quality

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default this equals the broadcast limit, so the keys that need the filter never get it.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "512m",
     **_SHARED_ARTIFACTS,
 }
 

@@ -7,10 +7,14 @@ from unittest import mock
 import pytest
 
 from dealtrail.jobs.gold import build_gold
+from dealtrail.jobs.incremental import IncrementalDimension
+from dealtrail.operators.skew import salted_join
 from dealtrail.plans import feed_audit, history, marts, owners, silver
 from dealtrail.queries import quality, refresh
+from dealtrail.session import own_session
 from dealtrail.sources import inputs
 from dealtrail.sources.keyed_table import KeyedTable
+from dealtrail.sources.scratch import scratch_folder
 from tests.comparison import physical_plan
 
 
@@ -79,6 +83,24 @@ def test_a_merged_table_is_not_shuffled_however_large_the_changes(spark, folder)
     assert shuffled and not any("_load" in columns for columns in shuffled)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_merge_has_spark_filter_out_untouched_deals_before_the_shuffle(spark, awkward_dir):
+    as_if_large = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
+    session, plans = own_session(spark, as_if_large), []
+    events = inputs.staged_events(session, awkward_dir)
+    dimension = IncrementalDimension(scratch_folder(session))
+    dimension.rebuild(events)
+
+    def planning(*arguments):
+        joined = salted_join(*arguments)
+        plans.append(physical_plan(joined))
+        return joined
+
+    with mock.patch("dealtrail.jobs.incremental.salted_join", planning):
+        dimension.merge(events.limit(3), events)
+    assert len(plans) == 2 and all("might_contain" in plan for plan in plans)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(
     "query",
