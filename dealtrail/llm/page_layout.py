@@ -24,7 +24,11 @@ _LISTS = frozenset("div dl ol section table ul".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
-# The open elements that a start tag ends, innermost first. Any block also ends a paragraph.
+_ENDS_PARAGRAPH = _HEADINGS | frozenset(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figure footer "
+    "form header hr li main menu nav ol p pre section table td th tr ul".split()
+)
+# The other open elements that a start tag ends, innermost first.
 _IMPLIED_ENDS = {
     "li": ("li",),
     "dt": ("dd", "dt"),
@@ -179,7 +183,7 @@ class Page:
 
     def _open(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
-            if tag not in _VOID and tag not in ("button", "select", "svg"):
+            if tag in _ENDS_PARAGRAPH:
                 self._close("p")
             for ended in _IMPLIED_ENDS.get(tag, ()):
                 if self._current.tag == ended:

@@ -42,6 +42,7 @@ def words(seed: int, count: int) -> str:
         f"<div class='cookie-notice'>{BODY * 2}</div><div class='post tag-social'>{BODY}</div>",
         f"<div>{BODY}<p hidden>no<p style='display: none'>no</p><!-- <p>no</p> --></div>",
         f"<script>a = '</div><p>no'</script><STYLE>p {{}}</STYLE><div title='a>b'>{BODY}</span>",
+        f"<div>{BODY}<p><select><option>no</select><svg><path/><text>no</text></svg></p></div>",
         f"<header><h1>Site</h1><p>Its motto</p></header><div>{BODY}</div>",
     ],
 )
