@@ -36,6 +36,8 @@ class Boosting:
     learning_rate: float = 0.4
     ridge: float = 1.0
     min_gain: float = 0.5
+    # Where a label is rare the loss is nearly flat, and a full Newton step would go far too far.
+    max_step: float = 4.0
 
 
 @dataclass
@@ -143,7 +145,8 @@ def _best_split(cells: list[Row], settings: Boosting) -> _Split | None:
         return residual**2 / (weight + settings.ridge)
 
     def value(residual: float, weight: float) -> float:
-        return round(settings.learning_rate * residual / (weight + settings.ridge), 6)
+        step = min(max(residual / (weight + settings.ridge), -settings.max_step), settings.max_step)
+        return round(settings.learning_rate * step, 6)
 
     splits = []
     for feature, group in groupby(cells, attrgetter("feature")):

@@ -91,3 +91,11 @@ def test_a_stump_takes_the_newton_step_worked_out_by_hand(spark):
     assert model.trees[0].splits == {1: ("size", 3)}
     highest = examples.agg(F.max(model.probability())).first()[0]
     assert highest == pytest.approx(1 / (1 + math.exp(-(8 * 0.5) / (8 * 0.25 + 1))))
+
+
+def test_a_rare_label_does_not_make_training_overshoot(spark):
+    """Of 100,000 examples, 400 stand out, and three in four of those are positive."""
+    examples = spark.range(100_000).selectExpr("int(id < 400) AS odd", "id < 300 AS label")
+    model = fit_trees(examples, ["odd"], "label", Boosting(trees=12, depth=1))
+    fitted = dict(examples.select("odd", model.probability()).distinct().collect())
+    assert fitted == pytest.approx({0: 0, 1: 0.75}, abs=0.02)
