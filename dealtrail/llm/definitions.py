@@ -9,13 +9,31 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 _LINES = f"""
-SELECT *, len(words) AS n_words, lower(array_to_string(words, ' ')) AS normalised
+SELECT
+    *,
+    regexp_extract_all(line, {_WORD}) AS words,
+    len(words) AS n_words,
+    lower(array_to_string(words, ' ')) AS normalised
 FROM (
-    SELECT doc_id, source, text, number, line, regexp_extract_all(line, {_WORD}) AS words
-    FROM documents, unnest(string_split(text, chr(10))) WITH ORDINALITY AS lines(line, number)
+    SELECT
+        doc_id, source, md5(text) AS content,
+        unnest(string_split(text, chr(10))) AS line,
+        generate_subscripts(string_split(text, chr(10)), 1) AS number
+    FROM documents
 )
 """
 
+
+def _runs(length: int) -> str:
+    """From each `start` in the `words` of the table `split`, the `run` of up to so many words."""
+    return f"""
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING
+    ) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM split)
+    """
+
+
 LINE_DEDUP_SQL = f"""
 WITH lines AS ({_LINES}),
 widespread AS (
@@ -43,8 +61,8 @@ split AS (SELECT *, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words FRO
 repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS n
     FROM (
-        SELECT doc_id, start FROM split, unnest(range(1, len(words) - 3)) AS starts(start)
-        QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 4]) > 1
+        SELECT doc_id, start FROM ({_runs(5)})
+        QUALIFY len(run) = 5 AND count(*) OVER (PARTITION BY doc_id, run) > 1
     ), range(5) AS steps(step)
     GROUP BY doc_id
 ),
@@ -52,7 +70,7 @@ hosts AS (SELECT [source] AS host, count(DISTINCT [text]) AS texts FROM document
 stock AS (
     SELECT host, normalised FROM lines JOIN hosts ON host = [source]
     GROUP BY host, normalised, texts
-    HAVING count(DISTINCT text) > greatest(4, least(1000, texts * 0.005))
+    HAVING count(DISTINCT content) > greatest(4, least(1000, texts * 0.005))
 ),
 by_line AS (
     SELECT
@@ -97,11 +115,8 @@ windows AS (
     WHERE size > 0
 ),
 passages AS (
-    SELECT doc_id, start, array_to_string(words[start:start + size - 1], ' ') AS passage
-    FROM
-        split,
-        (SELECT DISTINCT size FROM windows),
-        unnest(range(1, len(words) - size + 2)) AS starts(start)
+    SELECT doc_id, start, array_to_string(run[:size], ' ') AS passage
+    FROM ({_runs(10)}), (SELECT DISTINCT size FROM windows)
 ),
 hits AS (
     SELECT
@@ -123,9 +138,8 @@ WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
-    FROM split, unnest(range(1, greatest(len(words) - 3, 2))) AS starts(start)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
+    FROM ({_runs(5)}) WHERE len(run) = 5 OR start = 1
 ),
 sizes AS (
     SELECT doc_id, count(shingle) AS size

@@ -92,7 +92,7 @@ def score_texts(
     """
     if order < 1:
         raise ValueError(f"order must be positive, not {order}")
-    id_type = dict(docs.select(F.col("doc_id").alias("id")).dtypes)["id"]
+    id_type = docs.select("doc_id").dtypes[0][1]
     with Workspace(docs.sparkSession) as work:
         blocks = work.materialize(_blocks(docs, is_training, id_type, block_bytes))
         by_role = blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()

@@ -20,7 +20,7 @@ from dealtrail.operators.joins import stack
 from dealtrail.operators.skew import salted_join
 from dealtrail.operators.timeline import Timeline, position, sum_before
 
-_SHUFFLE_ROUNDS = 64
+_SHUFFLE_PASSES = 64
 _ORDER_BITS = 40
 _ROWS_PER_CHUNK = 256
 
@@ -128,7 +128,7 @@ def write_shards(blocks: DataFrame, target: str) -> None:
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """A pseudorandom permutation of 0 to `size - 1`, for any size, that needs no table.
 
-    It is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012): each round pairs all indexes
+    It is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012): each pass pairs all indexes
     off, and a hash of the pair says whether the two change places.
     """
 
@@ -137,7 +137,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index, swap_or_not)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_PASSES)), index, swap_or_not)
 
 
 def _with_targets(census: DataFrame, recipe: Recipe) -> DataFrame:
