@@ -60,8 +60,9 @@ class CatalogTables(Warehouse):
     def append_stream(self, table: str, rows: DataFrame) -> None:
         """Add what has arrived since the last time. Spark's sink takes each row exactly once."""
         self._create_schema(table)
-        checkpoint = self.root / "_checkpoints" / self.sql_name(table)
-        writer = rows.writeStream.option("checkpointLocation", checkpoint.uri)
+        checkpoint = self.root / "_checkpoints" / f"catalog.{table}"
+        # With a path of its own, the table can also be taken up by a catalog that never saw it.
+        writer = rows.writeStream.options(checkpointLocation=checkpoint, path=self.folder(table))
         writer = writer.format(self.file_format).trigger(availableNow=True)
         writer.toTable(self.sql_name(table)).awaitTermination()
 

@@ -52,6 +52,16 @@ def test_a_stream_takes_its_options_from_a_file(spark, run, awkward_dir, tmp_pat
     assert 100 < LiveSilver(SharedPath(spark, tmp_path / "live")).read().count() <= 150
 
 
+def test_a_handover_resumes_in_a_catalog_that_never_saw_it(spark, run, tmp_path, tmp_path_factory):
+    for number in (1, 2):
+        run(f"publish TOPIC --outbox {queue(tmp_path_factory.mktemp('crm'), f'e{number}', 100)}")
+        bronze, silver, gold = (f"{layer}_{uuid.uuid4().hex}" for layer in "bsg")
+        place = f"--warehouse {tmp_path}/lake --schemas {bronze} {silver} {gold}"
+        assert run(f"handover TOPIC {place} --as-of 2024-03-02") == 0
+        tables = (f"{bronze}.raw_deal_events", f"{gold}.dim_deals")
+        assert [spark.table(name).count() for name in tables] == [number, number]
+
+
 def test_a_query_is_shown_or_stored(spark, run, awkward_dir, tmp_path, capsys):
     query = f"query stages.stage_flow_matrix --data {awkward_dir}"
     assert run(query) == 0
