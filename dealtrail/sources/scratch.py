@@ -34,7 +34,7 @@ class Scratch:
         """
         target = (self.folder / uuid.uuid4().hex).uri
         rows.write.parquet(target)
-        return rows.sparkSession.read.schema(rows.schema).parquet(target)
+        return self.folder.spark.read.schema(rows.schema).parquet(target)
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:

@@ -49,7 +49,8 @@ class DealHistoryJob(LiveTable, ABC):
         return stack([events, deals])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(batch.sparkSession) as scratch:
+        # A stateful stream's own session has adaptive execution off, so the work moves to ours.
+        with Scratch(self.folder.spark) as scratch:
             batch = scratch.materialize(batch)
             arrived = batch.where("days IS NULL").drop("days", "events_so_far")
             arrived = arrived.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -61,7 +62,7 @@ class DealHistoryJob(LiveTable, ABC):
             # The calendar bounds the number of days.
             if days := returning.select(F.explode("days")).distinct().collect():
                 folders = [self.log / f"day={day}" for (day,) in days]
-                logged = read_folders(batch.sparkSession, folders, history.schema)
+                logged = read_folders(self.folder.spark, folders, history.schema)
                 earlier = _recent_events(logged.where(F.col("batch_id") < batch_id), returning)
                 history = history.unionByName(scratch.materialize(earlier))
             self.apply(history.withColumn("is_new", F.col("batch_id") == batch_id), batch_id)
