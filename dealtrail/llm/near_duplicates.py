@@ -106,7 +106,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     row_type = dict(texts.dtypes)["row"]
     schema = f"row {row_type}, n_shingles long, fingerprint binary, signature binary"
-    return texts.withColumn("row", F.col("row").cast(row_type)).mapInArrow(sketch, schema)
+    return texts.mapInArrow(sketch, schema)
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def row_key(*columns: str) -> Column:
     """Tells documents apart by id, text and further columns, even if ids are null or repeated."""
-    digest = F.xxhash64(F.xxhash64("text"), *columns)
+    # A stored digest reads back as nullable. A join would cast one that is not, and shuffle anew.
+    digest = F.nullif(F.xxhash64(F.xxhash64("text"), *columns), F.lit(0))
     return F.struct(F.col("doc_id").alias("doc_id"), digest.alias("digest"))
 
 
