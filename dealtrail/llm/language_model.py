@@ -9,9 +9,8 @@ lies a uniform choice among the known words and one unknown. The weights are lea
 expectation-maximisation on a tenth of the training texts, against the counts of the other nine.
 
 The model has about as many n-grams as the corpus has words, so it is never in one place, and it is
-never pruned. Texts are packed into blocks. A block sends each of its different n-grams once, with
-its count, to a shard of the hash space, which adds the counts up and sends the totals back. Even
-the most frequent n-gram thus weighs only one entry per block.
+never pruned. Texts are packed into blocks, and `ngram_counts` gets each block the totals of just
+the n-grams that it has.
 """
 
 from __future__ import annotations
@@ -28,13 +27,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealtrail.llm import arrays
+from dealtrail.llm import arrays, ngram_counts
+from dealtrail.llm.ngram_counts import COUNTED, MAX_FAN_OUT, ROLES, TUNING, UNSEEN, Route
 from dealtrail.llm.text import or_empty
 from dealtrail.llm.workspace import Workspace, stored
 from dealtrail.operators.joins import stack
 
-# What a text is used for: the first two kinds are the training texts.
-COUNTED, TUNING, UNSEEN = range(3)
 TUNING_FOLDS = 10
 
 # A task holds one block or one shard at a time, so these two bound its memory.
@@ -77,6 +75,7 @@ def score_texts(
     order: int = 3,
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> Scoring:
     """Learn from the documents for which `is_training` holds, and score all of them.
 
@@ -98,13 +97,12 @@ def score_texts(
         by_role = blocks.groupBy("role").agg(F.sum(F.size("doc_ids")), F.sum("n_tokens")).collect()
         counted, training, corpus = (
             Size(*(sum(row[at] for row in by_role if row.role <= last) for at in (1, 2)))
-            for last in (COUNTED, TUNING, UNSEEN)
+            for last in ROLES
         )
-        shards = max(1, math.ceil(corpus.tokens / shard_tokens))
-        totals = [work.materialize(_totals(blocks, n, shards)) for n in range(1, order + 1)]
+        route = Route.to(max(1, math.ceil(corpus.tokens / shard_tokens)), max_fan_out)
+        totals = [_totals(blocks, n, route, work) for n in range(1, order + 1)]
 
-        vocabulary = totals[0].select("shard", "n_types").distinct().agg(F.sum("n_types"))
-        model = Interpolation(vocabulary.first()[0] or 0)
+        model = Interpolation(totals[0].agg(F.sum("n_types")).first()[0] or 0)
         tuning_blocks = blocks.where(F.col("role") == TUNING)
         for n in range(1, order + 1):
             counts = stack(totals[:n]).where(F.col("role") == TUNING)
@@ -134,7 +132,7 @@ def _blocks(docs: DataFrame, is_training: Column, id_type: str, block_bytes: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for kind in (COUNTED, TUNING, UNSEEN):
+            for kind in ROLES:
                 alike = batch.filter(pc.equal(batch["role"], kind))
                 yield from map(_pack_block, arrays.slices(alike, "text", block_bytes))
 
@@ -191,51 +189,19 @@ class _Block:
         return np.add.reduceat(values, self.starts)
 
 
-def _totals(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+def _totals(blocks: DataFrame, order: int, route: Route, work: Workspace) -> DataFrame:
     """For each block and shard, the training counts of the block's n-grams, by ascending hash."""
+    shards = route.fan_out
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
             hashes, ends = arrays.runs(np.sort(_Block(row).ngrams(order)))
-            numbers, bounds = arrays.runs(arrays.shard_of(hashes, shards))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"][0], len(numbers)),
-                    "role": pa.repeat(row["role"][0], len(numbers)),
-                    "shard": numbers,
-                    "hashes": arrays.pack(hashes, bounds),
-                    "counts": arrays.pack_counts(np.diff(ends), bounds),
-                }
-            )
-
-    address = "block long, role int, shard long"
-    return (
-        blocks.drop("doc_ids")
-        .mapInArrow(ask, f"{address}, hashes binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_add_up, f"{address}, n_types long, totals binary, counted_totals binary")
-        .withColumn("order", F.lit(order))
-    )
-
+            block, role = row["block"][0], row["role"][0]
+            yield ngram_counts.requests_for(block, role, hashes, np.diff(ends), shards)
 
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer one shard's requests. Tuning blocks also get the totals without any tuning text."""
-    hashes, bounds = arrays.unpack(requests["hashes"], np.uint64)
-    counts = arrays.unpack_counts(requests["counts"])
-    request_roles, sizes = requests["role"].to_numpy(), np.diff(bounds)
-    roles = np.repeat(request_roles, sizes)
-    ngram = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(ngram, counts * (roles != UNSEEN))
-    counted = np.bincount(ngram, counts * (roles == COUNTED))
-    tuning_bounds = arrays.bounds_of(sizes * (request_roles == TUNING))
-    return pa.table(
-        {
-            **{name: requests[name] for name in ("block", "role", "shard")},
-            "n_types": np.full(len(requests), np.count_nonzero(totals)),
-            "totals": arrays.pack_counts(totals[ngram], bounds),
-            "counted_totals": arrays.pack_counts(counted[ngram[roles == TUNING]], tuning_bounds),
-        }
-    )
+    requests = blocks.drop("doc_ids").mapInArrow(ask, ngram_counts.REQUEST_COLUMNS)
+    answers = ngram_counts.answers_to(requests, route, work)
+    return work.materialize(answers.withColumn("order", F.lit(order)))
 
 
 def _with_counts(

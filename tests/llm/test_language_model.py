@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from dealtrail.llm import queries
 from dealtrail.llm.language_model import TUNING_FOLDS, score_texts
+from dealtrail.llm.ngram_counts import MAX_FAN_OUT, Route
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lowered, numbered, split_words, with_clashes
 
 START, END = 0, 1
@@ -114,6 +116,23 @@ def test_weights_maximise_the_likelihood_of_the_deleted_texts(training_texts, sc
         assert scoring.model.weights[order - 1][bucket] == pytest.approx(best, abs=0.02)
 
 
+@pytest.mark.parametrize("max_fan_out", [3, 5], ids=["two levels", "one level"])
+def test_relays_change_no_score(spark, rows, scoring, max_fan_out):
+    sizes = {"block_bytes": 2_000, "shard_tokens": 9_000, "max_fan_out": max_fan_out}
+    relayed = score_texts(documents(spark, rows), F.col("doc_id") % 5 != 4, **sizes)
+    assert relayed.model.vocabulary_size == scoring.model.vocabulary_size
+    assert_same_rows(relayed.scores, scoring.scores)
+
+
+@pytest.mark.parametrize(
+    ("shards", "levels"), [(1, 0), (MAX_FAN_OUT, 0), (MAX_FAN_OUT + 1, 1), (10**7, 1), (10**10, 2)]
+)
+def test_a_route_reaches_enough_shards_with_a_bounded_fan_out(shards, levels):
+    route = Route.to(shards)
+    assert route.relay_levels == levels and route.fan_out <= MAX_FAN_OUT
+    assert shards <= route.fan_out ** (levels + 1) < 1.1 * shards
+
+
 def test_context_helps_on_unseen_texts(scoring):
     unseen = scoring.scores.where("NOT trained AND doc_id < 500")
     score, base = unseen.agg(F.sum("score"), F.sum("base_score")).first()
