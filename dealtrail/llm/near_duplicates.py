@@ -29,7 +29,17 @@ from pyspark.sql import functions as F
 from dealtrail.llm import arrays
 from dealtrail.llm.components import component_roots
 from dealtrail.llm.rows import row_key, spare_name
-from dealtrail.llm.shingles import Member, MinHasher, Similarity, shingle_sets, spanning_links
+from dealtrail.llm.shingles import (
+    NO_OWNER,
+    Claims,
+    Member,
+    MinHasher,
+    Similarity,
+    shingle_sets,
+    sole_owners,
+    sole_owners_in_parts,
+    spanning_links,
+)
 from dealtrail.llm.text import or_empty
 from dealtrail.llm.workspace import Workspace, stored
 from dealtrail.operators.skew import salted_join
@@ -39,7 +49,6 @@ TILE_LOAD = 200_000
 
 _SHARD_SHINGLES = 1 << 20
 _LINKS_PER_BATCH = 10_000
-_NO_OWNER = -1
 
 
 def find_near_duplicates(
@@ -218,7 +227,7 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
         for batch in batches:
             for some in arrays.slices(batch, "shingles", 8 * _SHARD_SHINGLES):
                 hashes, bounds = arrays.unpack(some["shingles"], np.uint64)
-                hashes, owners = _sole_owners(hashes, np.repeat(some["node"], np.diff(bounds)))
+                hashes, owners = sole_owners(hashes, np.repeat(some["node"], np.diff(bounds)))
                 numbers, bounds = arrays.runs(arrays.shard_of(hashes, shards))
                 yield pa.record_batch(
                     {
@@ -228,14 +237,17 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
                     }
                 )
 
-    def credit_owners(shard: pa.Table) -> pa.Table:
-        hashes, _ = arrays.unpack(shard["hashes"], np.uint32)
-        _, owners = _sole_owners(hashes, arrays.unpack(shard["owners"], np.int64)[0])
-        owners, counts = np.unique(owners[owners != _NO_OWNER], return_counts=True)
+    def claims(batch: pa.RecordBatch) -> Claims:
+        hashes, _ = arrays.unpack(batch["hashes"], np.uint32)
+        return hashes, arrays.unpack(batch["owners"], np.int64)[0]
+
+    def credit_owners(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, owners = sole_owners_in_parts(map(claims, shard), 2 * _SHARD_SHINGLES)
+        owners, counts = np.unique(owners[owners != NO_OWNER], return_counts=True)
         groups = arrays.shard_of(arrays.extend_hash(owners.view(np.uint64), 0), shards)
         order = np.argsort(groups, kind="stable")
         numbers, bounds = arrays.runs(groups[order])
-        return pa.table(
+        yield pa.record_batch(
             {
                 "shard": numbers,
                 "owners": arrays.pack(owners[order], bounds),
@@ -258,13 +270,6 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     )
 
 
-def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different hashes, ascending, each with its owner if it occurs only once."""
-    order = np.argsort(hashes)
-    distinct, bounds = arrays.runs(hashes[order])
-    return distinct, np.where(np.diff(bounds) == 1, owners[order[bounds[:-1]]], _NO_OWNER)
-
-
 def _stars(memberships: DataFrame, viable: DataFrame, work: Workspace) -> DataFrame:
     """Each viable node once under each `centre` of its buckets; a centre under itself too."""
     members = work.materialize(memberships.join(viable, "node"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,6 +14,10 @@ import xxhash
 
 from dealtrail.llm import arrays
 
+# Hashes of shingles, and for each the text that has it, or `NO_OWNER` if several do.
+Claims = tuple[np.ndarray, np.ndarray]
+NO_OWNER = -1
+
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _SHINGLES_AT_ONCE = 256
 _SIGNATURE_STANDARD_ERRORS = 6
@@ -74,6 +78,24 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield arrays.runs(np.sort(hashes[start : start + count]))[0]
 
 
+def sole_owners(hashes: np.ndarray, owners: np.ndarray) -> Claims:
+    """The different hashes, ascending, each with its owner if it occurs only once."""
+    order = np.argsort(hashes)
+    distinct, bounds = arrays.runs(hashes[order])
+    return distinct, np.where(np.diff(bounds) == 1, owners[order[bounds[:-1]]], NO_OWNER)
+
+
+def sole_owners_in_parts(parts: Iterable[Claims], max_pending: int) -> Claims:
+    """`sole_owners` of one or more parts, in memory that no number of repeats of a hash fills."""
+    held, pending = [], 0
+    for part in parts:
+        if pending > max_pending:
+            held, pending = [sole_owners(*map(np.concatenate, zip(*held, strict=True)))], 0
+        held.append(part)
+        pending += len(part[0])
+    return sole_owners(*map(np.concatenate, zip(*held, strict=True)))
+
+
 class MinHasher:
     """Minima under the multiply-add-shift family, which is universal on 32-bit keys."""
 

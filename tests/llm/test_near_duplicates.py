@@ -1,13 +1,16 @@
 """Groups against those from comparing every pair of texts."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from dealtrail.llm import near_duplicates
 from dealtrail.llm.components import component_roots
 from dealtrail.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from dealtrail.llm.shingles import NO_OWNER, sole_owners_in_parts
 from dealtrail.llm.workspace import Workspace
 from dealtrail.sources.frames import constant_rows
 from tests.llm.corpus import (
@@ -86,6 +89,20 @@ def test_a_shared_template_costs_no_comparisons_of_pairs(spark, monkeypatch):
     assert sum(probes) < 30
 
 
+def test_a_shingle_that_every_part_claims_takes_no_more_memory_than_a_rare_one():
+    """Each part claims shingle 0 many times, one of its own, and one that a distant part has."""
+    parts = (
+        (np.array([*[0] * 2_000, 1 + n, 5_000 + n % 500]), np.full(2_002, n)) for n in range(1_000)
+    )
+    tracemalloc.start()
+    hashes, owners = sole_owners_in_parts(parts, max_pending=10_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert hashes.tolist() == [*range(1_001), *range(5_000, 5_500)]
+    assert owners.tolist() == [NO_OWNER, *range(1_000), *[NO_OWNER] * 500]
+    assert peak < 2 << 20
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     first, second = prose(random.Random(1), 104), prose(random.Random(2), 104)
     parts = [first, first[:79], second, second[:78]]
