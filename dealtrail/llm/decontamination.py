@@ -1,8 +1,12 @@
-"""Finding the passages of a test set in a corpus, with one Aho-Corasick scan of each text."""
+"""Finding the passages of a test set in a corpus, with one Aho-Corasick scan of each text.
+
+An automaton of all ten-word windows would hold each word of the test set ten times. This one holds
+seeds: runs of four words, spaced so that every window has one. Wherever the scan meets a seed, the
+windows around it are compared word for word, so none is missed and none is made up.
+"""
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
@@ -20,10 +24,13 @@ from dealtrail.operators.joins import stack
 # Digits, ASCII letters and all characters beyond ASCII make words. Anything else parts them.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# The bound on the windows' text that is collected and sent to the tasks at a time. An automaton
-# takes up to 80 bytes of memory for each of these bytes.
+# The bound on the benchmark's text that is collected and sent to the tasks at a time. A task takes
+# about 80 bytes of memory for each of these bytes.
 MAX_AUTOMATON_BYTES = 4 << 20
 
+_SEED_SHARE = 0.4
+_WINDOWS_PER_PASSAGE = 256
+
 _NORMALISED_BYTES = b"".join(
     bytes([byte]).lower() if re.match(WORD, chr(byte)) else b" " for byte in range(256)
 )
@@ -66,15 +73,15 @@ def find_contamination(
     if window_words < 1:
         raise ValueError(f"window_words must be positive, not {window_words}")
     with Workspace(docs.sparkSession) as work:
-        windows = work.materialize(_windows(benchmark, fields, window_words))
-        size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
+        passages = work.materialize(_passages(benchmark, fields, window_words))
+        size = passages.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "item_id")))).first()[0]
         scans = math.ceil((size or 1) / max_automaton_bytes)
         if scans == 1:
-            return with_fields(docs, _scan_for(windows))
+            return with_fields(docs, _scan_for(passages, window_words))
 
-        part, parts = F.pmod(F.xxhash64("window", "item_id"), F.lit(scans)), []
+        part, parts = F.pmod(F.xxhash64("text", "item_id"), F.lit(scans)), []
         for number in range(scans):
-            findings = _scan_for(windows.where(part == number)).alias("findings")
+            findings = _scan_for(passages.where(part == number), window_words).alias("findings")
             found = docs.select(row_key().alias("row"), F.explode(F.array(findings)).alias("found"))
             # The first scan also reports the clean documents, for their number of words.
             parts.append(work.materialize(found.where("found.contaminated") if number else found))
@@ -86,63 +93,90 @@ def find_contamination(
     return with_fields(marked, F.col(name)).drop(name)
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
+def _passages(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
+    """The fields' normalised `text`. A long one is cut up, with each window whole in one piece."""
     texts = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("field")
     )
     item_words = F.regexp_extract_all(ascii_lower(F.make_valid_utf8("field")), F.lit(WORD), 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
+    last_start = F.greatest(F.size("words") - size + 1, F.lit(1))
+    starts = F.sequence(F.lit(1), last_start, F.lit(_WINDOWS_PER_PASSAGE))
+    passage = F.slice("words", "start", _WINDOWS_PER_PASSAGE + size - 1)
     return (
         texts.select("item_id", item_words.alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
-        .select("item_id", F.concat_ws(" ", F.slice("words", "start", size)).alias("window"))
+        .select("item_id", F.concat_ws(" ", passage).alias("text"))
         .distinct()
     )
 
 
-def _scan_for(windows: DataFrame) -> Column:
-    """The findings in `text` for a bounded number of windows."""
-    items_by_pattern = defaultdict(list)
-    for item_id, window in windows.collect():
-        items = items_by_pattern[_spaced([window.encode()])]
-        if item_id is not None:
-            items.append(item_id)
+def _scan_for(passages: DataFrame, window_words: int) -> Column:
+    """The findings in `text` for passages of a bounded size."""
+    items = [(item_id, text.encode()) for item_id, text in passages.collect()]
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for pattern, items in items_by_pattern.items():
-            automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(items)))
-        automaton.make_automaton()
+        scanner = _Scanner(items, window_words)
         for texts in batches:
-            yield pa.array([_scan_text(text.as_py(), automaton) for text in texts], _FINDINGS)
+            yield pa.array([scanner.scan(text.as_py()) for text in texts], _FINDINGS)
 
     # Otherwise Spark would scan again for a filter on the findings.
     return scan.asNondeterministic()(F.make_valid_utf8(or_empty("text")).cast("binary"))
 
 
+class _Scanner:
+    """The automaton of the seeds, and each window's items. A short passage is its own seed."""
+
+    def __init__(self, passages: Iterable[tuple[str | None, bytes]], window_words: int):
+        self._window = window_words
+        self._seed = math.ceil(_SEED_SHARE * window_words)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._items: dict[bytes, list[str | None]] = {}
+        for item_id, text in passages:
+            self._add(item_id, text.split())
+        self._automaton.make_automaton()
+
+    def scan(self, text: bytes) -> tuple:
+        words = text.translate(_NORMALISED_BYTES).split()
+        hits = {
+            (first, end): window
+            for first, end in self._seeded_places(words)
+            if (window := b" ".join(words[first:end])) in self._items
+        }
+        original = [word.span() for word in re.finditer(WORD, text.decode())] if hits else []
+        spans = [(first, end, original[first][0], original[end - 1][1]) for first, end in hits]
+        return _findings(len(words), spans, map(self._items.get, set(hits.values())))
+
+    def _add(self, item_id: str | None, words: list[bytes]) -> None:
+        window = min(self._window, len(words))
+        seed = self._seed if window == self._window else window
+        for first in range(len(words) - window + 1):
+            self._items.setdefault(b" ".join(words[first : first + window]), []).append(item_id)
+        for end in range(window, len(words) + 1, window - seed + 1):
+            self._automaton.add_word(_spaced(words[end - seed : end]), seed)
+
+    def _seeded_places(self, words: list[bytes]) -> set[tuple[int, int]]:
+        """The first word and the end of each seed in a text, and of each window that holds one."""
+        matches = list(self._automaton.iter(_spaced(words))) if self._items else []
+        if not matches:
+            return set()
+        closing_spaces = np.cumsum([len(word) + 1 for word in words])
+        ends = np.searchsorted(closing_spaces, [place for place, _ in matches]) + 1
+        places, last_first = set(), len(words) - self._window
+        for end, (_, seed) in zip(ends.tolist(), matches, strict=True):
+            firsts = range(max(end - self._window, 0), min(end - seed, last_first) + 1)
+            places.add((end - seed, end))
+            places.update((first, first + self._window) for first in firsts)
+        return places
+
+
 def _spaced(words: list[bytes]) -> str:
     """One character per byte, and spaces around each word, so that only whole ones match."""
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple:
-    words = text.translate(_NORMALISED_BYTES).split()
-    matches = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not matches:
-        return _findings(len(words), [], [])
-    closing_spaces = np.cumsum([len(word) + 1 for word in words])
-    last_words = np.searchsorted(closing_spaces, [place for place, _ in matches]).tolist()
-    original = [word.span() for word in re.finditer(WORD, text.decode())]
-    spans = [
-        (last - length + 1, last + 1, original[last - length + 1][0], original[last][1])
-        for last, (_, (length, _)) in zip(last_words, matches, strict=True)
-    ]
-    return _findings(len(words), spans, {items for _, (_, items) in matches})
-
-
-def _findings(n_words: int, spans: Iterable[Span], item_sets: Iterable[Iterable[str]]) -> tuple:
+def _findings(n_words: int, spans: Iterable[Span], item_sets: Iterable[list]) -> tuple:
     """A value of `_FINDINGS`, in which spans that overlap or touch have become one."""
     merged = []
     for first_word, end_word, start, end in sorted(spans):
@@ -151,7 +185,7 @@ def _findings(n_words: int, spans: Iterable[Span], item_sets: Iterable[Iterable[
             end_word, end = max(end_word, earlier_end_word), max(end, earlier_end)
         merged.append((first_word, end_word, start, end))
     n_hit = sum(end_word - first_word for first_word, end_word, _, _ in merged)
-    return n_words, n_hit, n_hit > 0, sorted(set().union(*item_sets)), merged
+    return n_words, n_hit, n_hit > 0, sorted(set().union(*item_sets) - {None}), merged
 
 
 def _combined(findings: Column) -> Column:

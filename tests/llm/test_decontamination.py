@@ -26,8 +26,37 @@ def test_spans_point_into_the_original_text(spark):
     assert (clean.contaminated, clean.spans) == (False, [])
 
 
-def test_filtering_takes_one_scan_and_no_shuffle(spark):
-    benchmark = constant_rows(spark, [(1, "a")], ITEM)
+@pytest.mark.parametrize("size", [1, 2, 3, 10, 13])
+def test_every_window_is_found_wherever_it_lies_in_its_item(spark, size):
+    generator = random.Random(size)
+    items = [prose(generator, 600), *(prose(generator, n, vocabulary=3) for n in range(4, 20))]
+    texts = [items[0][at : at + length] for at in range(600) for length in (size - 1, size)]
+    texts += [prose(generator, 200, vocabulary=3) for _ in range(20)]
+
+    def windows(words: list[str], length: int) -> list[tuple]:
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    wanted = [(n := min(size, len(item)), set(windows(item, n))) for item in items]
+
+    def expected(words: list[str]) -> tuple:
+        hits = [
+            (str(item_id), at + offset)
+            for item_id, (length, own) in enumerate(wanted)
+            for at, window in enumerate(windows(words, length))
+            if window in own
+            for offset in range(length)
+        ]
+        return len({place for _, place in hits}), sorted({item_id for item_id, _ in hits})
+
+    benchmark = constant_rows(spark, enumerate(map(" ".join, items)), ITEM)
+    docs = documents(spark, numbered(map(" ".join, texts)))
+    marked = find_contamination(docs, benchmark, window_words=size)
+    assert marked.select("n_hit", "item_ids").collect() == list(map(expected, texts))
+
+
+def test_filtering_against_megabytes_of_items_takes_one_scan_and_no_shuffle(spark):
+    text = "concat_ws(' ', transform(sequence(1, 100), n -> string(100 * id + n))) AS text"
+    benchmark = spark.range(5_000).selectExpr("id AS item_id", text)
     marked = find_contamination(documents(spark, numbered("ab")), benchmark)
     plan = physical_plan(marked.where("NOT contaminated"))
     assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
@@ -40,7 +69,7 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
     items = [(n, " ".join(prose(generator, 3 + n, vocabulary=4))) for n in range(9)]
     benchmark = constant_rows(spark, items, ITEM)
     whole = find_contamination(docs, benchmark, window_words=4)
-    divided = find_contamination(docs, benchmark, window_words=4, max_automaton_bytes=200)
+    divided = find_contamination(docs, benchmark, window_words=4, max_automaton_bytes=70)
     assert whole.where("contaminated").count() > 20
     assert sorted(divided.collect(), key=repr) == sorted(whole.collect(), key=repr)
 
