@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 PATH_SEPARATOR = ">"
 
@@ -48,6 +49,9 @@ _FURNITURE_WORDS = frozenset(
     "responses search share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar trending widget".split()
 )
+# Those that are also written as one word with another, as in "cookiebar" and "sitefooter".
+_FURNITURE_PREFIXES = ("breadcrumb", "cookie", "footer", "newsletter", "related", "sidebar")
+_FURNITURE_SUFFIXES = ("footer", "menu")
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 _MARKUP = re.compile(
@@ -84,6 +88,7 @@ class Element:
     in_link: bool = False
     holds_main: bool = False
     titles: int = 0
+    paragraphs: int = 0
     prose: int = 0
     link_text: int = 0
     links: int = 0
@@ -123,6 +128,7 @@ class Page:
         containers = [self._elements[0]]
         for element in reversed(self._elements[1:]):
             is_container = element.tag in _CONTAINERS or element.is_article
+            is_container &= not element.is_furniture
             element.parent.score += element.score * (_PASSED_UP if is_container else 1)
             if is_container:
                 element.score *= _ARTICLE_BONUS ** (element.is_promising + 2 * element.is_article)
@@ -138,7 +144,7 @@ class Page:
         return chosen
 
     def at_path(self, path: str) -> list[Element]:
-        """The elements with this path, after the page's title if that stands beside the first."""
+        """The article's parts with this path, and its title and paragraphs that stand beside."""
         steps = path.split(PATH_SEPARATOR)
         depths: dict[Element | None, int] = {None: 0}
         for element in self._elements:
@@ -146,10 +152,10 @@ class Page:
             if depth < len(steps) and steps[depth] == element.step:
                 depths[element] = depth + 1
         found = [element for element, depth in depths.items() if depth == len(steps)]
+        found = _without_lookalikes([element for element in found if not element.is_furniture])
         if not found or any(element.titles for element in found):
             return found
-        earlier = (one for one in self._elements if one.tag == "h1" and one.end <= found[0].start)
-        return [title for title in earlier if title.parent is found[0].parent][-1:] + found
+        return sorted(found + self._loose_parts(found[0]), key=attrgetter("start"))
 
     def text(self, containers: list[Element]) -> str:
         words = []
@@ -158,6 +164,24 @@ class Page:
             words += "".join(text for text, holder in pieces if not holder.is_furniture).split()
         return " ".join(words)
 
+    def _loose_parts(self, body: Element) -> list[Element]:
+        """The title before an article's body and, in a wrapper named for it, its lead and end."""
+        wrapper = body.parent
+        if not wrapper:
+            return []
+        beside = [
+            one
+            for one in self._elements[1:]
+            if not one.is_furniture
+            and (one.parent.parent if one.parent.is_header else one.parent) is wrapper
+        ]
+        ranks = ("h1", "h2") if wrapper.is_promising else ("h1",)
+        titles = [one for one in reversed(beside) if one.tag in ranks and one.end <= body.start]
+        if not titles or not wrapper.is_promising:
+            return titles[:1]
+        title = min(titles, key=attrgetter("tag"))
+        return [title, *(one for one in beside if one.tag == "p" and one.start >= title.end)]
+
     def _parse(self, source: str) -> None:
         position = 0
         while markup := _MARKUP.search(source, position):
@@ -220,6 +244,7 @@ class Page:
                 parent.links += element.links
                 parent.holds_main |= element.holds_main
                 parent.titles += element.titles
+                parent.paragraphs += element.paragraphs
 
     def _mark_furniture(self) -> None:
         """Furniture takes all inside it along, but for the headline in an article's own header."""
@@ -229,7 +254,9 @@ class Page:
             is_unwanted = element.is_furniture or self._looks_like_furniture(element)
             if element.is_article or parent in in_article:
                 in_article.add(element)
-            opens_header = element.is_header and element in in_article and not parent.is_furniture
+            heads_story = parent.tag == "main" or (element.is_promising and parent.is_promising)
+            is_own = (element in in_article or heads_story) and not parent.is_furniture
+            opens_header = element.is_header and is_own
             if opens_header or (parent in in_own_header and not is_unwanted):
                 in_own_header.add(element)
             is_headline = element in in_own_header and element.tag in _HEADINGS
@@ -249,6 +276,22 @@ class Page:
         return element.is_header or ((element.is_suspect or is_menu) and not holds_story)
 
 
+def _without_lookalikes(found: list[Element]) -> list[Element]:
+    """A path cannot tell an article from teasers, or one unnamed box of a layout from the next."""
+    if len(found) < 2:
+        return found
+    best = max(found, key=lambda one: (bool(one.titles and one.paragraphs > 1), one.prose))
+    if best.is_article and best.titles:
+        return [element for element in found if element.titles]
+    in_story = any(one.is_promising or one.is_article for one in best.lineage())
+    return [best] if best.step in ("div", "td") and best.paragraphs and not in_story else found
+
+
+def _names_furniture(word: str) -> bool:
+    is_compound = word.startswith(_FURNITURE_PREFIXES) or word.endswith(_FURNITURE_SUFFIXES)
+    return is_compound or word in _FURNITURE_WORDS
+
+
 def _classify(element: Element, source: str) -> None:
     """Set what an element's tag and attributes say about it."""
     tag = element.tag
@@ -258,6 +301,7 @@ def _classify(element: Element, source: str) -> None:
     element.is_article = tag == "article"
     element.is_promising = element.holds_main = tag == "main"
     element.titles = int(tag == "h1")
+    element.paragraphs = int(tag == "p")
     element.links = int(tag == "a" and "href" in source.lower())
     element.in_link = bool(element.links) or element.parent.in_link
     if not source:
@@ -277,7 +321,7 @@ def _classify(element: Element, source: str) -> None:
     words = {word.lower() for word in _NAME_WORD.findall(" ".join([*classes, identity, role]))}
     # The id of a heading usually spells out its text, which may be about anything.
     if classes or tag not in _HEADINGS:
-        element.is_suspect |= not words.isdisjoint(_FURNITURE_WORDS)
+        element.is_suspect |= any(map(_names_furniture, words))
         element.is_header |= "header" in words
         element.is_promising |= not words.isdisjoint(_ARTICLE_WORDS)
     names = sorted({_DIGITS.sub("0", f".{name}") for name in classes})

@@ -44,6 +44,10 @@ def words(seed: int, count: int) -> str:
         f"<script>a = '</div><p>no'</script><STYLE>p {{}}</STYLE><div title='a>b'>{BODY}</span>",
         f"<div>{BODY}<p><select><option>no</select><svg><path/><text>no</text></svg></p></div>",
         f"<header><h1>Site</h1><p>Its motto</p></header><div>{BODY}</div>",
+        f"<div class=main-header><h1>Site</h1></div><div class=story>{BODY}</div>",
+        f"<div><h1>Site</h1></div><div>{BODY}</div><div><p>About us</div><div>Imprint</div>",
+        f"<table><tr><td>Site<tr><td>{MENU}<td>{BODY}<td>Buy now<tr><td>Imprint</table>",
+        f"<div class=post>{BODY}<div class=relatedposts>More</div><div id=sitefooter>Us</div>",
     ],
 )
 def test_furniture_is_left_out(source):
@@ -58,6 +62,14 @@ def test_furniture_is_left_out(source):
         ("<article><header><h1>Title</h1><p>By me</header><section>Text</section>", "Title Text"),
         (f"<div class=post><h1>Title</h1><div class=body>{BODY}</div></div>", f"Title {TEXT}"),
         (f"<div><h1>Title</h1>{BODY}<div id=comments><h1>Yours</h1>{BODY * 3}", f"Title {TEXT}"),
+        (f"<h1>Site</h1><div class=post><h2>Title</h2><div class=body>{BODY}", f"Title {TEXT}"),
+        (f"<main><header><h1>Title</h1><p>By me</header>{BODY}</main>", f"Title {TEXT}"),
+        (f"<div id=post><div id=post-header><h1>Title</div><div id=text>{BODY}", f"Title {TEXT}"),
+        (f"<main><h1>A</h1><p>Lead<div class=text>{BODY}</div><p>End</main>", f"A Lead {TEXT} End"),
+        (f"<article><h1>Title</h1>{BODY}</article><article><h2>Next</h2><p>Soon", f"Title {TEXT}"),
+        (f"<div class=story><div>{BODY * 2}</div><div><p>End</div></div>", f"{TEXT} {TEXT} End"),
+        (f"<div>{TEXT}</div><div>End</div>", f"{TEXT} End"),
+        ("<div id=post><div id=post-header><h1>A long title</div><p>Hi", "A long title Hi"),
         ("<article>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><pre>f</pre>", "a b c d e f"),
         ("<div><p>See<p><a href=x>this link</a><h2 id=social>Social</h2>", "See this link Social"),
     ],
