@@ -11,7 +11,8 @@ from dealtrail.operators.days import on_given_days
 from dealtrail.operators.skew import salted_join
 from dealtrail.plans import history, silver
 from dealtrail.schemas import ARRIVAL_ORDER, EVENT_ORDER, TOPIC_POSITION
-from dealtrail.sources.frames import constant_rows, read_folders
+from dealtrail.session import own_session
+from dealtrail.sources.frames import DENSE_PARQUET, constant_rows, read_folders
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.loads import FULL, Load, LoadFolder
 from dealtrail.sources.paths import SharedPath
@@ -147,6 +148,13 @@ class IncrementalSnapshot:
     _SPANS = f"{_DEAL_STATE}, first_day date, last_day date"
     _DAY_FOLDERS = "snapshot_date date, folder string"
 
+    # Every day inherits the order of the spans, and compresses best with like texts side by side.
+    _SPAN_ORDER = ("deal_vertical", "deal_name", "deal_id", "first_day")
+
+    # A task has a file open for each day of a write, and holds one row group of each in memory.
+    _DAYS_PER_WRITE = 12
+    _DAY_FILES = DENSE_PARQUET | {"parquet.block.size": 8 << 20, "parquet.writer.version": "v2"}
+
     def __init__(self, folder: SharedPath):
         self.spark = folder.spark
         self.days = folder / "days"
@@ -166,14 +174,15 @@ class IncrementalSnapshot:
         Returns the number of changed deals for each day that was added, restated or emptied.
         """
         load = self.updates.begin(FULL)
-        history.snapshot_spans(dimension, as_of).write.parquet((load.folder / "spans").uri)
+        ordered = history.snapshot_spans(dimension, as_of).sortWithinPartitions(*self._SPAN_ORDER)
+        ordered.write.options(**DENSE_PARQUET).parquet((load.folder / "spans").uri)
         spans = read_folders(self.spark, [load.folder / "spans"], self._SPANS)
         old_spans = self._of_last_update("spans", self._SPANS)
         changes = dict(history.snapshot_changes(old_spans, spans).collect())
 
         folders = {day: name for day, name in self.day_folders().items() if day not in changes}
         if changes:
-            folders |= self._write_days(spans, sorted(changes), load.folder.name)
+            folders |= self._write_days(load, sorted(changes))
         listing = constant_rows(self.spark, folders.items(), self._DAY_FOLDERS)
         listing.write.parquet((load.folder / "day_folders").uri)
         load.commit()
@@ -193,9 +202,17 @@ class IncrementalSnapshot:
         folders = [load.folder / part for load in self.updates.live()]
         return read_folders(self.spark, folders, schema)
 
-    def _write_days(self, spans: DataFrame, days: list[date], update: str) -> dict[date, str]:
-        rows = on_given_days(spans, days, "day").hint("rebalance", "day")
+    def _write_days(self, load: Load, days: list[date]) -> dict[date, str]:
+        """Expand the load's spans straight into the days' files, with no shuffle and no sort."""
+        # Spark sorts a task's rows by day unless it may open more files than there are days.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(self._DAYS_PER_WRITE + 1)}
+        session = own_session(self.spark, open_files)
+        spans = read_folders(session, [load.folder / "spans"], self._SPANS)
+        update = load.folder.name
         target = self.days / update
-        rows.withColumn("snapshot_date", F.col("day")).write.partitionBy("day").parquet(target.uri)
+        for start in range(0, len(days), self._DAYS_PER_WRITE):
+            rows = on_given_days(spans, days[start : start + self._DAYS_PER_WRITE], "day")
+            by_day = rows.withColumn("snapshot_date", F.col("day")).write.partitionBy("day")
+            by_day.options(**self._DAY_FILES).mode("append").parquet(target.uri)
         written = [folder.name.removeprefix("day=") for folder in target.glob("day=*")]
         return {date.fromisoformat(day): f"{update}/day={day}" for day in written}

@@ -89,10 +89,11 @@ def changed_days(old: DataFrame, new: DataFrame, key: str, state: Sequence[str])
     The two are compared only on the days on which a span of either begins or has just ended.
     """
 
-    def edges(spans: DataFrame, side: str) -> DataFrame:
-        begins = f"first_day, struct(true AS present, {', '.join(state)})"
-        ends = f"date_add(last_day, 1), struct(false AS present, {', '.join(state)})"
-        return spans.selectExpr(key, f"stack(2, {begins}, {ends}) AS (day, {side})")
+    def marked(spans: DataFrame, is_new: bool) -> DataFrame:
+        return spans.select(key, *state, *SPAN, F.lit(is_new).alias("_is_new"))
+
+    def edge(is_new: bool) -> Column:
+        return F.max(F.when(F.col("_is_new") == is_new, F.struct("present", *state)))
 
     def state_of(side: str) -> Column:
         latest = F.last(side, ignorenulls=True).over(by_day)
@@ -100,10 +101,11 @@ def changed_days(old: DataFrame, new: DataFrame, key: str, state: Sequence[str])
 
     by_day = Window.partitionBy(key).orderBy("day")
     steps = (
-        stack([edges(old, "old"), edges(new, "new")])
+        stack([marked(old, False), marked(new, True)])
         .repartition(key)
+        .selectExpr("*", "stack(2, first_day, true, last_day + 1, false) AS (day, present)")
         .groupBy(key, "day")
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .agg(edge(False).alias("old"), edge(True).alias("new"))
         .withColumn("differs", (~state_of("old").eqNullSafe(state_of("new"))).cast("int"))
         .withColumn("step", F.col("differs") - F.lag("differs", 1, 0).over(by_day))
         .groupBy("day")

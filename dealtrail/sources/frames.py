@@ -12,6 +12,9 @@ from dealtrail.sources.paths import SharedPath
 
 _SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
+# Writer options for tables full of random ids, which the default codec hardly shrinks.
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def constant_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str

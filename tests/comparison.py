@@ -1,11 +1,14 @@
 """Looking at a query from outside: its plan, and its rows beside those of plain SQL."""
 
 import math
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -14,6 +17,30 @@ def physical_plan(rows: DataFrame) -> str:
     return helpers.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@dataclass(frozen=True)
+class Traffic:
+    shuffled_rows: int
+    written_rows: int
+
+
+def traffic_of(spark: SparkSession, work: Callable[[], object]) -> Traffic:
+    """The rows that Spark shuffles and writes in all the jobs of some work."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    return Traffic(
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.outputRecords() for stage in stages),
+    )
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with each of the folder's tables registered under its name."""
     with duckdb.connect() as connection:

@@ -12,10 +12,11 @@ from dealtrail.jobs.ingest import backfill
 from dealtrail.plans import history, marts, silver
 from dealtrail.sources import inputs
 from dealtrail.sources.loads import Load
+from dealtrail.sources.scratch import materialize
 from dealtrail.sources.topics import FileTopic
 from dealtrail.tables import BRONZE, FORECAST, gold
 from tests.builders import bronze, event, payload, rows_of, staged
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, traffic_of
 
 
 def march(day: int) -> date:
@@ -108,6 +109,17 @@ def test_the_snapshot_drops_days_that_a_late_event_empties(spark, folder):
     assert rows_of(snapshot.read(), "snapshot_date", "deal_id") == [(march(3), "b")]
 
 
+def test_the_snapshot_shuffles_spans_but_not_their_days(spark, folder):
+    deals = [event(f"deal {number}", 0, "Enquiry") for number in range(100)]
+    dimension = materialize(history.deal_dimension(staged(spark, *deals)))
+    snapshot = IncrementalSnapshot(folder)
+
+    traffic = traffic_of(spark, lambda: snapshot.update(dimension, march(31)))
+    assert len(deals) <= traffic.shuffled_rows < 2 * len(deals)
+    assert sorted(snapshot.day_folders()) == [march(day) for day in range(1, 32)]
+    assert_same_rows(snapshot.read(), history.daily_snapshot(dimension, march(31)))
+
+
 def test_the_incremental_refresh_equals_a_rebuild_even_after_a_crash(spark, awkward_dir, warehouse):
     job, topic = IncrementalRefresh(warehouse), FileTopic.temporary(spark)
     assert job.run(topic, march(1)).failures == ["empty"]
