@@ -1,6 +1,7 @@
 """Tables that take in new and late events without a rebuild, and always equal a rebuilt one."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from dealtrail.operators.changes import keyed_changes
 from dealtrail.operators.days import on_given_days
+from dealtrail.operators.joins import MAX_HASHED_KEYS, hashed_semi_join
+from dealtrail.operators.sizes import broadcast_limit, estimated_bytes
 from dealtrail.operators.skew import salted_join
 from dealtrail.plans import history, silver
 from dealtrail.schemas import ARRIVAL_ORDER, EVENT_ORDER, TOPIC_POSITION
@@ -90,19 +93,26 @@ class PerDealTable(ABC):
         if self.table.is_new():
             return self.rebuild(events)
         with Scratch(events.sparkSession) as scratch:
-            # If the deals are too many to broadcast, Spark's runtime Bloom filter keeps all others
-            # out of the shuffle. Spark builds one only from a filtered side, hence the filter.
-            counted = scratch.materialize(increment.groupBy("deal_id").count())
-            touched = counted.where("count > 0").select("deal_id")
-
-            def of_touched_deals(rows: DataFrame) -> DataFrame:
-                return salted_join(rows, touched, ["deal_id"], "left_semi")
-
-            their_events = scratch.materialize(of_touched_deals(events.select(*self.reads)))
+            of_touched_deals = _narrow_to_deals_of(increment, scratch)
+            their_events = of_touched_deals(events.select(*self.reads))
+            their_events = scratch.materialize(their_events, **DENSE_PARQUET)
             stored = self.table.read(narrow=of_touched_deals)
             return self.table.upsert(keyed_changes(stored, self.build(their_events), self.key))
 
 
+def _narrow_to_deals_of(increment: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows of the increment's deals, and the others out of any shuffle."""
+    counted = scratch.materialize(increment.groupBy("deal_id").count())
+    outgrew_broadcast = 0 <= broadcast_limit(counted.sparkSession) < estimated_bytes(counted)
+    if outgrew_broadcast and counted.count() <= MAX_HASHED_KEYS:
+        # A deal that shares a touched one's hash is recomputed too, and comes out unchanged.
+        return lambda rows: hashed_semi_join(rows, counted, ["deal_id"])
+    # Without a broadcast, Spark's runtime Bloom filter does it, by default for scans over 10 GB.
+    # Spark builds one only from a filtered side, hence the filter.
+    touched = counted.where("count > 0").select("deal_id")
+    return lambda rows: salted_join(rows, touched, ["deal_id"], "left_semi")
+
+
 class IncrementalDimension(PerDealTable):
     """The deal dimension. A late event may close, split, renumber or remove stored versions."""
 

@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that `hashed_semi_join` should be given. Their hashes take 160 MB.
+MAX_HASHED_KEYS = 20_000_000
+
+# The hashes travel in this many arrays at most, since a row for each takes several times the room.
+_HASH_ARRAYS = 131_072
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns are the left side's."""
@@ -14,6 +20,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def hashed_semi_join(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among `keys`, null included, found without shuffling `rows`.
+
+    Only the keys' 64-bit hashes are broadcast. No matching row is ever lost, but another key with
+    the same hash would keep all its rows too, so this is for callers to whom that does no harm.
+    """
+    require_same_key_types(rows, keys, key)
+    hashed = F.xxhash64(*key)
+    slot = F.pmod(hashed, _HASH_ARRAYS)
+    arrays = keys.groupBy(slot.alias("_slot")).agg(F.collect_set(hashed).alias("_hashes"))
+    is_listed = (slot == F.col("_slot")) & F.array_contains("_hashes", hashed)
+    return rows.join(F.broadcast(arrays), is_listed, "left_semi")
+
+
 def require_same_key_types(left: DataFrame, right: DataFrame, key: Sequence[str]) -> None:
     """For operators that hash keys themselves: equal values of different types hash differently."""
     ours, theirs = dict(left.dtypes), dict(right.dtypes)

@@ -1,6 +1,6 @@
 """The planner's size estimates, by which operators choose a strategy without running a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -8,7 +8,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which Spark broadcasts a table unasked; negative if that is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark finds these rows small enough to broadcast in a join."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from dealtrail.functions.numbers import row_count
 from dealtrail.operators.changes import DELETED
-from dealtrail.sources.frames import column_list, no_rows
+from dealtrail.sources.frames import DENSE_PARQUET, column_list, no_rows
 from dealtrail.sources.loads import FULL, LoadFolder
 from dealtrail.sources.paths import SharedPath
 
@@ -117,7 +117,7 @@ class KeyedTable:
             .repartition(self._buckets, "_key")
             .observe(observation, row_count().alias("rows"))
             .write.bucketBy(self._buckets, "_key")
-            .saveAsTable(carrier, format="parquet", path=load.folder.uri)
+            .saveAsTable(carrier, format="parquet", path=load.folder.uri, **DENSE_PARQUET)
         )
         self.spark.sql(f"DROP TABLE {carrier}")
         written = observation.get["rows"]

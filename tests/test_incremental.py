@@ -10,9 +10,10 @@ from dealtrail.jobs.incremental import IncrementalDimension, IncrementalSilver,
 from dealtrail.jobs.incremental_refresh import IncrementalRefresh
 from dealtrail.jobs.ingest import backfill
 from dealtrail.plans import history, marts, silver
+from dealtrail.session import own_session
 from dealtrail.sources import inputs
 from dealtrail.sources.loads import Load
-from dealtrail.sources.scratch import materialize
+from dealtrail.sources.scratch import materialize, scratch_folder
 from dealtrail.sources.topics import FileTopic
 from dealtrail.tables import BRONZE, FORECAST, gold
 from tests.builders import bronze, event, payload, rows_of, staged
@@ -61,6 +62,21 @@ def test_a_late_event_can_remove_versions_and_other_deals_are_not_written(spark,
     assert table.read().count() == 2
 
 
+def test_a_merge_of_too_many_deals_to_broadcast_shuffles_no_other_deal(spark):
+    session = own_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+    touched, others = ["a", "", None], [f"deal {number}" for number in range(200)]
+    created = [event(deal, 0, "Enquiry") for deal in touched + others]
+    quoted = [event(deal, 5, "Enquiry>Quoted") for deal in [*touched, "new"]]
+    events = materialize(staged(session, *created, *quoted))
+    increment = events.where("new_stage = 'Quoted'")
+    table = IncrementalDimension(scratch_folder(session))
+    table.rebuild(events.where("new_stage = 'Enquiry'"))
+
+    assert 0 < traffic_of(spark, lambda: table.merge(increment, events)).shuffled_rows < len(others)
+    assert table.merge(increment, events) == 0
+    assert_same_rows(table.read(), history.deal_dimension(events))
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_tasks_that_die_and_are_retried_neither_lose_nor_double_rows(spark, awkward_dir, folder):
     def dies_on_its_first_attempt(batches):
