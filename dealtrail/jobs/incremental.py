@@ -49,20 +49,24 @@ class IncrementalSilver:
         if self.table.is_new() and changed_deals is None:
             return self.table.replace(incoming)
         with Scratch(increment.sparkSession) as scratch:
-            changes = self._first_copies(scratch.materialize(incoming))
-            if changed_deals is not None:
-                changes = scratch.materialize(changes)
-                losers = changes.where("replaces IS NOT NULL").select("replaces.deal_id")
-                changed_deals.append(changes.select("deal_id").union(losers).distinct())
+            incoming = scratch.materialize(incoming, **DENSE_PARQUET)
+            stored = self._stored_copies(incoming)
+            if changed_deals is None:
+                return self.table.upsert(self._first_copies(incoming, stored))
+            changes = self._first_copies(incoming, scratch.materialize(stored))
+            losers = changes.where("replaces IS NOT NULL").select("replaces.deal_id")
+            changed_deals.append(changes.select("deal_id").union(losers).distinct())
             return self.table.upsert(changes)
 
-    def _first_copies(self, incoming: DataFrame) -> DataFrame:
+    def _stored_copies(self, incoming: DataFrame) -> DataFrame:
+        """The arrival and the deal of each stored event of which a copy comes in."""
+        copy = F.struct(F.struct(*ARRIVAL_ORDER).alias("arrival"), "deal_id")
+        return self.table.lookup(incoming).select("identity", copy.alias("replaces"))
+
+    @staticmethod
+    def _first_copies(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         """The rows that no stored copy precedes, each with the one that it `replaces`, if any."""
-        arrival = F.struct(*ARRIVAL_ORDER)
-        stored = self.table.lookup(incoming).select(
-            "identity", F.struct(arrival.alias("arrival"), "deal_id").alias("replaces")
-        )
-        is_first = F.isnull("replaces") | (arrival < F.col("replaces.arrival"))
+        is_first = F.isnull("replaces") | (F.struct(*ARRIVAL_ORDER) < F.col("replaces.arrival"))
         return incoming.join(stored, "identity", "left").where(is_first)
 
 

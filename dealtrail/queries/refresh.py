@@ -120,7 +120,9 @@ def _sized_report(result: RefreshResult, rows: dict[str, int]) -> DataFrame:
 
 
 def _merge_report(job: IncrementalRefresh, result: RefreshResult) -> DataFrame:
-    totals = control_totals({model: job.read(model) for model in GOLD_MODELS}).collect()
+    stored = {model: job.read(model) for model in GOLD_MODELS}
+    # The report has no count of different keys, for which the snapshot's ids would be shuffled.
+    totals = control_totals(stored).drop("distinct_keys").collect()
     amounts = {row.model_name: row.measure_total for row in totals}
     hours = job.transitions.read().agg(F.sum("hours_in_stage")).first()[0]
     return _sized_report(result, {row.model_name: row.row_count for row in totals}).withColumns(

@@ -13,6 +13,7 @@ from dealtrail.plans import history, marts, silver
 from dealtrail.session import own_session
 from dealtrail.sources import inputs
 from dealtrail.sources.loads import Load
+from dealtrail.sources.plain_table import PlainTable
 from dealtrail.sources.scratch import materialize, scratch_folder
 from dealtrail.sources.topics import FileTopic
 from dealtrail.tables import BRONZE, FORECAST, gold
@@ -43,6 +44,18 @@ def test_silver_takes_new_events_and_only_strictly_earlier_copies(spark, folder)
     assert rows_of(table.read(), "owner") == [(None,), ("ana",), ("earlier",)]
 
 
+def test_silver_names_the_changed_deals_without_another_copy_of_the_increment(spark, folder):
+    table = IncrementalSilver(folder / "silver")
+    changed = PlainTable(folder / "changed", "deal_id string")
+    table.merge(bronze(spark, payload(event_id="e0", deal_id="loses"), first_offset=500))
+    arrivals = [payload(event_id=f"e{number}", deal_id="gains") for number in range(100)]
+
+    traffic = traffic_of(spark, lambda: table.merge(bronze(spark, *arrivals), changed))
+    assert len(arrivals) <= traffic.written_rows < 3 * len(arrivals)
+    assert rows_of(changed.read()) == [("gains",), ("loses",)]
+    assert rows_of(table.read(), "deal_id") == [("gains",)] * len(arrivals)
+
+
 def test_a_late_event_can_remove_versions_and_other_deals_are_not_written(spark, folder):
     events = staged(
         spark,
