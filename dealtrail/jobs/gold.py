@@ -1,11 +1,11 @@
 """Building, checking and measuring the gold tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealtrail.functions.numbers import MONEY, row_count
@@ -110,8 +110,13 @@ def check_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> Quali
     return QualityOutcome(report, failed)
 
 
-def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's rows, different keys and summed amount, by which two builds are compared."""
+def control_totals(
+    stored: Mapping[str, DataFrame], further: Mapping[str, Sequence[Column]] | None = None
+) -> DataFrame:
+    """Each table's rows, different keys and summed amount, by which two builds are compared.
+
+    A table's `further` aggregates come from the same scan, and are null for the other tables.
+    """
 
     def totals(name: str) -> DataFrame:
         key, amount = CONTROL_COLUMNS[name]
@@ -120,6 +125,7 @@ def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
             row_count().alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
             (F.sum(amount) if amount else F.lit(None)).cast(MONEY).alias("measure_total"),
+            *(further or {}).get(name, ()),
         )
 
     return stack(map(totals, stored))

@@ -12,6 +12,7 @@ from dealtrail.operators.days import on_given_days
 from dealtrail.operators.joins import MAX_HASHED_KEYS, hashed_semi_join
 from dealtrail.operators.sizes import broadcast_limit, estimated_bytes
 from dealtrail.operators.skew import salted_join
+from dealtrail.operators.timeline import Arrange, Timeline
 from dealtrail.plans import history, silver
 from dealtrail.schemas import ARRIVAL_ORDER, EVENT_ORDER, TOPIC_POSITION
 from dealtrail.session import own_session
@@ -54,8 +55,8 @@ class IncrementalSilver:
             if changed_deals is None:
                 return self.table.upsert(self._first_copies(incoming, stored))
             changes = self._first_copies(incoming, scratch.materialize(stored))
-            losers = changes.where("replaces IS NOT NULL").select("replaces.deal_id")
-            changed_deals.append(changes.select("deal_id").union(losers).distinct())
+            deals = F.expr("if(replaces IS NULL, array(deal_id), array(deal_id, replaces.deal_id))")
+            changed_deals.append(changes.select(F.explode(deals).alias("deal_id")).distinct())
             return self.table.upsert(changes)
 
     def _stored_copies(self, incoming: DataFrame) -> DataFrame:
@@ -70,6 +71,14 @@ class IncrementalSilver:
         return incoming.join(stored, "identity", "left").where(is_first)
 
 
+class TouchedDeals:
+    """The deals that an increment names: all their `events`, and a step to `narrow` other rows."""
+
+    def __init__(self, increment: DataFrame, events: DataFrame, scratch: Scratch):
+        self.narrow = _narrow_to_deals_of(increment, scratch)
+        self.events = scratch.materialize(self.narrow(events), **DENSE_PARQUET)
+
+
 class PerDealTable(ABC):
     """A model whose rows depend on their own deal's events only, so it is repaired deal by deal."""
 
@@ -81,27 +90,33 @@ class PerDealTable(ABC):
         self.table = KeyedTable(folder, self.schema, self.key)
 
     @abstractmethod
-    def build(self, events: DataFrame) -> DataFrame:
+    def build(self, events: DataFrame, arrange: Arrange = Timeline.of) -> DataFrame:
         """The rows for the deals that `events` holds completely."""
 
-    def rebuild(self, events: DataFrame) -> int:
-        return self.table.replace(self.build(events))
+    def rebuild(self, events: DataFrame, arrange: Arrange = Timeline.of) -> int:
+        return self.table.replace(self.build(events, arrange))
 
-    def merge(self, increment: DataFrame, events: DataFrame) -> int:
+    def merge(
+        self,
+        increment: DataFrame,
+        events: DataFrame,
+        touched: TouchedDeals | None = None,
+        arrange: Arrange = Timeline.of,
+    ) -> int:
         """Recompute the deals that `increment` names, and write the rows that differ.
 
         `events` is the stored event table, increment included. The model's own rows would not do,
         because a late event can turn an earlier one that changed nothing into one that does.
+        A caller that merges several tables can share `touched` and the cuts of `arrange`.
         Returns how many rows were inserted, updated or deleted, which is 0 for a replay.
         """
         if self.table.is_new():
-            return self.rebuild(events)
+            return self.rebuild(events, arrange)
         with Scratch(events.sparkSession) as scratch:
-            of_touched_deals = _narrow_to_deals_of(increment, scratch)
-            their_events = of_touched_deals(events.select(*self.reads))
-            their_events = scratch.materialize(their_events, **DENSE_PARQUET)
-            stored = self.table.read(narrow=of_touched_deals)
-            return self.table.upsert(keyed_changes(stored, self.build(their_events), self.key))
+            touched = touched or TouchedDeals(increment, events.select(*self.reads), scratch)
+            stored = self.table.read(narrow=touched.narrow)
+            rebuilt = self.build(touched.events, arrange)
+            return self.table.upsert(keyed_changes(stored, rebuilt, self.key))
 
 
 def _narrow_to_deals_of(increment: DataFrame, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
@@ -127,8 +142,8 @@ class IncrementalDimension(PerDealTable):
         is_current boolean, version_number bigint
     """
 
-    def build(self, events: DataFrame) -> DataFrame:
-        return history.numbered_versions(events)
+    def build(self, events: DataFrame, arrange: Arrange = Timeline.of) -> DataFrame:
+        return history.numbered_versions(events, arrange)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("version_number")
@@ -144,13 +159,31 @@ class IncrementalTransitions(PerDealTable):
         transitioned_at timestamp, hours_in_stage bigint, _kafka_partition int, _kafka_offset bigint
     """
 
-    def build(self, events: DataFrame) -> DataFrame:
-        return history.positioned_transitions(events)
+    def build(self, events: DataFrame, arrange: Arrange = Timeline.of) -> DataFrame:
+        return history.positioned_transitions(events, arrange)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*TOPIC_POSITION)
 
 
+def merge_history(
+    dimension: IncrementalDimension,
+    transitions: IncrementalTransitions,
+    increment: DataFrame,
+    events: DataFrame,
+) -> tuple[int, int]:
+    """`merge` for both tables, with one fetch of the touched deals and one search for hot ones."""
+    events = events.select(*dict.fromkeys(dimension.reads + transitions.reads))
+    with Scratch(events.sparkSession) as scratch:
+        needs_all_deals = dimension.table.is_new() or transitions.table.is_new()
+        touched = None if needs_all_deals else TouchedDeals(increment, events, scratch)
+        of_all, of_boundaries = history.arrangements(touched.events if touched else events)
+        return (
+            dimension.merge(increment, events, touched, of_all),
+            transitions.merge(increment, events, touched, of_boundaries),
+        )
+
+
 class IncrementalSnapshot:
     """A daily snapshot stored by day, in which an update writes only the days that changed.
 

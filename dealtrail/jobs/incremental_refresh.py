@@ -12,18 +12,28 @@ from dealtrail.jobs.incremental import (
     IncrementalSilver,
     IncrementalSnapshot,
     IncrementalTransitions,
+    merge_history,
 )
 from dealtrail.jobs.ingest import ingest
 from dealtrail.jobs.refresh import RefreshResult
 from dealtrail.jobs.silver import GateVerdict
 from dealtrail.plans.marts import all_marts
+from dealtrail.plans.quality import CHECKED_MODELS
 from dealtrail.plans.silver import staged
 from dealtrail.sources.frames import constant_rows
 from dealtrail.sources.lease import exclusive_run
 from dealtrail.sources.plain_table import PlainTable
 from dealtrail.sources.topics import Topic
 from dealtrail.sources.warehouse import Warehouse
-from dealtrail.tables import BRONZE, DIMENSION, INCREMENTAL_FOLDER, SNAPSHOT, TRANSITIONS, gold
+from dealtrail.tables import (
+    BRONZE,
+    DIMENSION,
+    INCREMENTAL_FOLDER,
+    MARTS,
+    SNAPSHOT,
+    TRANSITIONS,
+    gold,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +58,8 @@ class IncrementalRefresh:
     def run(self, topic: Topic, as_of: date) -> RefreshResult:
         """Ingest, merge, gate, repair the history, and rebuild and check the marts.
 
-        A run that stopped anywhere is retried by calling this again.
+        Gold that is already up to date is only checked. A run that stopped anywhere is retried by
+        calling this again.
         """
         with exclusive_run(self.warehouse.root):
             bronze = ingest(topic, self.warehouse)
@@ -58,11 +69,8 @@ class IncrementalRefresh:
                 logger.error("Silver failed the gate: %s", verdict.failed_rules)
                 return RefreshResult(verdict, quality=None)
 
-            events = staged(self.silver.read())
-            dimension, transitions = self._repair_stale_deals(events)
-            self.snapshot.update(dimension, as_of)
-            marts = store_models(all_marts(events, dimension, transitions), self.warehouse)
-            models = {DIMENSION: dimension, TRANSITIONS: transitions, **marts}
+            self._update_gold(as_of)
+            models = {name: self.read(name) for name in CHECKED_MODELS}
             return RefreshResult(verdict, check_models(models, self.warehouse))
 
     def read(self, model: str) -> DataFrame:
@@ -86,10 +94,20 @@ class IncrementalRefresh:
         progress = constant_rows(self.warehouse.spark, [(landed,)], self._progress.schema)
         self._progress.replace(progress)
 
-    def _repair_stale_deals(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
-        stale = self._stale_deals.read()
+    def _update_gold(self, as_of: date) -> None:
+        """Deals stay stale until every gold table holds their changes."""
+        stale, events = self._stale_deals.read(), staged(self.silver.read())
         if not stale.isEmpty():
-            logger.info("Changed %d versions", self.dimension.merge(stale, events))
-            logger.info("Changed %d transitions", self.transitions.merge(stale, events))
-            self._stale_deals.replace(stale.where(F.lit(False)))
-        return self.dimension.read(), self.transitions.read()
+            changed = merge_history(self.dimension, self.transitions, stale, events)
+            logger.info("Changed %d versions and %d transitions", *changed)
+        elif self._stale_deals.was_replaced_for(self._gold_state(as_of)):
+            return
+        dimension, transitions = self.dimension.read(), self.transitions.read()
+        self.snapshot.update(dimension, as_of)
+        store_models(all_marts(events, dimension, transitions), self.warehouse)
+        self._stale_deals.replace_once(stale.where(F.lit(False)), self._gold_state(as_of))
+
+    def _gold_state(self, as_of: date) -> str:
+        """A label that changes with the day, and whenever any job writes the snapshot or a mart."""
+        marts = [self.warehouse.last_load(gold(name)) for name in MARTS]
+        return "_".join(map(str, [as_of, self.snapshot.updates.last_number(), *marts]))

@@ -113,10 +113,15 @@ def positioned_transitions(events: DataFrame, arrange: Arrange = Timeline.of) ->
     )
 
 
+def arrangements(events: DataFrame) -> list[Arrange]:
+    """How to arrange these events for versions and for transitions, from one search for both."""
+    found = find_cuts_of_subsets(events, ["deal_id"], EVENT_ORDER, [F.lit(True), is_boundary()])
+    return [partial(Timeline.cut_at, cuts) for cuts in found]
+
+
 def dimension_and_transitions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """`deal_dimension` and `stage_transitions`, with one search for hot deals instead of two."""
-    found = find_cuts_of_subsets(events, ["deal_id"], EVENT_ORDER, [F.lit(True), is_boundary()])
-    of_all, of_boundaries = (partial(Timeline.cut_at, cuts) for cuts in found)
+    of_all, of_boundaries = arrangements(events)
     return (
         numbered_versions(events, of_all).drop("version_number"),
         positioned_transitions(events, of_boundaries).drop(*TOPIC_POSITION),

@@ -3,7 +3,7 @@
 from contextlib import suppress
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from dealtrail.functions.constants import mapped
@@ -25,7 +25,15 @@ from dealtrail.sources.frames import no_rows, stream_files
 from dealtrail.sources.scratch import scratch_folder
 from dealtrail.sources.topics import FileTopic
 from dealtrail.sources.warehouse import Warehouse
-from dealtrail.tables import GOLD_MODELS, LAYERS, REFRESHED_TABLES, SILVER, SNAPSHOT, gold
+from dealtrail.tables import (
+    GOLD_MODELS,
+    LAYERS,
+    REFRESHED_TABLES,
+    SILVER,
+    SNAPSHOT,
+    TRANSITIONS,
+    gold,
+)
 
 # The last day that the landed rows cover. The topic's records are those from after it.
 LANDED_THROUGH = date(2024, 3, 31)
@@ -68,13 +76,22 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     is_odd = F.col("record_partition").bitwiseAND(1) == 1
     is_first = is_odd & (F.col("record_timestamp") < datetime(2024, 4, 15, tzinfo=UTC))
     runs = [(is_first, date(2024, 4, 14)), (~is_first, AS_OF), (None, AS_OF)]
-    reports = [no_rows(spark, f"run_number int, {_REFRESH_REPORT}, {_MERGE_TOTALS}")]
+    results, totals = {}, []
     for number, (offered, as_of) in enumerate(runs, start=1):
         if offered is not None:
             topic.write(inputs.topic(spark, data_dir).records().where(offered))
         result = job.run(topic, as_of)
         if result.quality:
-            reports.append(_merge_report(job, result).withColumn("run_number", F.lit(number)))
+            results[number] = result
+            totals.append(_merge_totals(job).withColumn("run_number", F.lit(number)))
+
+    # Each run's totals are bound to the files that it left in service, which are never rewritten.
+    # In one job, Spark scans a table once for all the runs between which it did not change.
+    measured = stack(totals).collect() if totals else []
+    reports = [no_rows(spark, f"run_number int, {_REFRESH_REPORT}, {_MERGE_TOTALS}")]
+    for number, result in results.items():
+        of_run = {row.model_name: row for row in measured if row.run_number == number}
+        reports.append(_merge_report(result, of_run).withColumn("run_number", F.lit(number)))
     return stack(reports)
 
 
@@ -119,16 +136,20 @@ def _sized_report(result: RefreshResult, rows: dict[str, int]) -> DataFrame:
     return result.quality.report.withColumns({name: n.cast("bigint") for name, n in sizes.items()})
 
 
-def _merge_report(job: IncrementalRefresh, result: RefreshResult) -> DataFrame:
+def _merge_totals(job: IncrementalRefresh) -> DataFrame:
     stored = {model: job.read(model) for model in GOLD_MODELS}
+    hours = F.sum("hours_in_stage").alias("hours_total")
     # The report has no count of different keys, for which the snapshot's ids would be shuffled.
-    totals = control_totals(stored).drop("distinct_keys").collect()
-    amounts = {row.model_name: row.measure_total for row in totals}
-    hours = job.transitions.read().agg(F.sum("hours_in_stage")).first()[0]
-    return _sized_report(result, {row.model_name: row.row_count for row in totals}).withColumns(
+    return control_totals(stored, {TRANSITIONS: [hours]}).drop("distinct_keys")
+
+
+def _merge_report(result: RefreshResult, totals: dict[str, Row]) -> DataFrame:
+    rows = {model: row.row_count for model, row in totals.items()}
+    amounts = {model: row.measure_total for model, row in totals.items()}
+    return _sized_report(result, rows).withColumns(
         {
             "measure_total": mapped("model_name", amounts).cast(MONEY),
-            "hours_total": F.lit(hours).cast("bigint"),
+            "hours_total": F.lit(totals[TRANSITIONS].hours_total).cast("bigint"),
             "snapshot_total": F.lit(amounts[SNAPSHOT]).cast(MONEY),
         }
     )

@@ -29,6 +29,9 @@ class PlainTable:
         if not self.loads.committed(f"{FULL}-{occasion}"):
             self._write(rows, f"{FULL}-{occasion}")
 
+    def was_replaced_for(self, occasion: str) -> bool:
+        return bool(self.loads.committed(f"{FULL}-{occasion}"))
+
     def _write(self, rows: DataFrame, label: str) -> None:
         load = self.loads.begin(label)
         rows.write.parquet(load.folder.uri)

@@ -19,12 +19,13 @@ def physical_plan(rows: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class Traffic:
+    read_rows: int
     shuffled_rows: int
     written_rows: int
 
 
 def traffic_of(spark: SparkSession, work: Callable[[], object]) -> Traffic:
-    """The rows that Spark shuffles and writes in all the jobs of some work."""
+    """The rows that Spark reads, shuffles and writes in all the jobs of some work."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -34,8 +35,11 @@ def traffic_of(spark: SparkSession, work: Callable[[], object]) -> Traffic:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    # A long session forgets skipped stages first, however recent they are. Those moved no rows.
+    known = filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds})
+    stages = [store.lastStageAttempt(n) for n in known]
     return Traffic(
+        sum(stage.inputRecords() for stage in stages),
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.outputRecords() for stage in stages),
     )

@@ -6,7 +6,13 @@ from unittest import mock
 import pytest
 from pyspark import TaskContext
 
-from dealtrail.jobs.incremental import IncrementalDimension, IncrementalSilver, IncrementalSnapshot
+from dealtrail.jobs.incremental import (
+    IncrementalDimension,
+    IncrementalSilver,
+    IncrementalSnapshot,
+    IncrementalTransitions,
+    merge_history,
+)
 from dealtrail.jobs.incremental_refresh import IncrementalRefresh
 from dealtrail.jobs.ingest import backfill
 from dealtrail.plans import history, marts, silver
@@ -169,3 +175,56 @@ def test_the_incremental_refresh_equals_a_rebuild_even_after_a_crash(spark, awkw
     assert_same_rows(job.transitions.read(), history.stage_transitions(silver.staged(cleaned)))
     assert_same_rows(job.snapshot.read(), history.daily_snapshot(dimension, march(9)))
     assert_same_rows(warehouse.read(gold(FORECAST)), marts.revenue_forecast(dimension))
+
+
+def test_silver_names_null_deals_too_in_one_read_of_the_parsed_increment(spark, folder):
+    table = IncrementalSilver(folder / "silver")
+    changed = PlainTable(folder / "changed", "deal_id string")
+    table.merge(bronze(spark, payload(event_id="e0", deal_id=None), first_offset=500))
+    arrivals = [payload(event_id=f"e{number}", deal_id="") for number in range(100)]
+
+    traffic = traffic_of(spark, lambda: table.merge(bronze(spark, *arrivals, *arrivals), changed))
+    # The other two reads look up the stored copies and store the events.
+    assert traffic.read_rows // len(arrivals) == 3
+    assert rows_of(changed.read()) == [(None,), ("",)]
+
+
+@pytest.mark.parametrize("is_sliced", [False, True])
+def test_both_history_tables_are_merged_from_one_read_of_the_events(
+    spark, folder, request, is_sliced
+):
+    if is_sliced:
+        request.getfixturevalue("tiny_slices")
+    others = [event(f"deal {number % 10}", number, "=Enquiry") for number in range(2000)]
+    created = [event(deal, 0, "Enquiry") for deal in ("a", "", None)]
+    quoted = [event(deal, 5, "Enquiry>Quoted") for deal in ["a", "", "new", *[None] * 12]]
+    events = materialize(staged(spark, *others, *created, *quoted, event("a", None, "=Quoted")))
+    tables = IncrementalDimension(folder / "versions"), IncrementalTransitions(folder / "moves")
+    earlier, increment = events.where("new_stage = 'Enquiry'"), events.where("new_stage = 'Quoted'")
+    merge_history(*tables, earlier, earlier)
+
+    increment = materialize(increment)
+    traffic = traffic_of(spark, lambda: merge_history(*tables, increment, events))
+    assert len(others) < traffic.read_rows < 2 * len(others)
+    assert_same_rows(tables[0].read(), history.deal_dimension(events))
+    assert_same_rows(tables[1].read(), history.stage_transitions(events))
+
+
+def test_gold_is_left_alone_only_while_it_is_up_to_date(spark, warehouse):
+    job, topic = IncrementalRefresh(warehouse), FileTopic.temporary(spark)
+    backfill(bronze(spark, payload(), payload(), None), warehouse)
+    first, idle = job.run(topic, march(2)), IncrementalRefresh(warehouse).run(topic, march(2))
+    assert (warehouse.last_load(gold(FORECAST)), job.snapshot.updates.last_number()) == (1, 1)
+    assert idle.failures == first.failures != []
+
+    forecast = job.read(FORECAST)
+    warehouse.replace(gold(FORECAST), forecast.limit(0))
+    job.run(topic, march(2))
+    assert_same_rows(job.read(FORECAST), forecast)
+
+    with mock.patch("dealtrail.jobs.incremental_refresh.all_marts", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            job.run(topic, march(3))
+    assert max(job.snapshot.day_folders()) == march(3)
+    job.run(topic, march(2))
+    assert max(job.snapshot.day_folders()) == march(2)
