Scan the stored snapshot once in gold_drift_audit

Symptom: gold_drift_audit read 57.6 million rows to audit 1.06 million events.
Evidence: Every table was scanned once for checksums and again for the keys that differed; the snapshot's two stages read 17.5 million rows each, and its checksum stage was the dearest in the job.
Fix: The first scan now settles what it can: marts, and the snapshot rows of deals whose dimension drifted, are compared there in full, checksums add up as bigints, and its row counts spare the second pass a recount; a snapshot with other drift, or too many drifted deals to broadcast, still gets that pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2020 -> 1775 s, shuffle 6.16 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 10.46 -> 9.35 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 12178 -> 7344 s, shuffle 73.33 -> 37.48 GB, spill 15.47 -> 0.00 GB, read 73.83 -> 58.63 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 1879 -> 403 MB; with hot keys, at 1 GB of input CPU 2095 -> 1924 s, shuffle 6.77 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 10.34 -> 9.23 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -79,13 +79,19 @@ def audit_drift(events: DataFrame, warehouse: Warehouse, as_of: date) -> DataFra
     bases = {name: materialize(rows) for name, rows in _base_models(events).items()}
     rebuilt = bases | _dependent_models(events, bases, as_of)
 
-    def drift(name: str) -> DataFrame:
-        # A mart is small and dear to compute, whereas the snapshot is huge and cheap.
-        expected = materialize(rebuilt[name]) if name in MARTS else rebuilt[name]
-        keys = drifted_keys(warehouse.read(gold(name)), expected, CONTROL_COLUMNS[name][0])
+    def drift(name: str, likely: DataFrame | None = None) -> DataFrame:
+        stored, key = warehouse.read(gold(name)), CONTROL_COLUMNS[name][0]
+        keys = drifted_keys(stored, rebuilt[name], key, likely, checksums=name not in MARTS)
         return keys.select(F.lit(name).alias("model_name"), "*")
 
-    return stack(side_by_side(warehouse.spark, drift, rebuilt).values())
+    # The snapshot, by far the largest table, is built from the dimension and shares its drift.
+    of_dimension = materialize(drift(DIMENSION))
+    of_others = side_by_side(
+        warehouse.spark,
+        lambda name: drift(name, of_dimension if name == SNAPSHOT else None),
+        [name for name in rebuilt if name != DIMENSION],
+    )
+    return stack([of_dimension, *of_others.values()])
 
 
 def store_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -1,34 +1,101 @@
 """Where two large tables that should be equal are not."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from dealtrail.operators.skew import salted_join
+from dealtrail.operators.sizes import will_be_broadcast
+from dealtrail.operators.skew import RowCounts, salted_join
 from dealtrail.sources.scratch import materialize
 
 
-def drifted_keys(stored: DataFrame, rebuilt: DataFrame, key: str) -> DataFrame:
+def drifted_keys(
+    stored: DataFrame,
+    rebuilt: DataFrame,
+    key: str,
+    likely: DataFrame | None = None,
+    checksums: bool = True,
+) -> DataFrame:
     """Each `row_key` with rows that the other table lacks. Nulls match, and repeats count.
 
     It has the key's `stored_rows` and `rebuilt_rows`, the `missing_rows` that only the rebuild has
     and the `surplus_rows` that only the stored table has. Checksums per key come first, so that
-    whole rows are shuffled only for the keys that differ.
+    whole rows are shuffled only for the keys that differ, which takes a second scan.
+
+    The rows of each `row_key` in `likely` are compared in the first scan, so there is no second
+    unless another key differs. Tables with one row per key gain nothing by `checksums`, and are
+    scanned once without them. Neither option changes the result.
     """
     columns = rebuilt.columns
     both = stored.select(*columns, F.lit(1).alias("_sign")).union(rebuilt.select("*", F.lit(-1)))
+    values = F.struct(*(name for name in columns if name != key))
+    if not checksums:
+        return _unmatched(_tallies(both, key, columns, values))
+
+    # Keys are looked up by their short hashes. One that shares a hash is merely compared as well.
+    marked = _mark_likely(both.withColumn("_hash", F.hash(key)), likely)
+    seen = Observation()
+    first = _tallies(marked, key, columns, F.when(F.col("_is_likely"), values)).observe(
+        seen,
+        F.expr("count_if(_is_suspect) AS suspects"),
+        F.expr("sum(if(_is_exact, 0, _stored + _rebuilt)) AS total"),
+        F.expr("max(if(_is_exact, 0, _stored + _rebuilt)) AS largest"),
+    )
+    first = materialize(first.where("_is_exact OR _is_suspect"))
+    exact = first.where("_is_exact")
+    if not seen.get["suspects"]:
+        return _unmatched(exact)
+
+    suspects = materialize(_hashes(first.where("_is_suspect")))
+    rest, counts = marked.where("NOT _is_likely"), RowCounts(seen.get["total"], seen.get["largest"])
+    rest = salted_join(rest, suspects, ["_hash"], "left_semi", nulls_match=False, counts=counts)
+    return _unmatched(exact.union(_tallies(rest, key, columns, values)))
+
+
+def _hashes(keys: DataFrame) -> DataFrame:
+    return keys.select(F.hash("row_key").alias("_hash"))
+
+
+def _mark_likely(rows: DataFrame, likely: DataFrame | None) -> DataFrame:
+    """Add `_is_likely`. Keys beyond Spark's broadcast limit are not worth shuffling `rows` for."""
+    if likely is not None:
+        hashes = materialize(_hashes(likely).distinct()).toDF("_likely")
+        if will_be_broadcast(hashes):
+            found = rows.join(hashes, F.expr("_hash = _likely"), "left")
+            return found.withColumn("_is_likely", F.isnotnull("_likely"))
+    return rows.withColumn("_is_likely", F.lit(False))
+
+
+def _tallies(rows: DataFrame, key: str, columns: Sequence[str], values: Column) -> DataFrame:
+    """Both sides' rows per key and `values`. Where those are null, a checksum stands in."""
     # Spark's hash skips nulls, so where they are is hashed as well.
-    digest = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
-    balances = both.groupBy(key).agg(F.sum(digest * F.col("_sign")).alias("_balance"))
-    suspects = materialize(balances.where("_balance != 0").select(key))
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    # Its halves add up as bigints, whereas whole digests would need far slower decimals.
     return (
-        salted_join(both, suspects, [key], "left_semi")
-        .groupBy(*columns)
-        .agg(F.expr("count_if(_sign > 0) AS _stored"), F.expr("count_if(_sign < 0) AS _rebuilt"))
-        .groupBy(F.col(key).alias("row_key"))
+        rows.withColumns({"_values": values, "_digest": digest})
+        .groupBy(F.col(key).alias("row_key"), "_values")
         .agg(
-            F.expr("sum(_stored) AS stored_rows"),
-            F.expr("sum(_rebuilt) AS rebuilt_rows"),
-            F.expr("sum(greatest(_rebuilt - _stored, 0)) AS missing_rows"),
-            F.expr("sum(greatest(_stored - _rebuilt, 0)) AS surplus_rows"),
+            F.expr("count_if(_sign > 0) AS _stored"),
+            F.expr("count_if(_sign < 0) AS _rebuilt"),
+            F.expr("sum(shiftright(_digest, 32) * _sign) AS _high"),
+            F.expr("sum(shiftright(shiftleft(_digest, 32), 32) * _sign) AS _low"),
+        )
+        .selectExpr(
+            "row_key",
+            "_stored",
+            "_rebuilt",
+            "_values IS NOT NULL AS _is_exact",
+            "_values IS NULL AND (_high != 0 OR _low != 0) AS _is_suspect",
         )
     )
+
+
+def _unmatched(tallies: DataFrame) -> DataFrame:
+    keys = tallies.groupBy("row_key").agg(
+        F.expr("sum(_stored) AS stored_rows"),
+        F.expr("sum(_rebuilt) AS rebuilt_rows"),
+        F.expr("sum(greatest(_rebuilt - _stored, 0)) AS missing_rows"),
+        F.expr("sum(greatest(_stored - _rebuilt, 0)) AS surplus_rows"),
+    )
+    return keys.where("missing_rows + surplus_rows > 0")

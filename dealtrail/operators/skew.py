@@ -65,28 +65,42 @@ class Cuts:
         return F.get(constant_array(self.points, self.point_type), F.col(name) - 1) == self.point
 
 
-def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
+@dataclass(frozen=True)
+class RowCounts:
+    """What an earlier step has counted, which the search for hot keys then need not scan for."""
+
+    total: int
+    of_largest_key: float = math.inf
+
+
+def find_cuts(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str] = (), counts: RowCounts | None = None
+) -> Cuts | None:
     """Where to cut the hot keys; None if there are none.
 
     A key is hot when it fills two slices at least, and holds more rows than the average shuffle
     partition, which would more than double its task's work, or than any one task should sort.
     """
-    return find_cuts_of_subsets(rows, key, order, [F.lit(True)])[0]
+    return find_cuts_of_subsets(rows, key, order, [F.lit(True)], counts)[0]
 
 
 def find_cuts_of_subsets(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], subsets: Sequence[Column]
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    subsets: Sequence[Column],
+    counts: RowCounts | None = None,
 ) -> list[Cuts | None]:
     """`find_cuts` for the rows that meet each condition, from one count and one sample for all."""
     settings, uncut = rows.sparkSession.conf, [None] * len(subsets)
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     if estimated_bytes(rows) < smallest * _TYPICAL_ROW_BYTES:
         return uncut
-    total = rows.count()
+    total = counts.total if counts else rows.count()
     ceiling = int(settings.get(MAX_KEY_ROWS_SETTING, str(DEFAULT_MAX_KEY_ROWS)))
     hot_rows = min(total / _shuffle_partitions(rows.sparkSession), ceiling)
     slice_rows = math.ceil(max(smallest, hot_rows / SLICES_PER_PARTITION, total / MAX_SLICES))
-    if total < 2 * slice_rows:
+    if total < 2 * slice_rows or (counts and counts.of_largest_key < 2 * slice_rows):
         return uncut
 
     point = F.struct(F.xxhash64(F.lit(0), *key).alias(_FINGERPRINT), *key, *order)
@@ -105,7 +119,12 @@ def find_cuts_of_subsets(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, nulls_match: bool = True
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str,
+    nulls_match: bool = True,
+    counts: RowCounts | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` with few rows per key.
 
@@ -123,7 +142,7 @@ def salted_join(
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         return null_safe_join(left, right, on, how) if nulls_match else left.join(right, on, how)
 
-    cuts = None if will_be_broadcast(lookup) else find_cuts(rows, key)
+    cuts = None if will_be_broadcast(lookup) else find_cuts(rows, key, counts=counts)
     if cuts is None:
         return join(rows, lookup, list(key))
     salts = F.when(cuts.is_hot, len(cuts.points) + 1).otherwise(1)

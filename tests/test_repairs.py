@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameWriterV2
 
+from dealtrail.jobs.gold import audit_drift, build_gold
 from dealtrail.jobs.handover import CatalogTables
 from dealtrail.jobs.silver import replay_quarantine, split_quarantine
 from dealtrail.operators.drift import drifted_keys
@@ -14,9 +15,10 @@ from dealtrail.plans.feed_audit import payload_schema_drift
 from dealtrail.queries.definitions import expand, plain_sql
 from dealtrail.queries.refresh import catalog_handover
 from dealtrail.sources.frames import constant_rows
-from dealtrail.tables import GOLD_MODELS, QUARANTINE, VALID_EVENTS
-from tests.builders import bronze, payload, rows_of
-from tests.comparison import run_sql
+from dealtrail.sources.scratch import materialize
+from dealtrail.tables import GOLD_MODELS, QUARANTINE, SNAPSHOT, VALID_EVENTS
+from tests.builders import bronze, event, payload, rows_of, staged
+from tests.comparison import run_sql, traffic_of
 
 
 def test_a_replay_releases_each_readable_row_once_even_after_a_crash(spark, warehouse):
@@ -68,6 +70,45 @@ def test_drift_counts_repeats_and_sees_a_null_change_its_column(spark):
     ]
 
 
+@pytest.mark.parametrize("likely", [[], ["same", "", "", "unknown"], [None, "", "gone", "new"]])
+def test_drift_is_the_same_whichever_keys_seemed_likely(spark, likely):
+    def table(*rows):
+        return constant_rows(spark, rows, "k string, a int, b int")
+
+    same = [("same", None, None), ("same", None, None)]
+    stored = table(*same, ("", 1, None), (None, 1, 1), (None, 1, 1), ("gone", None, None))
+    rebuilt = table(*same, ("", None, 1), (None, 1, 1), ("new", 1, 1))
+    keys = constant_rows(spark, zip(likely), "row_key string")
+    expected = [(None, 2, 1, 0, 1), ("", 1, 1, 1, 1), ("gone", 1, 0, 0, 1), ("new", 0, 1, 1, 0)]
+    assert rows_of(drifted_keys(stored, rebuilt, "k", keys)) == expected
+    assert rows_of(drifted_keys(stored, rebuilt, "k", checksums=False)) == expected
+    assert drifted_keys(table(), table(), "k", keys).isEmpty()
+
+
+def test_the_audit_reads_a_snapshot_once_if_it_drifted_with_the_dimension(spark, warehouse):
+    deals, days, as_of = 50, 306, date(2024, 12, 31)
+    created = [event(f"deal {number}", 0, "Enquiry") for number in range(deals)]
+    build_gold(staged(spark, *created), warehouse, as_of)
+    events, found = staged(spark, *created, event("deal 0", 24, "Enquiry>Quoted")), []
+
+    def audit():
+        found.extend(rows_of(audit_drift(events, warehouse, as_of)))
+
+    assert deals * days < traffic_of(spark, audit).read_rows < 2 * deals * days
+    assert (SNAPSHOT, "deal 0", days, days, days - 1, days - 1) in found
+
+
+@pytest.mark.usefixtures("tiny_slices", "no_broadcasts")
+@pytest.mark.parametrize(("key", "scans"), [("id", 2), ("least(id, 500)", 3)])
+def test_drift_beyond_a_broadcast_samples_the_tables_only_if_a_key_is_hot(spark, key, scans):
+    stored = materialize(spark.range(1000).selectExpr(f"{key} AS k", "id AS a"))
+    rebuilt, found = stored.selectExpr("k", "least(a, 998) AS a"), []
+
+    traffic = traffic_of(spark, lambda: found.extend(rows_of(drifted_keys(stored, rebuilt, "k"))))
+    assert traffic.read_rows // 2000 == scans
+    assert [row[-2:] for row in found] == [(1, 1)]
+
+
 def test_a_path_that_is_sent_both_flat_and_nested_counts_its_row_once(spark):
     twice, mixed = payload(**{"metadata.source": "web"}), payload(**{"metadata.source": 7})
     profile = payload_schema_drift(bronze(spark, twice, twice, mixed))
