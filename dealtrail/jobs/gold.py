@@ -12,6 +12,7 @@ from dealtrail.functions.numbers import MONEY, row_count
 from dealtrail.jobs.concurrency import side_by_side
 from dealtrail.operators.drift import drifted_keys
 from dealtrail.operators.joins import stack
+from dealtrail.operators.skew import RowCounts
 from dealtrail.plans import history, marts
 from dealtrail.plans.quality import CHECKED_MODELS, quality_report
 from dealtrail.sources.scratch import materialize
@@ -57,13 +58,16 @@ class QualityOutcome:
         return not self.failed_checks
 
 
-def build_gold(events: DataFrame, warehouse: Warehouse, as_of: date | None) -> dict[str, DataFrame]:
+def build_gold(
+    events: DataFrame, warehouse: Warehouse, as_of: date | None, counts: RowCounts | None = None
+) -> dict[str, DataFrame]:
     """Replace the gold tables from staged events, and return them as stored, by model name.
 
     The dimension and the transitions are stored first, and the others are built side by side from
-    those. The daily snapshot runs up to `as_of`, and is left out if that is None.
+    those. The daily snapshot runs up to `as_of`, and is left out if that is None. A caller that
+    knows the `counts` of the events spares them a scan.
     """
-    bases = _base_models(events)
+    bases = _base_models(events, counts)
     drafts = side_by_side(
         warehouse.spark, lambda name: warehouse.draft(gold(name), bases[name]), bases
     )
@@ -137,8 +141,8 @@ def control_totals(
     return stack(map(totals, stored))
 
 
-def _base_models(events: DataFrame) -> dict[str, DataFrame]:
-    dimension, transitions = history.dimension_and_transitions(events)
+def _base_models(events: DataFrame, counts: RowCounts | None = None) -> dict[str, DataFrame]:
+    dimension, transitions = history.dimension_and_transitions(events, counts)
     return {DIMENSION: dimension, TRANSITIONS: transitions}
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from dealtrail.jobs.gold import QualityOutcome, build_gold, check_gold
 from dealtrail.jobs.ingest import ingest
 from dealtrail.jobs.silver import GateVerdict, SilverGateError, publish_staging_view, rebuild_silver
+from dealtrail.operators.skew import RowCounts
 from dealtrail.plans.history import deal_dimension
 from dealtrail.plans.silver import clean_events
 from dealtrail.sources.lease import exclusive_run
@@ -64,5 +65,5 @@ def _rebuild(bronze: DataFrame, warehouse: Warehouse, as_of: date) -> RefreshRes
     except SilverGateError as error:
         logger.error("%s; the stored silver and gold tables stay in service", error)
         return RefreshResult(error.verdict, quality=None)
-    build_gold(publish_staging_view(warehouse), warehouse, as_of)
+    build_gold(publish_staging_view(warehouse), warehouse, as_of, RowCounts(verdict.silver_rows))
     return RefreshResult(verdict, check_gold(warehouse))

@@ -19,7 +19,7 @@ from dealtrail.operators.days import (
     on_given_days,
 )
 from dealtrail.operators.joins import stack
-from dealtrail.operators.skew import find_cuts_of_subsets
+from dealtrail.operators.skew import RowCounts, find_cuts_of_subsets
 from dealtrail.operators.timeline import Arrange, Timeline, following, last_known, previous
 from dealtrail.operators.versioning import build_versions, known_value_differs
 from dealtrail.plans.events import deal_timeline, placeable
@@ -113,15 +113,18 @@ def positioned_transitions(events: DataFrame, arrange: Arrange = Timeline.of) ->
     )
 
 
-def arrangements(events: DataFrame) -> list[Arrange]:
+def arrangements(events: DataFrame, counts: RowCounts | None = None) -> list[Arrange]:
     """How to arrange these events for versions and for transitions, from one search for both."""
-    found = find_cuts_of_subsets(events, ["deal_id"], EVENT_ORDER, [F.lit(True), is_boundary()])
+    subsets = [F.lit(True), is_boundary()]
+    found = find_cuts_of_subsets(events, ["deal_id"], EVENT_ORDER, subsets, counts)
     return [partial(Timeline.cut_at, cuts) for cuts in found]
 
 
-def dimension_and_transitions(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dimension_and_transitions(
+    events: DataFrame, counts: RowCounts | None = None
+) -> tuple[DataFrame, DataFrame]:
     """`deal_dimension` and `stage_transitions`, with one search for hot deals instead of two."""
-    of_all, of_boundaries = arrangements(events)
+    of_all, of_boundaries = arrangements(events, counts)
     return (
         numbered_versions(events, of_all).drop("version_number"),
         positioned_transitions(events, of_boundaries).drop(*TOPIC_POSITION),

@@ -8,6 +8,7 @@ import pytest
 
 from dealtrail.jobs.gold import build_gold
 from dealtrail.jobs.incremental import IncrementalDimension
+from dealtrail.jobs.refresh import refresh_from
 from dealtrail.operators.skew import salted_join
 from dealtrail.plans import feed_audit, history, marts, owners, silver
 from dealtrail.queries import quality, refresh
@@ -15,7 +16,8 @@ from dealtrail.session import own_session
 from dealtrail.sources import inputs
 from dealtrail.sources.keyed_table import KeyedTable
 from dealtrail.sources.scratch import scratch_folder
-from tests.comparison import physical_plan
+from dealtrail.tables import DIMENSION, SILVER, gold
+from tests.comparison import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -123,3 +125,16 @@ def test_gold_counts_and_samples_the_events_once(events, warehouse):
     ):
         build_gold(events, warehouse, as_of=None)
     assert (count.call_count, sample.call_count) == (1, 1)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_refresh_does_not_count_silver_again_after_the_gate(landed, warehouse):
+    frame = type(landed)
+    with (
+        mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as count,
+        mock.patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sample,
+    ):
+        refresh_from(landed, warehouse, date(2024, 3, 9))
+    assert (count.call_count, sample.call_count) == (0, 1)
+    expected = history.deal_dimension(silver.staged(warehouse.read(SILVER)))
+    assert_same_rows(warehouse.read(gold(DIMENSION)), expected)
